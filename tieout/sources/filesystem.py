@@ -1,0 +1,47 @@
+"""The few file operations that DataFrames do not offer, on whatever file system Spark is configured for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._files.exists(self._path(path))
+
+    def absolute(self, path: str) -> str:
+        """``path`` with its scheme, so that it means the same from any working folder."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._files.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def create_temporary_folder(self, path: str) -> None:
+        """Create a new folder that is removed when this application ends."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._files.mkdirs(self._path(path))
+        self._files.deleteOnExit(self._path(path))

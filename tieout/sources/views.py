@@ -1,0 +1,41 @@
+"""Names under which SQL users can query the tables and the report."""
+
+from pyspark.sql import SparkSession
+
+from tieout.operators.report import report_sql
+from tieout.rules import DEFAULT_RULES, Rules
+from tieout.sources.store import Store
+from tieout.sources.tables import LEDGER, TRANSACTIONS
+
+REPORT_VIEW = "reconciliation_report"
+
+
+def parquet_table(path: str) -> str:
+    """The SQL name of the Parquet data at ``path``."""
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
+def publish_report(
+    spark: SparkSession,
+    ledger: str = LEDGER.name,
+    transactions: str = TRANSACTIONS.name,
+    rules: Rules = DEFAULT_RULES,
+    *,
+    name: str = REPORT_VIEW,
+    temporary: bool = True,
+) -> None:
+    """Publish the report over two SQL table names as the view ``name``, for this session or in the catalog.
+
+    Spark keeps the view as text and resolves both names anew for each query, so it always shows the tables as
+    they then stand.
+    """
+    kind = "TEMPORARY VIEW" if temporary else "VIEW"
+    spark.sql(f"CREATE OR REPLACE {kind} {name} AS {report_sql(ledger, transactions, rules)}")
+
+
+def publish_store(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Publish both sides of a store, as of its newest commit, under their own names, and the report over them."""
+    store = Store(spark, location)
+    for table in (LEDGER, TRANSACTIONS):
+        store.read(table).createOrReplaceTempView(table.name)
+    publish_report(spark, rules=rules)
