@@ -8,8 +8,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.trades import is_break
@@ -51,11 +50,8 @@ def score_break_risk(ledger: DataFrame, comparison: DataFrame, cutoff: date) ->
     overall_rate = (broken + 1) / (seen + 2)
 
     if 0 < broken < seen:
-        assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        rows = assembler.transform(materialize(_with_histories(groups, overall_rate)))
-        training = rows.filter("is_training").withColumn("label", F.col("is_break").cast("double"))
-        scored = LogisticRegression(**REGRESSION).fit(training).transform(rows)
-        score = vector_to_array(F.col("probability"))[1]
+        scored = materialize(_with_histories(groups, overall_rate))
+        score = _fitted_chance(scored.filter("is_training"))
     else:
         scored, score = groups, F.lit(overall_rate)
     return scored.filter("NOT is_training").select(
@@ -77,6 +73,14 @@ def evaluate_risk(scores: DataFrame) -> DataFrame:
     )
 
 
+def _fitted_chance(training: DataFrame) -> Column:
+    """The fitted regression as a plain column expression, which scores rows without building vectors."""
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
+    model = LogisticRegression(**REGRESSION).fit(vectors.selectExpr("features", "DOUBLE(is_break) AS label"))
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def _groups(ledger: DataFrame, comparison: DataFrame) -> DataFrame:
     fills = bank_entries(ledger)
     signs = (F.expr(f"coalesce(DOUBLE({sql}), 0) AS {name}") for name, sql in SIGNS.items())
