@@ -19,8 +19,13 @@ BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a time zone with daylight saving, on which no result may depend."""
-    session = local_session()
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session = local_session(
+        overrides={
+            "spark.sql.session.timeZone": "America/New_York",
+            # No test runs long enough for the optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+        }
+    )
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")

@@ -10,19 +10,19 @@ MALFORMED = "malformed"
 OUT_OF_RANGE = "range"
 
 
-def fault(text: Column, value: Column, *, required: bool = True, number_format: str | None = None) -> Column:
-    """The fault of a field whose ``text`` was read as ``value``, or null if it has none.
+def fault_sql(text: str, value: str, *, required: bool = True, number_format: str | None = None) -> str:
+    """SQL for the fault of a field whose column ``text`` was read into the column ``value``; null if it has none.
 
     Text that fits ``number_format`` and still gave no value is too large to store; other text without a value
     is malformed.
     """
-    unreadable = F.lit(MALFORMED)
-    if number_format:
-        unreadable = F.when(text.rlike(number_format), OUT_OF_RANGE).otherwise(unreadable)
-    return F.when(text.isNull(), MISSING if required else None).when(value.isNull(), unreadable)
+    absent = f"'{MISSING}'" if required else "NULL"
+    too_large = f"{text} RLIKE r'{number_format}'" if number_format else "false"
+    return f"""CASE WHEN {text} IS NULL THEN {absent}
+        WHEN {value} IS NULL THEN IF({too_large}, '{OUT_OF_RANGE}', '{MALFORMED}') END"""
 
 
-def reasons(faults: Mapping[str, Column]) -> Column:
-    """All faults of a row as ``field:fault,field:fault``, or null if the row is sound."""
-    listed = F.concat_ws(",", *(F.concat(F.lit(f"{field}:"), found) for field, found in faults.items()))
-    return F.nullif(listed, F.lit(""))
+def reasons(faults: Mapping[str, str]) -> Column:
+    """All faults of a row, given as SQL by field, in the form ``field:fault,field:fault``; null for a sound row."""
+    listed = ", ".join(f"'{field}:' || {fault}" for field, fault in faults.items())
+    return F.expr(f"nullif(concat_ws(',', {listed}), '')")

@@ -1,4 +1,4 @@
-"""Typed values from the text of the feeds. Text that cannot be read gives null, never an error."""
+"""Typed values from the text of the feeds. Each function takes a column name; unreadable text gives null."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,37 +36,41 @@ DAY_FIRST_DATE = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
 DATE_AND_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def missing_to_null(field: str) -> Column:
-    """The text of the named column, or null where it is one of the tokens for a missing value."""
+def missing_to_null(text: str) -> Column:
+    """The text, or null where it is one of the tokens for a missing value."""
     tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return F.expr(f"IF({field} IN ({tokens}), NULL, {field})")
+    return F.expr(f"IF({text} IN ({tokens}), NULL, {text})")
 
 
-def comma_decimal(text: Column) -> Column:
+def comma_decimal(text: str) -> Column:
     """Read ``1,76`` as 1.76, to seven places. There is no thousands separator, so ``1.76`` is unreadable."""
-    return F.when(text.rlike(COMMA_NUMBER), F.replace(text, F.lit(","), F.lit(".")).try_cast(AMOUNT_AS_READ))
+    return _read(text, COMMA_NUMBER, AMOUNT_AS_READ, f"replace({text}, ',', '.')")
 
 
-def dot_decimal(text: Column) -> Column:
+def dot_decimal(text: str) -> Column:
     """Read ``1.76`` as a stored amount."""
-    return F.when(text.rlike(DOT_NUMBER), stored_amount(text))
+    return _read(text, DOT_NUMBER, AMOUNT)
 
 
-def stored_amount(number: Column) -> Column:
-    """The number at four places, halves away from zero; null if it is too large to store."""
-    return number.try_cast(AMOUNT)
-
-
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> Column:
     """Read a 32-bit integer; ``002`` is 2."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("int"))
+    return _read(text, WHOLE_NUMBER, "int")
 
 
-def day_first_date(text: Column) -> Column:
+def day_first_date(text: str) -> Column:
     """Read day/month/year, with or without zero padding."""
-    return F.when(text.rlike(DAY_FIRST_DATE), F.regexp_replace(text, DAY_FIRST_DATE, "$3-$2-$1").try_cast("date"))
+    return _read(text, DAY_FIRST_DATE, "date", f"regexp_replace({text}, r'{DAY_FIRST_DATE}', '$3-$2-$1')")
 
 
-def zoneless_time(text: Column) -> Column:
+def zoneless_time(text: str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as a timestamp without a zone."""
-    return F.when(text.rlike(DATE_AND_TIME), text.try_cast("timestamp_ntz"))
+    return _read(text, DATE_AND_TIME, "timestamp_ntz")
+
+
+def stored_amount(number: str) -> Column:
+    """A number at four places, halves away from zero; null if it is too large to store."""
+    return F.expr(f"TRY_CAST({number} AS {AMOUNT})")
+
+
+def _read(text: str, pattern: str, kind: str, rewritten: str | None = None) -> Column:
+    return F.expr(f"IF({text} RLIKE r'{pattern}', TRY_CAST({rewritten or text} AS {kind}), NULL)")

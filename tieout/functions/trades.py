@@ -14,9 +14,9 @@ def fill_ref(trade_number: Column | str = "trade_number", fill_sequence: Column
     return F.concat(trade_number, F.lit("-"), fill_sequence)
 
 
-def fill_value(price: Column, quantity: Column) -> Column:
+def fill_value(price: str = "price", quantity: str = "quantity") -> Column:
     """What the ledger stores as a fill's value. Fee and direction play no part."""
-    return stored_amount(price * quantity)
+    return stored_amount(f"{price} * {quantity}")
 
 
 def has_status(*statuses: str) -> Column:

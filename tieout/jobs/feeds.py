@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.jobs.checks import LoadCounts, stage_checked
 from tieout.operators.fills import accepted, check_fills, rejected
-from tieout.operators.ledger import upserted_rows
+from tieout.operators.ledger import upsert
 from tieout.operators.messages import check_messages, new_transactions, rejected_messages
 from tieout.operators.resends import version_history
 from tieout.schemas import FILL_KEY
@@ -87,7 +87,8 @@ def record_fill_history(feed: DataFrame, location: str) -> None:
 
 def prepare_fills(store: Store, checked: DataFrame) -> DataFrame:
     """Prepare the load of checked fills for the store's next commit, and return the ledger rows it writes."""
-    changed = upserted_rows(store.read(LEDGER), accepted(checked))
+    fills = accepted(checked)
+    changed = upsert(store.look_up(LEDGER, fills), fills)
     return store.prepare(LEDGER.upsert(changed), REJECTED_FILLS.upsert(rejected(checked)))[0]
 
 

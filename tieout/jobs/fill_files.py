@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tieout.jobs.checks import LoadCounts, stage_checked
 from tieout.operators.chunks import CHUNK_SIZE, FAILED, RECORD_ORDER, committed_records, file_outcomes, file_runs
 from tieout.operators.fills import accepted, check_records, incomplete, rejected
-from tieout.operators.ledger import upserted_rows
+from tieout.operators.ledger import upsert
 from tieout.sources.fill_files import read_fill_files
 from tieout.sources.store import Store, Write
 from tieout.sources.tables import FILE_RUNS, INCOMPLETE_RECORDS, LEDGER, REJECTED_RECORDS
@@ -23,7 +23,7 @@ def ingest_fill_files(spark: SparkSession, input_path: str, location: str, *, st
     commit. With ``strict``, one invalid record fails the whole load instead. Fails if the input path is missing.
     Loading the same files again changes nothing.
     """
-    records = read_fill_files(spark, input_path).records
+    records = read_fill_files(spark, input_path).records()
     checked, counts = stage_checked(check_records(records), "records", strict=strict)
     store = Store(spark, location)
     store.commit(*record_writes(store, checked, accepted(checked)))
@@ -38,12 +38,12 @@ def ingest_in_chunks(spark: SparkSession, input_path: str, location: str, chunk_
     ``file_runs``, one row per file, whose ``status`` tells which runs failed.
     """
     files = read_fill_files(spark, input_path)
-    checked, _ = stage_checked(check_records(files.records), "records")
+    checked, _ = stage_checked(check_records(files.records()), "records")
     outcomes = file_outcomes(checked, chunk_size)
     committed = committed_records(checked, outcomes)
 
     store = Store(spark, location)
-    runs = file_runs(files.files, outcomes, committed, store.read(LEDGER))
+    runs = file_runs(files.listing(), outcomes, committed, store.read(LEDGER))
     store.commit(*record_writes(store, checked, committed), FILE_RUNS.replace(runs))
     stored_runs = store.read(FILE_RUNS)
     if failed := stored_runs.filter(F.col("status") == FAILED).count():
@@ -54,7 +54,7 @@ def ingest_in_chunks(spark: SparkSession, input_path: str, location: str, chunk_
 def record_writes(store: Store, checked: DataFrame, applied: DataFrame) -> list[Write]:
     """The writes of a file load that read the ``checked`` records and applies some of them."""
     return [
-        LEDGER.upsert(upserted_rows(store.read(LEDGER), applied, RECORD_ORDER)),
+        LEDGER.upsert(upsert(store.look_up(LEDGER, applied), applied, RECORD_ORDER)),
         REJECTED_RECORDS.upsert(rejected(checked)),
         INCOMPLETE_RECORDS.upsert(incomplete(checked)),
     ]

@@ -40,5 +40,5 @@ def refresh_report(fills: DataFrame, messages: DataFrame, location: str, rules:
     recomputed = report_on_entries(lookup_join(entries, affected, REPORT_KEY, "left_semi"), rules)
 
     [new_rows] = store.prepare(REPORT.upsert(recomputed))
-    store.commit(REPORT_CHANGES.replace(report_changes(store.read(REPORT, bookkeeping=True), new_rows, rules)))
+    store.commit(REPORT_CHANGES.replace(report_changes(store.look_up(REPORT, new_rows), new_rows, rules)))
     return store.read(REPORT_CHANGES)

@@ -70,7 +70,8 @@ def predict_causes(
         return breaks.selectExpr(*known, "STRING(NULL) AS predicted_cause", "DOUBLE(NULL) AS confidence")
 
     labels = StringIndexer(inputCol="reviewed_cause", outputCol="label", stringOrderType="alphabetAsc").fit(training)
-    forest = RandomForestClassifier(**FOREST).fit(in_fixed_order(labels.transform(training)))
+    # The copy sheds the training summary, which holds the session and so cannot be sent to executors.
+    forest = RandomForestClassifier(**FOREST).fit(in_fixed_order(labels.transform(training))).copy()
     naming = IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=labels.labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     return naming.transform(forest.transform(rows)).select(*known, "predicted_cause", confidence)

@@ -60,7 +60,7 @@ def predict_fees(ledger: DataFrame, cutoff: date) -> DataFrame:
     priced = fills.select(*FILL_KEY, "fee", "is_training", "market", "product", "quantity")
     for scope in ("market", "product"):
         by_value = tariffs_of(scope).select(F.col("scope_value").alias(scope), terms.alias(f"{scope}_tariff"))
-        priced = lookup_join(priced, tariffs._replace(rows=by_value), [scope], "left")
+        priced = lookup_join(priced, tariffs.narrowed(by_value), [scope], "left")
     tariff = F.coalesce("market_tariff", "product_tariff", tariffs_of("all").select(terms).scalar())
     return priced.withColumn("tariff", tariff).selectExpr(
         *FILL_KEY, "fee", "is_training", "round(tariff.flat_fee + tariff.unit_fee * abs(quantity), 6) AS expected_fee"

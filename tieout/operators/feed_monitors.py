@@ -1,15 +1,13 @@
 """The health of the feeds: field quality, lateness, fills that wait for a price, and hourly activity."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import hour_start, month_start, whole_seconds_between
 from tieout.functions.faults import MALFORMED, MISSING, OUT_OF_RANGE
 from tieout.functions.parsing import missing_to_null, stored_amount
 from tieout.functions.trades import total
-from tieout.operators.fills import NUMBER_FIELDS, READERS, field_fault
+from tieout.operators.fills import NUMBER_FIELDS, READERS, field_fault_sql
 from tieout.operators.report import exchange_entries
 from tieout.plans.groups import Groups, least_of
 from tieout.rules import BANK, EXCHANGE
@@ -28,7 +26,7 @@ def field_profile(feed: DataFrame) -> DataFrame:
     texts = cells.groupBy("received_month", "field_name", "text").agg(F.count("*").alias("occurrences"))
     fault = F.col("fault")
     return (
-        texts.withColumn("fault", _fault_by_field(F.col("field_name"), F.col("text")))
+        _with_fault(texts)
         .groupBy("received_month", "field_name")
         .agg(
             total("occurrences").alias("row_count"),
@@ -120,10 +118,12 @@ def add_to_hours(hours: DataFrame, transactions: DataFrame) -> DataFrame:
     return touched.unionByName(added).groupBy(*key).agg(*(how(name).alias(name) for name, how in merge.items()))
 
 
-def _fault_by_field(field_name: Column, text: Column) -> Column:
-    def add_case(cases: Column, name: str) -> Column:
-        value = READERS[name](text)
-        stored = stored_amount(value) if name in NUMBER_FIELDS else value
-        return cases.when(field_name == name, field_fault(name, text, stored, required=True))
-
-    return reduce(add_case, READERS, F.when(text.isNull(), MISSING))
+def _with_fault(texts: DataFrame) -> DataFrame:
+    """Add the ``fault`` that each ``text`` has as a value of its ``field_name``. Any field can be missing here."""
+    values = {name: F.when(F.col("field_name") == name, read("text")) for name, read in READERS.items()}
+    cases = " ".join(f"WHEN '{name}' THEN {field_fault_sql(name, 'text', name, required=True)}" for name in READERS)
+    return (
+        texts.withColumns(values)
+        .withColumns({name: stored_amount(name) for name in NUMBER_FIELDS})
+        .withColumn("fault", F.expr(f"CASE field_name {cases} ELSE IF(text IS NULL, '{MISSING}', NULL) END"))
+    )

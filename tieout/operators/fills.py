@@ -1,10 +1,10 @@
 """Incoming fills: from ten text fields to typed, valued and checked rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import midnight_in_utc
-from tieout.functions.faults import OUT_OF_RANGE, fault, reasons
+from tieout.functions.faults import OUT_OF_RANGE, fault_sql, reasons
 from tieout.functions.parsing import (
     COMMA_NUMBER,
     comma_decimal,
@@ -28,7 +28,7 @@ INCOMPLETE_WARNING = "ALERT: Incomplete trade %s missing price/qty"
 
 def type_fills(raw: DataFrame) -> DataFrame:
     """Type each fill field on its own, numbers to seven places. A field that cannot be stored becomes null."""
-    storable = {name: F.when(stored_amount(F.col(name)).isNotNull(), F.col(name)) for name in NUMBER_FIELDS}
+    storable = {name: F.when(stored_amount(name).isNotNull(), F.col(name)) for name in NUMBER_FIELDS}
     return _read_fields(raw).withColumns(storable).select(*raw.columns)
 
 
@@ -39,33 +39,27 @@ def check_fills(raw: DataFrame, bank_zone: str = BANK_ZONE) -> DataFrame:
     ``missing_price``, ``missing_quantity`` and ``reasons``, which is null for a valid fill. An invalid fill also
     keeps its original text in the struct ``sent``.
     """
-    price, quantity, total_value = F.col("price"), F.col("quantity"), F.col("total_value")
     # The value comes from the numbers as read, before they are cut to the four stored places.
-    stored = _read_fields(raw.withColumn("sent", F.struct(*FILL_FIELDS))).withColumns(
-        {
-            **{name: stored_amount(F.col(name)) for name in NUMBER_FIELDS},
-            "total_value": fill_value(price, quantity),
-        }
-    )
-    is_valued = price.isNotNull() & quantity.isNotNull()
+    amounts = {name: stored_amount(name) for name in NUMBER_FIELDS} | {"total_value": fill_value()}
+    is_valued = "price IS NOT NULL AND quantity IS NOT NULL"
     faults = {
-        name: field_fault(name, F.col(_text(name)), F.col(name), required=name in REQUIRED_FIELDS)
+        name: field_fault_sql(name, _text(name), name, required=name in REQUIRED_FIELDS)
         for name in FILL_FIELDS
-        if name in REQUIRED_FIELDS or name in NUMBER_FIELDS
+        if name in REQUIRED_FIELDS + NUMBER_FIELDS
+    }
+    faults["total_value"] = f"IF({is_valued} AND total_value IS NULL, '{OUT_OF_RANGE}', NULL)"
+    verdict = {
+        "trade_date_utc": midnight_in_utc(F.col("trade_date_aest"), bank_zone),
+        "is_complete": F.expr(f"{_text('price')} IS NOT NULL AND {_text('quantity')} IS NOT NULL"),
+        "total_value": F.expr(f"IF({is_valued}, total_value, NULL)"),
+        "missing_price": F.isnull(_text("price")),
+        "missing_quantity": F.isnull(_text("quantity")),
+        "reasons": reasons(faults),
     }
-    faults["total_value"] = F.when(is_valued & total_value.isNull(), OUT_OF_RANGE)
-    missing_price, missing_quantity = F.isnull(_text("price")), F.isnull(_text("quantity"))
     return (
-        stored.withColumns(
-            {
-                "trade_date_utc": midnight_in_utc(F.col("trade_date_aest"), bank_zone),
-                "is_complete": ~(missing_price | missing_quantity),
-                "total_value": F.when(is_valued, total_value),
-                "missing_price": missing_price,
-                "missing_quantity": missing_quantity,
-                "reasons": reasons(faults),
-            }
-        )
+        _read_fields(raw.withColumn("sent", F.struct(*FILL_FIELDS)))
+        .withColumns(amounts)
+        .withColumns(verdict)
         .withColumn("sent", F.expr("IF(reasons IS NULL, NULL, sent)"))
         .drop(*map(_text, FILL_FIELDS))
     )
@@ -84,9 +78,9 @@ def check_records(records: DataFrame, bank_zone: str = BANK_ZONE) -> DataFrame:
     return check_fills(records, bank_zone).withColumns(verdict).drop("sent")
 
 
-def field_fault(name: str, text: Column, value: Column, *, required: bool) -> Column:
-    """The fault of the fill field ``name``, given its text and the value that would be stored."""
-    return fault(text, value, required=required, number_format=COMMA_NUMBER if name in NUMBER_FIELDS else None)
+def field_fault_sql(field: str, text: str, value: str, *, required: bool) -> str:
+    """SQL for the fault of a fill field, given the columns with its text and with the value to be stored."""
+    return fault_sql(text, value, required=required, number_format=COMMA_NUMBER if field in NUMBER_FIELDS else None)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -118,5 +112,4 @@ def _text(field: str) -> str:
 def _read_fields(raw: DataFrame) -> DataFrame:
     """Replace each field by its value as read, and keep its text beside it, null where missing."""
     texts = raw.withColumns({_text(name): missing_to_null(name) for name in FILL_FIELDS})
-    values = {name: F.col(_text(name)) for name in FILL_FIELDS}
-    return texts.withColumns(values | {name: read(values[name]) for name, read in READERS.items()})
+    return texts.withColumns({name: READERS.get(name, F.col)(_text(name)) for name in FILL_FIELDS})

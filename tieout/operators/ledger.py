@@ -27,7 +27,7 @@ def stored_versions(ledger: DataFrame, fills: DataFrame) -> DataFrame:
 
 
 def upsert(ledger: DataFrame, fills: DataFrame, order: Sequence[str] = ("arrival_no",)) -> DataFrame:
-    """The ledger after the valid ``fills`` have been applied to it in ``order``."""
+    """The ledger, or just its rows that ``fills`` touch, after those valid fills are applied in ``order``."""
     sent = stamped(fills).select(*LEDGER, *order)
     # Stored rows have no order columns, and a struct of nulls sorts before every fill.
     position = F.struct(*order)
@@ -35,11 +35,6 @@ def upsert(ledger: DataFrame, fills: DataFrame, order: Sequence[str] = ("arrival
     return merge_versions(versions, FILL_KEY, position, position).select(*LEDGER)
 
 
-def upserted_rows(ledger: DataFrame, fills: DataFrame, order: Sequence[str] = ("arrival_no",)) -> DataFrame:
-    """Only the rows of ``upsert`` that the fills insert or update."""
-    return upsert(stored_versions(ledger, fills), fills, order)
-
-
 def merge_arrivals(stored: DataFrame, fills: DataFrame) -> DataFrame:
     """Like ``upsert``, for fills that may come twice or out of order.
 

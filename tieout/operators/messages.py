@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.faults import fault, reasons
+from tieout.functions.faults import fault_sql, reasons
 from tieout.functions.parsing import DOT_NUMBER, dot_decimal, zoneless_time
 from tieout.operators.fills import rejected
 from tieout.operators.ledger import stamped
@@ -23,11 +23,11 @@ def check_messages(raw: DataFrame) -> DataFrame:
     Only null is missing here: the exchange's empty text is a value.
     """
     faults = {
-        name: fault(F.col(f"sent.{name}"), F.col(name), number_format=DOT_NUMBER if name in NUMBER_FIELDS else None)
+        name: fault_sql(f"sent.{name}", name, number_format=DOT_NUMBER if name in NUMBER_FIELDS else None)
         for name in REQUIRED_FIELDS
     }
     return (
-        raw.withColumns({"sent": F.struct(*MESSAGE_FIELDS)} | {name: read(F.col(name)) for name, read in READERS.items()})
+        raw.withColumns({"sent": F.struct(*MESSAGE_FIELDS)} | {name: read(name) for name, read in READERS.items()})
         .withColumn("reasons", reasons(faults))
         .withColumn("sent", F.expr("IF(reasons IS NULL, NULL, sent)"))
     )

@@ -27,17 +27,17 @@ STILL_OPEN = "STILL OPEN"
 MESSAGE_RECEIPT_ORDER = ("received_at", "message_no")
 
 
-def ledger_by_period(ledger: DataFrame, fills: DataFrame) -> DataFrame:
+def ledger_by_period(stored: DataFrame, fills: DataFrame) -> DataFrame:
     """Each fill's ledger row at the end of every ``period`` in which it was sent, applied in order of receipt.
 
-    ``was`` holds its quantity and value before that period, null if it was new. ``is_latest`` marks its last row.
+    ``stored`` are the ledger's rows for these fills. ``was`` holds a fill's quantity and value before the period,
+    null if it was new, and ``is_latest`` marks its last row.
     """
     receipt = F.struct("received_at", "arrival_no")
     sent = merge_versions(stamped(fills), (*FILL_KEY, "period"), receipt, receipt)
     over_time = Window.partitionBy(*FILL_KEY).orderBy("period")
     return (
-        stored_versions(ledger, fills)
-        .unionByName(sent, allowMissingColumns=True)
+        stored.unionByName(sent, allowMissingColumns=True)
         .select(
             *FILL_KEY,
             "period",
@@ -72,14 +72,9 @@ def load_movements(
     return _stack(withdrawn, as_totals(entries_of(new_fills, transactions, rules)))
 
 
-def touched_rows(report: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of a report or comparison whose key occurs among ``changes``."""
-    return join_null_safe(report, changes.select(*REPORT_KEY).distinct(), REPORT_KEY, "left_semi")
-
-
 def moved_rows(comparison: DataFrame, movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The comparison's new rows for the keys that have movements."""
-    return classify(add_up(_stack(touched_rows(comparison, movements), movements)), rules)
+    """A comparison, or just its rows that have movements, after those movements."""
+    return classify(add_up(_stack(comparison, movements)), rules)
 
 
 def report_timeline(opening: DataFrame, movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -104,7 +99,7 @@ def alert_changes(timeline: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
 def report_changes(old_report: DataFrame, new_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``new_rows`` that the old report lacks or that differ from it in a figure or in status."""
     state = F.struct(*REPORT_FIGURES, "recon_status", is_critical(rules.alert_threshold).alias("critical"))
-    old = touched_rows(old_report, new_rows).select(*REPORT_KEY, state.alias("old"))
+    old = old_report.select(*REPORT_KEY, state.alias("old"))
     both = join_null_safe(new_rows.select(*REPORT_KEY, state.alias("new")), old, REPORT_KEY, "left")
     compared = {"status": "recon_status", "quantity_diff": "quantity_diff", "value_diff": "value_diff"}
     return both.filter("NOT old <=> new").select(
@@ -130,7 +125,7 @@ def statuses_as_of(
         return rows.filter(F.col(time).cast("date") < max(dates)).withColumn("period", F.get(later, 0))
 
     movements = period_movements(
-        ledger_by_period(ledger, with_period(fills, "received_at")),
+        ledger_by_period(stored_versions(ledger, fills), with_period(fills, "received_at")),
         with_period(new_transactions(transactions, messages, MESSAGE_RECEIPT_ORDER), "created_at"),
         rules,
     )

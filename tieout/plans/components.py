@@ -51,5 +51,5 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
 
 
 def _merged(rows: DataFrame, column: str, merges: Staged) -> DataFrame:
-    by_column = merges._replace(rows=merges.rows.withColumnRenamed("_from", column))
+    by_column = merges.narrowed(merges.rows.withColumnRenamed("_from", column))
     return lookup_join(rows, by_column, [column], "left").withColumn(column, F.coalesce("_into", column)).drop("_into")

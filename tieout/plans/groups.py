@@ -72,36 +72,37 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by ``keys``, with the key hashes of its hot groups."""
+    """A grouping by ``keys``. ``hot`` is a SQL condition on the keys that picks the hot groups, if there are any."""
 
     keys: tuple[str, ...]
-    hot: tuple[int, ...] = ()
+    hot: str | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Probe ``rows`` for hot groups. It reads only the keys and returns at most MAX_PROBE_ROWS numbers."""
         slots = min(max(HOT_HITS * shuffle_partitions(rows), MIN_PROBE_ROWS), MAX_PROBE_ROWS)
+        key_hash = f"xxhash64({', '.join(keys)})"
         probe = (
             rows.select(*keys)
             .sample(PROBE_RATE, seed=1)
-            .selectExpr(f"{_hash_sql(keys)} AS key_hash", f"floor(rand(2) * {slots}) AS slot", "rand(3) AS draw")
+            .selectExpr(f"{key_hash} AS key_hash", f"floor(rand(2) * {slots}) AS slot", "rand(3) AS draw")
             .groupBy("slot")
             .agg(F.expr("min_by(key_hash, draw) AS key_hash"))
         )
         hits = Counter(row.key_hash for row in probe.collect())
-        return cls(tuple(keys), tuple(sorted(key_hash for key_hash, n in hits.items() if n >= HOT_HITS)))
+        hashes = ", ".join(f"{found}L" for found in sorted(hits) if hits[found] >= HOT_HITS)
+        return cls(tuple(keys), f"{key_hash} IN ({hashes})" if hashes else None)
 
     @property
     def is_hot(self) -> Column:
         """Whether a row belongs to a hot group."""
-        hashes = ", ".join(f"{key_hash}L" for key_hash in self.hot)
-        return F.expr(f"{_hash_sql(self.keys)} IN ({hashes})" if self.hot else "false")
+        return F.expr(self.hot or "false")
 
     def sliced(self, rows: DataFrame, order: Order) -> DataFrame:
         """Add ``SLICE``, which cuts each hot group into consecutive stretches of ``order``."""
         return self._unsliced(rows).unionByName(self._slices(rows, order))
 
-    def with_preceding(self, rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:
+    def with_preceding(self, rows: DataFrame, order: Order, /, **folds: Fold) -> DataFrame:
         """Add one column per fold, taken over the rows that come before each row in its group."""
         if not self.hot:
             return rows.withColumns(_over_preceding(folds, self.keys, order))
@@ -118,7 +119,7 @@ class Groups:
         # At most one row per shuffle partition and one per hot group, whatever the size of the data.
         carry = F.broadcast(outcomes.withColumns(_over_preceding(across, self.keys, [SLICE])))
 
-        whole = {name: fold.combine(F.col(carried[name]), F.col(name)) for name, fold in folds.items()}
+        whole = {name: fold.combine(fold.finish(F.col(carried[name])), F.col(name)) for name, fold in folds.items()}
         return join_null_safe(within, carry, slice_key, "left").withColumns(whole).drop(SLICE, *carried.values())
 
     def _slices(self, rows: DataFrame, order: Order) -> DataFrame:
@@ -130,18 +131,13 @@ class Groups:
         return rows.filter(~self.is_hot).withColumn(SLICE, F.lit(0))
 
 
-def with_preceding_in_table(rows: DataFrame, order: Order, **folds: Fold) -> DataFrame:
+def with_preceding_in_table(rows: DataFrame, order: Order, /, **folds: Fold) -> DataFrame:
     """``Groups.with_preceding`` with the whole table as one group, sliced unless it is measured to be small."""
     staged = measure(rows.withColumn("_table", F.lit(0)))
-    keys = ("_table",)
-    groups = Groups.of(staged.rows, keys) if staged.row_count * PROBE_RATE >= HOT_HITS else Groups(keys)
+    groups = Groups(("_table",), hot=None if staged.is_small else "true")
     return groups.with_preceding(staged.rows, order, **folds).drop("_table")
 
 
-def _hash_sql(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
-
-
 def _over_preceding(folds: dict[str, Fold], keys: Sequence[str], order: Order) -> dict[str, Column]:
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return {name: fold.finish(fold.aggregate(fold.value).over(before)) for name, fold in folds.items()}

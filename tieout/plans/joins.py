@@ -1,16 +1,13 @@
 """Joins from many rows to one, where a single key may hold a large share of the many."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.groups import Groups, join_null_safe, shuffle_partitions
 from tieout.plans.staging import Staged, measure
 
-SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, with null equal to null.
@@ -20,9 +17,10 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str]
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     staged = lookup if isinstance(lookup, Staged) else measure(lookup)
-    if staged.size_bytes <= broadcast_limit(rows.sparkSession):
+    if staged.is_small:
         return join_null_safe(rows, F.broadcast(staged.rows), keys, how)
-    return salted_join(rows, staged.rows, Groups.of(rows, keys), how)
+    # The hint keeps Spark from going by the compressed size of the files.
+    return salted_join(rows, staged.rows.hint("merge"), Groups.of(rows, keys), how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
@@ -35,10 +33,3 @@ def salted_join(rows: DataFrame, lookup: DataFrame, groups: Groups, how: str = "
     every_salt = F.explode(F.sequence(F.lit(0), F.when(groups.is_hot, salts - 1).otherwise(0)))
     salted, repeated = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
     return join_null_safe(salted, repeated, (*groups.keys, "_salt"), how).drop("_salt")
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative where broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting).groups()
-    return int(number) * SIZE_UNITS[unit]

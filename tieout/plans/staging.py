@@ -1,9 +1,12 @@
 """Intermediate results, written to the cluster's shared checkpoint folder so that they outlive any executor."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -11,27 +14,54 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tieout.sources.filesystem import FileSystem
+from tieout.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # An upper estimate of what a value takes in a Spark row, apart from the content of a text.
 FIELD_BYTES = 24
+SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
-_own_folders: dict[tuple[str, str | None], str] = {}
+_application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
 
 class Staged(NamedTuple):
-    """A written result and its measured size."""
+    """A written result, its measured size, and any further ``figures`` that were taken while it was written."""
 
     rows: DataFrame
     row_count: int
     size_bytes: int
+    figures: dict[str, Any]
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are within the session's broadcast threshold, so that any one task can hold them."""
+        setting = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting.strip().lower()).groups()
+        return self.size_bytes <= int(number) * SIZE_UNITS[unit]
+
+    def narrowed(self, rows: DataFrame) -> "Staged":
+        """Stand for ``rows``, a selection from the staged rows, with the measured size as their upper bound."""
+        return self._replace(rows=rows)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A fresh path that every executor can reach. What is written there lasts until the application ends."""
-    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh path that every executor can reach. It lasts until the application or the ``scratch_scope`` ends."""
+    folder = _scoped_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged within the block at its end, so that a long-lived application does not fill the disk."""
+    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    token = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,19 +72,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def measure(rows: DataFrame) -> Staged:
-    """Materialize ``rows`` and, in the same pass, count them and their uncompressed bytes."""
-    size = Observation()
+def measure(rows: DataFrame, **figures: str) -> Staged:
+    """Materialize ``rows``. The same pass counts them and their uncompressed bytes, and takes SQL ``figures``."""
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-    written = materialize(rows.observe(size, F.expr("count(*) AS n"), F.expr(f"sum({row_bytes}) AS bytes")))
-    measured = size.get
-    return Staged(written, measured["n"], measured["bytes"] or 0)
+    wanted = {"_rows": "count(*)", "_bytes": f"coalesce(sum({row_bytes}), 0)", **figures}
+    observation = Observation()
+    written = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items())))
+    found = observation.get
+    return Staged(written, found.pop("_rows"), found.pop("_bytes"), found)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps as concurrent Spark jobs and return their results. Waits for all, even if one fails."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    if len(steps) < 2:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
@@ -77,16 +110,12 @@ def _bytes_sql(column: str, kind: DataType) -> str:
     return f"{FIELD_BYTES}L"
 
 
-def _own_folder(spark: SparkSession) -> str:
-    """A folder that this application has created for itself, and that it removes when it ends."""
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     owner = (context.applicationId, shared)
-    if owner not in _own_folders:
+    if owner not in _application_folders:
         if not shared and not context.master.startswith("local"):
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        parent = shared.rstrip("/") if shared else f"file:{tempfile.gettempdir()}"
-        folder = f"{parent}/tieout-{uuid.uuid4().hex}"
-        FileSystem(spark, folder).create_temporary_folder(folder)
-        _own_folders[owner] = folder
-    return _own_folders[owner]
+        _application_folders[owner] = TemporaryFolder(spark, shared or f"file:{tempfile.gettempdir()}")
+    return _application_folders[owner]

@@ -1,19 +1,25 @@
 """A Spark session for running on one machine. On a cluster, use the session that ``spark-submit`` provides."""
 
 import tempfile
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", overrides: Mapping[str, object] | None = None) -> SparkSession:
     """A local session without a web page, which leaves nothing in the working folder."""
     settings = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": shuffle_partitions,
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": 8,
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tieout-warehouse-"),
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         # Recording the Python call site of every column expression costs more than building it.
         "spark.python.sql.dataFrameDebugging.enabled": False,
+        # One job runs more distinct plans than the default of 100, and would compile each again for every load.
+        "spark.sql.codegen.cache.maxEntries": 2000,
+        # With one user there is nothing to isolate, and streams can reuse the code generated for earlier ones.
+        "spark.sql.artifact.isolation.enabled": False,
+        **(overrides or {}),
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("tieout").config(map=settings).getOrCreate()

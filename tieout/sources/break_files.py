@@ -46,6 +46,7 @@ def write_break_files(breaks: DataFrame, folder: str) -> None:
 
 def read_break_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``trade_month`` and the exact text, ``csv_line``, of every record below ``folder``."""
-    files = spark.read.schema("value string, trade_month string").text(folder, wholetext=True)
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    month = F.regexp_extract("_metadata.file_path", "/trade_month=([^/]+)/[^/]+$", 1).alias("trade_month")
     records = F.posexplode(F.regexp_extract_all("value", F.lit(RECORD))).alias("position", "csv_line")
-    return files.select("trade_month", records).filter("position > 0").drop("position")
+    return files.select(month, "value").select("trade_month", records).filter("position > 0").drop("position")

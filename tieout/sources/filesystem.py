@@ -39,9 +39,18 @@ class FileSystem:
         if self.exists(path) or not self._files.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def create_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed when this application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self._files.mkdirs(self._path(path))
-        self._files.deleteOnExit(self._path(path))
+
+class TemporaryFolder(FileSystem):
+    """A new folder of a random name within ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, parent)
+        self.path = f"{parent.rstrip('/')}/tieout-{uuid.uuid4().hex}"
+        self._created = self._path(self.path)
+        self._files.mkdirs(self._created)
+        self._files.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        """Remove the folder that this object created, with all that was put into it."""
+        self._files.delete(self._created, True)
+        self._files.cancelDeleteOnExit(self._created)

@@ -3,18 +3,15 @@
 Spark's CSV source binds one schema to all files by position and does not number rows, but here every file has
 its own header and later records correct earlier ones. So the files are scanned as lines, which lets Spark
 split a large file over many tasks, and each line goes through Spark's CSV parser with its own file's layout.
+No type is inferred: the result always has the declared fill fields, as text.
 """
 
-from functools import reduce
-from operator import and_
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import materialize
+from tieout.plans.staging import materialize, measure
 from tieout.schemas import FILL_FIELDS
 
 SEPARATOR = ";"
@@ -23,37 +20,62 @@ CSV_DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"'}
 # No line holds a line feed. Added as one more field, it shows where the line's own fields end.
 END_MARK = "\n"
 
+# Spark's parser fails the job on a line of over 20,480 fields, so lines that could have as many count as corrupt.
+MAX_FIELDS = 20_000
+
 # A folder named delivery=<file_id>@<received_at> states when its file came. Other files go by modification time.
-DELIVERY_FOLDER = r"/delivery=(-?[0-9]+)@([0-9T_.-]+)/"
+DELIVERY_FOLDER = "/delivery=(-?[0-9]+)@([0-9T_.-]+)/"
+_STATED_ID = f"TRY_CAST(regexp_extract(file_path, '{DELIVERY_FOLDER}', 1) AS BIGINT)"
+_STATED_TIME = f"TRY_CAST(translate(regexp_extract(file_path, '{DELIVERY_FOLDER}', 2), 'T_', ' :') AS TIMESTAMP_NTZ)"
 
 _BLOCK = ("file_path", "file_block_start")
 
 
-class FillFiles(NamedTuple):
-    """The content of a set of fill files.
-
-    Attributes:
-        records: One row per record: ``file_id``, ``file_path`` and ``record_no`` (together the order of arrival),
-            ``received_at``, the ``line`` as written, ``is_corrupt``, and the ten fill fields as text. A corrupt
-            record does not fit its header, or its header lacks a fill field; its fields are all null.
-        files: One row per file: ``file_id``, ``file_path`` and ``has_header``.
-    """
+class FillFiles:
+    """A set of fill files, given by their ``lines`` straight from ``scan_lines``."""
+
+    def __init__(self, lines: DataFrame) -> None:
+        self._scan = lines
+        # Line ids hold only within one scan, so the scan is written out before anything refers to them.
+        self._lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+        self._blocks = measure(_blocks(self._lines), width=f"max(size(split(header, '{SEPARATOR}')))")
+
+    def records(self) -> DataFrame:
+        """One row per record, with its fields bound by header name.
+
+        The columns are ``file_id``, ``file_path`` and ``record_no`` (together the order of arrival), ``received_at``,
+        the ``line`` as written, ``is_corrupt``, and the fill fields. A corrupt record does not fit its header, or
+        its header lacks a fill field; its fields are all null.
+        """
+        width = max(self._blocks.figures["width"] or 0, len(FILL_FIELDS))
+        layouts = self._blocks.narrowed(_layouts(self._blocks.rows, width))
+        # Padded to the common width, a record ends in the last column exactly if it has its header's field count.
+        padded = F.expr(f"line || repeat('{SEPARATOR}', {width} - field_count)")
+        return (
+            lookup_join(self._lines.drop("modified_micros"), layouts, _BLOCK)
+            .withColumn("record_no", F.expr("line_id + id_to_record_no"))
+            .filter("record_no > 0")
+            .withColumn("fields", _fields(padded, width))
+            .withColumn("is_corrupt", ~F.get("fields", width).eqNullSafe(END_MARK))
+            .selectExpr(
+                *("file_id", "file_path", "record_no", "received_at", "line", "is_corrupt"),
+                *(f"IF(is_corrupt, NULL, get(fields, {field}_index)) AS {field}" for field in FILL_FIELDS),
+            )
+        )
 
-    records: DataFrame
-    files: DataFrame
+    def listing(self) -> DataFrame:
+        """One row per file, empty ones too: ``file_id``, ``file_path`` and ``has_header``."""
+        headed = self._blocks.rows.selectExpr("file_path", "file_id", "true AS has_header").distinct()
+        # A file without any line is known only to Spark's own listing.
+        names = "\n".join(name.replace(":///", ":/", 1) for name in self._scan.inputFiles())
+        listed = self._scan.sparkSession.tvf.explode(F.split(F.lit(names), "\n")).toDF("file_path")
+        empty = listed.filter("file_path != ''").join(headed, "file_path", "left_anti")
+        return headed.union(empty.selectExpr("file_path", _STATED_ID, "false"))
 
 
 def read_fill_files(spark: SparkSession, path: str) -> FillFiles:
     """Read the file at ``path``, or all files below it. Fails if the path is missing."""
-    lines = scan_lines(spark.read, path)
-    records, headed = split_records(lines)
-    # A file without any line is known only to Spark's listing.
-    names = "\n".join(name.replace(":///", ":/", 1) for name in lines.inputFiles())
-    listed = spark.range(1).select(F.explode(F.split(F.lit(names), "\n")).alias("file_path")).filter("file_path != ''")
-    empty = listed.join(headed, "file_path", "left_anti").withColumns(
-        {"file_id": _stated(1).try_cast("bigint"), "has_header": F.lit(False)}
-    )
-    return FillFiles(records, headed.unionByName(empty))
+    return FillFiles(scan_lines(spark.read, path))
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -70,64 +92,31 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     )
 
 
-def split_records(lines: DataFrame) -> FillFiles:
-    """Number the lines that come straight from ``scan_lines`` and bind their fields by header name."""
-    # Line ids hold only within one scan, so the scan is written out before anything refers to them.
-    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
-    blocks = materialize(_blocks(lines))
-    width = blocks.select(F.max(F.size(F.split("header", SEPARATOR)))).first()[0] or 0
-    width = max(width, len(FILL_FIELDS))
-
-    numbered = (
-        lookup_join(lines.drop("modified_micros"), _layouts(blocks, width), _BLOCK)
-        .withColumn("record_no", F.col("line_id") + F.col("id_to_record_no"))
-        .filter("record_no > 0")
-    )
-    # Padded to the common width, a record ends in the last column exactly if it has its header's field count.
-    padded = F.concat("line", F.repeat(F.lit(SEPARATOR), width - F.col("field_count")))
-    is_intact = F.get("fields", width).eqNullSafe(END_MARK)
-    records = numbered.withColumn("fields", _fields(padded, width)).select(
-        "file_id",
-        "file_path",
-        "record_no",
-        "received_at",
-        "line",
-        (~is_intact).alias("is_corrupt"),
-        *(F.when(is_intact, F.get("fields", f"{field}_index")).alias(field) for field in FILL_FIELDS),
-    )
-    files = blocks.select("file_id", "file_path").distinct().withColumn("has_header", F.lit(True))
-    return FillFiles(records, files)
-
-
 def delivery_folder(file_id: Column | str, received_at: Column) -> Column:
     """The value of the ``delivery`` partition column that states a file's id and time of receipt."""
     return F.concat(file_id, F.lit("@"), F.translate(received_at.cast("string"), " :", "T_"))
 
 
-def _stated(group: int) -> Column:
-    return F.regexp_extract("file_path", DELIVERY_FOLDER, group)
-
-
 def _blocks(lines: DataFrame) -> DataFrame:
     """One row per stretch of a file that one task scanned. ``header`` is null if it cannot name all fields."""
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    header = F.first("first_line").over(in_file)
-    modified_at = F.expr("TIMESTAMP_NTZ '1970-01-01' + modified_micros * INTERVAL '0.000001' SECOND")
+    in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
+    modified_at = "TIMESTAMP_NTZ '1970-01-01' + modified_micros * INTERVAL '0.000001' SECOND"
+    names_all_fields = " AND ".join(f"contains(header, '{field}')" for field in FILL_FIELDS)
     return (
         lines.groupBy(*_BLOCK, "modified_micros")
         .agg(
-            F.count("*").alias("line_count"),
-            F.min("line_id").alias("first_id"),
-            F.min_by("line", "line_id").alias("first_line"),
+            F.expr("count(*) AS line_count"),
+            F.expr("min(line_id) AS first_id"),
+            F.expr("min_by(line, line_id) AS first_line"),
         )
-        .select(
+        .selectExpr(
             *_BLOCK,
-            F.coalesce(_stated(1).try_cast("bigint"), "modified_micros").alias("file_id"),
-            F.coalesce(F.translate(_stated(2), "T_", " :").try_cast("timestamp_ntz"), modified_at).alias("received_at"),
-            (F.sum("line_count").over(in_file) - F.col("line_count") - F.col("first_id")).alias("id_to_record_no"),
-            header.alias("header"),
+            f"coalesce({_STATED_ID}, modified_micros) AS file_id",
+            f"coalesce({_STATED_TIME}, {modified_at}) AS received_at",
+            f"sum(line_count) {in_file} - line_count - first_id AS id_to_record_no",
+            f"first(first_line) {in_file} AS header",
         )
-        .withColumn("header", F.when(reduce(and_, map(F.col("header").contains, FILL_FIELDS)), F.col("header")))
+        .withColumn("header", F.expr(f"IF({names_all_fields}, header, NULL)"))
     )
 
 
@@ -147,6 +136,7 @@ def _fields(line: Column, width: int) -> Column:
     """The line's fields followed by the end mark, as an array of ``width`` + 1 texts."""
     columns = [f"c{index}" for index in range(width + 1)]
     schema = ", ".join(f"{column} string" for column in columns)
-    parsed = F.from_csv(F.concat(line, F.lit(SEPARATOR + END_MARK)), schema, CSV_DIALECT)
+    is_parsable = (F.octet_length(line) < MAX_FIELDS) | (F.size(F.split(line, SEPARATOR)) < MAX_FIELDS)
+    parsed = F.from_csv(F.when(is_parsable, F.concat(line, F.lit(SEPARATOR + END_MARK))), schema, CSV_DIALECT)
     # The lambda binds the parsed row once; taking each column from it directly would parse the line again.
     return F.flatten(F.transform(F.array(parsed), lambda row: F.array(*(row[column] for column in columns))))

@@ -83,7 +83,7 @@ class Store:
         self._uncommitted: dict[str, dict[str, Any]] = {}
 
     def written_in(self, table: Table) -> int:
-        """The last commit that wrote the table; 0 if the store does not hold it."""
+        """The last commit that wrote rows to the table; 0 if the store does not hold it."""
         return self._entry(table)["commit"]
 
     def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
@@ -91,6 +91,16 @@ class Store:
         rows = self._rows(table, self._entry(table))
         return rows if bookkeeping else rows.select(*table.schema)
 
+    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The committed rows, with their bookkeeping, whose key occurs in ``wanted``.
+
+        The keys are picked out before versions are compared, so a small load never shuffles a large table.
+        """
+        entry = self._entry(table)
+        parts = [self._scan(table, entry["folders"]), *self._upserts(table, entry)]
+        found = join_null_safe(_numbered(parts), wanted.select(*table.key).distinct(), table.key, "left_semi")
+        return (_latest(found, table.key) if entry["upserts"] else found).select(*table.stored_schema)
+
     def read_prepared(self, table: Table) -> DataFrame:
         """The table as it will stand after the next commit."""
         return self._rows(table, self._uncommitted.get(table.name, self._entry(table))).select(*table.schema)
@@ -123,6 +133,14 @@ class Store:
         self._files.publish_text(self._commit_path(self.version + 1), content)
         self.version, self.notes, self._tables, self._uncommitted = self.version + 1, notes, tables, {}
 
+    def compact(self, *tables: Table) -> None:
+        """Write tables whole again, so that readers have no upserts to apply. Their rows stay the same."""
+        held = [table for table in tables if self.written_in(table)]
+        self.prepare(*(table.replace(self.read(table, bookkeeping=True)) for table in held))
+        for table in held:
+            self._uncommitted[table.name]["commit"] = self.written_in(table)
+        self.commit()
+
     def new_folder(self, name: str) -> str:
         """An unused folder, relative to the location, for something that the next commit will publish."""
         return f"{name}/{self.version + 1}-{uuid.uuid4().hex[:8]}"
@@ -154,8 +172,15 @@ class Store:
             raise ValueError(f"A commit can write {table.name} only once")
 
     def _rows(self, table: Table, entry: dict[str, Any]) -> DataFrame:
-        upserts = [self._scan(table, [folder]) for folder in entry["upserts"]]
-        return _overlay(self._scan(table, entry["folders"]), upserts, table.key)
+        rows, upserts = self._scan(table, entry["folders"]), self._upserts(table, entry)
+        if not upserts:
+            return rows
+        versions = _numbered(upserts)
+        untouched = join_null_safe(rows, versions.select(*table.key), table.key, "left_anti")
+        return untouched.unionByName(_latest(versions, table.key) if len(upserts) > 1 else upserts[0])
+
+    def _upserts(self, table: Table, entry: dict[str, Any]) -> list[DataFrame]:
+        return [self._scan(table, [folder]) for folder in entry["upserts"]]
 
     def _entry(self, table: Table) -> dict[str, Any]:
         return self._tables.get(table.name, {"folders": [], "upserts": [], "commit": 0})
@@ -172,21 +197,13 @@ class Store:
         return f"{self.location}/commits/{number}.json"
 
 
-def _overlay(rows: DataFrame, upserts: list[DataFrame], key: tuple[str, ...]) -> DataFrame:
-    """``rows`` with the upserts applied in order."""
-    if not upserts:
-        return rows
-    latest = upserts[0]
-    if len(upserts) > 1:
-        numbered = (part.withColumn("_upsert_no", F.lit(number)) for number, part in enumerate(upserts))
-        others = [name for name in rows.columns if name not in key]
-        latest = (
-            reduce(DataFrame.unionByName, numbered)
-            .groupBy(*key)
-            .agg(F.max_by(F.struct(*others), "_upsert_no").alias("latest"))
-            .select(*key, "latest.*")
-        )
-    return join_null_safe(rows, latest.select(*key), key, "left_anti").unionByName(latest)
+def _numbered(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (part.selectExpr("*", f"{number} AS _part_no") for number, part in enumerate(parts)))
+
+
+def _latest(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    content = ", ".join(name for name in versions.columns if name not in (*key, "_part_no"))
+    return versions.groupBy(*key).agg(F.expr(f"max_by(struct({content}), _part_no) AS latest")).select(*key, "latest.*")
 
 
 def _last_number(exists: Callable[[int], bool]) -> int:

@@ -13,7 +13,7 @@ from tieout.schemas import (
     QUANTITY_GAP,
     REPORT_KEY,
     VALUE_GAP,
-    ddl,
+    conform,
     pick,
 )
 from tieout.sources.store import Store, Table
@@ -163,7 +163,7 @@ def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read a table from the store at ``location``, or from plain Parquet there. Fails if it is not found."""
     store = Store(spark, location)
     if not store.version:
-        return spark.read.schema(ddl(table.schema)).parquet(location)
+        return conform(spark.read.parquet(location), table.schema)
     if not store.written_in(table):
         raise FileNotFoundError(f"The store at {location} does not hold {table.name}")
     return store.read(table)

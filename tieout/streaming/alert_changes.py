@@ -20,13 +20,12 @@ from tieout.operators.timeline import (
     ledger_by_period,
     period_movements,
     report_timeline,
-    touched_rows,
 )
 from tieout.plans.staging import materialize, side_by_side
 from tieout.rules import BANK, DEFAULT_RULES, EXCHANGE, Rules
 from tieout.sources.store import Store
 from tieout.sources.tables import ALERT_CHANGES, LEDGER, LIVE_REPORT, REJECTED_FILLS, WAITING_FILLS, WAITING_MESSAGES
-from tieout.streaming.live_report import catch_up, read_live_report
+from tieout.streaming.live_report import HAS_ROWS, catch_up
 from tieout.streaming.pieces import DEFAULT_PACING, Pacing, commit_each_piece, split_feeds, stream_both_feeds
 
 LATEST_DAYS_NOTE = "latest_day_of_receipt"
@@ -90,7 +89,7 @@ def _prepare_days_before(open_day: date, store: Store, fills: DataFrame, message
     def prepare_fills() -> DataFrame:
         checked, _ = stage_checked(check_fills(fills.filter(is_due)), "fills")
         dated = accepted(checked).withColumn("period", day_counted("received_at"))
-        by_day = materialize(ledger_by_period(store.read(LEDGER), dated))
+        by_day = materialize(ledger_by_period(store.look_up(LEDGER, dated), dated))
         store.prepare(LEDGER.upsert(by_day.filter("is_latest")), REJECTED_FILLS.upsert(rejected(checked)))
         return by_day
 
@@ -103,7 +102,7 @@ def _prepare_days_before(open_day: date, store: Store, fills: DataFrame, message
 
     fills_by_day, transactions, _ = side_by_side(store.spark, prepare_fills, prepare_transactions, prepare_waiting)
     movements = period_movements(fills_by_day, transactions, rules)
-    opening = touched_rows(read_live_report(store, bookkeeping=True), movements)
+    opening = store.look_up(LIVE_REPORT, movements).filter(HAS_ROWS)
     timeline = materialize(report_timeline(opening, movements, rules))
     store.prepare(
         LIVE_REPORT.upsert(timeline.filter("next_period IS NULL")), ALERT_CHANGES.append(alert_changes(timeline, rules))

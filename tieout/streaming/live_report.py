@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.operators.ledger import stored_versions
-from tieout.operators.report import add_up, compare
+from tieout.operators.report import compare
 from tieout.operators.timeline import load_movements, moved_rows
-from tieout.plans.staging import materialize, side_by_side
+from tieout.plans.staging import side_by_side
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, LIVE_REPORT, TRANSACTIONS, built_under, is_current
 from tieout.streaming.loads import prepare_arrivals, prepare_raw_messages
 from tieout.streaming.pieces import DEFAULT_PACING, Pacing, commit_each_piece, split_feeds, stream_both_feeds
 
+HAS_ROWS = "bank_records + exchange_records > 0"
+
 
 def start_live_report(
     spark: SparkSession,
@@ -31,20 +32,21 @@ def start_live_report(
     def prepare(store: Store, piece: DataFrame) -> None:
         catch_up(store, rules)
         fills, messages = split_feeds(piece)
-        new_fills, transactions = side_by_side(
-            store.spark, lambda: prepare_arrivals(store, fills), lambda: prepare_raw_messages(store, messages)
+        (old_fills, new_fills), transactions = side_by_side(
+            spark,
+            lambda: prepare_arrivals(store, fills, stage_replaced=True),
+            lambda: prepare_raw_messages(store, messages),
         )
-        old_fills = stored_versions(store.read(LEDGER), new_fills)
-        movements = materialize(add_up(load_movements(old_fills, new_fills, transactions, rules)))
-        store.prepare(LIVE_REPORT.upsert(moved_rows(store.read(LIVE_REPORT, bookkeeping=True), movements, rules)))
+        movements = load_movements(old_fills, new_fills, transactions, rules)
+        store.prepare(LIVE_REPORT.upsert(moved_rows(store.look_up(LIVE_REPORT, movements), movements, rules)))
 
     feeds = stream_both_feeds(spark, fills_path, messages_path, pacing)
     return commit_each_piece(feeds, location, "live_report", prepare, pacing)
 
 
-def read_live_report(store: Store, *, bookkeeping: bool = False) -> DataFrame:
+def read_live_report(store: Store) -> DataFrame:
     """The stored live report, without groups that lost their only fill to a version that came out of order."""
-    return store.read(LIVE_REPORT, bookkeeping=bookkeeping).filter("bank_records + exchange_records > 0")
+    return store.read(LIVE_REPORT).filter(HAS_ROWS)
 
 
 def catch_up(store: Store, rules: Rules) -> None:

@@ -7,10 +7,11 @@ from tieout.jobs.checks import stage_checked
 from tieout.jobs.feeds import prepare_messages
 from tieout.jobs.fill_files import record_writes
 from tieout.operators.fills import accepted, check_fills, check_records, rejected
-from tieout.operators.ledger import merge_arrivals, stored_versions
+from tieout.operators.ledger import merge_arrivals
 from tieout.operators.messages import check_messages
+from tieout.plans.staging import materialize
 from tieout.schemas import FILL_FEED, MESSAGE_FEED
-from tieout.sources.fill_files import scan_lines, split_records
+from tieout.sources.fill_files import FillFiles, scan_lines
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, REJECTED_FILLS
 from tieout.streaming.pieces import DEFAULT_PACING, Pacing, commit_each_piece, stream_feed
@@ -36,18 +37,24 @@ def start_file_ingest(spark: SparkSession, path: str, location: str, pacing: Pac
     """Load each CSV file that arrives below ``path`` once, as ``ingest_fill_files`` would."""
 
     def prepare(store: Store, lines: DataFrame) -> None:
-        checked, _ = stage_checked(check_records(split_records(lines).records), "records")
+        checked, _ = stage_checked(check_records(FillFiles(lines).records()), "records")
         store.prepare(*record_writes(store, checked, accepted(checked)))
 
     return commit_each_piece(scan_lines(pacing.reader(spark), path), location, "files", prepare, pacing)
 
 
-def prepare_arrivals(store: Store, feed: DataFrame) -> DataFrame:
-    """Prepare the merge of a piece of the fill feed for the next commit, and return the ledger rows it writes."""
+def prepare_arrivals(store: Store, feed: DataFrame, *, stage_replaced: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Prepare the merge of a piece of the fill feed, and return the ledger rows that it replaces and that it writes.
+
+    A caller that reads the replaced rows asks to ``stage_replaced``, which saves a second pass over the ledger.
+    """
     checked, _ = stage_checked(check_fills(feed), "fills")
     fills = accepted(checked)
-    merged = merge_arrivals(stored_versions(store.read(LEDGER, bookkeeping=True), fills), fills)
-    return store.prepare(LEDGER.upsert(merged), REJECTED_FILLS.upsert(rejected(checked)))[0]
+    replaced = store.look_up(LEDGER, fills)
+    if stage_replaced:
+        replaced = materialize(replaced)
+    written, _ = store.prepare(LEDGER.upsert(merge_arrivals(replaced, fills)), REJECTED_FILLS.upsert(rejected(checked)))
+    return replaced, written
 
 
 def prepare_raw_messages(store: Store, feed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from tieout.plans.staging import scratch_scope
 from tieout.rules import BANK, EXCHANGE
 from tieout.schemas import FILL_FEED, MESSAGE_FEED, Schema, ddl
 from tieout.sources.store import Store
@@ -59,12 +60,13 @@ def commit_each_piece(
     After a stop between the commit and Spark's own checkpoint, Spark offers the piece again; the number shows
     that it is already stored. The checkpoint lies in the store, since neither means anything without the other.
     """
-    note = f"{name}_piece"
+    spark, note = stream.sparkSession, f"{name}_piece"
 
     def commit_once(piece: DataFrame, piece_no: int) -> None:
-        store = Store(piece.sparkSession, location)
+        store = Store(spark, location)
         if piece_no > store.notes.get(note, -1):
-            prepare(store, piece)
+            with scratch_scope(spark):
+                prepare(store, piece)
             store.commit(notes={note: piece_no})
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
