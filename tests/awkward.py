@@ -7,7 +7,7 @@ import random
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
-from tests.building import HEADER, csv_line, fill, message, sent_fill, transaction
+from tests.building import BOM, HEADER, csv_line, fill, message, sent_fill, transaction
 from tieout.schemas import FILL_FIELDS
 
 PRODUCTS = ["GAS"] * 6 + ["gas ", 'OIL;"X"']
@@ -19,6 +19,7 @@ DAYS = [date(2024, 3, 10), date(2024, 3, 31), date(2024, 4, 1), date(2024, 4, 6)
 TIMES = [time(0), time(2, 30), time(2, 30), time(12, 59, 59), time(13), time(14)]
 QUANTITIES = ["1", "1", "1", "2", "2", "3", "1.0001", "0.9999", "0", "-1"]
 PRICES = ["100", "100", "100", "100.01", "99.99", "100.0101", "50", "0", "-0.005"]
+HAND_EDITS = [{"total_value": None}, {"total_value": Decimal(7)}, {"is_complete": None, "updated_at": None}]
 
 NUMBER_TEXTS = ["1", "2", "+3", "100,00", "-0", "1,00005", "1,00004996", "007,5", "99999999999,9999", "0," + "3" * 60]
 BAD_NUMBER_TEXTS = [None, "", "NaN", "1.5", " 1", "1\n", "1,", ",5", "1e3", "١", "99999999999,99995", "9" * 60]
@@ -33,7 +34,7 @@ BAD_TEXTS = {
 BAD_MESSAGE_TEXTS = {
     **dict.fromkeys(("unique_id", "product", "direction"), [None]),
     **dict.fromkeys(("quantity", "trade_price"), [None, "", "1,5", "1.", "1e3", "1\n", "99999999999.99995", "9" * 60]),
-    "trade_date_utc": [None, "", "2025-02-30 00:00:00", "2025-01-01 24:00:00", "2025-01-01T10:00:00", "2025-1-1 1:00:00"],
+    "trade_date_utc": [None, "", "2025-02-30 00:00:00", "2025-01-01 24:00:00", "2025-01-01T10:00:00", "2025-1-1 1:00"],
 }
 
 # Receipts fall on both sides of month ends and of the restart, and in New York's missing hour of 9 March.
@@ -74,9 +75,7 @@ def _ledger(draw: random.Random) -> list[dict]:
         for sequence in draw.choice([[1], [1], [1], [1, 2], [1, 2, 10], [0, 2], [-1], [1, 2**31 - 1]]):
             if draw.random() < 0.15:
                 booking |= _names(draw)
-            edits = draw.choice(
-                [{}] * 12 + [{"total_value": None}, {"total_value": Decimal(7)}, {"is_complete": None, "updated_at": None}]
-            )
+            edits = draw.choice([{}] * 12 + HAND_EDITS)
             extras = {"market": draw.choice(["MX", None]), "fee": draw.choice([None, *map(Decimal, (0, 1, -1))])}
             quantity, price = draw.choice(QUANTITIES), draw.choice([*PRICES, None])
             rows.append(fill(f"W{number}" if number else "", sequence, quantity, price, **booking, **extras, **edits))
@@ -150,9 +149,9 @@ def _files(draw: random.Random) -> list[dict]:
             row = _sent_fill(draw, 0)
             fields = [row[column] for column in columns[: len(FILL_FIELDS)]] + ["x"] * (len(columns) - len(FILL_FIELDS))
             lines.append(";".join(map(quoted, draw.choice([fields] * 12 + [fields[1:], [*fields, ""]]))))
-            lines += draw.choice([[]] * 12 + [[""], [" "]])
+            lines += draw.choice([[]] * 12 + [[""], [" "], [BOM + ";" * (len(columns) - 1)]])
         ending = draw.choice(["\n", "\r\n"])
-        return draw.choice(["", "﻿", "﻿" + ending]) + ending.join(lines) + draw.choice(["", ending])
+        return draw.choice(["", BOM, BOM + ending]) + ending.join(lines) + draw.choice(["", ending])
 
     def long_file(trade: str, bad_record: int) -> str:
         lines = (
@@ -162,7 +161,7 @@ def _files(draw: random.Random) -> list[dict]:
         return "\n".join([HEADER, *lines])
 
     without_fee = f"{HEADER.replace('fee', 'fees')}\n{csv_line()}\n"
-    texts = ["", "﻿", "\r\n\n", HEADER, "no header\n", without_fee, *(shuffled_file() for _ in range(8))]
+    texts = ["", BOM, "\r\n\n", HEADER, "no header\n", without_fee, *(shuffled_file() for _ in range(8))]
     texts += [long_file("W-long", 2000), texts[-1]]
     return [
         {"file_id": file_id, "file_name": "fills.csv", "received_at": draw.choice(RECEIPTS), "file_text": text}

@@ -16,6 +16,7 @@ from tieout.schemas import FILL_FIELDS, Schema
 
 DAY = date(2025, 1, 14)
 LOADED_AT = datetime(2025, 1, 14, 18)
+BOM = "\N{BYTE ORDER MARK}"
 HEADER = ";".join(FILL_FIELDS)
 
 DATASET_SCHEMAS = {
@@ -38,6 +39,7 @@ _ARROW_TYPES = {
 }
 
 Number = Decimal | str | int
+Rows = Iterable[Mapping]
 
 
 def fill(trade_number: str = "T1", sequence: int = 1, quantity: Number = 5, price: Number | None = 2, **other) -> dict:
@@ -100,29 +102,29 @@ def csv_line(**other: str) -> str:
     return ";".join(sent_fill(**other)[field] for field in FILL_FIELDS)
 
 
-def arrow_table(rows: Iterable[Mapping], schema: Schema) -> pa.Table:
+def arrow_table(rows: Rows, schema: Schema) -> pa.Table:
     """The rows as an Arrow table."""
     return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in schema.items()}))
 
 
-def frame(spark: SparkSession, rows: Iterable[Mapping], schema: Schema) -> DataFrame:
+def frame(spark: SparkSession, rows: Rows, schema: Schema) -> DataFrame:
     """The rows as a DataFrame."""
     return spark.createDataFrame(arrow_table(rows, schema), schemas.ddl(schema))
 
 
-def sides(spark: SparkSession, fills: Iterable[Mapping], transactions: Iterable[Mapping]) -> tuple[DataFrame, DataFrame]:
+def sides(spark: SparkSession, fills: Rows, transactions: Rows) -> tuple[DataFrame, DataFrame]:
     """A ledger and an exchange table."""
     return frame(spark, fills, schemas.LEDGER), frame(spark, transactions, schemas.TRANSACTIONS)
 
 
-def write_parquet(path: Path, rows: Iterable[Mapping], schema: Schema) -> str:
+def write_parquet(path: Path, rows: Rows, schema: Schema) -> str:
     """Write the rows as one Parquet file and return its path."""
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, schema), path)
     return str(path)
 
 
-def write_dataset(folder: Path, **tables: Iterable[Mapping]) -> str:
+def write_dataset(folder: Path, **tables: Rows) -> str:
     """Write a dataset folder in which the tables not given are empty, and return its path."""
     for name, schema in DATASET_SCHEMAS.items():
         write_parquet(folder / f"{name}.parquet", tables.get(name, ()), schema)

@@ -14,6 +14,7 @@ from tieout.plans import groups
 from tieout.session import local_session
 
 BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture(scope="session")
@@ -62,7 +63,15 @@ def location(tmp_path: Path) -> str:
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+def fixed_partitions(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging small partitions, so that small data is spread over tasks as large data would be."""
+    spark.conf.set(MERGE_PARTITIONS, False)
+    yield
+    spark.conf.unset(MERGE_PARTITIONS)
+
+
+@pytest.fixture
+def as_if_huge(spark: SparkSession, fixed_partitions: None, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small data take the paths meant for huge data: nothing is broadcast and modest groups count as hot."""
     monkeypatch.setattr(groups, "PROBE_RATE", 1.0)
     monkeypatch.setattr(groups, "HOT_HITS", 1)

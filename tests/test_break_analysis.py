@@ -1,5 +1,6 @@
 """Offsetting breaks, balanced groups and estimates, against brute force and their own promises."""
 
+import itertools
 import math
 import random
 from collections import defaultdict
@@ -22,7 +23,7 @@ def crowded_breaks(tmp_path_factory) -> str:
     """Many breaks of nearly the same size, so that most have several candidates right at the limits."""
     draw = random.Random(1)
     fills, transactions = [], []
-    keys = [(day, name, way) for day in range(4) for name in [None, None, *"ABCDEFGHIJ"] for way in ("BUY", "SELL", "Buy")]
+    keys = itertools.product(range(4), [None, None, *"ABCDEFGHIJ"], ("BUY", "SELL", "Buy"))
     for number, (day, counterparty, direction) in enumerate(keys):
         quantity = draw.choice(["1", "1", "1", "1.0001", "0.9999"])
         price = draw.choice(["0.01", "0.02", "0.0199", "0.03", "0.0301", "0", "-0.01"])
@@ -56,7 +57,7 @@ def test_each_way_of_splitting_a_trade_is_found_and_the_culprits_remain(spark):
         fill("pieces", 1, 9, 40),
         fill("unpriced", 1, 8, None),
     ]
-    lots = {"x same": (5, 10), "x avg": (4, 23), "x cut 1": (4, 30), "x cut 2": (6, 30), "x p1": (2, 40), "x p2": (7, 40)}
+    lots = {"x same": (5, 10), "x avg": (4, 23), "x c1": (4, 30), "x c2": (6, 30), "x p1": (2, 40), "x p2": (7, 40)}
     transactions = [transaction(unique_id, *lot) for unique_id, lot in lots.items()]
     groups = defaultdict(set)
     for row in records(balanced_groups(entries_of(*sides(spark, fills, transactions)))):
@@ -64,7 +65,7 @@ def test_each_way_of_splitting_a_trade_is_found_and_the_culprits_remain(spark):
     assert groups == {
         ("ONE TO ONE", "x same"): {"same", "x same"},
         ("WHOLE TRADE", "x avg"): {"averaged", "x avg"},
-        ("RUNNING TOTAL", "x cut 2"): {"cut a", "cut b", "x cut 1", "x cut 2"},
+        ("RUNNING TOTAL", "x c2"): {"cut a", "cut b", "x c1", "x c2"},
         ("ALL BUT ONE", "x p1"): {"pieces", "x p1", "x p2"},
         ("UNBALANCED", None): {"extra", "unpriced"},
     }
@@ -75,18 +76,16 @@ def test_groups_balance_and_every_row_of_every_break_appears_once(spark, mixed_d
     behind_breaks = expected("break_drilldown", mixed_data)
     assert_same_rows(found.select(behind_breaks.column_names), behind_breaks)
 
+    key = ("product", "counterparty", "trade_date", "direction", "recon_status")
     quantity_left, value_left, unexplained = defaultdict(Decimal), defaultdict(Decimal), defaultdict(Decimal)
     for row in records(found):
-        unexplained[row["product"], row["counterparty"], row["trade_date"], row["direction"], row["recon_status"]] += row[
-            "gap_quantity"
-        ]
+        unexplained[tuple(row[name] for name in key)] += row["gap_quantity"]
         if row["group_id"] is not None:
             sign = 1 if row["side"] == "BANK" else -1
             quantity_left[row["group_id"]] += sign * row["quantity"]
             value_left[row["group_id"]] += sign * row["amount"]
     assert set(quantity_left.values()) == {0}
     assert max(map(abs, value_left.values())) <= Decimal("0.01")
-    key = ("product", "counterparty", "trade_date", "direction", "recon_status")
     gaps = {row[:-1]: row[-1] for row in values(expected("recon_report", mixed_data), *key, "quantity_diff")}
     assert unexplained.items() <= gaps.items()
 
@@ -106,8 +105,8 @@ def assert_quantiles_within_rank_error(found: list[dict], gaps: dict[tuple, list
 
 def test_gap_quantiles_of_small_groups_and_of_gaps_too_long_for_a_double(spark, mixed_data):
     gaps = defaultdict(list)
-    for product, status, value_diff in values(expected("risk_label", mixed_data), "product", "recon_status", "value_diff"):
-        gaps[product, status].append(value_diff.copy_abs())
+    for row in records(expected("risk_label", mixed_data)):
+        gaps[row["product"], row["recon_status"]].append(row["value_diff"].copy_abs())
     assert_quantiles_within_rank_error(records(breaks.approx_gap_quantiles(spark, mixed_data)), gaps)
 
 
@@ -134,7 +133,9 @@ def test_distinct_counts_are_within_five_percent(spark, mixed_data):
 def test_a_trade_that_spans_months_counts_once_overall(spark):
     template, no_transactions = sides(spark, [fill()], [])
     ledger = template.drop("trade_number", "trade_date_aest").selectExpr("*", "explode(sequence(0, 199999)) AS n")
-    ledger = ledger.selectExpr("*", "STRING(n DIV 2) AS trade_number", "make_date(2025, n % 2 + 1, 1) AS trade_date_aest")
+    ledger = ledger.selectExpr(
+        "*", "STRING(n DIV 2) AS trade_number", "make_date(2025, n % 2 + 1, 1) AS trade_date_aest"
+    )
     found = values(distinct_trades(ledger, compare(ledger, no_transactions)), "fills", "trades")
     assert [fills for fills, _ in found] == [100_000, 100_000, 200_000]
     assert [trades for _, trades in found] == pytest.approx([100_000] * 3, rel=0.05)

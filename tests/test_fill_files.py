@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.building import HEADER, csv_line
+from tests.building import BOM, HEADER, csv_line
 from tests.comparing import assert_same_rows, values
 from tieout.jobs.checks import InvalidInputError
 from tieout.jobs.fill_files import ingest_fill_files, ingest_in_chunks
@@ -34,11 +34,12 @@ def test_each_file_is_bound_by_its_own_header(spark, deliver):
     def backwards(line: str) -> str:
         return ";".join(reversed(line.split(";")))
 
-    deliver("a.csv", "﻿" + HEADER, "", csv_line(trade_number="007", counterparty='"A;""B"""'), ending="\r\n")
+    deliver("a.csv", BOM + HEADER, "", csv_line(trade_number="007", counterparty='"A;""B"""'), ending="\r\n")
     deliver("b.csv", "remark;" + backwards(HEADER), "x;" + backwards(csv_line(counterparty=" é ")), csv_line())
     inbox = deliver("c.csv", HEADER.replace("price", "Price"), csv_line())
     records = read_fill_files(spark, inbox).records()
-    assert [row[1:] for row in values(records, "file_id", "record_no", "is_corrupt", "trade_number", "counterparty")] == [
+    found = values(records, "file_id", "record_no", "is_corrupt", "trade_number", "counterparty")
+    assert [row[1:] for row in found] == [
         (1, False, "007", 'A;"B"'),
         (1, False, "T1", " é "),
         (2, True, None, None),
@@ -98,13 +99,14 @@ def test_a_missing_input_path_fails(spark, tmp_path, location):
 
 def test_chunks_before_the_first_bad_one_stay(spark, deliver, location):
     def ten_fills(trade: str, bad: int = 0) -> list[str]:
-        return [csv_line(trade_number=trade, fill_sequence=str(n), quantity="" if n == bad else "1") for n in range(1, 11)]
+        quantities = {str(n): "" if n == bad else "1" for n in range(1, 11)}
+        return [csv_line(trade_number=trade, fill_sequence=n, quantity=quantity) for n, quantity in quantities.items()]
 
     deliver("bad.csv", HEADER, *ten_fills("B", bad=6))
     deliver("empty.csv")
     inbox = deliver("good.csv", HEADER, *ten_fills("G"))
     runs = ingest_in_chunks(spark, inbox, location, chunk_size=3)
-    found = values(runs, "file_path", "record_count", "first_bad_record", "chunks_committed", "rows_committed", "status")
+    found = values(runs.drop("file_id", "rows_inserted", "ledger_rows"))
     assert [(Path(path).name, *outcome) for path, *outcome in found] == [
         ("bad.csv", 10, 6, 1, 3, "FAILED"),
         ("empty.csv", 0, None, 0, 0, "FAILED"),

@@ -43,12 +43,14 @@ def test_dot_decimal_is_rounded_once(check):
 
 
 def test_whole_number(check):
-    check(parsing.whole_number("text"), {"002": 2, "-2147483648": -(2**31), "2147483648": None, "1.0": None, " 1": None})
+    readable = {"002": 2, "-2147483648": -(2**31)}
+    check(parsing.whole_number("text"), readable | dict.fromkeys(["2147483648", "1.0", " 1"]))
 
 
 def test_day_first_date(check):
     readable = {"4/1/2025": date(2025, 1, 4), "29/02/2024": date(2024, 2, 29), "1/1/0001": date.min}
-    check(parsing.day_first_date("text"), readable | dict.fromkeys(["29/02/2025", "01/14/2025", "1/1/25", "2025-01-04"]))
+    unreadable = ["29/02/2025", "01/14/2025", "1/1/25", "2025-01-04"]
+    check(parsing.day_first_date("text"), readable | dict.fromkeys(unreadable))
 
 
 def test_zoneless_time_ignores_the_session_zone(check):

@@ -96,10 +96,11 @@ def test_a_database_that_cannot_be_read_fails_the_job(spark):
 
 
 def test_the_command_line_runs_a_day_from_nothing(spark, tmp_path, location, capsys):
-    files = tmp_path / "trades.csv"
+    files = tmp_path / "fills.csv"
     files.write_text(f"{HEADER}\n{csv_line(price='3')}\n")
     messages = write_parquet(tmp_path / "messages.parquet", [message()], MESSAGE_FEED)
-    assert main(["daily", "--store", location, "--files", str(files), "--messages", messages, "--alert-threshold", "5"]) == 0
+    inputs = ["--files", str(files), "--messages", messages]
+    assert main(["daily", "--store", location, *inputs, "--alert-threshold", "5"]) == 0
     assert "Critical Alerts          : 1" in capsys.readouterr().out
 
     files.write_text(f"{HEADER}\n{csv_line(quantity='')}\n")

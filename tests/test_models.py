@@ -40,7 +40,7 @@ def test_causes_beat_the_commonest_guess_and_ignore_held_out_reviews(spark, samp
     assert all(0 <= row["confidence"] <= 1 for row in rows)
     assert values(evaluate_causes(predictions))[0][2:] == pytest.approx((len(held_out), accuracy, baseline))
 
-    altered = sample.reviews.withColumn("cause", F.when(F.col("trade_date") < CUTOFF, F.col("cause")).otherwise("other"))
+    altered = sample.reviews.withColumn("cause", F.expr(f"IF(trade_date < '{CUTOFF}', cause, 'other')"))
     again = predict_causes(*sample.sides, altered, CUTOFF)
     assert_same_rows(again.drop("reviewed_cause"), predictions.drop("reviewed_cause"))
 
@@ -51,8 +51,8 @@ def test_the_latest_decided_review_counts_and_none_fits_a_null_counterparty(spar
         return key | {"review_id": review_id, "cause": cause, "reviewed_at": fill()["created_at"]}
 
     both = sides(spark, [fill(), fill("T2", counterparty=None)], [])
-    given = [review(1, "ACME", "timing"), review(2, "ACME", "no_price"), review(3, "ACME", None), review(4, None, "timing")]
-    reviews = frame(spark, given, schemas.REVIEWS)
+    decided = [review(1, "ACME", "timing"), review(2, "ACME", "no_price"), review(4, None, "timing")]
+    reviews = frame(spark, [*decided, review(3, "ACME", None)], schemas.REVIEWS)
     shown = ("counterparty", "reviewed_cause", "is_training", "predicted_cause", "confidence")
     assert values(predict_causes(*both, reviews, DAY + timedelta(1)), *shown) == [
         (None, None, False, "no_price", 1.0),
@@ -126,7 +126,8 @@ def test_fills_that_are_odd_only_for_their_own_counterparty_score_highest(spark)
     ]
     ledger = usual("SMALL", "GAS", 1, 20) + usual("LARGE", "OIL", 100, 80) + planted
     ranked = sorted(records(score_fills(frame(spark, ledger, schemas.LEDGER))), key=lambda row: -row["anomaly_score"])
-    assert {(row["trade_number"], row["main_reason"]) for row in ranked[:3]} == {(f["trade_number"],) * 2 for f in planted}
+    reasons = {row["trade_number"]: row["main_reason"] for row in ranked[:3]}
+    assert reasons == {"product": "product", "size": "size", "price": "price"}
     assert ranked[2]["anomaly_score"] > 3 > ranked[3]["anomaly_score"]
 
 

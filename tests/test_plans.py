@@ -24,15 +24,8 @@ ROWS = 60_000
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """A third of the rows have a null key; the others are spread over many small groups."""
-    return spark.range(ROWS).selectExpr("id", "IF(id % 3 = 0, NULL, id % 1000) AS key", "IF(id % 7 = 0, NULL, id % 10) AS n")
-
-
-@pytest.fixture
-def fixed_partitions(spark):
-    """Keep Spark from merging small partitions, so that each task's share can be seen."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    key, n = "IF(id % 3 = 0, NULL, id % 1000) AS key", "IF(id % 7 = 0, NULL, id % 10) AS n"
+    return spark.range(ROWS).selectExpr("id", key, n)
 
 
 def largest_share(rows: DataFrame) -> float:

@@ -45,7 +45,8 @@ TRIED_ON_NOTHING = [
 
 
 def query(name: str) -> Callable:
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(tieout.queries.__path__, "tieout.queries."))
+    listed = pkgutil.iter_modules(tieout.queries.__path__, "tieout.queries.")
+    modules = (importlib.import_module(module.name) for module in listed)
     return next(getattr(module, name) for module in modules if hasattr(module, name))
 
 

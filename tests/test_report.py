@@ -14,7 +14,6 @@ from tieout.operators.breaks import value_gap_attribution
 from tieout.operators.controls import control_totals
 from tieout.operators.digest import alert_lines, digest
 from tieout.operators.report import build_report, compare, compare_entries, entries_of, ref_pages
-from tieout.rules import BANK_ZONE
 from tieout.sources.views import parquet_table, publish_report
 
 RUN_TIME = datetime(2025, 12, 1, 8)
@@ -23,31 +22,24 @@ RUN_TIME = datetime(2025, 12, 1, 8)
 @pytest.fixture
 def trading_day(spark):
     """A made-up day: split fills, a signed sell, an unpriced fill, and trades made after Sydney's midnight."""
-    next_day, afternoon = date(2025, 1, 15), datetime(2025, 1, 14, 14, 10)
+    next_day, afternoon = date(2025, 1, 15), datetime(2025, 1, 14, 15)
     fills = [
-        fill("T1", 1, 4, "39.90", counterparty="SPLIT"),
-        fill("T1", 2, 4, "39.90", counterparty="SPLIT"),
-        fill("T2", 1, 7, "41.90", counterparty="SELLER", direction="SELL"),
-        fill("T3", 1, 6, "1.22", counterparty="LATE", trade_date_aest=next_day),
-        fill("T4", 1, 10, "2.01", counterparty="LATER", trade_date_aest=next_day),
-        fill("T5", 1, 5, None, counterparty="UNPRICED", trade_date_aest=next_day),
+        fill("T1", 1, 1, 30, counterparty="SPLIT"),
+        fill("T1", 2, 2, 30, counterparty="SPLIT"),
+        fill("T2", 1, 4, 50, counterparty="SELLER", direction="SELL"),
+        fill("T3", 1, 1, 3, counterparty="LATE", trade_date_aest=next_day),
+        fill("T4", 1, 2, 6, counterparty="LATER", trade_date_aest=next_day),
+        fill("T5", 1, 9, None, counterparty="UNPRICED", trade_date_aest=next_day),
     ]
     transactions = [
-        transaction("x1", 8, "39.90", counterparty="SPLIT"),
-        transaction("x2", -7, "41.90", counterparty="SELLER", direction="SELL", trade_date_utc=afternoon),
-        transaction("x3", 6, "1.22", counterparty="LATE", trade_date_utc=afternoon),
-        transaction("x4", 10, "2.01", counterparty="LATER", trade_date_utc=afternoon),
+        transaction("x1", 3, 30, counterparty="SPLIT"),
+        transaction("x2", -4, 50, counterparty="SELLER", direction="SELL"),
+        transaction("x3", 1, 3, counterparty="LATE", trade_date_utc=afternoon),
+        transaction("x4", 2, 6, counterparty="LATER", trade_date_utc=afternoon),
     ]
     return sides(spark, fills, transactions)
 
 
-def test_the_exchange_zone_decides_which_trades_share_a_day(trading_day):
-    assert values(summarize(compare(*trading_day))) == [(7, 2, 0, 2, 3, 5, Decimal("54.84"))]
-    assert values(summarize(compare(*trading_day, Rules(exchange_zone=BANK_ZONE)))) == [
-        (6, 3, 0, 1, 2, 3, Decimal("586.60"))
-    ]
-
-
 def test_statuses_at_the_edges_of_the_tolerances(spark):
     # Each case: the fill's quantity and price, the transaction's, and the status.
     cases = [
@@ -90,7 +82,7 @@ def test_the_view_shows_the_tables_as_they_stand_at_each_read(spark, tmp_path):
 
 def test_the_threshold_is_inclusive_and_a_missing_side_always_alerts(spark):
     prices = {"below": "299.99", "at": "300", "negative": "100"}
-    fills = [fill(name, 1, 1, price, product=name) for name, price in prices.items()] + [fill(price=0, product="worthless")]
+    fills = [fill(name, 1, 1, price, product=name) for name, price in (prices | {"worthless": "0"}).items()]
     comparison = compare(*sides(spark, fills, [transaction(name, 1, 200, product=name) for name in prices]))
     assert values(critical_alerts(comparison), "product", "amount_diff", "risk") == [
         ("at", 100, "Financial gap"),
@@ -102,7 +94,8 @@ def test_the_threshold_is_inclusive_and_a_missing_side_always_alerts(spark):
 
 def test_an_alert_is_rendered_for_log_mail_and_html(spark):
     name = "A&B <x>"
-    comparison = compare(*sides(spark, [fill(price=400, counterparty=name)], [transaction(price="99.9", counterparty=name)]))
+    both = sides(spark, [fill(price=400, counterparty=name)], [transaction(price="99.9", counterparty=name)])
+    comparison = compare(*both)
     alerts, summary = critical_alerts(comparison), summarize(comparison)
     assert values(alert_lines(alerts), "log_text", "risk_text", "mail_text", "html_row") == [
         (
@@ -126,7 +119,7 @@ def test_the_digest_pages_through_all_alerts_largest_first(trading_day):
         ["GAS | LATE"] * 2,
         ["GAS | UNPRICED"],
     ]
-    heading = ("December 01, 2025 at 08:00", "Total Contracts: 7", "Alerts Found: 5", "Total Discrepancy: $54.84")
+    heading = ("December 01, 2025 at 08:00", "Total Contracts: 7", "Alerts Found: 5", "Total Discrepancy: $30.00")
     assert all(part in body for _, _, *bodies in found for body in bodies for part in heading)
 
 

@@ -18,7 +18,7 @@ NOTES = Table("notes", SCORES.schema)
 
 @pytest.fixture
 def rows(spark):
-    return lambda scores: frame(spark, ({"name": name, "score": score} for name, score in scores.items()), SCORES.schema)
+    return lambda scores: frame(spark, (dict(zip(SCORES.schema, row)) for row in scores.items()), SCORES.schema)
 
 
 def test_a_table_that_was_never_written_is_empty(spark, location):
@@ -35,14 +35,17 @@ def test_upserts_replace_by_key_and_old_versions_stay_readable(spark, location,
     assert values(Store(spark, location, version=1).read(SCORES)) == [(None, 1), ("a", 1), ("b", 1)]
 
 
-def test_piled_up_upserts_are_compacted_with_their_bookkeeping(spark, location, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", 1)
+def test_small_writes_are_merged_without_rewriting_the_bulk(spark, location, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PARTS", 1)
     store = Store(spark, location)
     for name in "aba":
-        store.commit(SCORES.upsert(rows({name: store.version}).withColumn("origin", F.lit("feed"))))
-    table = store.read(SCORES, bookkeeping=True)
-    assert values(table) == [("a", 2, "feed"), ("b", 1, "feed")]
-    assert len({Path(name).parent for name in table.inputFiles()}) == 1
+        written = rows({name: store.version}).withColumn("origin", F.lit("feed"))
+        store.commit(SCORES.upsert(written), NOTES.append(written))
+    scores, notes = store.read(SCORES, bookkeeping=True), store.read(NOTES)
+    assert values(scores) == [("a", 2, "feed"), ("b", 1, "feed")]
+    assert values(notes) == [("a", 0), ("a", 2), ("b", 1)]
+    for table in (scores, notes):
+        assert sorted(folder.name[0] for folder in {Path(name).parent for name in table.inputFiles()}) == ["1", "3"]
 
 
 def test_compaction_does_not_count_as_a_change(spark, location, rows):

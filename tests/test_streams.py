@@ -86,7 +86,8 @@ def test_a_piece_counts_once_wherever_the_stream_stops(spark, fills, location, m
 
 def test_a_running_stream_keeps_its_totals_current_after_each_piece(spark, messages, location):
     def hours() -> list[tuple]:
-        return values(Store(spark, location).read(HOURLY_TOTALS), "transactions", "volume", "high_price", "late_transactions")
+        totals = Store(spark, location).read(HOURLY_TOTALS)
+        return values(totals, "transactions", "volume", "high_price", "late_transactions")
 
     stream = start_hourly_totals(spark, messages.path, location, Pacing(interval="100 milliseconds"))
     try:
@@ -103,7 +104,8 @@ def test_a_running_stream_keeps_its_totals_current_after_each_piece(spark, messa
 def test_the_live_report_follows_a_fill_whose_first_version_comes_late(spark, fills, messages, location):
     def run() -> list[tuple]:
         start_live_report(spark, fills.path, messages.path, location).awaitTermination()
-        return values(read_live_report(Store(spark, location)), "counterparty", "bank_value", "bank_records", "recon_status")
+        report = read_live_report(Store(spark, location))
+        return values(report, "counterparty", "bank_value", "bank_records", "recon_status")
 
     fills.deliver(sent_fill(2, counterparty="TYPO"))
     assert run() == [("TYPO", 10, 1, "MISSING IN EXCHANGE")]

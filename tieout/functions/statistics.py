@@ -1,0 +1,13 @@
+"""Aggregates for the models."""
+
+SIGNIFICANT_DIGITS = 4
+
+
+def quantile_sql(value: str, share: str = "0.5", weight: str = "1") -> str:
+    """SQL aggregate for a quantile, or an array of them, of a value taken to four significant digits.
+
+    So few digits bound the number of distinct values that the aggregate holds, whatever the size of its group.
+    And unlike a sketch's, the outcome does not depend on how the rows were partitioned, so training is repeatable.
+    """
+    step = f"pow(10, floor(log10(abs({value}))) - {SIGNIFICANT_DIGITS - 1})"
+    return f"percentile(IF({value} = 0, 0, rint({value} / {step}) * {step}), {share}, {weight})"

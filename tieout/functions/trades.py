@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tieout.functions.parsing import stored_amount
-from tieout.rules import MATCHED, MISSING_IN_BANK, MISSING_IN_EXCHANGE, QTY_MISMATCH, VALUE_MISMATCH
+from tieout.rules import MATCHED, MISSING_IN_BANK, MISSING_IN_EXCHANGE
 
 
 def fill_ref(trade_number: Column | str = "trade_number", fill_sequence: Column | str = "fill_sequence") -> Column:
@@ -36,7 +36,7 @@ def is_missing() -> Column:
 
 def is_mismatch() -> Column:
     """Whether a report row has two sides that disagree."""
-    return has_status(QTY_MISMATCH, VALUE_MISMATCH)
+    return ~has_status(MATCHED, MISSING_IN_BANK, MISSING_IN_EXCHANGE)
 
 
 def gap() -> Column:

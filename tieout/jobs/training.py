@@ -1,4 +1,4 @@
-"""Training runs. Each stores a model's predictions, and reports its held-out score in the log and in ``model_scores``."""
+"""Training runs. Each stores a model's predictions, and its held-out score goes to the log and ``model_scores``."""
 
 import logging
 from collections.abc import Callable

@@ -8,6 +8,7 @@ history leans on the profile of the whole ledger.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.statistics import quantile_sql
 from tieout.models.features import with_price_premium
 from tieout.operators.report import bank_entries
 from tieout.plans.joins import lookup_join
@@ -21,7 +22,6 @@ MIN_SPREADS = {"log_size": 0.25, "premium": 0.005}
 
 # The quantiles at which a normal distribution lies one standard deviation below, at and above its middle.
 QUANTILES = "array(0.16, 0.5, 0.84)"
-RANK_ACCURACY = 1000
 
 
 def score_fills(ledger: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def score_fills(ledger: DataFrame) -> DataFrame:
 
 def _profiles(fills: DataFrame) -> DataFrame:
     """Each counterparty's ``_middle`` and ``_spread`` of every profiled measure."""
-    sketches = [F.expr(f"percentile_approx({name}, {QUANTILES}, {RANK_ACCURACY}) AS {name}") for name in MIN_SPREADS]
+    sketches = [F.expr(quantile_sql(name, QUANTILES)).alias(name) for name in MIN_SPREADS]
     own = fills.groupBy("counterparty").agg(*sketches, *(F.count(name).alias(f"{name}_n") for name in MIN_SPREADS))
 
     def blended(name: str, index: int) -> str:
@@ -85,7 +85,7 @@ def _profiles(fills: DataFrame) -> DataFrame:
 def _product_scores(fills: DataFrame) -> DataFrame:
     """How much rarer each product is for a counterparty than the products it typically trades.
 
-    Trades are counted, not fills, and the trade in question is left out, so that one stray trade cannot make
+    Trades are counted, not fills, and the trade in question only by half, so that one stray trade cannot make
     itself look usual. Rarity is put on the scale of the other scores through the normal density.
     """
     pairs = materialize(fills.groupBy("counterparty", "product").agg(F.count_distinct("trade_number").alias("trades")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.trades import is_break
-from tieout.models.features import in_fixed_order, repeated_quantity
+from tieout.models.features import repeated_quantity
 from tieout.operators.offsets import KINDS, offsetting_breaks
 from tieout.operators.report import add_up, as_totals, compare, entries_of, is_fill
 from tieout.plans.groups import join_null_safe
@@ -26,6 +26,8 @@ from tieout.rules import BANK_ZONE, DEFAULT_RULES, Rules
 from tieout.schemas import MATCH_KEY, REPORT_KEY
 
 FOREST = {"numTrees": 30, "maxDepth": 8, "minInstancesPerNode": 2, "featureSubsetStrategy": "0.5", "seed": 1}
+MIN_PARTITIONS = 4
+ROWS_PER_PARTITION = 100_000
 
 # Evidence that is absent counts as 0.
 FEATURES = {
@@ -66,12 +68,16 @@ def predict_causes(
     known = (*MATCH_KEY, "recon_status", "reviewed_cause", "is_training")
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(breaks)
     training = rows.filter("is_training")
-    if training.isEmpty():
+    training_rows = training.count()
+    if not training_rows:
         return breaks.selectExpr(*known, "STRING(NULL) AS predicted_cause", "DOUBLE(NULL) AS confidence")
 
     labels = StringIndexer(inputCol="reviewed_cause", outputCol="label", stringOrderType="alphabetAsc").fit(training)
+    # Rows are placed and sorted by key, so that the forest's random draws do not depend on how they were read.
+    partitions = MIN_PARTITIONS + training_rows // ROWS_PER_PARTITION
+    examples = labels.transform(training).repartition(partitions, *REPORT_KEY).sortWithinPartitions(*REPORT_KEY)
     # The copy sheds the training summary, which holds the session and so cannot be sent to executors.
-    forest = RandomForestClassifier(**FOREST).fit(in_fixed_order(labels.transform(training))).copy()
+    forest = RandomForestClassifier(**FOREST).fit(examples).copy()
     naming = IndexToString(inputCol="prediction", outputCol="predicted_cause", labels=labels.labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     return naming.transform(forest.transform(rows)).select(*known, "predicted_cause", confidence)
@@ -84,7 +90,10 @@ def evaluate_causes(predictions: DataFrame) -> DataFrame:
         .groupBy("recon_status")
         .agg(F.mode("reviewed_cause", deterministic=True).alias("guessed_cause"))
     )
-    held_out = predictions.filter("reviewed_cause IS NOT NULL AND NOT is_training").join(guesses, "recon_status", "left")
+    # There is one guess per status.
+    held_out = predictions.filter("reviewed_cause IS NOT NULL AND NOT is_training").join(
+        F.broadcast(guesses), "recon_status", "left"
+    )
     return held_out.selectExpr(
         "'break_cause' AS model",
         "'accuracy' AS metric",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.plans.groups import shuffle_partitions
+from tieout.functions.statistics import quantile_sql
 from tieout.plans.joins import lookup_join
 from tieout.schemas import REPORT_KEY
 
@@ -16,7 +16,7 @@ def with_price_premium(fills: DataFrame) -> DataFrame:
     """
     key = ("product", "week")
     dated = fills.withColumn("week", F.trunc("trade_date", "week"))
-    medians = dated.groupBy(*key).agg(F.expr("percentile_approx(DOUBLE(price), 0.5) AS usual_price"))
+    medians = dated.groupBy(*key).agg(F.round(F.expr(quantile_sql("DOUBLE(price)")), 6).alias("usual_price"))
     premium = "IF(price = usual_price, 0, try_divide(price - usual_price, abs(price) + abs(usual_price)))"
     return lookup_join(dated, medians, key).withColumn("premium", F.expr(premium)).drop("week")
 
@@ -25,8 +25,3 @@ def repeated_quantity(fills: DataFrame) -> DataFrame:
     """Per report key, the ``repeated_quantity`` of bank entries that equal another in all but trade number."""
     copies = fills.groupBy(*REPORT_KEY, "fill_sequence", "quantity", "price").count().filter("count > 1")
     return copies.groupBy(*REPORT_KEY).agg(F.expr("sum((count - 1) * quantity) AS repeated_quantity"))
-
-
-def in_fixed_order(training: DataFrame) -> DataFrame:
-    """Training rows placed and sorted by key, so that a model's random draws do not depend on how they were read."""
-    return training.repartition(shuffle_partitions(training), *REPORT_KEY).sortWithinPartitions(*REPORT_KEY)

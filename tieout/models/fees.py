@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.functions.statistics import quantile_sql
 from tieout.plans.joins import lookup_join
 from tieout.plans.staging import materialize, measure
 from tieout.schemas import FILL_KEY
@@ -37,13 +38,13 @@ def fit_tariffs(fills: DataFrame) -> DataFrame:
     anchors = (
         lookup_join(charges, commonest, (*_TARIFF, "size"), "left_semi")
         .groupBy(*_TARIFF, F.col("size").alias("anchor_size"))
-        .agg(F.expr(f"{_median('fee')} AS anchor_fee"))
+        .agg(F.expr(quantile_sql("fee", weight="count")).alias("anchor_fee"))
     )
     return (
         lookup_join(charges, anchors, _TARIFF)
         .withColumn("slope", F.expr("try_divide(fee - anchor_fee, size - anchor_size)"))
         .groupBy(*_TARIFF, "anchor_size", "anchor_fee")
-        .agg(F.expr(f"coalesce({_median('slope')}, 0) AS unit_fee"))
+        .agg(F.zeroifnull(F.expr(quantile_sql("slope", weight="count"))).alias("unit_fee"))
         .selectExpr(*_TARIFF, "anchor_fee - unit_fee * anchor_size AS flat_fee", "unit_fee")
     )
 
@@ -81,12 +82,3 @@ def evaluate_fees(predictions: DataFrame) -> DataFrame:
             "percentile_approx(abs(fee - usual_fee), 0.5) AS baseline_score",
         )
     )
-
-
-def _median(column: str) -> str:
-    """SQL aggregate for the median of a column, weighted by ``count``.
-
-    Values are cut to four significant digits, which bounds the number of distinct ones that the aggregate holds.
-    Unlike a sketch's, the outcome does not depend on the order of the rows.
-    """
-    return f"percentile(IF({column} IS NULL, NULL, DOUBLE(format_string('%.3e', DOUBLE({column})))), 0.5, count)"

@@ -36,8 +36,8 @@ SIGNS = {
 }
 FEATURES = (*SIGNS, "has_repeats", *(f"{name}_{feature}" for name in NAMES for feature in ("odds", "rarity")))
 
-# Sums of doubles depend on the order in which tasks finish. Scores keep only the digits that do not.
-SCORE_PLACES = 6
+# Sums of doubles depend on the order in which tasks finish. Fitted weights keep only the digits that do not.
+WEIGHT_PLACES = 3
 
 
 def score_break_risk(ledger: DataFrame, comparison: DataFrame, cutoff: date) -> DataFrame:
@@ -54,9 +54,7 @@ def score_break_risk(ledger: DataFrame, comparison: DataFrame, cutoff: date) ->
         score = _fitted_chance(scored.filter("is_training"))
     else:
         scored, score = groups, F.lit(overall_rate)
-    return scored.filter("NOT is_training").select(
-        *MATCH_KEY, "fills", "is_break", F.round(score, SCORE_PLACES).alias("risk_score")
-    )
+    return scored.filter("NOT is_training").select(*MATCH_KEY, "fills", "is_break", score.alias("risk_score"))
 
 
 def evaluate_risk(scores: DataFrame) -> DataFrame:
@@ -77,8 +75,9 @@ def _fitted_chance(training: DataFrame) -> Column:
     """The fitted regression as a plain column expression, which scores rows without building vectors."""
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(training)
     model = LogisticRegression(**REGRESSION).fit(vectors.selectExpr("features", "DOUBLE(is_break) AS label"))
-    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray()))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    *weights, intercept = (round(float(w), WEIGHT_PLACES) for w in (*model.coefficients.toArray(), model.intercept))
+    log_odds = sum((F.col(name) * weight for name, weight in zip(FEATURES, weights)), F.lit(intercept))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _groups(ledger: DataFrame, comparison: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def control_totals(entries: DataFrame, comparison: DataFrame) -> DataFrame:
     key = ["side", "trade_month"]
     month = month_start("trade_date").alias("trade_month")
     source = entries.groupBy("side", month).agg(
-        F.count("*").alias("source_rows"), total("quantity").alias("source_quantity"), total("amount").alias("source_value")
+        F.count("*").alias("source_rows"),
+        total("quantity").alias("source_quantity"),
+        total("amount").alias("source_value"),
     )
     per_side = f"""stack(2,
         '{BANK}', bank_records, bank_quantity, CAST(bank_value AS {NOTIONAL_TOTAL}),
@@ -44,13 +46,17 @@ def control_totals(entries: DataFrame, comparison: DataFrame) -> DataFrame:
             total("amount", ~is_break()).alias("matched_value"),
             total("records", is_break()).alias("break_rows"),
             total("amount", is_break()).alias("break_value"),
-            F.struct(total("records"), total("quantity"), total("amount")).alias("reported"),
+            total("records").alias("reported_rows"),
+            total("quantity").alias("reported_quantity"),
+            total("amount").alias("reported_value"),
         )
     )
-    ties_out = F.expr("reported.col1 = source_rows AND reported.col2 = source_quantity AND reported.col3 = source_value")
+    figures = ("rows", "quantity", "value")
+    ties_out = F.expr(" AND ".join(f"reported_{name} = source_{name}" for name in figures))
     complaint = F.format_string("The report does not tie out for %s in %s", "side", F.col("trade_month").cast("string"))
     # As a filter the assertion runs whichever columns are read.
-    return source.join(reported, key, "full").filter(F.assert_true(ties_out, complaint).isNull()).drop("reported")
+    checked = source.join(reported, key, "full").filter(F.assert_true(ties_out, complaint).isNull())
+    return checked.drop(*(f"reported_{name}" for name in figures))
 
 
 def audit_ticket(salt: str) -> Column:

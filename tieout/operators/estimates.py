@@ -24,21 +24,23 @@ def gap_quantiles(report: DataFrame) -> DataFrame:
     key = ("product", "recon_status")
     gaps = materialize(report.filter(is_break()).select(*key, gap().alias("gap")))
     as_double = F.col("gap").cast("double")
-    sketched = gaps.groupBy(*key).agg(F.percentile_approx(as_double, list(QUANTILES.values()), RANK_ACCURACY).alias("at"))
+    estimates = F.percentile_approx(as_double, list(QUANTILES.values()), RANK_ACCURACY)
+    sketched = gaps.groupBy(*key).agg(estimates.alias("at"))
     # The sketch holds doubles. A second look replaces each by the exact gap that it stands for.
     exact = (F.min(F.when(as_double >= F.col("at")[i], F.col("gap"))).alias(name) for i, name in enumerate(QUANTILES))
-    return lookup_join(gaps, sketched, key).groupBy(*key).agg(
-        F.count("*").alias("breaks"), *exact, F.max("gap").alias("max_gap")
-    )
+    figures = (F.count("*").alias("breaks"), *exact, F.max("gap").alias("max_gap"))
+    return lookup_join(gaps, sketched, key).groupBy(*key).agg(*figures)
 
 
 def distinct_trades(ledger: DataFrame, comparison: DataFrame) -> DataFrame:
-    """Per product and month, and per product overall: its fills, and estimates of its distinct trades,
-    counterparties and trades that touch a break.
-    """
+    """Each product's fills and estimated trades, counterparties and broken trades, per month and overall."""
     breaks = comparison.filter(is_break()).selectExpr(*REPORT_KEY, "true AS is_broken")
     fills = lookup_join(bank_entries(ledger).select(*REPORT_KEY, "source_id"), breaks, REPORT_KEY, "left")
-    counted = {"trades": "source_id", "counterparties": "counterparty", "broken_trades": "IF(is_broken, source_id, NULL)"}
+    counted = {
+        "trades": "source_id",
+        "counterparties": "counterparty",
+        "broken_trades": "IF(is_broken, source_id, NULL)",
+    }
     months = fills.groupBy("product", month_start("trade_date").alias("trade_month")).agg(
         F.count("*").alias("fills"), *(_sketch(text).alias(name) for name, text in counted.items())
     )
@@ -46,7 +48,10 @@ def distinct_trades(ledger: DataFrame, comparison: DataFrame) -> DataFrame:
     return (
         months.withColumn("trade_month", F.expr("explode(array(trade_month, NULL))"))
         .groupBy("product", "trade_month")
-        .agg(F.sum("fills").alias("fills"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(
+            F.sum("fills").alias("fills"),
+            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+        )
     )
 
 

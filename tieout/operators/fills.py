@@ -20,7 +20,11 @@ from tieout.schemas import FILL_FIELDS
 
 REQUIRED_FIELDS = ("trade_date_aest", "trade_number", "fill_sequence", "product", "direction", "quantity")
 NUMBER_FIELDS = ("quantity", "price", "fee")
-READERS = {"trade_date_aest": day_first_date, "fill_sequence": whole_number} | dict.fromkeys(NUMBER_FIELDS, comma_decimal)
+READERS = {
+    "trade_date_aest": day_first_date,
+    "fill_sequence": whole_number,
+    **dict.fromkeys(NUMBER_FIELDS, comma_decimal),
+}
 
 CORRUPT_RECORD = "record:corrupt"
 INCOMPLETE_WARNING = "ALERT: Incomplete trade %s missing price/qty"

@@ -59,7 +59,9 @@ def offsetting_breaks(report: DataFrame, *, shortfalls_too: bool = False) -> Dat
     size = F.abs("quantity_diff") if shortfalls_too else F.col("quantity_diff")
     rows = _candidates(breaks).unionByName(_lookups(breaks.filter(size > QUANTITY_SLACK)), allowMissingColumns=True)
 
-    groups, order = Groups.of(rows, _CELL), ["position", F.isnull("candidate"), "candidate"]
+    # At one position candidates come before lookups. The rest of the order lets a crowded position be sliced.
+    order = ["position", F.isnull("candidate"), "candidate", *MATCH_KEY[1:]]
+    groups = Groups.of(rows, _CELL)
     swept = groups.with_preceding(rows, order, found=count_of(F.isnotnull("candidate")), first=least_of("candidate"))
     # The runner-up, for when the first is the twin: the least that has ever lost against the running minimum.
     beaten = F.expr("IF(candidate IS NULL OR first IS NULL, NULL, greatest(candidate, first))")

@@ -93,7 +93,8 @@ def multi_pass(entries: DataFrame, bank_zone: str = BANK_ZONE) -> DataFrame:
         return pair_up(rows, (*MATCH_KEY, "quantity"))
 
     linked = link_in_passes(entries.drop("amount", "lone_side"), [pair_up, pair_up_trades, on_bank_day, at_any_price])
-    return linked.filter(is_fill()).selectExpr("source_id AS trade_number", "fill_sequence", "pass_no", "link AS unique_id")
+    fills = linked.filter(is_fill())
+    return fills.selectExpr("source_id AS trade_number", "fill_sequence", "pass_no", "link AS unique_id")
 
 
 def lay_end_to_end(entries: DataFrame, groups: Groups) -> DataFrame:
@@ -124,7 +125,7 @@ def allocate_quantities(entries: DataFrame) -> DataFrame:
         fill=greatest_of(F.when(fill, lot)),
         trade=greatest_of(F.when(~fill, lot)),
     )
-    current = {"fill": F.when(fill, lot).otherwise(F.col("fill")), "trade": F.when(~fill, lot).otherwise(F.col("trade"))}
+    current = {"fill": F.coalesce(F.when(fill, lot), "fill"), "trade": F.coalesce(F.when(~fill, lot), "trade")}
     return (
         swept.withColumns(current)
         .filter("fill.end > start AND trade.end > start")

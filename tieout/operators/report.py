@@ -158,7 +158,7 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
 
 
 def ref_pages(entries: DataFrame, page_size: int = 1000) -> DataFrame:
-    """Each group's source rows per side, in pages of ``page_size``. Unlike a report row, a page cannot outgrow a task."""
+    """Each group's source rows per side, in pages of ``page_size``, which unlike a report row stay small."""
     keys = (*MATCH_KEY, "side")
     refs = entries.select(*keys, *REF_ORDER)
     return (

@@ -20,7 +20,8 @@ _IS_UNCHANGED = "previous.quantity <=> quantity AND previous.price <=> price"
 
 def batch_stats(ledger: DataFrame, checked: DataFrame) -> DataFrame:
     """Per delivery of checked fills: how many were read, incomplete, rejected, inserted, changed or merely resent."""
-    sent = checked.select(*FILL_KEY, "arrival_no", "quantity", "price", "batch_id", "received_at", "is_complete", "reasons")
+    counted = ("batch_id", "received_at", "is_complete", "reasons")
+    sent = checked.select(*FILL_KEY, "arrival_no", "quantity", "price", *counted)
     stored = stored_versions(ledger, checked).select(*FILL_KEY, "quantity", "price")
     rows = sent.unionByName(stored, allowMissingColumns=True)
     valid_version = F.expr(f"IF(reasons IS NULL, {_VERSION}, NULL)")
@@ -101,7 +102,9 @@ def id_conflicts(transactions: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
-def _disagreeing(stored: DataFrame, sent: DataFrame, key: Sequence[str], order: str, fields: Sequence[str]) -> DataFrame:
+def _disagreeing(
+    stored: DataFrame, sent: DataFrame, key: Sequence[str], order: str, fields: Sequence[str]
+) -> DataFrame:
     """The sent rows that differ in ``fields`` from the ``kept`` version of their key: the stored, else the first."""
     sent = materialize(sent.select(*key, order, *fields))
     known = stored.select(*key, *fields).join(sent.select(*key).distinct(), list(key), "left_semi")

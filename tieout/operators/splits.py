@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.functions.trades import is_mismatch
 from tieout.operators.breaks import break_entries
 from tieout.operators.pairing import lay_end_to_end, link_in_passes, links_of_lumps, pair_up
 from tieout.operators.report import BOOKING_ORDER, is_fill
@@ -44,10 +45,11 @@ def balanced_groups(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     rows = materialize(break_entries(entries, rules))
     # A fill without a price, or whose stored value is not its price times its quantity, is itself a cause.
     is_sound = F.expr(f"(quantity > 0 AND abs(amount - price * quantity) <= {rules.value_tolerance:f}) IS TRUE")
-    linked = link_in_passes(rows.filter(is_sound), list(passes.values()))
+    can_balance = is_mismatch() & is_sound
+    linked = link_in_passes(rows.filter(can_balance), list(passes.values()))
 
     sign = F.when(F.isnotnull("link"), 0).when(is_fill(), 1).otherwise(-1).cast("decimal(1,0)")
-    return linked.unionByName(rows.filter(~is_sound), allowMissingColumns=True).select(
+    return linked.unionByName(rows.filter(~can_balance), allowMissingColumns=True).select(
         *MATCH_KEY,
         "recon_status",
         "value_diff",

@@ -40,7 +40,8 @@ def double_bookings(ledger: DataFrame, comparison: DataFrame, rules: Rules = DEF
     so a trade of any size is never gathered in one place, and twins meet without trades being compared.
     """
     surpluses = comparison.filter(F.col("quantity_diff") > rules.quantity_tolerance)
-    fills = lookup_join(bank_entries(ledger), surpluses.selectExpr(*REPORT_KEY, "true AS in_surplus"), REPORT_KEY, "left")
+    surplus_keys = surpluses.selectExpr(*REPORT_KEY, "true AS in_surplus")
+    fills = lookup_join(bank_entries(ledger), surplus_keys, REPORT_KEY, "left")
     digest = F.sha2(F.to_json(F.struct("fill_sequence", *MATCH_KEY, "quantity", "price")), 256)
     parts = (f"sum(CAST(conv(substr(digest, {start}, 15), 16, 10) AS DECIMAL(19,0)))" for start in (1, 16, 31))
     trades = materialize(
@@ -53,7 +54,9 @@ def double_bookings(ledger: DataFrame, comparison: DataFrame, rules: Rules = DEF
             F.expr("count(in_surplus) > 0 AS bank_surplus"),
         )
     )
-    twins = trades.groupBy("fingerprint").agg(F.min("trade_number").alias("original_trade"), F.count("*").alias("copies"))
+    twins = trades.groupBy("fingerprint").agg(
+        F.min("trade_number").alias("original_trade"), F.count("*").alias("copies")
+    )
     return (
         lookup_join(trades, twins.filter("copies > 1"), ["fingerprint"])
         .filter("trade_number != original_trade")
@@ -88,8 +91,9 @@ def _first_unused_sequence(ledger: DataFrame) -> DataFrame:
         .selectExpr("trade_number", "word + ahead AS word", "IF(ahead = 0, shiftleft(1L, bit), 0L) AS bits")
     )
     words = marks.groupBy("trade_number", "word").agg(F.expr("bit_or(bits) AS bits"))
+    first_free = "IF(leading_used < 32, word * 32 + leading_used + 1, NULL)"
     return (
         words.withColumn("leading_used", F.expr("bit_count(bits ^ (bits + 1)) - 1"))
         .groupBy("trade_number")
-        .agg(F.expr("IF(min(word) > 0, 1, min(IF(leading_used < 32, word * 32 + leading_used + 1, NULL))) AS first_unused"))
+        .agg(F.expr(f"IF(min(word) > 0, 1, min({first_free})) AS first_unused"))
     )

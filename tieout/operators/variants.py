@@ -41,7 +41,9 @@ def monthly_report(comparison: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
 
 def tolerance_sweep(
-    comparison: DataFrame, quantity_tolerances: Amounts = QUANTITY_TOLERANCES, value_tolerances: Amounts = VALUE_TOLERANCES
+    comparison: DataFrame,
+    quantity_tolerances: Amounts = QUANTITY_TOLERANCES,
+    value_tolerances: Amounts = VALUE_TOLERANCES,
 ) -> DataFrame:
     """For each pair of tolerances: the counts by status, and the money in the rows that would pass as matched."""
     settings = {"quantity_tolerance": quantity_tolerances, "value_tolerance": value_tolerances}

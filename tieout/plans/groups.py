@@ -124,7 +124,7 @@ class Groups:
 
     def _slices(self, rows: DataFrame, order: Order) -> DataFrame:
         # Written out, because the range bounds come from a sample and would differ from one reader to the next.
-        ranged = rows.filter(self.is_hot).repartitionByRange(shuffle_partitions(rows), *self.keys, *order)
+        ranged = rows.filter(self.is_hot).repartitionByRange(*self.keys, *order)
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def _unsliced(self, rows: DataFrame) -> DataFrame:

@@ -28,8 +28,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, groups: Groups, how: str = "
     if not groups.hot:
         return join_null_safe(rows, lookup, groups.keys, how)
     salts = shuffle_partitions(rows)
-    # The salt comes from the row's content, so a task that is run again sends every row the same way.
-    own_salt = F.when(groups.is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
+    # Nothing in the salt is random, so a task that is run again sends every row the same way.
+    own_salt = F.when(groups.is_hot, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(groups.is_hot, salts - 1).otherwise(0)))
     salted, repeated = rows.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
     return join_null_safe(salted, repeated, (*groups.keys, "_salt"), how).drop("_salt")

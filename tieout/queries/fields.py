@@ -1,7 +1,6 @@
 """Single fields as the loads and the report read them, to trace a surprising value back to its text."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tieout.functions import parsing, trades
 from tieout.operators.fills import NUMBER_FIELDS, check_fills, type_fills

@@ -30,7 +30,7 @@ def restored_files(data: Dataset) -> str:
 
 def fill_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the bank's CSV files, numbered within its file, bound by header name and typed."""
-    records = read_fill_files(spark, restored_files(Dataset(spark, data_dir))).records
+    records = read_fill_files(spark, restored_files(Dataset(spark, data_dir))).records()
     return type_fills(records.select("file_id", "record_no", "is_corrupt", *schemas.FILL_FIELDS))
 
 

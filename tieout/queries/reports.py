@@ -70,7 +70,8 @@ def report_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status of every match key, with the counts and differences that decide it."""
     comparison = report.compare(*Dataset(spark, data_dir).sides)
-    return comparison.select(*MATCH_KEY, "bank_records", "exchange_records", "quantity_diff", "value_diff", "recon_status")
+    deciding = ("bank_records", "exchange_records", "quantity_diff", "value_diff")
+    return comparison.select(*MATCH_KEY, *deciding, "recon_status")
 
 
 def local_day_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ WITH ranked AS (
     FROM {{shared/rendered_report}} WHERE is_critical
 ), pages AS (
     SELECT (place - 1) // 500 + 1 AS page_no, count(*) AS page_alerts,
-        string_agg(mail_text, chr(10) ORDER BY place) AS details, string_agg(html_row, chr(10) ORDER BY place) AS html_rows
+        string_agg(mail_text, chr(10) ORDER BY place) AS details,
+            string_agg(html_row, chr(10) ORDER BY place) AS html_rows
     FROM ranked GROUP BY page_no
 ), run AS (
     SELECT *, round(total_discrepancy_amount, 2) AS rounded,
@@ -12,7 +13,8 @@ WITH ranked AS (
     FROM {{run_summary}}
 )
 SELECT page_no,
-    format('Alert: {} issue{} found ({})', critical_alerts, CASE WHEN critical_alerts = 1 THEN '' ELSE 's' END, amount) AS subject,
+    format('Alert: {} issue{} found ({})', critical_alerts, CASE WHEN critical_alerts = 1 THEN '' ELSE 's' END,
+        amount) AS subject,
     page_alerts, details,
     format('Trade breaks as of December 01, 2025 at 08:00, page {}
 

@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT product, counterparty, trade_date, count(*) FILTER (is_break) AS n, sum(abs(value_diff)) FILTER (is_break) AS gap,
+    SELECT product, counterparty, trade_date, count(*) FILTER (is_break) AS n,
+        sum(abs(value_diff)) FILTER (is_break) AS gap,
         row_number() OVER (PARTITION BY product, counterparty ORDER BY trade_date DESC) AS days_back
     FROM {{shared/report}} WHERE counterparty IS NOT NULL GROUP BY product, counterparty, trade_date
 ), islands AS (

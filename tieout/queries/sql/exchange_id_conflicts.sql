@@ -2,7 +2,8 @@ WITH versions AS (
     FROM exchange_trades UNION ALL BY NAME FROM {{shared/valid_messages}}
 ), cells AS (
     SELECT unique_id, message_no, unnest(range(7)) AS field_no,
-        unnest(['product', 'trade_type', 'direction', 'quantity', 'trade_price', 'counterparty', 'trade_date_utc']) AS field,
+        unnest(['product', 'trade_type', 'direction', 'quantity', 'trade_price', 'counterparty',
+            'trade_date_utc']) AS field,
         unnest([product, trade_type, direction, quantity::VARCHAR, trade_price::VARCHAR, counterparty,
             trade_date_utc::VARCHAR]) AS content
     FROM versions
@@ -13,5 +14,6 @@ WITH versions AS (
     QUALIFY content IS DISTINCT FROM first(content) OVER w
 )
 SELECT unique_id, is_stored, count(DISTINCT message_no) AS conflicts, min(message_no) AS first_message_no,
-    array_to_string([f.field FOR f IN list_sort(list(DISTINCT {'no': field_no, 'field': field}))], ',') AS differing_fields
+    array_to_string([f.field FOR f IN list_sort(list(DISTINCT {'no': field_no, 'field': field}))],
+        ',') AS differing_fields
 FROM differing GROUP BY unique_id, is_stored

@@ -1,5 +1,6 @@
 WITH lined_up AS (
-    SELECT trade_number, fill_sequence, NULL AS arrival_no, quantity, price, updated_at AS valid_from FROM clearing_trades
+    SELECT trade_number, fill_sequence, NULL AS arrival_no, quantity, price, updated_at AS valid_from
+    FROM clearing_trades
     UNION ALL
     SELECT trade_number, fill_sequence, arrival_no, quantity, price, received_at FROM {{shared/valid_fills}}
 ), starts AS (

@@ -5,13 +5,15 @@ WITH after_1 AS (
     WITH linked AS (FROM after_1), offered AS (
         SELECT side, source_id, traded_at, product, counterparty, direction,
             list(fill_sequence ORDER BY fill_sequence) AS sequences, (trade_date, sum(quantity), price) AS terms
-        FROM {{shared/unlinked}} GROUP BY side, source_id, traded_at, product, counterparty, direction, trade_date, price
+        FROM {{shared/unlinked}} GROUP BY side, source_id, traded_at, product, counterparty, direction, trade_date,
+            price
     )
     FROM linked UNION ALL SELECT *, 2 FROM {{shared/kth_pairs}}
 ), after_3 AS (
     WITH linked AS (FROM after_2), offered AS (
         SELECT *, [fill_sequence] AS sequences,
-            (coalesce(timezone('Australia/Sydney', timezone('UTC', traded_at))::DATE, trade_date), quantity, price) AS terms
+            (coalesce(timezone('Australia/Sydney', timezone('UTC', traded_at))::DATE, trade_date), quantity,
+                price) AS terms
         FROM {{shared/unlinked}}
     )
     FROM linked UNION ALL SELECT *, 3 FROM {{shared/kth_pairs}}

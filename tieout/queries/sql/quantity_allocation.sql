@@ -1,7 +1,8 @@
 WITH laid AS (
     SELECT *, sum(quantity) OVER w AS upto, upto - quantity AS since
     FROM {{table_scan}} WHERE quantity > 0
-    WINDOW w AS (PARTITION BY side, product, counterparty, trade_date, direction ORDER BY traded_at, source_id, fill_sequence)
+    WINDOW w AS (PARTITION BY side, product, counterparty, trade_date, direction ORDER BY traded_at, source_id,
+        fill_sequence)
 )
 SELECT b.source_id AS trade_number, b.fill_sequence, x.source_id AS unique_id,
     (least(b.upto, x.upto) - greatest(b.since, x.since))::DECIMAL(15,4) AS allocated_quantity,

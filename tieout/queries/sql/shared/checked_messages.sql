@@ -19,6 +19,7 @@ SELECT message_no, received_at, unique_id, product, trade_type, direction, count
             WHEN (abs(quantity_read) < 100000000000) IS NOT TRUE THEN 'range' END,
         'trade_price:' || CASE WHEN t.trade_price IS NULL THEN 'missing' WHEN NOT price_fits THEN 'malformed'
             WHEN (abs(price_read) < 100000000000) IS NOT TRUE THEN 'range' END,
-        'trade_date_utc:' || CASE WHEN t.trade_date_utc IS NULL THEN 'missing' WHEN time_read IS NULL THEN 'malformed' END
+        'trade_date_utc:' || CASE WHEN t.trade_date_utc IS NULL THEN 'missing' WHEN time_read IS NULL
+            THEN 'malformed' END
     ), '') AS reasons
 FROM typed t

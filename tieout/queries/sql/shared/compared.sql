@@ -1,6 +1,7 @@
 -- The full outer join of the totals of the tables fills and trades, with differences and status.
 WITH b AS (
-    SELECT product, counterparty, trade_date, direction, count(*) AS n, sum(quantity) AS size, sum(total_value) AS worth,
+    SELECT product, counterparty, trade_date, direction, count(*) AS n, sum(quantity) AS size,
+        sum(total_value) AS worth,
         string_agg(trade_number || '-' || fill_sequence, ', ' ORDER BY trade_number, fill_sequence) AS refs
     FROM fills GROUP BY ALL
 ), x AS (

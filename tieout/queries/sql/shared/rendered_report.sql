@@ -10,7 +10,8 @@ WITH cents AS (
 )
 SELECT *,
     product || ' | ' || party || chr(10)
-        || format('Trade: {:<15} Invoice: {:<15} Diff: {}', bank_value_text, exchange_value_text, value_diff_text) AS mail_text,
+        || format('Trade: {:<15} Invoice: {:<15} Diff: {}', bank_value_text, exchange_value_text,
+            value_diff_text) AS mail_text,
     '<tr><td>' || array_to_string([
         replace(replace(replace(cell, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
         FOR cell IN [product, party, bank_value_text, exchange_value_text, value_diff_text]

@@ -6,7 +6,8 @@ WITH versions AS (
 ), earliest AS (
     FROM versions QUALIFY row_number() OVER (PARTITION BY trade_number, fill_sequence ORDER BY is_sent, turn) = 1
 ), latest AS (
-    FROM versions QUALIFY row_number() OVER (PARTITION BY trade_number, fill_sequence ORDER BY is_sent DESC, turn DESC) = 1
+    FROM versions QUALIFY row_number() OVER (PARTITION BY trade_number, fill_sequence ORDER BY is_sent DESC,
+        turn DESC) = 1
 )
 SELECT trade_number, fill_sequence, e.product, e.market, e.direction, l.quantity, l.price, e.counterparty, e.fee,
     e.trade_date_aest, e.trade_date_utc, l.is_complete, l.total_value, e.created_at, l.updated_at

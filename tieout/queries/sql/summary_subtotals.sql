@@ -1,4 +1,5 @@
-SELECT ['PRODUCT_MONTH', 'PRODUCT', 'MONTH', 'TOTAL'][grouping(product, trade_month) + 1] AS grain, product, trade_month,
+SELECT ['PRODUCT_MONTH', 'PRODUCT', 'MONTH', 'TOTAL'][grouping(product, trade_month) + 1] AS grain, product,
+    trade_month,
     count(*) AS total_contracts,
     count(*) FILTER (recon_status = 'MATCHED') AS matched,
     count(*) FILTER (recon_status LIKE '%MISMATCH') AS discrepancies,

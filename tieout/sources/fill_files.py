@@ -135,8 +135,10 @@ def _layouts(blocks: DataFrame, width: int) -> DataFrame:
 def _fields(line: Column, width: int) -> Column:
     """The line's fields followed by the end mark, as an array of ``width`` + 1 texts."""
     columns = [f"c{index}" for index in range(width + 1)]
-    schema = ", ".join(f"{column} string" for column in columns)
+    # An empty first field keeps the parser from dropping a byte order mark that is part of the line.
+    framed = F.concat(F.lit(SEPARATOR), line, F.lit(SEPARATOR + END_MARK))
+    schema = ", ".join(f"{column} string" for column in ("start", *columns))
     is_parsable = (F.octet_length(line) < MAX_FIELDS) | (F.size(F.split(line, SEPARATOR)) < MAX_FIELDS)
-    parsed = F.from_csv(F.when(is_parsable, F.concat(line, F.lit(SEPARATOR + END_MARK))), schema, CSV_DIALECT)
+    parsed = F.from_csv(F.when(is_parsable, framed), schema, CSV_DIALECT)
     # The lambda binds the parsed row once; taking each column from it directly would parse the line again.
     return F.flatten(F.transform(F.array(parsed), lambda row: F.array(*(row[column] for column in columns))))

@@ -26,8 +26,8 @@ from tieout.plans.staging import side_by_side
 from tieout.schemas import Schema, conform, ddl
 from tieout.sources.filesystem import FileSystem
 
-# After this many upserts a table is written whole again, which keeps reading it cheap.
-MAX_PENDING_UPSERTS = 16
+# More appends or upserts than this are merged into one. The bulk of the table is rewritten only by ``compact``.
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -155,8 +155,11 @@ class Store:
             entry = entry | {"folders": [*entry["folders"], folder]}
         else:
             entry = entry | {"upserts": [*entry["upserts"], folder]}
-        if len(entry["upserts"]) > MAX_PENDING_UPSERTS:
-            entry = {"folders": [self._save(table, self._rows(table, entry))], "upserts": []}
+        bulk, *appended = entry["folders"]
+        if len(appended) > MAX_PARTS:
+            entry["folders"] = [bulk, self._save(table, self._scan(table, appended))]
+        if len(entry["upserts"]) > MAX_PARTS:
+            entry["upserts"] = [self._save(table, _latest(_numbered(self._upserts(table, entry)), table.key))]
         self._add(table, entry)
         return self._scan(table, [folder])
 

@@ -104,7 +104,13 @@ REPORT_CHANGES = Table(
 LIVE_REPORT = Table("live_report", schemas.COMPARISON, REPORT_KEY, _LONE_SIDE)
 ALERT_CHANGES = Table(
     "alert_changes",
-    {"change_date": "date", **MATCH_COLUMNS, "recon_status": "string", "alert_change": "string", "value_diff": VALUE_GAP},
+    {
+        "change_date": "date",
+        **MATCH_COLUMNS,
+        "recon_status": "string",
+        "alert_change": "string",
+        "value_diff": VALUE_GAP,
+    },
 )
 CLOSED_EPISODES = Table(
     "closed_episodes",

@@ -71,4 +71,4 @@ def commit_each_piece(
 
     trigger = {"processingTime": pacing.interval} if pacing.interval else {"availableNow": True}
     checkpoint = f"{location.rstrip('/')}/streams/{name}"
-    return stream.writeStream.foreachBatch(commit_once).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return stream.writeStream.foreachBatch(commit_once).trigger(**trigger).start(checkpointLocation=checkpoint)
