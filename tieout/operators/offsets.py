@@ -9,7 +9,7 @@ from tieout.functions.trades import is_break
 from tieout.operators.report import add_up, as_totals, classify, compare_entries
 from tieout.plans.groups import Groups, count_of, least_of
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import materialize
+from tieout.plans.staging import materialize, measure
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import MATCH_KEY, REPORT_KEY
 
@@ -18,8 +18,10 @@ DAY, COUNTERPARTY, DIRECTION = KINDS = ("DAY", "COUNTERPARTY", "DIRECTION")
 # How far from zero the two differences of a cancelling pair may add up to. The first is one step of a quantity.
 QUANTITY_SLACK = Decimal("0.0001")
 VALUE_SLACK = Decimal("0.01")
+BUCKET_WIDTH = 2 * VALUE_SLACK
 
-_CELL = ("kind", "product", "on_counterparty", "on_date", "on_direction", "on_quantity", "bucket", "sweep")
+_AMOUNTS = ("product", "on_quantity", "bucket")
+_CELL = (*_AMOUNTS, "kind", "on_counterparty", "on_date", "on_direction", "sweep")
 
 
 def hidden_offsets(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -57,7 +59,13 @@ def offsetting_breaks(report: DataFrame, *, shortfalls_too: bool = False) -> Dat
         )
     )
     size = F.abs("quantity_diff") if shortfalls_too else F.col("quantity_diff")
-    rows = _candidates(breaks).unionByName(_lookups(breaks.filter(size > QUANTITY_SLACK)), allowMissingColumns=True)
+    candidates = _in_bucket(breaks.withColumn("on_quantity", F.col("quantity_diff")), "value")
+    lookups = _lookups(breaks.filter(size > QUANTITY_SLACK))
+    # Few gaps have a mirror image anywhere. Only those that do are tried under each kind.
+    mirrored = measure(candidates.select(*_AMOUNTS).intersect(lookups.select(*_AMOUNTS)))
+    rows = _candidate_rows(lookup_join(candidates, mirrored, _AMOUNTS, "left_semi")).unionByName(
+        _lookup_rows(lookup_join(lookups, mirrored, _AMOUNTS, "left_semi")), allowMissingColumns=True
+    )
 
     # At one position candidates come before lookups. The rest of the order lets a crowded position be sliced.
     order = ["position", F.isnull("candidate"), "candidate", *MATCH_KEY[1:]]
@@ -80,31 +88,41 @@ def offsetting_breaks(report: DataFrame, *, shortfalls_too: bool = False) -> Dat
     )
 
 
-def _candidates(breaks: DataFrame) -> DataFrame:
-    placed = _in_cells(breaks, [(kind, 0) for kind in KINDS], "array(quantity_diff)", "value")
+def _lookups(breaks: DataFrame) -> DataFrame:
+    """Each break once per cancelling quantity and end of its cancelling range: ``sweep`` 1 the upper, -1 the lower."""
+    quantities = f"array(-quantity_diff - {QUANTITY_SLACK}, -quantity_diff, -quantity_diff + {QUANTITY_SLACK})"
+    ends = _both_sweeps(breaks.selectExpr("*", f"explode({quantities}) AS on_quantity"))
+    return _in_bucket(ends, f"sweep * {VALUE_SLACK} - value")
+
+
+def _in_bucket(rows: DataFrame, value: str) -> DataFrame:
+    """Split a value into its ``bucket`` and its ``offset`` in it. Wide decimals become text, which sorts faster."""
+    return rows.withColumn("offset", F.expr(f"pmod({value}, {BUCKET_WIDTH})")).withColumns(
+        {"bucket": F.expr(f"STRING({value} - offset)"), "on_quantity": F.expr("STRING(on_quantity)")}
+    )
+
+
+def _both_sweeps(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "explode(array(1, -1)) AS sweep")
+
+
+def _candidate_rows(candidates: DataFrame) -> DataFrame:
+    placed = _in_cells(_both_sweeps(candidates), [(kind, 0) for kind in KINDS])
     return placed.selectExpr(*_CELL, "position", "struct(trade_date, counterparty, direction) AS candidate")
 
 
-def _lookups(breaks: DataFrame) -> DataFrame:
-    places = [(DAY, -1), (DAY, 1), (COUNTERPARTY, 0), (DIRECTION, 0)]
-    quantities = f"array(-quantity_diff - {QUANTITY_SLACK}, -quantity_diff, -quantity_diff + {QUANTITY_SLACK})"
-    placed = _in_cells(breaks, places, quantities, f"(sweep * {VALUE_SLACK} - value)")
+def _lookup_rows(lookups: DataFrame) -> DataFrame:
+    placed = _in_cells(lookups, [(DAY, -1), (DAY, 1), (COUNTERPARTY, 0), (DIRECTION, 0)])
     return placed.select(*_CELL, "position", *MATCH_KEY[1:], "quantity_diff", "value_diff", "twins")
 
 
-def _in_cells(breaks: DataFrame, places: list[tuple[str, int]], quantities: str, value: str) -> DataFrame:
-    """Each break once per kind and day shift, quantity, and ``sweep``: 1 upwards through a bucket, -1 downwards."""
+def _in_cells(rows: DataFrame, places: list[tuple[str, int]]) -> DataFrame:
+    """Each row once per kind and shift in days, with the key column that the kind frees left null."""
     listed = ", ".join(f"'{kind}', {shift}" for kind, shift in places)
-    return (
-        breaks.selectExpr("*", f"stack({len(places)}, {listed}) AS (kind, shift)")
-        .selectExpr("*", f"explode({quantities}) AS on_quantity")
-        .selectExpr("*", "explode(array(1, -1)) AS sweep")
-        .selectExpr(
-            "*",
-            f"IF(kind = '{COUNTERPARTY}', NULL, counterparty) AS on_counterparty",
-            "date_add(trade_date, shift) AS on_date",
-            f"IF(kind = '{DIRECTION}', NULL, direction) AS on_direction",
-            f"{value} - pmod({value}, {2 * VALUE_SLACK}) AS bucket",
-            f"IF(sweep = 1, {value}, -{value}) AS position",
-        )
+    return rows.selectExpr("*", f"stack({len(places)}, {listed}) AS (kind, shift)").selectExpr(
+        "*",
+        f"IF(kind = '{COUNTERPARTY}', NULL, counterparty) AS on_counterparty",
+        "date_add(trade_date, shift) AS on_date",
+        f"IF(kind = '{DIRECTION}', NULL, direction) AS on_direction",
+        "IF(sweep = 1, offset, -offset) AS position",
     )

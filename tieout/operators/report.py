@@ -142,7 +142,7 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
     A hot group is sorted and joined into text slice by slice, so only the finished stretches of its list meet in
     one task. The list is still a single value of at most 2 GB; beyond that use ``compare`` and ``ref_pages``.
     """
-    lists = [F.expr(sql) for sql in _named(_REF_LISTS)]
+    lists = [F.expr(sql) for sql in _named(_ref_lists())]
     groups = Groups.of(entries, REPORT_KEY)
     if not groups.hot:
         # Lists do not shrink by being built in parts, so the rows go straight to their group's task.
@@ -150,9 +150,8 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
 
     stretches = add_up(as_totals(groups.sliced(entries, REF_ORDER)), (*REPORT_KEY, SLICE), *lists)
     joined = {
-        name: f"""IF(count({name}) = 0, NULL,
-            array_join(sort_array(collect_list(struct({SLICE}, {name}))).{name}, '{REF_SEPARATOR}'))"""
-        for name in _REF_LISTS
+        name: _joined_where(f"{name} IS NOT NULL", f"sort_array(collect_list(struct({SLICE}, {name}))).{name}")
+        for name in _ref_lists()
     }
     return add_up(stretches, REPORT_KEY, *map(F.expr, _named(joined)))
 
@@ -165,7 +164,7 @@ def ref_pages(entries: DataFrame, page_size: int = 1000) -> DataFrame:
         Groups.of(refs, keys)
         .with_preceding(refs, REF_ORDER, refs_before=count_of())
         .groupBy(*keys, F.expr(f"refs_before DIV {page_size:d} + 1 AS page_no"))
-        .agg(F.count("*").alias("ref_count"), F.expr(_ref_list("true")).alias("refs"))
+        .agg(F.count("*").alias("ref_count"), F.coalesce(*map(F.expr, _ref_lists().values())).alias("refs"))
     )
 
 
@@ -200,7 +199,7 @@ def report_sql(ledger: str, transactions: str, rules: Rules = DEFAULT_RULES) ->
             UNION ALL
             SELECT {listed(_exchange_entry(rules))} FROM {transactions}),
         shares AS (SELECT *, {listed(_ENTRY_TOTALS)} FROM entries),
-        totals AS (SELECT {key}, {listed(_SUMS, _REF_LISTS)} FROM shares GROUP BY {key}),
+        totals AS (SELECT {key}, {listed(_SUMS, _ref_lists())} FROM shares GROUP BY {key}),
         figures AS (SELECT {key}, {listed(_FIGURES)}, bank_records, exchange_records, bank_refs, exch_refs FROM totals)
         SELECT {", ".join(REPORT)} FROM (SELECT *, {_status_under(rules)} AS recon_status FROM figures)"""
 
@@ -227,11 +226,16 @@ def _named(columns: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {name}" for name, sql in columns.items()]
 
 
-def _ref_list(condition: str) -> str:
-    """SQL aggregate for the names of the entries that meet a condition, in order; null if none does."""
-    ordered = f"sort_array(collect_list(IF({condition}, struct({', '.join(REF_ORDER)}), NULL)))"
-    names = f"transform({ordered}, entry -> concat_ws('-', entry.source_id, STRING(entry.fill_sequence)))"
-    return f"IF(bool_or({condition}), array_join({names}, '{REF_SEPARATOR}'), NULL)"
+def _joined_where(condition: str, texts: str) -> str:
+    """SQL that joins an aggregated array of texts into a list of refs; null if no row meets the condition."""
+    return f"IF(bool_or({condition}), array_join({texts}, '{REF_SEPARATOR}'), NULL)"
 
 
-_REF_LISTS = {"bank_refs": _ref_list(f"side = '{BANK}'"), "exch_refs": _ref_list(f"side = '{EXCHANGE}'")}
+def _ref_lists() -> Mapping[str, str]:
+    """SQL aggregates for each side's source rows, in order."""
+    is_bank, is_exchange = f"side = '{BANK}'", f"side = '{EXCHANGE}'"
+    fills = f"sort_array(collect_list(IF({is_bank}, struct(source_id, fill_sequence), NULL)))"
+    return {
+        "bank_refs": _joined_where(is_bank, f"transform({fills}, fill -> fill.source_id || '-' || fill.fill_sequence)"),
+        "exch_refs": _joined_where(is_exchange, f"sort_array(collect_list(IF({is_exchange}, source_id, NULL)))"),
+    }

@@ -26,6 +26,10 @@ PROBE_RATE = 0.004
 MIN_PROBE_ROWS = 256
 MAX_PROBE_ROWS = 65_536
 
+# Hot rows are cut into slices of about this size, within the session's number of shuffle partitions.
+SLICE_ROWS = 100_000
+MIN_SLICES = 16
+
 Order = Sequence[Column | str]
 
 
@@ -72,14 +76,20 @@ def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 @dataclass(frozen=True)
 class Groups:
-    """A grouping by ``keys``. ``hot`` is a SQL condition on the keys that picks the hot groups, if there are any."""
+    """A grouping by ``keys``.
+
+    Attributes:
+        hot: A SQL condition on the keys that picks the hot groups, if there are any.
+        hot_rows: About how many rows those hold.
+    """
 
     keys: tuple[str, ...]
     hot: str | None = None
+    hot_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
-        """Probe ``rows`` for hot groups. It reads only the keys and returns at most MAX_PROBE_ROWS numbers."""
+        """Probe ``rows`` for hot groups. It reads only the keys and collects at most MAX_PROBE_ROWS rows."""
         slots = min(max(HOT_HITS * shuffle_partitions(rows), MIN_PROBE_ROWS), MAX_PROBE_ROWS)
         key_hash = f"xxhash64({', '.join(keys)})"
         probe = (
@@ -87,11 +97,16 @@ class Groups:
             .sample(PROBE_RATE, seed=1)
             .selectExpr(f"{key_hash} AS key_hash", f"floor(rand(2) * {slots}) AS slot", "rand(3) AS draw")
             .groupBy("slot")
-            .agg(F.expr("min_by(key_hash, draw) AS key_hash"))
+            .agg(F.expr("min_by(key_hash, draw) AS key_hash"), F.expr("count(*) AS sampled"))
+            .collect()
         )
-        hits = Counter(row.key_hash for row in probe.collect())
-        hashes = ", ".join(f"{found}L" for found in sorted(hits) if hits[found] >= HOT_HITS)
-        return cls(tuple(keys), f"{key_hash} IN ({hashes})" if hashes else None)
+        hits = Counter(slot.key_hash for slot in probe)
+        hot = {found: count for found, count in sorted(hits.items()) if count >= HOT_HITS}
+        if not hot:
+            return cls(tuple(keys))
+        all_rows = sum(slot.sampled for slot in probe) / PROBE_RATE
+        hashes = ", ".join(f"{found}L" for found in hot)
+        return cls(tuple(keys), f"{key_hash} IN ({hashes})", int(all_rows * sum(hot.values()) / len(probe)))
 
     @property
     def is_hot(self) -> Column:
@@ -107,12 +122,12 @@ class Groups:
         if not self.hot:
             return rows.withColumns(_over_preceding(folds, self.keys, order))
 
-        hot_rows = self._slices(rows, order)
+        slices = self._slices(rows, order)
         slice_key = (*self.keys, SLICE)
-        within = self._unsliced(rows).unionByName(hot_rows).withColumns(_over_preceding(folds, slice_key, order))
+        within = self._unsliced(rows).unionByName(slices).withColumns(_over_preceding(folds, slice_key, order))
 
         carried = {name: f"_carried_{name}" for name in folds}
-        outcomes = hot_rows.groupBy(*slice_key).agg(
+        outcomes = slices.groupBy(*slice_key).agg(
             *(fold.aggregate(fold.value).alias(carried[name]) for name, fold in folds.items())
         )
         across = {carried[name]: fold._replace(value=carried[name]) for name, fold in folds.items()}
@@ -123,8 +138,9 @@ class Groups:
         return join_null_safe(within, carry, slice_key, "left").withColumns(whole).drop(SLICE, *carried.values())
 
     def _slices(self, rows: DataFrame, order: Order) -> DataFrame:
+        slices = min(MIN_SLICES + self.hot_rows // SLICE_ROWS, shuffle_partitions(rows))
+        ranged = rows.filter(self.is_hot).repartitionByRange(slices, *self.keys, *order)
         # Written out, because the range bounds come from a sample and would differ from one reader to the next.
-        ranged = rows.filter(self.is_hot).repartitionByRange(*self.keys, *order)
         return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def _unsliced(self, rows: DataFrame) -> DataFrame:
@@ -134,7 +150,7 @@ class Groups:
 def with_preceding_in_table(rows: DataFrame, order: Order, /, **folds: Fold) -> DataFrame:
     """``Groups.with_preceding`` with the whole table as one group, sliced unless it is measured to be small."""
     staged = measure(rows.withColumn("_table", F.lit(0)))
-    groups = Groups(("_table",), hot=None if staged.is_small else "true")
+    groups = Groups(("_table",), None if staged.fits_in(1) else "true", staged.row_count)
     return groups.with_preceding(staged.rows, order, **folds).drop("_table")
 
 

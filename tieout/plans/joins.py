@@ -17,10 +17,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str]
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     staged = lookup if isinstance(lookup, Staged) else measure(lookup)
-    if staged.is_small:
+    if staged.fits_in(1):
         return join_null_safe(rows, F.broadcast(staged.rows), keys, how)
-    # The hint keeps Spark from going by the compressed size of the files.
-    return salted_join(rows, staged.rows.hint("merge"), Groups.of(rows, keys), how)
+    # Without a hint Spark would go by the size of the files, which compression can shrink a hundredfold.
+    strategy = "shuffle_hash" if staged.fits_in(shuffle_partitions(rows)) else "merge"
+    return salted_join(rows, staged.rows.hint(strategy), Groups.of(rows, keys), how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:

@@ -18,8 +18,8 @@ from tieout.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# An upper estimate of what a value takes in a Spark row, apart from the content of a text.
-FIELD_BYTES = 24
+# About what a value takes in a Spark row, apart from the content of a text.
+FIELD_BYTES = 16
 SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 _application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
@@ -34,12 +34,11 @@ class Staged(NamedTuple):
     size_bytes: int
     figures: dict[str, Any]
 
-    @property
-    def is_small(self) -> bool:
-        """Whether the rows are within the session's broadcast threshold, so that any one task can hold them."""
+    def fits_in(self, tasks: int) -> bool:
+        """Whether each of this many tasks could hold its share in memory, going by the broadcast threshold."""
         setting = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
         number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting.strip().lower()).groups()
-        return self.size_bytes <= int(number) * SIZE_UNITS[unit]
+        return self.size_bytes <= tasks * int(number) * SIZE_UNITS[unit]
 
     def narrowed(self, rows: DataFrame) -> "Staged":
         """Stand for ``rows``, a selection from the staged rows, with the measured size as their upper bound."""
