@@ -10,6 +10,7 @@ def local_session(cores: int | str = "*", overrides: Mapping[str, object] | None
     """A local session without a web page, which leaves nothing in the working folder."""
     settings = {
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tieout-warehouse-"),
         "spark.ui.enabled": False,
