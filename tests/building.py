@@ -20,8 +20,8 @@ BOM = "\N{BYTE ORDER MARK}"
 HEADER = ";".join(FILL_FIELDS)
 
 DATASET_SCHEMAS = {
-    "clearing_trades": schemas.LEDGER,
-    "exchange_trades": schemas.TRANSACTIONS,
+    "clearing_trades": schemas.LEDGER_COLUMNS,
+    "exchange_trades": schemas.TRANSACTION_COLUMNS,
     "bank_fills": schemas.FILL_FEED,
     "fill_files": schemas.FILE_ARCHIVE,
     "exchange_feed": schemas.MESSAGE_FEED,
@@ -114,7 +114,7 @@ def frame(spark: SparkSession, rows: Rows, schema: Schema) -> DataFrame:
 
 def sides(spark: SparkSession, fills: Rows, transactions: Rows) -> tuple[DataFrame, DataFrame]:
     """A ledger and an exchange table."""
-    return frame(spark, fills, schemas.LEDGER), frame(spark, transactions, schemas.TRANSACTIONS)
+    return frame(spark, fills, schemas.LEDGER_COLUMNS), frame(spark, transactions, schemas.TRANSACTION_COLUMNS)
 
 
 def write_parquet(path: Path, rows: Rows, schema: Schema) -> str:

@@ -8,14 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import sizing
 from tests.awkward import awkward_rows
 from tests.building import DATASET_SCHEMAS, write_dataset
-from tieout.plans import groups
 from tieout.session import local_session
 
-BROADCAST_THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
-MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -64,17 +61,13 @@ def location(tmp_path: Path) -> str:
 
 @pytest.fixture
 def fixed_partitions(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from merging small partitions, so that small data is spread over tasks as large data would be."""
-    spark.conf.set(MERGE_PARTITIONS, False)
-    yield
-    spark.conf.unset(MERGE_PARTITIONS)
+    """Small data is spread over tasks as large data would be."""
+    with sizing.fixed_partitions(spark):
+        yield
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession, fixed_partitions: None, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small data take the paths meant for huge data: nothing is broadcast and modest groups count as hot."""
-    monkeypatch.setattr(groups, "PROBE_RATE", 1.0)
-    monkeypatch.setattr(groups, "HOT_HITS", 1)
-    spark.conf.set(BROADCAST_THRESHOLD, "-1")
-    yield
-    spark.conf.unset(BROADCAST_THRESHOLD)
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Small data takes the paths meant for huge data."""
+    with sizing.as_if_huge(spark):
+        yield

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 
+from tests import sizing
 from tests.building import DAY, fill, sides, transaction, write_dataset
 from tests.comparing import assert_same_rows, expected, records, run_sql, values
 from tieout.operators.estimates import QUANTILES, distinct_trades, gap_quantiles
@@ -71,7 +72,7 @@ def test_each_way_of_splitting_a_trade_is_found_and_the_culprits_remain(spark):
     }
 
 
-def test_groups_balance_and_every_row_of_every_break_appears_once(spark, mixed_data, request):
+def test_groups_balance_and_every_row_of_every_break_appears_once(spark, mixed_data):
     found = matching.split_fill_matching(spark, mixed_data).toArrow()
     behind_breaks = expected("break_drilldown", mixed_data)
     assert_same_rows(found.select(behind_breaks.column_names), behind_breaks)
@@ -89,8 +90,8 @@ def test_groups_balance_and_every_row_of_every_break_appears_once(spark, mixed_d
     gaps = {row[:-1]: row[-1] for row in values(expected("recon_report", mixed_data), *key, "quantity_diff")}
     assert unexplained.items() <= gaps.items()
 
-    request.getfixturevalue("as_if_huge")
-    assert_same_rows(matching.split_fill_matching(spark, mixed_data), found)
+    with sizing.as_if_huge(spark):
+        assert_same_rows(matching.split_fill_matching(spark, mixed_data), found)
 
 
 def assert_quantiles_within_rank_error(found: list[dict], gaps: dict[tuple, list[Decimal]]) -> None:

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from tests.building import BOM, HEADER, csv_line
 from tests.comparing import assert_same_rows, values
+from tests.sizing import setting
 from tieout.jobs.checks import InvalidInputError
 from tieout.jobs.fill_files import ingest_fill_files, ingest_in_chunks
 from tieout.sources.fill_files import read_fill_files
@@ -54,11 +55,8 @@ def test_a_line_of_endless_fields_is_just_corrupt(spark, deliver):
 
 def test_a_file_split_over_many_tasks_keeps_its_numbering(spark, deliver):
     inbox = deliver("large.csv", HEADER, *(csv_line(fill_sequence=str(n)) + "\n" * (n % 2) for n in range(1, 2001)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
-    try:
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
         records = read_fill_files(spark, inbox).records()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert values(records, "record_no", "fill_sequence") == [(n, str(n)) for n in range(1, 2001)]
 
 

@@ -104,9 +104,9 @@ def test_a_schedule_is_recovered_despite_wrong_fees_and_covers_unknown_markets(s
         fill("new", 2, 10, market=None),
         fill("new", 3, 0, market="UNSEEN", product="UNSEEN"),
     ]
-    predictions = predict_fees(frame(spark, training + later, schemas.LEDGER), CUTOFF).filter("NOT is_training")
+    predictions = predict_fees(frame(spark, training + later, schemas.LEDGER_COLUMNS), CUTOFF).filter("NOT is_training")
     assert values(predictions, "fill_sequence", "expected_fee") == [(1, 302.0), (2, 32.0), (3, 2.0)]
-    assert values(predict_fees(frame(spark, later, schemas.LEDGER), CUTOFF), "expected_fee") == [(None,)] * 3
+    assert values(predict_fees(frame(spark, later, schemas.LEDGER_COLUMNS), CUTOFF), "expected_fee") == [(None,)] * 3
 
 
 def test_fills_that_are_odd_only_for_their_own_counterparty_score_highest(spark):
@@ -125,7 +125,8 @@ def test_fills_that_are_odd_only_for_their_own_counterparty_score_highest(spark)
         fill("price", 1, 300, 800, counterparty="LARGE", product="OIL"),
     ]
     ledger = usual("SMALL", "GAS", 1, 20) + usual("LARGE", "OIL", 100, 80) + planted
-    ranked = sorted(records(score_fills(frame(spark, ledger, schemas.LEDGER))), key=lambda row: -row["anomaly_score"])
+    scores = score_fills(frame(spark, ledger, schemas.LEDGER_COLUMNS))
+    ranked = sorted(records(scores), key=lambda row: -row["anomaly_score"])
     reasons = {row["trade_number"]: row["main_reason"] for row in ranked[:3]}
     assert reasons == {"product": "product", "size": "size", "price": "price"}
     assert ranked[2]["anomaly_score"] > 3 > ranked[3]["anomaly_score"]

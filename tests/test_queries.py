@@ -3,10 +3,12 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 import tieout.queries
+from tests import sizing
 from tests.comparing import assert_same_rows, expected
 from tieout.queries.expected import stated_queries
 
@@ -25,6 +27,8 @@ SIZE_AWARE = [
     "quantity_allocation",
     "double_booking_suspects",
     "off_market_fills",
+    "break_cases",
+    "counterparty_alias_groups",
     "stream_incomplete_watch",
 ]
 
@@ -50,18 +54,41 @@ def query(name: str) -> Callable:
     return next(getattr(module, name) for module in modules if hasattr(module, name))
 
 
+def run_selected(request: pytest.FixtureRequest, spark, folder: str) -> dict[str, Future]:
+    """Run the queries of all selected tests that use a fixture, a few at a time: on small data they mostly wait."""
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda run: run(spark, folder).toArrow(), query(name)) for name in names}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, mixed_data):
+    return run_selected(request, spark, mixed_data)
+
+
+@pytest.fixture(scope="module")
+def results_as_if_huge(request, spark, mixed_data):
+    with sizing.as_if_huge(spark):
+        return run_selected(request, spark, mixed_data)
+
+
+@pytest.fixture(scope="module")
+def results_on_nothing(request, spark, empty_data):
+    return run_selected(request, spark, empty_data)
+
+
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_agrees_with_its_statement(spark, mixed_data, name):
+def test_query_agrees_with_its_statement(results, mixed_data, name):
     wanted = expected(name, mixed_data)
     assert wanted.num_rows
-    assert_same_rows(query(name)(spark, mixed_data), wanted)
+    assert_same_rows(results[name].result(), wanted)
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
-def test_splitting_hot_groups_changes_nothing(spark, mixed_data, as_if_huge, name):
-    assert_same_rows(query(name)(spark, mixed_data), expected(name, mixed_data))
+def test_splitting_hot_groups_changes_nothing(results_as_if_huge, mixed_data, name):
+    assert_same_rows(results_as_if_huge[name].result(), expected(name, mixed_data))
 
 
 @pytest.mark.parametrize("name", TRIED_ON_NOTHING)
-def test_query_on_empty_tables(spark, empty_data, name):
-    assert_same_rows(query(name)(spark, empty_data), expected(name, empty_data))
+def test_query_on_empty_tables(results_on_nothing, empty_data, name):
+    assert_same_rows(results_on_nothing[name].result(), expected(name, empty_data))

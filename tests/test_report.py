@@ -72,11 +72,11 @@ def test_fills_are_listed_by_trade_then_numeric_sequence(spark):
 
 
 def test_the_view_shows_the_tables_as_they_stand_at_each_read(spark, tmp_path):
-    write_parquet(tmp_path / "ledger" / "1.parquet", [fill()], schemas.LEDGER)
-    write_parquet(tmp_path / "exchange" / "1.parquet", [], schemas.TRANSACTIONS)
+    write_parquet(tmp_path / "ledger" / "1.parquet", [fill()], schemas.LEDGER_COLUMNS)
+    write_parquet(tmp_path / "exchange" / "1.parquet", [], schemas.TRANSACTION_COLUMNS)
     publish_report(spark, parquet_table(f"{tmp_path}/ledger"), parquet_table(f"{tmp_path}/exchange"), name="live")
     assert values(spark.sql("SELECT recon_status FROM live")) == [("MISSING IN EXCHANGE",)]
-    write_parquet(tmp_path / "exchange" / "2.parquet", [transaction()], schemas.TRANSACTIONS)
+    write_parquet(tmp_path / "exchange" / "2.parquet", [transaction()], schemas.TRANSACTION_COLUMNS)
     assert values(spark.sql("SELECT recon_status FROM live")) == [("MATCHED",)]
 
 

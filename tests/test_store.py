@@ -1,5 +1,7 @@
 """Commits are all or nothing, and upserts read back as if the table had been rewritten."""
 
+import re
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,11 +10,12 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, write_parquet
 from tests.comparing import values
+from tests.sizing import setting
 from tieout.sources import store as store_module
 from tieout.sources.store import Store, Table
 from tieout.sources.tables import read_table
 
-SCORES = Table("scores", {"name": "string", "score": "int"}, ("name",), {"origin": "string"})
+SCORES = Table("scores", {"name": "string", "score": "int"}, ("name",), {"origin": "string"}, key_has_nulls=True)
 NOTES = Table("notes", SCORES.schema)
 
 
@@ -48,12 +51,27 @@ def test_small_writes_are_merged_without_rewriting_the_bulk(spark, location, row
         assert sorted(folder.name[0] for folder in {Path(name).parent for name in table.inputFiles()}) == ["1", "3"]
 
 
-def test_compaction_does_not_count_as_a_change(spark, location, rows):
+def test_a_compacted_bulk_is_never_shuffled_again(spark, location, rows, as_if_huge, capsys):
+    table = replace(SCORES, key_has_nulls=False)
     store = Store(spark, location)
-    store.commit(SCORES.append(rows({"a": 1})))
-    store.compact(SCORES, NOTES)
-    assert (store.version, store.written_in(SCORES), store.written_in(NOTES)) == (2, 1, 0)
-    assert values(store.read(SCORES)) == [("a", 1)]
+    store.commit(table.append(rows({"a": 1, "b": 1, "c": 1})))
+    with setting(spark, "spark.sql.shuffle.partitions", "3"):
+        store.compact(table)
+    store.commit()
+    assert (store.version, store.written_in(table)) == (2, 1)
+    store.commit(table.upsert(rows({"b": 2, "d": 2})))
+
+    # A later session finds the bucketing in the commit, even if its catalog has never heard of it.
+    for registered in spark.catalog.listTables(pattern="tieout_scores_*"):
+        spark.sql(f"DROP TABLE {registered.name}")
+    store = Store(spark, location)
+    whole, some = store.read(table), store.look_up(table, rows({"a": 0, "b": 0})).drop("origin")
+    for result in (whole, some):
+        result.explain()
+        join_to_scan = re.search(r"ShuffledHashJoin.*?Bucketed: true", capsys.readouterr().out, re.DOTALL)[0]
+        assert "Exchange" not in join_to_scan
+    assert values(whole) == [("a", 1), ("b", 2), ("c", 1), ("d", 2)]
+    assert values(some) == [("a", 1), ("b", 2)]
 
 
 def test_a_failed_write_hides_the_whole_commit(spark, location, rows):
@@ -81,12 +99,14 @@ def test_the_newest_commit_is_found_at_any_count(spark, location):
 
 
 def test_adopted_data_is_read_in_place_and_never_changed(spark, location, rows, tmp_path):
-    path = write_parquet(tmp_path / "scores.parquet", [{"name": "a", "score": 1}], SCORES.schema)
+    path = str(tmp_path / "scores")
+    rows({"a": 1}).write.partitionBy("name").parquet(path)
     store = Store(spark, location)
     store.adopt(SCORES, path)
     store.commit()
     store.commit(SCORES.upsert(rows({"a": 2})))
-    assert values(read_table(spark, location, SCORES)) == [("a", 2)]
+    store.commit(SCORES.append(rows({"b": 3})))
+    assert values(read_table(spark, location, SCORES)) == [("a", 2), ("b", 3)]
     assert values(read_table(spark, path, SCORES)) == [("a", 1)]
 
 

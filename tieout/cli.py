@@ -5,7 +5,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,17 @@ from tieout.jobs.checks import InvalidInputError
 from tieout.jobs.export import export_breaks
 from tieout.jobs.feeds import load_fills, load_messages, resume_fill_load
 from tieout.jobs.fill_files import ingest_fill_files, ingest_in_chunks
-from tieout.jobs.reconcile import load_and_reconcile, reconcile
+from tieout.jobs.reconcile import load_and_reconcile, reconcile, reconcile_database
 from tieout.jobs.refresh import refresh_report
 from tieout.operators.alerts import summary_rows
 from tieout.operators.chunks import CHUNK_SIZE, FAILED
 from tieout.rules import Rules
 from tieout.session import local_session
+from tieout.sources.database import Database
 from tieout.sources.feeds import read_fill_feed, read_message_feed
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, REPORT, TRANSACTIONS, read_table
-from tieout.streaming.alert_changes import start_alert_changes
+from tieout.streaming.alert_changes import close_days, start_alert_changes
 from tieout.streaming.live_report import start_live_report
 from tieout.streaming.loads import start_exchange_load, start_file_ingest, start_fill_ingest
 from tieout.streaming.monitors import start_hourly_totals, start_unpriced_watch
@@ -62,8 +63,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _adopt(spark: SparkSession, given: Arguments) -> None:
     """Start a store from an existing Parquet ledger and exchange table, without copying them."""
     store = Store(spark, given.store)
-    store.adopt(LEDGER, given.ledger)
-    store.adopt(TRANSACTIONS, given.exchange)
+    for table, path in ((LEDGER, given.ledger), (TRANSACTIONS, given.exchange)):
+        # Reading fails here, rather than giving nulls later, if the data lacks a column.
+        read_table(spark, path, table)
+        store.adopt(table, path)
     store.commit()
 
 
@@ -118,9 +121,18 @@ def _export(spark: SparkSession, given: Arguments) -> None:
     print(export_breaks(read_table(spark, given.store, REPORT), given.store))
 
 
+def _reconcile_database(spark: SparkSession, given: Arguments) -> None:
+    """Match two sides that live in a relational database, and print the totals by status."""
+    tables = {"ledger_table": given.ledger_table, "exchange_table": given.exchange_table}
+    reconcile_database(spark, Database(given.url), _rules(given), **tables).show(truncate=False)
+
+
 def _compact(spark: SparkSession, given: Arguments) -> None:
-    """Write both sides whole again, which makes them cheaper to read after many loads."""
-    Store(spark, given.store).compact(LEDGER, TRANSACTIONS)
+    """Write both sides whole again, bucketed by key, so that loads and readers no longer shuffle them."""
+    store = Store(spark, given.store)
+    for table in (LEDGER, TRANSACTIONS):
+        store.compact(table)
+    store.commit()
 
 
 def _stream(spark: SparkSession, given: Arguments) -> None:
@@ -134,6 +146,11 @@ def _stream_both(spark: SparkSession, given: Arguments) -> None:
     start(spark, given.fills, given.messages, given.store, _rules(given), Pacing(given.interval)).awaitTermination()
 
 
+def _close_days(spark: SparkSession, given: Arguments) -> None:
+    """Announce the alert changes of the days for which the alerts stream is still waiting."""
+    close_days(spark, given.store, _rules(given), given.through)
+
+
 def _rules(given: Arguments) -> Rules:
     return Rules(**{rule.name: getattr(given, rule.name) for rule in fields(Rules)})
 
@@ -150,36 +167,43 @@ def _parser() -> argparse.ArgumentParser:
     def add(name: str, run: Callable[[SparkSession, Arguments], None], arguments: dict[str, dict]) -> None:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--store", required=True, help="the folder of the stored tables")
         for flag, options in arguments.items():
             command.add_argument(flag, **options)
 
     def paths(*names: str, required: bool = True) -> dict[str, dict]:
         return {f"--{name}": {"required": required, "metavar": "PATH"} for name in names}
 
+    def setting(variable: str, default: object, **options: object) -> dict:
+        return {"default": os.environ.get(variable, default), "help": f"default: ${variable}, or {default}", **options}
+
     strict = {"--strict": {"action": "store_true", "help": "store nothing if any row is invalid"}}
     interval = {"--interval": {"help": "keep running, with this time between pieces, such as '5 minutes'"}}
-    rules = {
-        f"--{rule.name.replace('_', '-')}": {"default": rule.default, "help": "default: %(default)s"}
-        for rule in fields(Rules)
-    }
+    chunks = {"--chunk-size": setting("INGEST_CHUNK_SIZE", CHUNK_SIZE, type=int)}
+    rules = {f"--{rule.name.replace('_', '-')}": setting(rule.name.upper(), rule.default) for rule in fields(Rules)}
     matching = rules | {
         "--run-time": {"type": datetime.fromisoformat, "help": "the time that the digest shows; default: now"},
         "--paged-refs": {"action": "store_true", "help": "list source rows in report_refs instead of the report"},
     }
-
-    add("adopt", _adopt, paths("ledger", "exchange"))
-    add("ingest-files", _ingest_files, paths("input") | strict)
-    add("ingest-chunks", _ingest_chunks, paths("input") | {"--chunk-size": {"type": int, "default": CHUNK_SIZE}})
-    add("load-fills", _load_fills, paths("input") | strict)
-    add("resume-fills", _resume_fills, paths("input"))
-    add("load-messages", _load_messages, paths("input") | strict)
-    add("reconcile", _reconcile, paths("ledger", "exchange", required=False) | matching)
-    add("daily", _daily, paths("messages", "files", "fills", required=False) | matching)
-    add("refresh", _refresh, paths("fills", "messages") | rules)
-    add("export", _export, {})
-    add("compact", _compact, {})
-    add("stream", _stream, {"kind": {"choices": ONE_FEED_STREAMS}} | paths("input") | interval)
-    both_feeds = {"kind": {"choices": TWO_FEED_STREAMS}} | paths("fills", "messages")
-    add("stream-both", _stream_both, both_feeds | interval | rules)
+    database = {
+        "--url": {"required": True, "help": "a JDBC address"},
+        "--ledger-table": {"default": LEDGER.name},
+        "--exchange-table": {"default": TRANSACTIONS.name},
+    }
+    one_input, both_feeds = paths("store", "input"), paths("store", "fills", "messages")
+
+    add("adopt", _adopt, paths("store", "ledger", "exchange"))
+    add("ingest-files", _ingest_files, one_input | strict)
+    add("ingest-chunks", _ingest_chunks, one_input | chunks)
+    add("load-fills", _load_fills, one_input | strict)
+    add("resume-fills", _resume_fills, one_input)
+    add("load-messages", _load_messages, one_input | strict)
+    add("reconcile", _reconcile, paths("store") | paths("ledger", "exchange", required=False) | matching)
+    add("reconcile-database", _reconcile_database, database | rules)
+    add("daily", _daily, paths("store") | paths("messages", "files", "fills", required=False) | matching)
+    add("refresh", _refresh, both_feeds | rules)
+    add("export", _export, paths("store"))
+    add("compact", _compact, paths("store"))
+    add("stream", _stream, {"kind": {"choices": ONE_FEED_STREAMS}} | one_input | interval)
+    add("stream-both", _stream_both, {"kind": {"choices": TWO_FEED_STREAMS}} | both_feeds | interval | rules)
+    add("close-days", _close_days, paths("store") | {"--through": {"type": date.fromisoformat}} | rules)
     return parser

@@ -8,6 +8,7 @@ from tieout.operators.fills import accepted, check_fills, rejected
 from tieout.operators.ledger import upsert
 from tieout.operators.messages import check_messages, new_transactions, rejected_messages
 from tieout.operators.resends import version_history
+from tieout.plans.staging import materialize
 from tieout.schemas import FILL_KEY
 from tieout.sources.store import Store
 from tieout.sources.tables import FILL_HISTORY, FILL_RECEIPTS, LEDGER, REJECTED_FILLS, REJECTED_MESSAGES, TRANSACTIONS
@@ -80,9 +81,9 @@ def screen_messages(feed: DataFrame, location: str) -> None:
 
 def record_fill_history(feed: DataFrame, location: str) -> None:
     """Store as ``fill_history`` every version that the store's fills go through when ``feed`` is loaded next."""
-    checked, _ = stage_checked(check_fills(feed), "fills")
+    fills = materialize(accepted(check_fills(feed)))
     store = Store(feed.sparkSession, location)
-    store.commit(FILL_HISTORY.replace(version_history(store.read(LEDGER), accepted(checked))))
+    store.commit(FILL_HISTORY.replace(version_history(store.read(LEDGER), fills)))
 
 
 def prepare_fills(store: Store, checked: DataFrame) -> DataFrame:

@@ -1,24 +1,32 @@
 """Evidence that several models draw on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.statistics import quantile_sql
 from tieout.plans.joins import lookup_join
 from tieout.schemas import REPORT_KEY
 
+# A day sets its own price level if it has this many trades. A thinner one goes by the trading days around it.
+MIN_TRADES_PER_DAY = 3
+NEARBY_DAYS = 3
+
 
 def with_price_premium(fills: DataFrame) -> DataFrame:
-    """Add ``premium``: how far each bank entry's price lies from its product's median of that week, from -1 to 1.
+    """Add to bank entries their product's ``usual_price`` that day and their ``premium`` over it, from -1 to 1.
 
-    It is the difference over the sum of the two sizes, which treats ten times too much like ten times too little
-    and copes with zero and negative prices.
+    The premium is the difference over the sum of the two sizes, which treats ten times too much like ten times too
+    little and copes with zero and negative prices.
     """
-    key = ("product", "week")
-    dated = fills.withColumn("week", F.trunc("trade_date", "week"))
-    medians = dated.groupBy(*key).agg(F.round(F.expr(quantile_sql("DOUBLE(price)")), 6).alias("usual_price"))
+    key = ("product", "trade_date")
+    # Each trade has one vote, so that a mistyped trade of many fills cannot set the day's level.
+    trades = fills.groupBy(*key, "source_id").agg(F.expr("DOUBLE(avg(price)) AS price"))
+    days = trades.groupBy(*key).agg(F.expr(quantile_sql("price")).alias("price"), F.count("price").alias("trades"))
+    nearby = Window.partitionBy("product").orderBy("trade_date").rowsBetween(-NEARBY_DAYS, NEARBY_DAYS)
+    own_level = F.when(F.col("trades") >= MIN_TRADES_PER_DAY, F.col("price"))
+    level = F.round(F.coalesce(own_level, F.percentile("price", 0.5).over(nearby)), 6)
     premium = "IF(price = usual_price, 0, try_divide(price - usual_price, abs(price) + abs(usual_price)))"
-    return lookup_join(dated, medians, key).withColumn("premium", F.expr(premium)).drop("week")
+    return lookup_join(fills, days.select(*key, level.alias("usual_price")), key).withColumn("premium", F.expr(premium))
 
 
 def repeated_quantity(fills: DataFrame) -> DataFrame:

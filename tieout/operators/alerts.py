@@ -7,7 +7,7 @@ from tieout.functions.dates import month_start
 from tieout.functions.text import plain_number
 from tieout.functions.trades import gap, has_status, is_critical, is_mismatch, total
 from tieout.rules import DEFAULT_RULES, MATCHED, MISSING_IN_BANK, MISSING_IN_EXCHANGE, Rules
-from tieout.schemas import ALERT_NAMES, ALERTS, AMOUNT_TOTAL, NOTIONAL_TOTAL, SUMMARY, VALUE_GAP
+from tieout.schemas import ALERT_COLUMNS, ALERT_NAMES, AMOUNT_TOTAL, NOTIONAL_TOTAL, SUMMARY_COLUMNS, VALUE_GAP
 
 # The business risk of a break: a trade that was never booked, a booking without a trade, or a wrong amount.
 REVENUE_LEAKAGE = "Revenue leakage"
@@ -34,7 +34,7 @@ def with_alert_names(report: DataFrame) -> DataFrame:
 def critical_alerts(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The rows of a report or comparison that raise an alert, each with its ``risk``."""
     alerts = with_alert_names(report.filter(is_critical(rules.alert_threshold)).withColumn("risk", risk()))
-    return alerts.select(*(name for name in ALERTS if name in alerts.columns))
+    return alerts.select(*(name for name in ALERT_COLUMNS if name in alerts.columns))
 
 
 def summary_figures(rules: Rules = DEFAULT_RULES) -> list[Column]:
@@ -60,7 +60,7 @@ def summary_rows(summary: DataFrame) -> DataFrame:
 
     def line(row_no: int, field: str) -> Column:
         label = F.lit(field.replace("_", " ").title())
-        text = plain_number(field, 1, 8) if SUMMARY[field] == VALUE_GAP else F.col(field).cast("string")
+        text = plain_number(field, 1, 8) if SUMMARY_COLUMNS[field] == VALUE_GAP else F.col(field).cast("string")
         return F.struct(
             F.lit(row_no).alias("row_no"),
             label.alias("label"),
@@ -68,7 +68,7 @@ def summary_rows(summary: DataFrame) -> DataFrame:
             F.format_string(SUMMARY_LINE, label, text).alias("summary_line"),
         )
 
-    return summary.select(F.inline(F.array(*(line(row_no, field) for row_no, field in enumerate(SUMMARY, 1)))))
+    return summary.select(F.inline(F.array(*(line(row_no, field) for row_no, field in enumerate(SUMMARY_COLUMNS, 1)))))
 
 
 def summary_subtotals(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -77,14 +77,14 @@ def summary_subtotals(report: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFr
     grains = cells.selectExpr(
         """stack(4, 'PRODUCT_MONTH', product, trade_month, 'PRODUCT', product, NULL,
                     'MONTH', NULL, trade_month, 'TOTAL', NULL, NULL) AS (grain, product, trade_month)""",
-        *SUMMARY,
+        *SUMMARY_COLUMNS,
     )
     # The summary of no rows is all zeros, which gives even an empty report its total.
     zeros = summarize(report.where("false"), rules).withColumn("grain", F.lit("TOTAL"))
     return (
         grains.unionByName(zeros, allowMissingColumns=True)
         .groupBy("grain", "product", "trade_month")
-        .agg(*(F.sum(field).alias(field) for field in SUMMARY))
+        .agg(*(F.sum(field).alias(field) for field in SUMMARY_COLUMNS))
     )
 
 

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.schemas import FILL_KEY, LEDGER
+from tieout.schemas import FILL_KEY, LEDGER_COLUMNS
 
 CORRECTABLE = ("quantity", "price", "total_value", "is_complete", "updated_at")
-FIXED = tuple(name for name in LEDGER if name not in FILL_KEY + CORRECTABLE)
+FIXED = tuple(name for name in LEDGER_COLUMNS if name not in FILL_KEY + CORRECTABLE)
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -28,11 +28,11 @@ def stored_versions(ledger: DataFrame, fills: DataFrame) -> DataFrame:
 
 def upsert(ledger: DataFrame, fills: DataFrame, order: Sequence[str] = ("arrival_no",)) -> DataFrame:
     """The ledger, or just its rows that ``fills`` touch, after those valid fills are applied in ``order``."""
-    sent = stamped(fills).select(*LEDGER, *order)
+    sent = stamped(fills).select(*LEDGER_COLUMNS, *order)
     # Stored rows have no order columns, and a struct of nulls sorts before every fill.
     position = F.struct(*order)
-    versions = ledger.select(*LEDGER).unionByName(sent, allowMissingColumns=True)
-    return merge_versions(versions, FILL_KEY, position, position).select(*LEDGER)
+    versions = ledger.select(*LEDGER_COLUMNS).unionByName(sent, allowMissingColumns=True)
+    return merge_versions(versions, FILL_KEY, position, position).select(*LEDGER_COLUMNS)
 
 
 def merge_arrivals(stored: DataFrame, fills: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def merge_arrivals(stored: DataFrame, fills: DataFrame) -> DataFrame:
     them, and gives way only to an earlier or a later fill.
     """
     marks = ("first_arrival_no", "last_arrival_no")
-    sent = stamped(fills).withColumns(dict.fromkeys(marks, F.col("arrival_no"))).select(*LEDGER, *marks)
+    sent = stamped(fills).withColumns(dict.fromkeys(marks, F.col("arrival_no"))).select(*LEDGER_COLUMNS, *marks)
     first, last = marks
     return merge_versions(stored.unionByName(sent), FILL_KEY, F.struct(first), F.struct(last), (first,), (last,))
 

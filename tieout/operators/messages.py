@@ -9,7 +9,7 @@ from tieout.functions.faults import fault_sql, reasons
 from tieout.functions.parsing import DOT_NUMBER, dot_decimal, zoneless_time
 from tieout.operators.fills import rejected
 from tieout.operators.ledger import stamped
-from tieout.schemas import MESSAGE_FEED, MESSAGE_FIELDS, TRANSACTIONS
+from tieout.schemas import MESSAGE_FEED, MESSAGE_FIELDS, TRANSACTION_COLUMNS
 
 REQUIRED_FIELDS = ("unique_id", "product", "direction", "quantity", "trade_price", "trade_date_utc")
 NUMBER_FIELDS = ("quantity", "trade_price")
@@ -51,7 +51,7 @@ def new_transactions(stored: DataFrame, messages: DataFrame, order: Sequence[str
     # a large table without shuffling it.
     known = stored.select("unique_id").join(messages.select("unique_id").distinct(), "unique_id", "left_semi")
     absent = first_messages(messages, order).join(known, "unique_id", "left_anti")
-    return stamped(absent).select(*TRANSACTIONS, "message_no")
+    return stamped(absent).select(*TRANSACTION_COLUMNS, "message_no")
 
 
 def insert_if_absent(transactions: DataFrame, messages: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from tieout.rules import (
     VALUE_MISMATCH,
     Rules,
 )
-from tieout.schemas import COMPARISON, MATCH_KEY, NOTIONAL, REPORT, REPORT_KEY
+from tieout.schemas import COMPARISON, MATCH_KEY, NOTIONAL, REPORT_COLUMNS, REPORT_KEY
 
 REF_SEPARATOR = ", "
 REF_ORDER = ("source_id", "fill_sequence")
@@ -128,7 +128,7 @@ def compare(ledger: DataFrame, transactions: DataFrame, rules: Rules = DEFAULT_R
 
 def report_on_entries(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The report on some entries, with ``lone_side`` to complete its key."""
-    return classify(totals_with_refs(entries), rules).select(*REPORT, "lone_side")
+    return classify(totals_with_refs(entries), rules).select(*REPORT_COLUMNS, "lone_side")
 
 
 def build_report(ledger: DataFrame, transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -201,7 +201,7 @@ def report_sql(ledger: str, transactions: str, rules: Rules = DEFAULT_RULES) ->
         shares AS (SELECT *, {listed(_ENTRY_TOTALS)} FROM entries),
         totals AS (SELECT {key}, {listed(_SUMS, _ref_lists())} FROM shares GROUP BY {key}),
         figures AS (SELECT {key}, {listed(_FIGURES)}, bank_records, exchange_records, bank_refs, exch_refs FROM totals)
-        SELECT {", ".join(REPORT)} FROM (SELECT *, {_status_under(rules)} AS recon_status FROM figures)"""
+        SELECT {", ".join(REPORT_COLUMNS)} FROM (SELECT *, {_status_under(rules)} AS recon_status FROM figures)"""
 
 
 def _exchange_entry(rules: Rules) -> Mapping[str, str]:

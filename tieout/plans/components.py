@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import Staged, measure
+from tieout.plans.staging import Staged, materialize, measure
 
 
 def with_component(rows: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -25,7 +25,8 @@ def with_component(rows: DataFrame, memberships: DataFrame) -> DataFrame:
     labelled = rows.withColumn("component", F.col("node"))
     steps = count()
     while edges.row_count:
-        merges = measure(_merges(edges.rows, next(steps)))
+        # Each merge follows an edge of its own, so the merges are no larger than the edges.
+        merges = edges.narrowed(materialize(_merges(edges.rows, next(steps))))
         labelled = _merged(labelled, "component", merges)
         edges = _staged_edges(_merged(_merged(edges.rows, "a", merges), "b", merges))
     return labelled

@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -27,7 +27,7 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder"
 
 
 class Staged(NamedTuple):
-    """A written result, its measured size, and any further ``figures`` that were taken while it was written."""
+    """A written result, its measured size, and any further ``figures`` that were taken of it."""
 
     rows: DataFrame
     row_count: int
@@ -41,7 +41,7 @@ class Staged(NamedTuple):
         return self.size_bytes <= tasks * int(number) * SIZE_UNITS[unit]
 
     def narrowed(self, rows: DataFrame) -> "Staged":
-        """Stand for ``rows``, a selection from the staged rows, with the measured size as their upper bound."""
+        """Stand for ``rows``, which are no larger than the staged ones, with the measured size as a bound."""
         return self._replace(rows=rows)
 
 
@@ -72,13 +72,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def measure(rows: DataFrame, **figures: str) -> Staged:
-    """Materialize ``rows``. The same pass counts them and their uncompressed bytes, and takes SQL ``figures``."""
+    """Materialize ``rows``, then count them and their uncompressed bytes and take the SQL aggregates ``figures``."""
+    written = materialize(rows)
     row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
-    wanted = {"_rows": "count(*)", "_bytes": f"coalesce(sum({row_bytes}), 0)", **figures}
-    observation = Observation()
-    written = materialize(rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in wanted.items())))
-    found = observation.get
-    return Staged(written, found.pop("_rows"), found.pop("_bytes"), found)
+    # An Observation would save this pass, but it waits for a listener event, which a busy cluster may drop.
+    [(row_count, size, *found)] = written.selectExpr("count(*)", f"sum({row_bytes})", *figures.values()).collect()
+    return Staged(written, row_count, size or 0, dict(zip(figures, found)))
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

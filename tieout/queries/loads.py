@@ -112,7 +112,7 @@ def rejected_fills(spark: SparkSession, data_dir: str) -> DataFrame:
 def exchange_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid exchange message once, in the shape of the exchange table, before any id is looked up."""
     messages = accepted(check_messages(Dataset(spark, data_dir).message_feed))
-    return stamped(messages).select("message_no", *schemas.TRANSACTIONS).distinct()
+    return stamped(messages).select("message_no", *schemas.TRANSACTION_COLUMNS).distinct()
 
 
 def exchange_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The report, the steps that lead to it, and its variants."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,15 +126,13 @@ def load_and_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def database_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals by status of both sides, copied into new tables of the session's database and matched from there."""
-    data, database, suffix = Dataset(spark, data_dir), session_database(spark), uuid.uuid4().hex[:8]
-    ledger_table, exchange_table = f"{LEDGER.name}_{suffix}", f"{TRANSACTIONS.name}_{suffix}"
-    side_by_side(
-        spark,
-        lambda: database.create(data.ledger, LEDGER, ledger_table),
-        lambda: database.create(data.transactions, TRANSACTIONS, exchange_table),
-    )
-    return reconcile_database(spark, database, ledger_table=ledger_table, exchange_table=exchange_table)
+    """The totals by status of both sides, copied into the session's database and matched from there."""
+    data, database = Dataset(spark, data_dir), session_database(spark)
+    with (
+        database.temporary_copy(data.ledger, LEDGER) as ledger,
+        database.temporary_copy(data.transactions, TRANSACTIONS) as exchange,
+    ):
+        return materialize(reconcile_database(spark, database, ledger_table=ledger, exchange_table=exchange))
 
 
 def _publish(data: Dataset) -> None:

@@ -56,7 +56,7 @@ FILE_ARCHIVE: Schema = {
     "file_text": "string",
 }
 
-LEDGER: Schema = {
+LEDGER_COLUMNS: Schema = {
     "trade_number": "string",
     "fill_sequence": "int",
     "product": "string",
@@ -74,7 +74,7 @@ LEDGER: Schema = {
     "updated_at": "timestamp_ntz",
 }
 
-TRANSACTIONS: Schema = {
+TRANSACTION_COLUMNS: Schema = {
     "unique_id": "string",
     "product": "string",
     "trade_type": "string",
@@ -100,7 +100,7 @@ REPORT_FIGURES: Schema = {
     "value_diff": VALUE_GAP,
 }
 
-REPORT: Schema = {
+REPORT_COLUMNS: Schema = {
     **MATCH_COLUMNS,
     **REPORT_FIGURES,
     "bank_refs": "string",
@@ -124,9 +124,12 @@ ALERT_NAMES = {
     "value_diff": "amount_diff",
     "recon_status": "status",
 }
-ALERTS: Schema = {**{ALERT_NAMES.get(name, name): kind for name, kind in REPORT.items()}, "risk": "string"}
+ALERT_COLUMNS: Schema = {
+    **{ALERT_NAMES.get(name, name): kind for name, kind in REPORT_COLUMNS.items()},
+    "risk": "string",
+}
 
-SUMMARY: Schema = {
+SUMMARY_COLUMNS: Schema = {
     "total_contracts": "bigint",
     "matched": "bigint",
     "discrepancies": "bigint",

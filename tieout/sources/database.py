@@ -1,7 +1,9 @@
 """The two sides in a relational database, over JDBC."""
 
 import re
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -45,6 +47,20 @@ class Database:
         spread = conform(rows, table.schema).repartition(self.connections, *table.key)
         spread.write.jdbc(self.url, name or table.name, properties=self._properties)
 
+    @contextmanager
+    def temporary_copy(self, rows: DataFrame, table: Table) -> Iterator[str]:
+        """Copy a side into a new table of a random name, which is dropped again at the end of the block."""
+        name = f"{table.name}_{uuid.uuid4().hex[:12]}"
+        self.create(rows, table, name)
+        try:
+            yield name
+        finally:
+            java = rows.sparkSession._jvm.java
+            properties = java.util.Properties()
+            properties.update(self.options)
+            with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+                connection.createStatement().executeUpdate(f"DROP TABLE {name}")
+
     @property
     def _properties(self) -> dict[str, str]:
         return DEFAULT_OPTIONS | dict(self.options)

@@ -23,12 +23,12 @@ class Dataset:
     @property
     def ledger(self) -> DataFrame:
         """The bank's stored fills."""
-        return self._read("clearing_trades", schemas.LEDGER)
+        return self._read("clearing_trades", schemas.LEDGER_COLUMNS)
 
     @property
     def transactions(self) -> DataFrame:
         """The exchange's stored transactions."""
-        return self._read("exchange_trades", schemas.TRANSACTIONS)
+        return self._read("exchange_trades", schemas.TRANSACTION_COLUMNS)
 
     @property
     def sides(self) -> tuple[DataFrame, DataFrame]:

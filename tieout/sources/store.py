@@ -4,8 +4,8 @@ Plain Parquet has neither transactions nor ``MERGE``. So every write goes to a n
 publishing one small *commit* file that lists the folders of each table::
 
     <location>/commits/3.json
-    <location>/clearing_trades/1-5f0c2a9e/      the whole table
-    <location>/clearing_trades/3-b41d77e0/      the rows that commit 3 changed
+    <location>/clearing_trades/1_5f0c2a9e/      the bulk of the table
+    <location>/clearing_trades/3_b41d77e0/      the rows that commit 3 changed
 
 Readers follow the newest commit, so a job that dies half-way leaves no visible trace, and a load writes only
 the rows it touched. Nothing is overwritten or deleted. One job writes to a location at a time.
@@ -21,12 +21,12 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.plans.groups import join_null_safe
+from tieout.plans.groups import join_null_safe, shuffle_partitions
 from tieout.plans.staging import side_by_side
 from tieout.schemas import Schema, conform, ddl
 from tieout.sources.filesystem import FileSystem
 
-# More appends or upserts than this are merged into one. The bulk of the table is rewritten only by ``compact``.
+# More appends or upserts than this are merged into one. The bulk of a table is rewritten only by ``compact``.
 MAX_PARTS = 16
 
 
@@ -38,6 +38,7 @@ class Table:
     schema: Schema
     key: tuple[str, ...] = ()
     bookkeeping: Schema = field(default_factory=dict)
+    key_has_nulls: bool = False
 
     @property
     def stored_schema(self) -> Schema:
@@ -67,8 +68,22 @@ class Write(NamedTuple):
     mode: Literal["replace", "append", "upsert"]
 
 
+class _Folders(NamedTuple):
+    """What a commit lists for a table. ``buckets`` is 0 unless the bulk is bucketed by key."""
+
+    bulk: str | None = None
+    buckets: int = 0
+    appends: Sequence[str] = ()
+    upserts: Sequence[str] = ()
+    written_in: int = 0
+
+
 class Store:
-    """The tables at ``location`` as of one commit: the newest, unless ``version`` names an earlier one."""
+    """The tables at ``location`` as of one commit: the newest, unless ``version`` names an earlier one.
+
+    ``notes`` are small values, such as a stream's position, that must change in step with the tables. Like
+    prepared writes, changes to them take effect with the next commit.
+    """
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
         self.spark = spark
@@ -79,31 +94,29 @@ class Store:
         commit = json.loads(self._files.read_text(self._commit_path(version))) if version else {}
         self.version = version
         self.notes: dict[str, Any] = commit.get("notes", {})
-        self._tables: dict[str, dict[str, Any]] = commit.get("tables", {})
-        self._uncommitted: dict[str, dict[str, Any]] = {}
+        self._committed = {name: _Folders(**listed) for name, listed in commit.get("tables", {}).items()}
+        self._prepared: dict[str, _Folders] = {}
 
     def written_in(self, table: Table) -> int:
         """The last commit that wrote rows to the table; 0 if the store does not hold it."""
-        return self._entry(table)["commit"]
+        return self._folders(table).written_in
 
     def read(self, table: Table, *, bookkeeping: bool = False) -> DataFrame:
         """The table's committed rows. A table that was never written is empty."""
-        rows = self._rows(table, self._entry(table))
-        return rows if bookkeeping else rows.select(*table.schema)
-
-    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The committed rows, with their bookkeeping, whose key occurs in ``wanted``.
-
-        The keys are picked out before versions are compared, so a small load never shuffles a large table.
-        """
-        entry = self._entry(table)
-        parts = [self._scan(table, entry["folders"]), *self._upserts(table, entry)]
-        found = join_null_safe(_numbered(parts), wanted.select(*table.key).distinct(), table.key, "left_semi")
-        return (_latest(found, table.key) if entry["upserts"] else found).select(*table.stored_schema)
+        shown = table.stored_schema if bookkeeping else table.schema
+        return self._rows(table, self._folders(table)).selectExpr(*shown)
 
     def read_prepared(self, table: Table) -> DataFrame:
         """The table as it will stand after the next commit."""
-        return self._rows(table, self._uncommitted.get(table.name, self._entry(table))).select(*table.schema)
+        return self._rows(table, self._prepared.get(table.name, self._folders(table))).selectExpr(*table.schema)
+
+    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The committed rows, with their bookkeeping, whose key occurs in ``wanted``."""
+        folders = self._folders(table)
+        # The keys are picked out before versions are compared, so only the wanted rows are aggregated.
+        versions = _numbered([self._originals(table, folders), *self._upserts(table, folders)])
+        found = _join_keys(versions, wanted.select(*table.key).distinct(), table, folders, "left_semi")
+        return (_latest(found, table.key) if folders.upserts else found).selectExpr(*table.stored_schema)
 
     def adopt(self, table: Table, path: str) -> None:
         """With the next commit, start a table from existing Parquet data, which stays in place and unchanged."""
@@ -112,96 +125,132 @@ class Store:
             raise FileNotFoundError(path)
         if self.written_in(table):
             raise ValueError(f"{self.location} already holds {table.name}")
-        self._add(table, {"folders": [files.absolute(path)], "upserts": []})
+        self._set(table, _Folders(files.absolute(path), written_in=self.version + 1))
+
+    def drop(self, table: Table) -> None:
+        """With the next commit, stop listing a table."""
+        self._set(table, _Folders())
 
     def prepare(self, *writes: Write) -> list[DataFrame]:
         """Carry out writes side by side for the next commit. Returns their rows as written, to build on."""
         return side_by_side(self.spark, *(partial(self._write, write) for write in writes))
 
-    def commit(self, *writes: Write, drop: Sequence[Table] = (), notes: Mapping[str, Any] | None = None) -> None:
-        """Carry out ``writes``, then make them visible together with all that was prepared.
+    def commit(self, *writes: Write, notes: Mapping[str, Any] | None = None) -> None:
+        """Carry out ``writes``, then make them and ``notes`` visible together with all that was prepared.
 
-        Tables in ``drop`` leave the store unless written anew. ``notes`` are small values, such as a stream's
-        position, that must change in step with the tables. Raises ``FileExistsError`` if another job has
-        committed since this store was opened.
+        Raises ``FileExistsError`` if another job has committed since this store was opened.
         """
         self.prepare(*writes)
-        dropped = {table.name for table in drop}
-        tables = {name: entry for name, entry in self._tables.items() if name not in dropped} | self._uncommitted
-        notes = self.notes | dict(notes or {})
-        content = json.dumps({"tables": tables, "notes": notes}, indent=1)
+        self.notes.update(notes or {})
+        tables = self._committed | self._prepared
+        listed = {name: folders._asdict() for name, folders in tables.items() if folders.bulk}
+        content = json.dumps({"tables": listed, "notes": self.notes}, indent=1)
         self._files.publish_text(self._commit_path(self.version + 1), content)
-        self.version, self.notes, self._tables, self._uncommitted = self.version + 1, notes, tables, {}
+        self.version, self._committed, self._prepared = self.version + 1, tables, {}
+
+    def compact(self, table: Table) -> None:
+        """With the next commit, have a keyed table written whole again, in one bucket per shuffle partition.
 
-    def compact(self, *tables: Table) -> None:
-        """Write tables whole again, so that readers have no upserts to apply. Their rows stay the same."""
-        held = [table for table in tables if self.written_in(table)]
-        self.prepare(*(table.replace(self.read(table, bookkeeping=True)) for table in held))
-        for table in held:
-            self._uncommitted[table.name]["commit"] = self.written_in(table)
-        self.commit()
+        From then on loads and readers shuffle only their changes to meet the bulk, never the bulk itself, however
+        many the changes are. Spark keeps bucketing in its catalog, so an external table is registered there.
+        """
+        if not self.written_in(table):
+            return
+        folder, rows = self.new_folder(table.name), self.read(table, bookkeeping=True)
+        buckets = shuffle_partitions(rows)
+        writer = rows.repartition(buckets, *table.key).write.bucketBy(buckets, *table.key).sortBy(*table.key)
+        writer.saveAsTable(_catalog_name(folder), format="parquet", path=self._files.absolute(self._path(folder)))
+        self._set(table, _Folders(folder, buckets, written_in=self.written_in(table)))
 
     def new_folder(self, name: str) -> str:
         """An unused folder, relative to the location, for something that the next commit will publish."""
-        return f"{name}/{self.version + 1}-{uuid.uuid4().hex[:8]}"
+        return f"{name}/{self.version + 1}_{uuid.uuid4().hex[:12]}"
 
     def _write(self, write: Write) -> DataFrame:
         table, rows, mode = write
-        folder = self._save(table, rows)
-        entry = self._entry(table)
-        if mode == "replace" or not entry["folders"]:
-            entry = {"folders": [folder], "upserts": []}
+        folder, folders = self._save(table, rows), self._folders(table)
+        if mode == "replace" or not folders.bulk:
+            folders = _Folders(folder)
         elif mode == "append":
-            entry = entry | {"folders": [*entry["folders"], folder]}
+            folders = folders._replace(appends=[*folders.appends, folder])
         else:
-            entry = entry | {"upserts": [*entry["upserts"], folder]}
-        bulk, *appended = entry["folders"]
-        if len(appended) > MAX_PARTS:
-            entry["folders"] = [bulk, self._save(table, self._scan(table, appended))]
-        if len(entry["upserts"]) > MAX_PARTS:
-            entry["upserts"] = [self._save(table, _latest(_numbered(self._upserts(table, entry)), table.key))]
-        self._add(table, entry)
-        return self._scan(table, [folder])
+            folders = folders._replace(upserts=[*folders.upserts, folder])
+
+        if len(folders.appends) > MAX_PARTS:
+            folders = folders._replace(appends=[self._save(table, self._scan(table, *folders.appends))])
+        if len(folders.upserts) > MAX_PARTS:
+            merged = _latest(_numbered(self._upserts(table, folders)), table.key)
+            folders = folders._replace(upserts=[self._save(table, merged)])
+        self._set(table, folders._replace(written_in=self.version + 1))
+        return self._scan(table, folder)
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         absent = {name: F.lit(None) for name in table.bookkeeping if name not in rows.columns}
         folder = self.new_folder(table.name)
-        conform(rows.withColumns(absent), table.stored_schema).write.parquet(f"{self.location}/{folder}")
+        conform(rows.withColumns(absent), table.stored_schema).write.parquet(self._path(folder))
         return folder
 
-    def _add(self, table: Table, entry: dict[str, Any]) -> None:
-        entry = entry | {"commit": self.version + 1}
-        if self._uncommitted.setdefault(table.name, entry) is not entry:
+    def _set(self, table: Table, folders: _Folders) -> None:
+        if self._prepared.setdefault(table.name, folders) is not folders:
             raise ValueError(f"A commit can write {table.name} only once")
 
-    def _rows(self, table: Table, entry: dict[str, Any]) -> DataFrame:
-        rows, upserts = self._scan(table, entry["folders"]), self._upserts(table, entry)
+    def _rows(self, table: Table, folders: _Folders) -> DataFrame:
+        rows, upserts = self._originals(table, folders), self._upserts(table, folders)
         if not upserts:
             return rows
         versions = _numbered(upserts)
-        untouched = join_null_safe(rows, versions.select(*table.key), table.key, "left_anti")
+        untouched = _join_keys(rows, versions.select(*table.key), table, folders, "left_anti")
         return untouched.unionByName(_latest(versions, table.key) if len(upserts) > 1 else upserts[0])
 
-    def _upserts(self, table: Table, entry: dict[str, Any]) -> list[DataFrame]:
-        return [self._scan(table, [folder]) for folder in entry["upserts"]]
-
-    def _entry(self, table: Table) -> dict[str, Any]:
-        return self._tables.get(table.name, {"folders": [], "upserts": [], "commit": 0})
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _originals(self, table: Table, folders: _Folders) -> DataFrame:
+        """The bulk and the appended rows."""
         schema = table.stored_schema
-        if not folders:
+        if not folders.bulk:
             blank = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items())
             return self.spark.range(1).where("false").selectExpr(*blank)
-        paths = [folder if ":/" in folder else f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.schema(ddl(schema)).parquet(*paths)
+        bulk = self._bucketed(table, folders) if folders.buckets else self._scan(table, folders.bulk)
+        return bulk.unionByName(self._scan(table, *folders.appends)) if folders.appends else bulk
+
+    def _bucketed(self, table: Table, folders: _Folders) -> DataFrame:
+        name, path = _catalog_name(folders.bulk), self._files.absolute(self._path(folders.bulk))
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {name} ({ddl(table.stored_schema)}) USING parquet
+            CLUSTERED BY ({", ".join(table.key)}) INTO {folders.buckets} BUCKETS LOCATION {{path}}""",
+            path=path,
+        )
+        return self.spark.table(name)
+
+    def _upserts(self, table: Table, folders: _Folders) -> list[DataFrame]:
+        return [self._scan(table, folder) for folder in folders.upserts]
+
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
+        return self.spark.read.schema(ddl(table.stored_schema)).parquet(*map(self._path, folders))
+
+    def _folders(self, table: Table) -> _Folders:
+        return self._committed.get(table.name, _Folders())
+
+    def _path(self, folder: str) -> str:
+        """Adopted data is listed by its absolute path, all else relative to the location."""
+        return folder if ":/" in folder else f"{self.location}/{folder}"
 
     def _commit_path(self, number: int) -> str:
-        return f"{self.location}/commits/{number}.json"
+        return self._path(f"commits/{number}.json")
+
+
+def _catalog_name(folder: str) -> str:
+    return "tieout_" + folder.replace("/", "_")
+
+
+def _join_keys(rows: DataFrame, keys: DataFrame, table: Table, folders: _Folders, how: str) -> DataFrame:
+    if folders.buckets:
+        # Each task holds just its own bucket's share of the keys, and the bulk need not be sorted.
+        keys = keys.repartition(folders.buckets, *table.key).hint("shuffle_hash")
+    return join_null_safe(rows, keys, table.key, how) if table.key_has_nulls else rows.join(keys, list(table.key), how)
 
 
 def _numbered(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, (part.selectExpr("*", f"{number} AS _part_no") for number, part in enumerate(parts)))
+    numbered = (part.selectExpr("*", f"{number} AS _part_no") for number, part in enumerate(parts))
+    return reduce(DataFrame.unionByName, numbered)
 
 
 def _latest(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:

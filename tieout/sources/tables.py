@@ -18,14 +18,15 @@ from tieout.schemas import (
 )
 from tieout.sources.store import Store, Table
 
-_FILL = pick(schemas.LEDGER, FILL_KEY)
+_FILL = pick(schemas.LEDGER_COLUMNS, FILL_KEY)
 _RECORD = {"file_id": "bigint", "file_path": "string", "record_no": "bigint", "received_at": "timestamp_ntz"}
 _RECORD_KEY = ("file_path", "record_no")
+_ARRIVALS = {"first_arrival_no": "bigint", "last_arrival_no": "bigint"}
 _LONE_SIDE = {"lone_side": "string"}
 
 # The two sides. Streams note which feed rows a stored row came from.
-LEDGER = Table("clearing_trades", schemas.LEDGER, FILL_KEY, {"first_arrival_no": "bigint", "last_arrival_no": "bigint"})
-TRANSACTIONS = Table("exchange_trades", schemas.TRANSACTIONS, ("unique_id",), {"message_no": "bigint"})
+LEDGER = Table("clearing_trades", schemas.LEDGER_COLUMNS, FILL_KEY, _ARRIVALS)
+TRANSACTIONS = Table("exchange_trades", schemas.TRANSACTION_COLUMNS, ("unique_id",), {"message_no": "bigint"})
 
 # What the loads set aside or warn about. Being keyed, these hold a row once however often it is loaded.
 REJECTED_FILLS = Table("rejected_fills", {**schemas.FILL_FEED, "reasons": "string"}, ("arrival_no",))
@@ -69,12 +70,12 @@ FILL_HISTORY = Table(
 )
 
 # The results of matching.
-REPORT = Table("report", schemas.REPORT, REPORT_KEY, _LONE_SIDE)
+REPORT = Table("report", schemas.REPORT_COLUMNS, REPORT_KEY, _LONE_SIDE, key_has_nulls=True)
 REPORT_REFS = Table(
     "report_refs", {**MATCH_COLUMNS, "side": "string", "page_no": "bigint", "ref_count": "bigint", "refs": "string"}
 )
-ALERTS = Table("critical_alerts", schemas.ALERTS)
-SUMMARY = Table("summary", schemas.SUMMARY)
+ALERTS = Table("critical_alerts", schemas.ALERT_COLUMNS)
+SUMMARY = Table("summary", schemas.SUMMARY_COLUMNS)
 DIGEST = Table(
     "digest",
     {
@@ -101,7 +102,7 @@ REPORT_CHANGES = Table(
 )
 
 # The results of the streams.
-LIVE_REPORT = Table("live_report", schemas.COMPARISON, REPORT_KEY, _LONE_SIDE)
+LIVE_REPORT = Table("live_report", schemas.COMPARISON, REPORT_KEY, _LONE_SIDE, key_has_nulls=True)
 ALERT_CHANGES = Table(
     "alert_changes",
     {

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.jobs.checks import stage_checked
 from tieout.jobs.feeds import prepare_messages
 from tieout.operators.fills import accepted, check_fills, rejected
 from tieout.operators.messages import check_messages
@@ -87,14 +86,14 @@ def _prepare_days_before(open_day: date, store: Store, fills: DataFrame, message
     is_due = day_counted("received_at") < F.lit(str(open_day)).cast("date")
 
     def prepare_fills() -> DataFrame:
-        checked, _ = stage_checked(check_fills(fills.filter(is_due)), "fills")
+        checked = materialize(check_fills(fills.filter(is_due)))
         dated = accepted(checked).withColumn("period", day_counted("received_at"))
         by_day = materialize(ledger_by_period(store.look_up(LEDGER, dated), dated))
         store.prepare(LEDGER.upsert(by_day.filter("is_latest")), REJECTED_FILLS.upsert(rejected(checked)))
         return by_day
 
     def prepare_transactions() -> DataFrame:
-        checked, _ = stage_checked(check_messages(messages.filter(is_due)), "messages")
+        checked = materialize(check_messages(messages.filter(is_due)))
         return prepare_messages(store, checked, MESSAGE_RECEIPT_ORDER).withColumn("period", day_counted("created_at"))
 
     def prepare_waiting() -> None:

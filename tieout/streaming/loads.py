@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.jobs.checks import stage_checked
 from tieout.jobs.feeds import prepare_messages
 from tieout.jobs.fill_files import record_writes
 from tieout.operators.fills import accepted, check_fills, check_records, rejected
@@ -37,7 +36,7 @@ def start_file_ingest(spark: SparkSession, path: str, location: str, pacing: Pac
     """Load each CSV file that arrives below ``path`` once, as ``ingest_fill_files`` would."""
 
     def prepare(store: Store, lines: DataFrame) -> None:
-        checked, _ = stage_checked(check_records(FillFiles(lines).records()), "records")
+        checked = materialize(check_records(FillFiles(lines).records()))
         store.prepare(*record_writes(store, checked, accepted(checked)))
 
     return commit_each_piece(scan_lines(pacing.reader(spark), path), location, "files", prepare, pacing)
@@ -48,7 +47,7 @@ def prepare_arrivals(store: Store, feed: DataFrame, *, stage_replaced: bool = Fa
 
     A caller that reads the replaced rows asks to ``stage_replaced``, which saves a second pass over the ledger.
     """
-    checked, _ = stage_checked(check_fills(feed), "fills")
+    checked = materialize(check_fills(feed))
     fills = accepted(checked)
     replaced = store.look_up(LEDGER, fills)
     if stage_replaced:
@@ -59,4 +58,4 @@ def prepare_arrivals(store: Store, feed: DataFrame, *, stage_replaced: bool = Fa
 
 def prepare_raw_messages(store: Store, feed: DataFrame) -> DataFrame:
     """Prepare the load of a piece of the exchange feed for the next commit, and return the transactions it adds."""
-    return prepare_messages(store, stage_checked(check_messages(feed), "messages")[0])
+    return prepare_messages(store, materialize(check_messages(feed)))
