@@ -27,7 +27,7 @@ def break_cases(report: DataFrame, ledger: DataFrame) -> DataFrame:
         .withColumn("run_start", F.max("run_start").over(over_time))
         .select(*MATCH_KEY, "value_diff", F.struct("product", "counterparty", "run_start").alias("node"))
     )
-    fills = bank_entries(ledger).select(*MATCH_KEY, F.col("source_id").alias("link"))
+    fills = bank_entries(ledger).select(*MATCH_KEY, F.col("source_id").alias("link"), "fill_sequence")
     trades = materialize(lookup_join(fills, breaks.drop("value_diff"), MATCH_KEY).select("node", "link").distinct())
 
     members = materialize(with_component(breaks, trades))

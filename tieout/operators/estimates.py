@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import month_start
 from tieout.functions.trades import gap, is_break
-from tieout.operators.report import bank_entries
+from tieout.operators.report import REF_ORDER, bank_entries
 from tieout.plans.joins import lookup_join
 from tieout.plans.staging import materialize
 from tieout.schemas import REPORT_KEY
@@ -35,7 +35,7 @@ def gap_quantiles(report: DataFrame) -> DataFrame:
 def distinct_trades(ledger: DataFrame, comparison: DataFrame) -> DataFrame:
     """Each product's fills and estimated trades, counterparties and broken trades, per month and overall."""
     breaks = comparison.filter(is_break()).selectExpr(*REPORT_KEY, "true AS is_broken")
-    fills = lookup_join(bank_entries(ledger).select(*REPORT_KEY, "source_id"), breaks, REPORT_KEY, "left")
+    fills = lookup_join(bank_entries(ledger).select(*REPORT_KEY, *REF_ORDER), breaks, REPORT_KEY, "left")
     counted = {
         "trades": "source_id",
         "counterparties": "counterparty",

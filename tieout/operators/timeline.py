@@ -5,7 +5,7 @@ gives the report at the end of every period in one pass, where rebuilding it wou
 windows here run over rows that are already reduced to one per key and period.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -85,14 +85,44 @@ def report_timeline(opening: DataFrame, movements: DataFrame, rules: Rules = DEF
     return classify(steps.withColumns(running | {"next_period": F.lead("period").over(over_time)}), rules)
 
 
+def replayed_timeline(
+    ledger: DataFrame,
+    transactions: DataFrame,
+    fills: DataFrame,
+    messages: DataFrame,
+    rules: Rules = DEFAULT_RULES,
+    period_of_day: Callable[[Column], Column] = lambda day: day,
+) -> DataFrame:
+    """The timeline of two stored sides under the valid rows of both feeds, by day of receipt or coarser periods."""
+
+    def with_period(rows: DataFrame, time: str) -> DataFrame:
+        return rows.withColumn("period", period_of_day(F.col(time).cast("date")))
+
+    movements = period_movements(
+        ledger_by_period(stored_versions(ledger, fills), with_period(fills, "received_at")),
+        with_period(new_transactions(transactions, messages, MESSAGE_RECEIPT_ORDER), "created_at"),
+        rules,
+    )
+    return report_timeline(as_totals(entries_of(ledger, transactions, rules)), movements, rules)
+
+
 def alert_changes(timeline: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The states of a timeline in which a row became critical or ceased to be, with its period as ``change_date``."""
-    critical = is_critical(rules.alert_threshold)
-    was_critical = F.lag(critical, default=False).over(Window.partitionBy(*REPORT_KEY).orderBy("period"))
+    turns = _turning_points(timeline, rules).filter("period IS NOT NULL")
+    return turns.select(F.col("period").alias("change_date"), *MATCH_KEY, "recon_status", "alert_change", "value_diff")
+
+
+def alert_lifetimes(timeline: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per stretch in which a report row was critical, with its status and gap when it became so.
+
+    ``raised_on`` is null for an alert that stood from the start, and ``cleared_on`` for one that still stands.
+    """
     return (
-        timeline.withColumn("alert_change", _alert_change(was_critical, critical))
-        .filter(F.isnotnull("period") & F.col("alert_change").isin(RAISED, CLEARED))
-        .select(F.col("period").alias("change_date"), *MATCH_KEY, "recon_status", "alert_change", "value_diff")
+        _turning_points(timeline, rules)
+        .withColumn("cleared_on", F.lead("period").over(Window.partitionBy(*REPORT_KEY).orderBy("period")))
+        .filter(F.col("alert_change") == RAISED)
+        .select(*MATCH_KEY, "recon_status", "value_diff", F.col("period").alias("raised_on"), "cleared_on")
+        .withColumn("days_open", F.datediff("cleared_on", "raised_on"))
     )
 
 
@@ -120,16 +150,12 @@ def statuses_as_of(
     """Per date and status, what the report showed given only the valid rows received before that date began."""
     cutoffs = F.array(*map(F.lit, sorted(set(dates))))
 
-    def with_period(rows: DataFrame, time: str) -> DataFrame:
-        later = F.filter(cutoffs, lambda cutoff: cutoff > F.col(time).cast("date"))
-        return rows.filter(F.col(time).cast("date") < max(dates)).withColumn("period", F.get(later, 0))
+    def next_cutoff(day: Column) -> Column:
+        return F.get(F.filter(cutoffs, lambda cutoff: cutoff > day), 0)
 
-    movements = period_movements(
-        ledger_by_period(stored_versions(ledger, fills), with_period(fills, "received_at")),
-        with_period(new_transactions(transactions, messages, MESSAGE_RECEIPT_ORDER), "created_at"),
-        rules,
-    )
-    timeline = report_timeline(as_totals(entries_of(ledger, transactions, rules)), movements, rules)
+    in_time = F.col("received_at").cast("date") < max(dates)
+    feeds = fills.filter(in_time), messages.filter(in_time)
+    timeline = replayed_timeline(ledger, transactions, *feeds, rules, next_cutoff)
     start, end = F.col("period"), F.col("next_period")
     held = F.filter(cutoffs, lambda cutoff: (start.isNull() | (start <= cutoff)) & (end.isNull() | (cutoff < end)))
     return (
@@ -144,6 +170,13 @@ def statuses_as_of(
     )
 
 
+def _turning_points(timeline: DataFrame, rules: Rules) -> DataFrame:
+    critical = is_critical(rules.alert_threshold)
+    was_critical = F.lag(critical, default=False).over(Window.partitionBy(*REPORT_KEY).orderBy("period"))
+    changes = timeline.withColumn("alert_change", _alert_change(was_critical, critical))
+    return changes.filter(F.col("alert_change").isin(RAISED, CLEARED))
+
+
 def _alert_change(was_critical: Column, critical: Column) -> Column:
     return F.when(critical & was_critical, STILL_OPEN).when(critical, RAISED).when(was_critical, CLEARED)
 

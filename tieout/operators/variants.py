@@ -3,31 +3,30 @@
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import month_start
+from tieout.functions.dates import day_in_zone_sql, month_start
 from tieout.functions.text import clean_name
 from tieout.functions.trades import gap, has_status, is_break, is_critical, is_missing, total
 from tieout.operators.report import add_up, as_totals, classify, status_sql
-from tieout.rules import DEFAULT_RULES, MATCHED, QTY_MISMATCH, VALUE_MISMATCH, Rules
+from tieout.rules import BANK_ZONE, DEFAULT_RULES, MATCHED, QTY_MISMATCH, VALUE_MISMATCH, Rules
 from tieout.schemas import AMOUNT, MATCH_KEY, REPORT_FIGURES, REPORT_KEY
 
 QUANTITY_TOLERANCES = ("0", "0.0001", "0.01", "1")
 VALUE_TOLERANCES = ("0", "0.01", "1", "100")
 ALERT_THRESHOLDS = ("1", "10", "100", "1000", "10000")
 
+AS_BOOKED, CLEAN_NAMES, BANK_DAY, WHOLE_MONTH = "AS BOOKED", "CLEAN NAMES", "BANK DAY", "WHOLE MONTH"
+REMEDIES = (AS_BOOKED, CLEAN_NAMES, BANK_DAY, WHOLE_MONTH)
+
 Amounts = Iterable[Decimal | str | int]
 
 
 def normalized_report(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The report on cleaned names, with the number of raw ``spellings`` that each row brings together."""
-    # A name of nothing but spaces cleans to null, so its two sides must be kept apart from the start.
-    sided = entries.withColumn("lone_side", F.expr("IF(trim(counterparty) = '', side, lone_side)"))
-    cleaned = {name: clean_name(name) for name in ("product", "counterparty", "direction")}
-    cleaned["counterparty"] = F.nullif(cleaned["counterparty"], F.lit(""))
     # Adding up by raw key first cleans each spelling once per group, not once per row.
-    spellings = add_up(as_totals(sided)).withColumns(cleaned)
+    spellings = add_up(as_totals(_with_blanks_apart(entries))).withColumns(_cleaned_names())
     merged = add_up(spellings, REPORT_KEY, F.count("*").alias("spellings"))
     return classify(merged, rules).select(*MATCH_KEY, *REPORT_FIGURES, "recon_status", "spellings")
 
@@ -40,6 +39,33 @@ def monthly_report(comparison: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     return classify(months, rules).select(*key, *REPORT_FIGURES, "recon_status", "daily_breaks")
 
 
+def remedy_waterfall(entries: DataFrame, rules: Rules = DEFAULT_RULES, bank_zone: str = BANK_ZONE) -> DataFrame:
+    """The breaks that remain as each of the ``REMEDIES`` is added to those before it, to show which is worth having."""
+    bank_day = F.expr(f"coalesce({day_in_zone_sql('traded_at', bank_zone)}, trade_date)")
+    cells = add_up(as_totals(_with_blanks_apart(entries)).withColumn("bank_day", bank_day), (*REPORT_KEY, "bank_day"))
+
+    def from_remedy(remedy: str, changed: Column, unchanged: Column | str) -> Column:
+        before = F.col(unchanged) if isinstance(unchanged, str) else unchanged
+        return F.when(F.col("step_no") >= REMEDIES.index(remedy), changed).otherwise(before)
+
+    keys = {name: from_remedy(CLEAN_NAMES, cleaned, name) for name, cleaned in _cleaned_names().items()}
+    keys["lone_side"] = F.when(keys["counterparty"].isNull(), F.col("lone_side"))
+    day = from_remedy(BANK_DAY, F.col("bank_day"), "trade_date")
+    keys["trade_date"] = from_remedy(WHOLE_MONTH, month_start("bank_day"), day)
+
+    steps = cells.select("*", F.posexplode(F.lit(list(REMEDIES))).alias("step_no", "remedy")).withColumns(keys)
+    return (
+        classify(add_up(steps, ("step_no", "remedy", *REPORT_KEY)), rules)
+        .groupBy("step_no", "remedy")
+        .agg(
+            F.count("*").alias("contracts"),
+            F.count_if(is_break()).alias("breaks"),
+            F.count_if(is_critical(rules.alert_threshold)).alias("critical_alerts"),
+            F.sum(gap()).alias("gross_diff"),
+        )
+    )
+
+
 def tolerance_sweep(
     comparison: DataFrame,
     quantity_tolerances: Amounts = QUANTITY_TOLERANCES,
@@ -80,6 +106,16 @@ def threshold_sweep(report: DataFrame, thresholds: Amounts = ALERT_THRESHOLDS) -
     )
 
 
+def _cleaned_names() -> dict[str, Column]:
+    cleaned = {name: clean_name(name) for name in ("product", "counterparty", "direction")}
+    return cleaned | {"counterparty": F.nullif(cleaned["counterparty"], F.lit(""))}
+
+
+def _with_blanks_apart(entries: DataFrame) -> DataFrame:
+    """A counterparty of nothing but spaces cleans to null, so its two sides must not be added up beforehand."""
+    return entries.withColumn("lone_side", F.expr("IF(trim(counterparty) = '', side, lone_side)"))
+
+
 def _under_each(report: DataFrame, settings: Mapping[str, Amounts]) -> DataFrame:
     """Each row once per combination of settings. One all-null row is added, so that every combination occurs."""
     rows = report.unionByName(report.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

@@ -88,6 +88,11 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.monthly_report(report.compare(*Dataset(spark, data_dir).sides))
 
 
+def remedy_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many breaks would go away by cleaning names, then matching on the Sydney day, then on the month."""
+    return variants.remedy_waterfall(report.entries_of(*Dataset(spark, data_dir).sides))
+
+
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sixteen pairs of tolerances would change the statuses, and how much money each would wave through."""
     return variants.tolerance_sweep(report.compare(*Dataset(spark, data_dir).sides))
@@ -96,12 +101,13 @@ def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the report showed at the start of each month of 2025, before later fills and corrections came."""
     data = Dataset(spark, data_dir)
-    fills, messages = side_by_side(
-        spark,
-        lambda: materialize(accepted(check_fills(data.fill_feed))),
-        lambda: materialize(accepted(check_messages(data.message_feed))),
-    )
-    return timeline.statuses_as_of(*data.sides, fills, messages, MONTH_STARTS)
+    return timeline.statuses_as_of(*data.sides, *_valid_feeds(data), MONTH_STARTS)
+
+
+def alert_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every alert with the days on which the feeds raised and cleared it, to see how long breaks take to heal."""
+    data = Dataset(spark, data_dir)
+    return timeline.alert_lifetimes(timeline.replayed_timeline(*data.sides, *_valid_feeds(data)))
 
 
 def report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,5 +141,13 @@ def database_reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(reconcile_database(spark, database, ledger_table=ledger, exchange_table=exchange))
 
 
+def _valid_feeds(data: Dataset) -> list[DataFrame]:
+    return side_by_side(
+        data.spark,
+        lambda: materialize(accepted(check_fills(data.fill_feed))),
+        lambda: materialize(accepted(check_messages(data.message_feed))),
+    )
+
+
 def _publish(data: Dataset) -> None:
     publish_report(data.spark, parquet_table(data.path(LEDGER.name)), parquet_table(data.path(TRANSACTIONS.name)))

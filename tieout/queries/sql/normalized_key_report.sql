@@ -1,10 +1,4 @@
-WITH cleaned AS (
-    SELECT (e.product, e.counterparty, e.direction) AS spelling, * REPLACE (
-        upper(regexp_replace(trim(product, ' '), ' +', ' ', 'g')) AS product,
-        nullif(upper(regexp_replace(trim(counterparty, ' '), ' +', ' ', 'g')), '') AS counterparty,
-        upper(regexp_replace(trim(direction, ' '), ' +', ' ', 'g')) AS direction)
-    FROM {{table_scan}} e
-), fills AS (
+WITH cleaned AS {{shared/cleaned_entries}}, fills AS (
     SELECT *, source_id AS trade_number, amount AS total_value FROM cleaned WHERE side = 'BANK'
 ), trades AS (
     SELECT *, source_id AS unique_id, price AS trade_price FROM cleaned WHERE side = 'EXCHANGE'

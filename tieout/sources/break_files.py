@@ -8,6 +8,7 @@ from tieout.sources.fill_files import CSV_DIALECT
 
 # Small enough for a spreadsheet to open, and for one task to read back whole.
 MAX_RECORDS_PER_FILE = 100_000
+MIN_SHARES_PER_MONTH = 16
 
 DECIMAL_PLACES = {"bank_quantity": 4, "exchange_quantity": 4, "bank_value": 4, "exchange_value": 8, "value_diff": 8}
 
@@ -27,9 +28,12 @@ def write_break_files(breaks: DataFrame, folder: str) -> None:
         "recon_status",
         *(comma_number(name, places).alias(name) for name, places in DECIMAL_PLACES.items()),
     )
-    # Rebalancing gathers a small month in one task and shares a large one among many.
+    # Rebalancing keeps a small month in few files and shares a large one among as many tasks as it needs.
+    share = F.pmod(F.hash("trade_date", "product", "counterparty"), F.lit(MIN_SHARES_PER_MONTH))
     (
-        records.hint("rebalance", "trade_month")
+        records.withColumn("share", share)
+        .hint("rebalance", "trade_month", "share")
+        .drop("share")
         .write.partitionBy("trade_month")
         .options(**CSV_DIALECT, maxRecordsPerFile=MAX_RECORDS_PER_FILE)
         .csv(

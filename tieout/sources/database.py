@@ -43,9 +43,14 @@ class Database:
         return conform(spark.read.jdbc(self.url, name, predicates=ranges, properties=self._properties), table.schema)
 
     def create(self, rows: DataFrame, table: Table, name: str | None = None) -> None:
-        """Copy a side into a new database table. Fails if the table exists."""
+        """Copy a side into a new database table. Fails if the table exists, or does not end up with each row once."""
+        name = name or table.name
         spread = conform(rows, table.schema).repartition(self.connections, *table.key)
-        spread.write.jdbc(self.url, name or table.name, properties=self._properties)
+        spread.write.jdbc(self.url, name, properties=self._properties)
+        # A task that is lost just after its commit is run again, and writes its rows twice.
+        counted = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
+        if rows.sparkSession.read.jdbc(self.url, counted, properties=self._properties).first()[0] != rows.count():
+            raise RuntimeError(f"{name} does not hold each row once")
 
     @contextmanager
     def temporary_copy(self, rows: DataFrame, table: Table) -> Iterator[str]:

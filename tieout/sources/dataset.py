@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout import schemas
 from tieout.plans.staging import scratch_path
+from tieout.sources.feeds import read_fill_feed, read_message_feed
 from tieout.sources.store import Store, Table
 
 
@@ -38,12 +39,12 @@ class Dataset:
     @property
     def fill_feed(self) -> DataFrame:
         """Incoming fills, still text."""
-        return self._read("bank_fills", schemas.FILL_FEED)
+        return read_fill_feed(self.spark, self.path("bank_fills"))
 
     @property
     def message_feed(self) -> DataFrame:
         """Incoming exchange messages, still text."""
-        return self._read("exchange_feed", schemas.MESSAGE_FEED)
+        return read_message_feed(self.spark, self.path("exchange_feed"))
 
     @property
     def file_archive(self) -> DataFrame:

@@ -3,11 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.schemas import FILL_FEED, MESSAGE_FEED, ddl
+from tieout.sources.filesystem import FileSystem
+
+# Roughly ten thousand fills, the least that is worth a task of its own.
+MIN_TASK_BYTES = 128 * 2**10
 
 
 def read_fill_feed(spark: SparkSession, path: str) -> DataFrame:
-    """The fills at ``path``. Fails if the path is missing."""
-    return spark.read.schema(ddl(FILL_FEED)).parquet(path)
+    """The fills at ``path``. Fails if the path is missing.
+
+    Fills are far slower to parse than to move. A delivery that is too small for Spark to split over most of its
+    cores is therefore spread over them first; a large one is read as it lies.
+    """
+    feed = spark.read.schema(ddl(FILL_FEED)).parquet(path)
+    splits, cores = feed.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    if 2 * splits > cores:
+        return feed
+    tasks = min(cores, FileSystem(spark, path).size(path) // MIN_TASK_BYTES)
+    return feed.repartition(tasks, "arrival_no") if tasks > splits else feed
 
 
 def read_message_feed(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,11 @@ class FileSystem:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def size(self, pattern: str) -> int:
+        """The bytes in all files and folders that match ``pattern``."""
+        matches = self._files.globStatus(self._path(pattern))
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def absolute(self, path: str) -> str:
         """``path`` with its scheme, so that it means the same from any working folder."""
         return self._files.makeQualified(self._path(path)).toString()

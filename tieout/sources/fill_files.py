@@ -23,6 +23,9 @@ END_MARK = "\n"
 # Spark's parser fails the job on a line of over 20,480 fields, so lines that could have as many count as corrupt.
 MAX_FIELDS = 20_000
 
+# The fewest lines that are worth a task of their own.
+MIN_TASK_LINES = 5_000
+
 # A folder named delivery=<file_id>@<received_at> states when its file came. Other files go by modification time.
 DELIVERY_FOLDER = "/delivery=(-?[0-9]+)@([0-9T_.-]+)/"
 _STATED_ID = f"TRY_CAST(regexp_extract(file_path, '{DELIVERY_FOLDER}', 1) AS BIGINT)"
@@ -38,7 +41,12 @@ class FillFiles:
         self._scan = lines
         # Line ids hold only within one scan, so the scan is written out before anything refers to them.
         self._lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
-        self._blocks = measure(_blocks(self._lines), width=f"max(size(split(header, '{SEPARATOR}')))")
+        self._blocks = measure(
+            _blocks(self._lines),
+            width=f"greatest(max(size(split(header, '{SEPARATOR}'))), {len(FILL_FIELDS)})",
+            all_lines="zeroifnull(sum(line_count))",
+            most_lines="zeroifnull(max(line_count))",
+        )
 
     def records(self) -> DataFrame:
         """One row per record, with its fields bound by header name.
@@ -47,12 +55,12 @@ class FillFiles:
         the ``line`` as written, ``is_corrupt``, and the fill fields. A corrupt record does not fit its header, or
         its header lacks a fill field; its fields are all null.
         """
-        width = max(self._blocks.figures["width"] or 0, len(FILL_FIELDS))
+        width = self._blocks.figures["width"]
         layouts = self._blocks.narrowed(_layouts(self._blocks.rows, width))
         # Padded to the common width, a record ends in the last column exactly if it has its header's field count.
         padded = F.expr(f"line || repeat('{SEPARATOR}', {width} - field_count)")
         return (
-            lookup_join(self._lines.drop("modified_micros"), layouts, _BLOCK)
+            lookup_join(self._balanced_lines().drop("modified_micros"), layouts, _BLOCK)
             .withColumn("record_no", F.expr("line_id + id_to_record_no"))
             .filter("record_no > 0")
             .withColumn("fields", _fields(padded, width))
@@ -72,6 +80,12 @@ class FillFiles:
         empty = listed.filter("file_path != ''").join(headed, "file_path", "left_anti")
         return headed.union(empty.selectExpr("file_path", _STATED_ID, "false"))
 
+    def _balanced_lines(self) -> DataFrame:
+        """The lines, spread anew if one block would keep its task parsing long after the others have finished."""
+        sizes, cores = self._blocks.figures, self._lines.sparkSession.sparkContext.defaultParallelism
+        is_lopsided = sizes["most_lines"] > 2 * max(sizes["all_lines"] / cores, MIN_TASK_LINES)
+        return self._lines.repartition(cores, "line_id") if is_lopsided else self._lines
+
 
 def read_fill_files(spark: SparkSession, path: str) -> FillFiles:
     """Read the file at ``path``, or all files below it. Fails if the path is missing."""
@@ -111,6 +125,7 @@ def _blocks(lines: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *_BLOCK,
+            "line_count",
             f"coalesce({_STATED_ID}, modified_micros) AS file_id",
             f"coalesce({_STATED_TIME}, {modified_at}) AS received_at",
             f"sum(line_count) {in_file} - line_count - first_id AS id_to_record_no",
