@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 
 from tests.building import HEADER, csv_line, fill, message, sides, transaction, write_dataset, write_parquet
 from tests.comparing import assert_same_rows, expected, values
@@ -15,7 +16,7 @@ from tieout.jobs.reconcile import load_and_reconcile, reconcile, reconcile_datab
 from tieout.jobs.refresh import refresh_report
 from tieout.operators.report import build_report, compare
 from tieout.schemas import MESSAGE_FEED
-from tieout.sources.database import session_database
+from tieout.sources.database import DatabaseTable, session_database
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store
 from tieout.sources.tables import ALERTS, DIGEST, LEDGER, REPORT, REPORT_REFS, SUMMARY, TRANSACTIONS
@@ -84,15 +85,28 @@ def test_the_passage_through_a_database_changes_nothing(spark, mixed_data):
     data, database = Dataset(spark, mixed_data), session_database(spark)
     long_named, _ = sides(spark, [fill("long", counterparty="電" * 40_000)], [])
     for table, rows in ((LEDGER, data.ledger.union(long_named)), (TRANSACTIONS, data.transactions)):
-        database.create(rows, table, f"{table.name}_passage")
-        read_back = database.read(spark, table, f"{table.name}_passage")
+        read_back = database.read(spark, table, database.create(rows, table, f"{table.name}_passage"))
         assert read_back.rdd.getNumPartitions() > 1
         assert_same_rows(read_back, rows)
 
 
+def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer: DataFrameWriter, *target, **options) -> None:
+        write(writer, *target, **options)
+        write(writer, *target, mode="append", **options)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    ledger, _ = sides(spark, [fill(), fill("T2")], [])
+    database = session_database(spark)
+    with database.temporary_copy(ledger, LEDGER) as copy:
+        assert_same_rows(database.read(spark, LEDGER, copy), ledger)
+
+
 def test_a_database_that_cannot_be_read_fails_the_job(spark):
     with pytest.raises(Exception, match="(?i)absent_table"):
-        reconcile_database(spark, session_database(spark), ledger_table="absent_table")
+        reconcile_database(spark, session_database(spark), ledger_table=DatabaseTable("absent_table"))
 
 
 def test_the_command_line_runs_a_day_from_nothing(spark, tmp_path, location, capsys):

@@ -20,7 +20,7 @@ from tieout.operators.alerts import summary_rows
 from tieout.operators.chunks import CHUNK_SIZE, FAILED
 from tieout.rules import Rules
 from tieout.session import local_session
-from tieout.sources.database import Database
+from tieout.sources.database import Database, DatabaseTable
 from tieout.sources.feeds import read_fill_feed, read_message_feed
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, REPORT, TRANSACTIONS, read_table
@@ -186,8 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     }
     database = {
         "--url": {"required": True, "help": "a JDBC address"},
-        "--ledger-table": {"default": LEDGER.name},
-        "--exchange-table": {"default": TRANSACTIONS.name},
+        "--ledger-table": {"default": LEDGER.name, "type": DatabaseTable},
+        "--exchange-table": {"default": TRANSACTIONS.name, "type": DatabaseTable},
     }
     one_input, both_feeds = paths("store", "input"), paths("store", "fills", "messages")
 

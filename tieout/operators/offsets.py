@@ -13,7 +13,8 @@ from tieout.plans.staging import materialize, measure
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import MATCH_KEY, REPORT_KEY
 
-DAY, COUNTERPARTY, DIRECTION = KINDS = ("DAY", "COUNTERPARTY", "DIRECTION")
+DAY, COUNTERPARTY, DIRECTION = "DAY", "COUNTERPARTY", "DIRECTION"
+KINDS = (DAY, COUNTERPARTY, DIRECTION)
 
 # How far from zero the two differences of a cancelling pair may add up to. The first is one step of a quantity.
 QUANTITY_SLACK = Decimal("0.0001")

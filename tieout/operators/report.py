@@ -144,16 +144,17 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
     """
     lists = [F.expr(sql) for sql in _named(_ref_lists())]
     groups = Groups.of(entries, REPORT_KEY)
+    # Lists do not shrink by being built in parts, so the rows of ordinary groups go straight to their group's task.
+    ordinary = add_up(as_totals(entries.filter(~groups.is_hot).repartition(*REPORT_KEY)), REPORT_KEY, *lists)
     if not groups.hot:
-        # Lists do not shrink by being built in parts, so the rows go straight to their group's task.
-        return add_up(as_totals(entries.repartition(*REPORT_KEY)), REPORT_KEY, *lists)
+        return ordinary
 
-    stretches = add_up(as_totals(groups.sliced(entries, REF_ORDER)), (*REPORT_KEY, SLICE), *lists)
+    stretches = add_up(as_totals(groups.slices(entries, REF_ORDER)), (*REPORT_KEY, SLICE), *lists)
     joined = {
         name: _joined_where(f"{name} IS NOT NULL", f"sort_array(collect_list(struct({SLICE}, {name}))).{name}")
         for name in _ref_lists()
     }
-    return add_up(stretches, REPORT_KEY, *map(F.expr, _named(joined)))
+    return ordinary.union(add_up(stretches, REPORT_KEY, *map(F.expr, _named(joined))))
 
 
 def ref_pages(entries: DataFrame, page_size: int = 1000) -> DataFrame:

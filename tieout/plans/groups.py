@@ -113,18 +113,22 @@ class Groups:
         """Whether a row belongs to a hot group."""
         return F.expr(self.hot or "false")
 
-    def sliced(self, rows: DataFrame, order: Order) -> DataFrame:
-        """Add ``SLICE``, which cuts each hot group into consecutive stretches of ``order``."""
-        return self._unsliced(rows).unionByName(self._slices(rows, order))
+    def slices(self, rows: DataFrame, order: Order) -> DataFrame:
+        """The hot groups' rows, with a ``SLICE`` number that cuts them into consecutive stretches of ``order``."""
+        count = min(MIN_SLICES + self.hot_rows // SLICE_ROWS, shuffle_partitions(rows))
+        ranged = rows.filter(self.is_hot).repartitionByRange(count, *self.keys, *order)
+        # Written out, because the range bounds come from a sample and would differ from one reader to the next.
+        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
 
     def with_preceding(self, rows: DataFrame, order: Order, /, **folds: Fold) -> DataFrame:
         """Add one column per fold, taken over the rows that come before each row in its group."""
         if not self.hot:
             return rows.withColumns(_over_preceding(folds, self.keys, order))
 
-        slices = self._slices(rows, order)
+        slices = self.slices(rows, order)
         slice_key = (*self.keys, SLICE)
-        within = self._unsliced(rows).unionByName(slices).withColumns(_over_preceding(folds, slice_key, order))
+        unsliced = rows.filter(~self.is_hot).withColumn(SLICE, F.lit(0))
+        within = unsliced.unionByName(slices).withColumns(_over_preceding(folds, slice_key, order))
 
         carried = {name: f"_carried_{name}" for name in folds}
         outcomes = slices.groupBy(*slice_key).agg(
@@ -137,15 +141,6 @@ class Groups:
         whole = {name: fold.combine(fold.finish(F.col(carried[name])), F.col(name)) for name, fold in folds.items()}
         return join_null_safe(within, carry, slice_key, "left").withColumns(whole).drop(SLICE, *carried.values())
 
-    def _slices(self, rows: DataFrame, order: Order) -> DataFrame:
-        slices = min(MIN_SLICES + self.hot_rows // SLICE_ROWS, shuffle_partitions(rows))
-        ranged = rows.filter(self.is_hot).repartitionByRange(slices, *self.keys, *order)
-        # Written out, because the range bounds come from a sample and would differ from one reader to the next.
-        return materialize(ranged.withColumn(SLICE, F.spark_partition_id()))
-
-    def _unsliced(self, rows: DataFrame) -> DataFrame:
-        return rows.filter(~self.is_hot).withColumn(SLICE, F.lit(0))
-
 
 def with_preceding_in_table(rows: DataFrame, order: Order, /, **folds: Fold) -> DataFrame:
     """``Groups.with_preceding`` with the whole table as one group, sliced unless it is measured to be small."""

@@ -6,6 +6,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,20 @@ EMBEDDED_URL = "jdbc:derby:memory:tieout;create=true"
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 
+class DatabaseTable(NamedTuple):
+    """Where a side lies in a database.
+
+    Attributes:
+        predicates: SQL conditions that together cover every row once, such as ranges of an indexed key; each is
+            read by one task. By default the tasks take ranges of trade days that hold about as many rows each.
+        has_repeats: Whether the table lacks a primary key and may hold copies of a row.
+    """
+
+    name: str
+    predicates: Sequence[str] = ()
+    has_repeats: bool = False
+
+
 @dataclass(frozen=True)
 class Database:
     """The database at a JDBC ``url``. ``options`` go to Spark's JDBC source: user, password and the like.
@@ -30,35 +45,29 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def read(
-        self, spark: SparkSession, table: Table, name: str | None = None, predicates: Sequence[str] = ()
-    ) -> DataFrame:
-        """All rows of a side, each once. Fails if the table cannot be read.
-
-        Tasks share the table by ranges of trade days that hold about as many rows each. ``predicates`` that
-        cover every row once, such as ranges of an indexed key, take their place.
-        """
-        name = name or table.name
-        ranges = list(predicates) or self._day_ranges(spark, name)
-        return conform(spark.read.jdbc(self.url, name, predicates=ranges, properties=self._properties), table.schema)
-
-    def create(self, rows: DataFrame, table: Table, name: str | None = None) -> None:
-        """Copy a side into a new database table. Fails if the table exists, or does not end up with each row once."""
-        name = name or table.name
+    def read(self, spark: SparkSession, table: Table, source: DatabaseTable) -> DataFrame:
+        """All rows of a side, each once. Fails if the table cannot be read."""
+        ranges = list(source.predicates) or self._day_ranges(spark, source.name)
+        fetched = spark.read.jdbc(self.url, source.name, predicates=ranges, properties=self._properties)
+        rows = conform(fetched, table.schema)
+        return rows.distinct() if source.has_repeats else rows
+
+    def create(self, rows: DataFrame, table: Table, name: str) -> DatabaseTable:
+        """Copy a side into a new database table. Fails if the table exists."""
         spread = conform(rows, table.schema).repartition(self.connections, *table.key)
         spread.write.jdbc(self.url, name, properties=self._properties)
-        # A task that is lost just after its commit is run again, and writes its rows twice.
+        # A task that is lost just after its commit is run again, and so writes its rows twice.
         counted = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
-        if rows.sparkSession.read.jdbc(self.url, counted, properties=self._properties).first()[0] != rows.count():
-            raise RuntimeError(f"{name} does not hold each row once")
+        written = rows.sparkSession.read.jdbc(self.url, counted, properties=self._properties).first()[0]
+        return DatabaseTable(name, has_repeats=written > rows.count())
 
     @contextmanager
-    def temporary_copy(self, rows: DataFrame, table: Table) -> Iterator[str]:
+    def temporary_copy(self, rows: DataFrame, table: Table) -> Iterator[DatabaseTable]:
         """Copy a side into a new table of a random name, which is dropped again at the end of the block."""
         name = f"{table.name}_{uuid.uuid4().hex[:12]}"
-        self.create(rows, table, name)
+        copy = self.create(rows, table, name)
         try:
-            yield name
+            yield copy
         finally:
             java = rows.sparkSession._jvm.java
             properties = java.util.Properties()
