@@ -18,6 +18,7 @@ from tieout.session import local_session
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A session in a time zone with daylight saving, on which no result may depend."""
     session = local_session(
+        cores=8,
         overrides={
             "spark.sql.session.timeZone": "America/New_York",
             # No test runs long enough for the optimizing compiler to pay off.

@@ -6,18 +6,21 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
-from tieout.plans import groups
+from tieout.plans import groups, staging
 
 
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting of the session for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def fixed_partitions(spark: SparkSession) -> AbstractContextManager:
@@ -31,6 +34,7 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with (
         fixed_partitions(spark),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, staging.BROADCAST_SETTING, "-1"),
         patch.multiple(groups, PROBE_RATE=1.0, HOT_HITS=1),
     ):
         yield

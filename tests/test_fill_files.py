@@ -60,6 +60,13 @@ def test_a_file_split_over_many_tasks_keeps_its_numbering(spark, deliver):
     assert values(records, "record_no", "fill_sequence") == [(n, str(n)) for n in range(1, 2001)]
 
 
+def test_one_long_file_is_parsed_by_many_tasks(spark, deliver):
+    inbox = deliver("long.csv", HEADER, *(csv_line(fill_sequence=str(n)) for n in range(1, 12_001)))
+    records = read_fill_files(spark, inbox).records()
+    assert records.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert records.filter("record_no = fill_sequence").count() == 12_000
+
+
 def test_a_load_applies_files_by_age_sets_bad_records_aside_and_can_be_repeated(spark, deliver, location):
     bad_line = csv_line(trade_number="T3", price="1.5")
     deliver("z first.csv", HEADER, csv_line(price="1"), csv_line(price="2"), csv_line(trade_number="T2", price=""))

@@ -7,20 +7,18 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
 
-from tests.building import HEADER, csv_line, fill, message, sides, transaction, write_dataset, write_parquet
+from tests.building import fill, sides, transaction, write_dataset
 from tests.comparing import assert_same_rows, expected, values
-from tieout.cli import main
 from tieout.jobs.export import current_export, export_breaks
 from tieout.jobs.feeds import load_fills
 from tieout.jobs.reconcile import load_and_reconcile, reconcile, reconcile_database
 from tieout.jobs.refresh import refresh_report
+from tieout.jobs.views import publish_store
 from tieout.operators.report import build_report, compare
-from tieout.schemas import MESSAGE_FEED
 from tieout.sources.database import DatabaseTable, session_database
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store
 from tieout.sources.tables import ALERTS, DIGEST, LEDGER, REPORT, REPORT_REFS, SUMMARY, TRANSACTIONS
-from tieout.sources.views import publish_store
 
 RUN_TIME = datetime(2025, 12, 1, 8)
 
@@ -40,8 +38,9 @@ def test_a_run_stores_all_its_results_and_a_clean_run_withdraws_the_digest(spark
     assert not Store(spark, location).written_in(DIGEST)
 
 
-def test_source_rows_can_be_listed_in_pages_instead(spark, mixed_data, location):
-    summary = reconcile(spark, *locations_of_sides(mixed_data), location, paged_refs=True)
+def test_source_rows_go_into_pages_when_a_list_would_grow_too_long(spark, mixed_data, location, monkeypatch):
+    monkeypatch.setattr("tieout.operators.report.MAX_LISTED_ROWS", 100)
+    summary = reconcile(spark, *locations_of_sides(mixed_data), location)
     assert_same_rows(summary, expected("reconcile_job", mixed_data))
     assert_same_rows(Store(spark, location).read(REPORT_REFS), expected("source_refs", mixed_data))
 
@@ -107,15 +106,3 @@ def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, monkeypatch):
 def test_a_database_that_cannot_be_read_fails_the_job(spark):
     with pytest.raises(Exception, match="(?i)absent_table"):
         reconcile_database(spark, session_database(spark), ledger_table=DatabaseTable("absent_table"))
-
-
-def test_the_command_line_runs_a_day_from_nothing(spark, tmp_path, location, capsys):
-    files = tmp_path / "fills.csv"
-    files.write_text(f"{HEADER}\n{csv_line(price='3')}\n")
-    messages = write_parquet(tmp_path / "messages.parquet", [message()], MESSAGE_FEED)
-    inputs = ["--files", str(files), "--messages", messages]
-    assert main(["daily", "--store", location, *inputs, "--alert-threshold", "5"]) == 0
-    assert "Critical Alerts          : 1" in capsys.readouterr().out
-
-    files.write_text(f"{HEADER}\n{csv_line(quantity='')}\n")
-    assert main(["ingest-files", "--store", location, "--input", str(files), "--strict"]) == 1

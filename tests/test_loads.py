@@ -5,15 +5,16 @@ from decimal import Decimal
 
 import pytest
 
-from tests.building import fill, frame, message, sent_fill, transaction
+from tests.building import fill, frame, message, sent_fill, transaction, write_parquet
 from tests.comparing import assert_same_rows, expected, records, values
+from tieout.filesystem import FileSystem
 from tieout.jobs.feeds import ledger_with_receipts, load_fills, load_messages, resume_fill_load
 from tieout.operators.fills import accepted, check_fills
 from tieout.operators.ledger import upsert
 from tieout.operators.messages import check_messages, insert_if_absent
 from tieout.schemas import FILL_FEED, MESSAGE_FEED
 from tieout.sources.dataset import Dataset
-from tieout.sources.filesystem import FileSystem
+from tieout.sources.feeds import read_fill_feed
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, REJECTED_FILLS, REJECTED_MESSAGES, TRANSACTIONS
 
@@ -66,6 +67,13 @@ def test_a_stored_id_wins_and_an_invalid_message_claims_nothing(spark):
     assert records(table.orderBy("unique_id")) == [transaction(), added]
 
 
+def test_a_feed_in_one_small_file_is_spread_over_the_cores(spark, tmp_path):
+    rows = [sent_fill(n, trade_number=f"T{n}") for n in range(40_000)]
+    feed = read_fill_feed(spark, write_parquet(tmp_path / "fills.parquet", rows, FILL_FEED))
+    assert feed.rdd.getNumPartitions() > 1
+    assert values(feed, "arrival_no") == [(n,) for n in range(40_000)]
+
+
 def test_loading_twice_equals_loading_once(spark, mixed_data):
     data = Dataset(spark, mixed_data)
     location = data.new_store(LEDGER, TRANSACTIONS)

@@ -71,8 +71,8 @@ def test_salting_spreads_a_hot_key_and_loses_no_row(skewed, as_if_huge, fixed_pa
 
 
 def test_a_lookup_is_broadcast_only_if_measured_small(spark, skewed, capsys):
-    narrow = spark.range(200).selectExpr("id AS key", "'x' AS note")
-    # This one takes next to nothing on disk, but 20 MB in memory.
+    narrow = spark.range(800).selectExpr("id AS key", "'x' AS note")
+    # This one takes next to nothing on disk, but 80 MB in memory.
     wide = narrow.withColumn("note", F.repeat("note", 100_000))
     assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, narrow, ["key"], "left"), capsys)
     assert "BroadcastHashJoin" not in plan_of(lookup_join(skewed, wide, ["key"], "left"), capsys)

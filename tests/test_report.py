@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tests.building import fill, sides, transaction, write_parquet
 from tests.comparing import values
 from tieout import Rules, schemas
+from tieout.jobs.views import parquet_table, publish_report
 from tieout.operators.alerts import critical_alerts, summarize, summary_rows
 from tieout.operators.breaks import value_gap_attribution
 from tieout.operators.controls import control_totals
 from tieout.operators.digest import alert_lines, digest
 from tieout.operators.report import build_report, compare, compare_entries, entries_of, ref_pages
-from tieout.sources.views import parquet_table, publish_report
 
 RUN_TIME = datetime(2025, 12, 1, 8)
 

@@ -28,11 +28,11 @@ class Inbox:
         folder.mkdir()
         self.path, self._schema, self._count = str(folder), schema, 0
 
-    def deliver(self, *rows: dict) -> None:
+    def deliver(self, *rows: dict, days_old: int = 0) -> None:
         self._count += 1
         # A running stream must not see the file before it is whole.
         hidden = write_parquet(Path(self.path) / "_arriving", rows, self._schema)
-        os.utime(hidden, (0, 60 * self._count))
+        os.utime(hidden, (0, (365 - days_old) * 86_400 + 60 * self._count))
         os.rename(hidden, f"{self.path}/{self._count}.parquet")
 
 
@@ -94,7 +94,8 @@ def test_a_running_stream_keeps_its_totals_current_after_each_piece(spark, messa
         messages.deliver(message(1, received_at=datetime(2025, 1, 14, 11)))
         stream.processAllAvailable()
         assert hours() == [(1, 5, 2, 0)]
-        messages.deliver(message(2, quantity="99"), message(3, unique_id="x2", quantity="-1", trade_price="3"))
+        resent, new = message(2, quantity="99"), message(3, unique_id="x2", quantity="-1", trade_price="3")
+        messages.deliver(resent, new, days_old=30)
         stream.processAllAvailable()
         assert hours() == [(2, 6, 3, 1)]
     finally:

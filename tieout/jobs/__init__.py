@@ -1 +1 @@
-"""Batch entry points. Each reads its input, runs operators and ends in one all-or-nothing commit to a store."""
+"""Batch entry points. Each reads its input and runs operators; what it stores is committed all or nothing."""

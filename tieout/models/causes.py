@@ -7,7 +7,6 @@ and its averaging keeps the odd wrong label from mattering.
 
 from dataclasses import replace
 from datetime import date
-from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
@@ -112,24 +111,34 @@ def break_features(ledger: DataFrame, transactions: DataFrame, rules: Rules = DE
         lambda: offsetting_breaks(breaks.rows, shortfalls_too=True),
     )
     fills = entries.filter(is_fill())
+    on_bank_day = compare(ledger, transactions, replace(rules, exchange_zone=BANK_ZONE)).filter(is_break())
+    evidence = [
+        _price_levels(entries),
+        repeated_quantity(fills),
+        on_bank_day.selectExpr(*REPORT_KEY, "quantity_diff AS bank_day_diff"),
+        _trades_by_size(fills),
+        offsets.groupBy(*MATCH_KEY, "quantity_diff").agg(F.collect_set("kind").alias("offset_kinds")),
+    ]
+    described = breaks.rows
+    for part in evidence:
+        shared = [name for name in part.columns if name in breaks.rows.columns]
+        described = join_null_safe(described, part, shared, "left")
+    features = (f"coalesce(DOUBLE({sql}), 0) AS {name}" for name, sql in FEATURES.items())
+    return described.selectExpr(*REPORT_KEY, "recon_status", *features)
+
 
-    levels = add_up(as_totals(entries), (*REPORT_KEY, "price")).groupBy(*REPORT_KEY).agg(
+def _price_levels(entries: DataFrame) -> DataFrame:
+    """How many of each group's prices are absent, occur on one side only, or carry different quantities."""
+    levels = add_up(as_totals(entries), (*REPORT_KEY, "price"))
+    return levels.groupBy(*REPORT_KEY).agg(
         F.expr("count_if(price IS NULL) AS unpriced_levels"),
         F.expr("count_if(exchange_records = 0) AS bank_only_levels"),
         F.expr("count_if(bank_records = 0) AS exchange_only_levels"),
         F.expr("count_if(bank_quantity != exchange_quantity) AS uneven_levels"),
     )
-    on_bank_day = compare(ledger, transactions, replace(rules, exchange_zone=BANK_ZONE)).filter(is_break())
-    by_size = (*REPORT_KEY, "quantity_diff")
-    trade_sizes = fills.groupBy(*REPORT_KEY, "source_id").agg(F.sum("quantity").alias("quantity_diff"))
-    by_gap = (*MATCH_KEY, "quantity_diff")
-    evidence = [
-        (levels, REPORT_KEY),
-        (repeated_quantity(fills), REPORT_KEY),
-        (on_bank_day.selectExpr(*REPORT_KEY, "quantity_diff AS bank_day_diff"), REPORT_KEY),
-        (trade_sizes.groupBy(*by_size).agg(F.count("*").alias("trades_like_gap")), by_size),
-        (offsets.groupBy(*by_gap).agg(F.collect_set("kind").alias("offset_kinds")), by_gap),
-    ]
-    joined = reduce(lambda rows, part: join_null_safe(rows, *part, "left"), evidence, breaks.rows)
-    features = (f"coalesce(DOUBLE({sql}), 0) AS {name}" for name, sql in FEATURES.items())
-    return joined.selectExpr(*REPORT_KEY, "recon_status", *features)
+
+
+def _trades_by_size(fills: DataFrame) -> DataFrame:
+    """How many of each group's trades would, taken alone, account for a given ``quantity_diff``."""
+    trades = fills.groupBy(*REPORT_KEY, "source_id").agg(F.sum("quantity").alias("quantity_diff"))
+    return trades.groupBy(*REPORT_KEY, "quantity_diff").agg(F.count("*").alias("trades_like_gap"))

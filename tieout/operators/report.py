@@ -32,6 +32,10 @@ REF_ORDER = ("source_id", "fill_sequence")
 # Fills have no time, so this lines them up by trade and sequence, and transactions by time and id.
 BOOKING_ORDER = ("side", "traded_at", *REF_ORDER)
 
+# About a tenth of the source rows that one text can list, and how many of so large a group a sample should catch.
+MAX_LISTED_ROWS = 10_000_000
+SAMPLED_AT_LIMIT = 100
+
 _BANK_ENTRY = {
     "side": f"'{BANK}'",
     "source_id": "trade_number",
@@ -140,7 +144,7 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
     """The totals per report key, with ``bank_refs`` and ``exch_refs`` listing every source row in order.
 
     A hot group is sorted and joined into text slice by slice, so only the finished stretches of its list meet in
-    one task. The list is still a single value of at most 2 GB; beyond that use ``compare`` and ``ref_pages``.
+    one task. The list is still a single value of at most 2 GB; see ``lists_fit`` and ``ref_pages``.
     """
     lists = [F.expr(sql) for sql in _named(_ref_lists())]
     groups = Groups.of(entries, REPORT_KEY)
@@ -157,6 +161,13 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
     return ordinary.union(add_up(stretches, REPORT_KEY, *map(F.expr, _named(joined))))
 
 
+def lists_fit(entries: DataFrame) -> bool:
+    """Whether no group seems to have more than ``MAX_LISTED_ROWS``, judging by a thin sample of the keys."""
+    rate = min(1.0, SAMPLED_AT_LIMIT / MAX_LISTED_ROWS)
+    sizes = entries.select(*REPORT_KEY).sample(rate, seed=1).groupBy(*REPORT_KEY).count()
+    return sizes.filter(F.col("count") > MAX_LISTED_ROWS * rate).isEmpty()
+
+
 def ref_pages(entries: DataFrame, page_size: int = 1000) -> DataFrame:
     """Each group's source rows per side, in pages of ``page_size``, which unlike a report row stay small."""
     keys = (*MATCH_KEY, "side")

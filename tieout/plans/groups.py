@@ -30,6 +30,9 @@ MAX_PROBE_ROWS = 65_536
 SLICE_ROWS = 100_000
 MIN_SLICES = 16
 
+# A whole table of at most this many rows is ordered by one task.
+SMALL_TABLE_ROWS = 20_000
+
 Order = Sequence[Column | str]
 
 
@@ -145,7 +148,8 @@ class Groups:
 def with_preceding_in_table(rows: DataFrame, order: Order, /, **folds: Fold) -> DataFrame:
     """``Groups.with_preceding`` with the whole table as one group, sliced unless it is measured to be small."""
     staged = measure(rows.withColumn("_table", F.lit(0)))
-    groups = Groups(("_table",), None if staged.fits_in(1) else "true", staged.row_count)
+    is_small = staged.row_count <= SMALL_TABLE_ROWS and staged.fits_in(1)
+    groups = Groups(("_table",), None if is_small else "true", staged.row_count)
     return groups.with_preceding(staged.rows, order, **folds).drop("_table")
 
 

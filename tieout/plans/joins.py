@@ -12,7 +12,7 @@ from tieout.plans.staging import Staged, measure
 def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, with null equal to null.
 
-    The lookup is written and measured first. Within the session's broadcast threshold it is broadcast, and
+    The lookup is written and measured first. Within the session's broadcast limit it is broadcast, and
     ``rows`` are not shuffled at all. Beyond it both are shuffled, with the hot keys of ``rows`` salted.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """

@@ -1,6 +1,5 @@
 """Intermediate results, written to the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -14,13 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tieout.sources.filesystem import TemporaryFolder
+from tieout.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The most data that one task is given to hold in memory. Spark's own threshold goes by compressed size, this does not.
+BROADCAST_SETTING = "spark.tieout.broadcastLimitBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
 # About what a value takes in a Spark row, apart from the content of a text.
 FIELD_BYTES = 16
-SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 _application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
@@ -35,10 +37,9 @@ class Staged(NamedTuple):
     figures: dict[str, Any]
 
     def fits_in(self, tasks: int) -> bool:
-        """Whether each of this many tasks could hold its share in memory, going by the broadcast threshold."""
-        setting = self.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting.strip().lower()).groups()
-        return self.size_bytes <= tasks * int(number) * SIZE_UNITS[unit]
+        """Whether each of this many tasks may hold its share of the rows in memory."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.size_bytes <= tasks * int(limit)
 
     def narrowed(self, rows: DataFrame) -> "Staged":
         """Stand for ``rows``, which are no larger than the staged ones, with the measured size as a bound."""

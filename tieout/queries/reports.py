@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.reconcile import load_and_reconcile, reconcile_database
 from tieout.jobs.refresh import refresh_report
+from tieout.jobs.views import REPORT_VIEW, parquet_table, publish_report
 from tieout.operators import report, timeline, variants
 from tieout.operators.fills import accepted, check_fills
 from tieout.operators.messages import check_messages
@@ -18,7 +19,6 @@ from tieout.sources.database import session_database
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, REPORT, TRANSACTIONS
-from tieout.sources.views import REPORT_VIEW, parquet_table, publish_report
 
 MONTH_STARTS = tuple(date(2025, month, 1) for month in range(1, 13))
 

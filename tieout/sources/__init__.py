@@ -1 +1 @@
-"""Readers and writers: feeds, the bank's CSV files, stored tables, databases and SQL views."""
+"""Readers and writers: feeds, the bank's CSV files, stored tables and databases."""

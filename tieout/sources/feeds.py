@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.filesystem import FileSystem
 from tieout.schemas import FILL_FEED, MESSAGE_FEED, ddl
-from tieout.sources.filesystem import FileSystem
 
 # Roughly ten thousand fills, the least that is worth a task of its own.
 MIN_TASK_BYTES = 128 * 2**10

@@ -21,10 +21,10 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.filesystem import FileSystem
 from tieout.plans.groups import join_null_safe, shuffle_partitions
 from tieout.plans.staging import side_by_side
 from tieout.schemas import Schema, conform, ddl
-from tieout.sources.filesystem import FileSystem
 
 # More appends or upserts than this are merged into one. The bulk of a table is rewritten only by ``compact``.
 MAX_PARTS = 16

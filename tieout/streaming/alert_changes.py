@@ -43,17 +43,9 @@ def start_alert_changes(
 
     def prepare(store: Store, piece: DataFrame) -> None:
         catch_up(store, rules)
-        latest = store.notes.get(LATEST_DAYS_NOTE, dict.fromkeys((BANK, EXCHANGE), str(date.min)))
-        seen = piece.groupBy().pivot("side", list(latest)).agg(F.max(_day_of("received_at"))).first()
-        store.notes[LATEST_DAYS_NOTE] = latest = {side: max(latest[side], str(seen[side] or "")) for side in latest}
         fills, messages = split_feeds(piece)
-        _prepare_days_before(
-            date.fromisoformat(min(latest.values())),
-            store,
-            store.read(WAITING_FILLS).union(fills),
-            store.read(WAITING_MESSAGES).union(messages),
-            rules,
-        )
+        arrived = store.read(WAITING_FILLS).union(fills), store.read(WAITING_MESSAGES).union(messages)
+        _prepare_days_before(_day_reached_by_both(store, piece), store, *arrived, rules)
 
     feeds = stream_both_feeds(spark, fills_path, messages_path, pacing)
     return commit_each_piece(feeds, location, "alert_changes", prepare, pacing)
@@ -74,6 +66,14 @@ def close_days(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES,
     store.commit()
 
 
+def _day_reached_by_both(store: Store, piece: DataFrame) -> date:
+    """Note each feed's latest day of receipt in the store, and return the earlier of the two."""
+    latest = store.notes.setdefault(LATEST_DAYS_NOTE, dict.fromkeys((BANK, EXCHANGE), str(date.min)))
+    for side, day in piece.groupBy("side").agg(F.max(_day_of("received_at"))).collect():
+        latest[side] = max(latest[side], str(day))
+    return date.fromisoformat(min(latest.values()))
+
+
 def _prepare_days_before(open_day: date, store: Store, fills: DataFrame, messages: DataFrame, rules: Rules) -> None:
     """Apply the rows received before ``open_day``, all days in one pass, and leave the others waiting."""
     was_open = date.fromisoformat(store.notes.get(OPEN_DAY_NOTE, str(date.min)))
@@ -85,26 +85,26 @@ def _prepare_days_before(open_day: date, store: Store, fills: DataFrame, message
 
     is_due = day_counted("received_at") < F.lit(str(open_day)).cast("date")
 
-    def prepare_fills() -> DataFrame:
+    def stage_fills() -> tuple[DataFrame, DataFrame]:
         checked = materialize(check_fills(fills.filter(is_due)))
         dated = accepted(checked).withColumn("period", day_counted("received_at"))
-        by_day = materialize(ledger_by_period(store.look_up(LEDGER, dated), dated))
-        store.prepare(LEDGER.upsert(by_day.filter("is_latest")), REJECTED_FILLS.upsert(rejected(checked)))
-        return by_day
+        return checked, materialize(ledger_by_period(store.look_up(LEDGER, dated), dated))
 
     def prepare_transactions() -> DataFrame:
         checked = materialize(check_messages(messages.filter(is_due)))
         return prepare_messages(store, checked, MESSAGE_RECEIPT_ORDER).withColumn("period", day_counted("created_at"))
 
-    def prepare_waiting() -> None:
-        store.prepare(WAITING_FILLS.replace(fills.filter(~is_due)), WAITING_MESSAGES.replace(messages.filter(~is_due)))
-
-    fills_by_day, transactions, _ = side_by_side(store.spark, prepare_fills, prepare_transactions, prepare_waiting)
+    (checked_fills, fills_by_day), transactions = side_by_side(store.spark, stage_fills, prepare_transactions)
     movements = period_movements(fills_by_day, transactions, rules)
     opening = store.look_up(LIVE_REPORT, movements).filter(HAS_ROWS)
     timeline = materialize(report_timeline(opening, movements, rules))
     store.prepare(
-        LIVE_REPORT.upsert(timeline.filter("next_period IS NULL")), ALERT_CHANGES.append(alert_changes(timeline, rules))
+        LEDGER.upsert(fills_by_day.filter("is_latest")),
+        REJECTED_FILLS.upsert(rejected(checked_fills)),
+        LIVE_REPORT.upsert(timeline.filter("next_period IS NULL")),
+        ALERT_CHANGES.append(alert_changes(timeline, rules)),
+        WAITING_FILLS.replace(fills.filter(~is_due)),
+        WAITING_MESSAGES.replace(messages.filter(~is_due)),
     )
 
 

@@ -28,7 +28,8 @@ class Pacing:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A reader that takes new files, oldest first, in pieces of this size."""
-        return spark.readStream.option("maxBytesPerTrigger", self.max_piece_bytes)
+        # By default Spark would silently skip a file that is a week older than the newest it has seen.
+        return spark.readStream.options(maxBytesPerTrigger=self.max_piece_bytes, maxFileAge="36500d")
 
 
 DEFAULT_PACING = Pacing()
