@@ -17,6 +17,7 @@ from tieout.models.causes import evaluate_causes, predict_causes
 from tieout.models.fees import evaluate_fees, predict_fees
 from tieout.models.risk import evaluate_risk, score_break_risk
 from tieout.operators.report import compare
+from tieout.plans.staging import side_by_side
 from tieout.queries import models
 from tieout.queries.models import CUTOFF
 from tieout.sources.dataset import Dataset
@@ -28,7 +29,12 @@ def sample(spark, data_root) -> Dataset:
 
 
 def test_causes_beat_the_commonest_guess_and_ignore_held_out_reviews(spark, sample):
-    predictions = models.break_cause_model(spark, sample.folder)
+    altered = sample.reviews.withColumn("cause", F.expr(f"IF(trade_date < '{CUTOFF}', cause, 'other')"))
+    predictions, again = side_by_side(
+        spark,
+        lambda: models.break_cause_model(spark, sample.folder),
+        lambda: predict_causes(*sample.sides, altered, CUTOFF),
+    )
     rows, seen = records(predictions), defaultdict(Counter)
     for row in rows:
         if row["is_training"]:
@@ -40,8 +46,6 @@ def test_causes_beat_the_commonest_guess_and_ignore_held_out_reviews(spark, samp
     assert all(0 <= row["confidence"] <= 1 for row in rows)
     assert values(evaluate_causes(predictions))[0][2:] == pytest.approx((len(held_out), accuracy, baseline))
 
-    altered = sample.reviews.withColumn("cause", F.expr(f"IF(trade_date < '{CUTOFF}', cause, 'other')"))
-    again = predict_causes(*sample.sides, altered, CUTOFF)
     assert_same_rows(again.drop("reviewed_cause"), predictions.drop("reviewed_cause"))
 
 
@@ -62,7 +66,12 @@ def test_the_latest_decided_review_counts_and_none_fits_a_null_counterparty(spar
 
 
 def test_risk_ranks_breaks_above_matches_without_seeing_later_transactions(spark, sample):
-    scores = models.break_risk_model(spark, sample.folder)
+    earlier_only = sample.transactions.filter(F.col("trade_date_utc").cast("date") < CUTOFF)
+    scores, again = side_by_side(
+        spark,
+        lambda: models.break_risk_model(spark, sample.folder),
+        lambda: score_break_risk(sample.ledger, compare(sample.ledger, earlier_only), CUTOFF),
+    )
     rows = values(scores, "is_break", "risk_score")
     broken, matched = ([score for is_break, score in rows if is_break == outcome] for outcome in (True, False))
     area = sum((b > m) + (b == m) / 2 for b in broken for m in matched) / (len(broken) * len(matched))
@@ -70,8 +79,6 @@ def test_risk_ranks_breaks_above_matches_without_seeing_later_transactions(spark
     assert 0 <= min(broken + matched) and max(broken + matched) <= 1
     assert values(evaluate_risk(scores))[0][2:] == pytest.approx((len(rows), area, 0.5))
 
-    earlier_only = sample.transactions.filter(F.col("trade_date_utc").cast("date") < CUTOFF)
-    again = score_break_risk(sample.ledger, compare(sample.ledger, earlier_only), CUTOFF)
     assert_same_rows(again.drop("is_break"), scores.drop("is_break"))
 
 
@@ -82,7 +89,10 @@ def test_risk_is_even_when_there_is_nothing_to_learn_from(spark):
 
 
 def test_fees_halve_the_naive_error_and_ignore_held_out_fees(spark, sample):
-    predictions = models.expected_fee_model(spark, sample.folder)
+    altered = sample.ledger.withColumn("fee", F.when(F.col("trade_date_aest") < CUTOFF, F.col("fee")).otherwise(99))
+    predictions, again = side_by_side(
+        spark, lambda: models.expected_fee_model(spark, sample.folder), lambda: predict_fees(altered, CUTOFF)
+    )
     rows = [row for row in records(predictions) if row["fee"] is not None]
     usual_fee = median(float(row["fee"]) for row in rows if row["is_training"])
     held_out = [(float(row["fee"]), row["expected_fee"]) for row in rows if not row["is_training"]]
@@ -91,8 +101,7 @@ def test_fees_halve_the_naive_error_and_ignore_held_out_fees(spark, sample):
     assert len(held_out) >= 100 and error <= baseline / 2
     assert values(evaluate_fees(predictions))[0][2:] == pytest.approx((len(held_out), error, baseline), abs=0.01)
 
-    altered = sample.ledger.withColumn("fee", F.when(F.col("trade_date_aest") < CUTOFF, F.col("fee")).otherwise(99))
-    assert_same_rows(predict_fees(altered, CUTOFF).drop("fee"), predictions.drop("fee"))
+    assert_same_rows(again.drop("fee"), predictions.drop("fee"))
 
 
 def test_a_schedule_is_recovered_despite_wrong_fees_and_covers_unknown_markets(spark):

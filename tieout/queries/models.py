@@ -1,11 +1,13 @@
 """The models' predictions."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.jobs.training import train_cause_model, train_fee_model, train_risk_model
 from tieout.models.anomalies import score_fills
+from tieout.plans.staging import side_by_side
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, MODEL_SCORES, TRANSACTIONS
@@ -33,11 +35,15 @@ def expected_fee_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the three models' score on held-out rows, beside the score of a naive guess."""
     data = Dataset(spark, data_dir)
-    location = data.new_store(LEDGER, TRANSACTIONS)
-    train_cause_model(data.reviews, location, CUTOFF)
-    train_risk_model(spark, location, CUTOFF)
-    train_fee_model(spark, location, CUTOFF)
-    return Store(spark, location).read(MODEL_SCORES)
+    # A store takes one writer at a time, so each training run gets its own.
+    locations = causes, risks, fees = [data.new_store(LEDGER, TRANSACTIONS) for _ in range(3)]
+    side_by_side(
+        spark,
+        lambda: train_cause_model(data.reviews, causes, CUTOFF),
+        lambda: train_risk_model(spark, risks, CUTOFF),
+        lambda: train_fee_model(spark, fees, CUTOFF),
+    )
+    return reduce(DataFrame.union, (Store(spark, location).read(MODEL_SCORES) for location in locations))
 
 
 def fill_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
