@@ -36,13 +36,13 @@ def test_each_file_is_bound_by_its_own_header(spark, deliver):
         return ";".join(reversed(line.split(";")))
 
     deliver("a.csv", BOM + HEADER, "", csv_line(trade_number="007", counterparty='"A;""B"""'), ending="\r\n")
-    deliver("b.csv", "remark;" + backwards(HEADER), "x;" + backwards(csv_line(counterparty=" é ")), csv_line())
+    deliver("b.csv", "remark;" + backwards(HEADER), "x;" + backwards(csv_line(counterparty=" é\uffff ")), csv_line())
     inbox = deliver("c.csv", HEADER.replace("price", "Price"), csv_line())
     records = read_fill_files(spark, inbox).records()
     found = values(records, "file_id", "record_no", "is_corrupt", "trade_number", "counterparty")
     assert [row[1:] for row in found] == [
         (1, False, "007", 'A;"B"'),
-        (1, False, "T1", " é "),
+        (1, False, "T1", " é\uffff "),
         (2, True, None, None),
         (1, True, None, None),
     ]

@@ -134,5 +134,5 @@ def test_a_day_is_announced_once_and_only_when_both_feeds_have_left_it(spark, fi
     assert announced() == [(date(2025, 2, 1), "OIL", "RAISED")]
 
     close_days(spark, location)
-    close_days(spark, location)
+    close_days(spark, location, through=date.max)
     assert announced()[1:] == [(date(2025, 2, 2), "OIL", "CLEARED"), (date(2025, 2, 3), "GAS", "RAISED")]

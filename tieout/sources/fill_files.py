@@ -20,6 +20,9 @@ CSV_DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"'}
 # No line holds a line feed. Added as one more field, it shows where the line's own fields end.
 END_MARK = "\n"
 
+# The parser takes this character for the end of its input, so it passes through as two line feeds.
+RESERVED, STAND_IN = "\uffff", "\n\n"
+
 # Spark's parser fails the job on a line of over 20,480 fields, so lines that could have as many count as corrupt.
 MAX_FIELDS = 20_000
 
@@ -150,10 +153,15 @@ def _layouts(blocks: DataFrame, width: int) -> DataFrame:
 def _fields(line: Column, width: int) -> Column:
     """The line's fields followed by the end mark, as an array of ``width`` + 1 texts."""
     columns = [f"c{index}" for index in range(width + 1)]
+    reserved, stand_in = F.lit(RESERVED), F.lit(STAND_IN)
     # An empty first field keeps the parser from dropping a byte order mark that is part of the line.
-    framed = F.concat(F.lit(SEPARATOR), line, F.lit(SEPARATOR + END_MARK))
+    framed = F.concat(F.lit(SEPARATOR), F.replace(line, reserved, stand_in), F.lit(SEPARATOR + END_MARK))
     schema = ", ".join(f"{column} string" for column in ("start", *columns))
     is_parsable = (F.octet_length(line) < MAX_FIELDS) | (F.size(F.split(line, SEPARATOR)) < MAX_FIELDS)
     parsed = F.from_csv(F.when(is_parsable, framed), schema, CSV_DIALECT)
-    # The lambda binds the parsed row once; taking each column from it directly would parse the line again.
-    return F.flatten(F.transform(F.array(parsed), lambda row: F.array(*(row[column] for column in columns))))
+
+    def texts(row: Column) -> Column:
+        return F.array(*(F.replace(row[column], stand_in, reserved) for column in columns))
+
+    # The function binds the parsed row once; taking each column from it directly would parse the line again.
+    return F.flatten(F.transform(F.array(parsed), texts))

@@ -4,7 +4,7 @@ A day of receipt is *closed* when both feeds have moved on to a later one. Until
 so it does not matter where the pieces are cut or which feed is ahead.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ from tieout.sources.tables import ALERT_CHANGES, LEDGER, LIVE_REPORT, REJECTED_F
 from tieout.streaming.live_report import HAS_ROWS, catch_up
 from tieout.streaming.pieces import DEFAULT_PACING, Pacing, commit_each_piece, split_feeds, stream_both_feeds
 
+# The notes count days from the epoch, as Spark does.
+EPOCH = date(1970, 1, 1)
+BEFORE_ALL_DAYS = (date.min - EPOCH).days
 LATEST_DAYS_NOTE = "latest_day_of_receipt"
 OPEN_DAY_NOTE = "first_open_day"
 
@@ -60,30 +63,30 @@ def close_days(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES,
     if LATEST_DAYS_NOTE not in store.notes:
         return
     catch_up(store, rules)
-    last_day = through or date.fromisoformat(max(store.notes[LATEST_DAYS_NOTE].values()))
+    last_day = (through - EPOCH).days if through else max(store.notes[LATEST_DAYS_NOTE].values())
     waiting = store.read(WAITING_FILLS), store.read(WAITING_MESSAGES)
-    _prepare_days_before(last_day + timedelta(days=1), store, *waiting, rules)
+    _prepare_days_before(last_day + 1, store, *waiting, rules)
     store.commit()
 
 
-def _day_reached_by_both(store: Store, piece: DataFrame) -> date:
+def _day_reached_by_both(store: Store, piece: DataFrame) -> int:
     """Note each feed's latest day of receipt in the store, and return the earlier of the two."""
-    latest = store.notes.setdefault(LATEST_DAYS_NOTE, dict.fromkeys((BANK, EXCHANGE), str(date.min)))
+    latest = store.notes.setdefault(LATEST_DAYS_NOTE, dict.fromkeys((BANK, EXCHANGE), BEFORE_ALL_DAYS))
     for side, day in piece.groupBy("side").agg(F.max(_day_of("received_at"))).collect():
-        latest[side] = max(latest[side], str(day))
-    return date.fromisoformat(min(latest.values()))
+        latest[side] = max(latest[side], day)
+    return min(latest.values())
 
 
-def _prepare_days_before(open_day: date, store: Store, fills: DataFrame, messages: DataFrame, rules: Rules) -> None:
+def _prepare_days_before(open_day: int, store: Store, fills: DataFrame, messages: DataFrame, rules: Rules) -> None:
     """Apply the rows received before ``open_day``, all days in one pass, and leave the others waiting."""
-    was_open = date.fromisoformat(store.notes.get(OPEN_DAY_NOTE, str(date.min)))
-    store.notes[OPEN_DAY_NOTE] = str(max(open_day, was_open))
+    was_open = store.notes.get(OPEN_DAY_NOTE, BEFORE_ALL_DAYS)
+    store.notes[OPEN_DAY_NOTE] = max(open_day, was_open)
 
     def day_counted(time: str) -> Column:
         # A row whose day is already closed counts on the first open one.
-        return F.greatest(_day_of(time), F.lit(str(was_open)).cast("date"))
+        return F.date_from_unix_date(F.greatest(_day_of(time), F.lit(was_open)))
 
-    is_due = day_counted("received_at") < F.lit(str(open_day)).cast("date")
+    is_due = F.unix_date(day_counted("received_at")) < open_day
 
     def stage_fills() -> tuple[DataFrame, DataFrame]:
         checked = materialize(check_fills(fills.filter(is_due)))
@@ -109,4 +112,4 @@ def _prepare_days_before(open_day: date, store: Store, fills: DataFrame, message
 
 
 def _day_of(time: str) -> Column:
-    return F.col(time).cast("date")
+    return F.unix_date(F.col(time).cast("date"))
