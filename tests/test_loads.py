@@ -97,7 +97,7 @@ def test_a_load_that_dies_before_its_commit_is_resumed_without_loss_or_repeats(s
         raise OSError("power cut")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(FileSystem, "publish_text", lose_power)
+        patched.setattr(FileSystem, "publish", lose_power)
         resume_fill_load(whole, location)
     assert values(Store(spark, location).read(LEDGER), "trade_number", "price") == [("T1", 1)]
 

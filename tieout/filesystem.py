@@ -33,12 +33,12 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def publish(self, path: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._files.rename(draft, self._path(path)):

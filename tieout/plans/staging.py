@@ -46,16 +46,28 @@ class Staged(NamedTuple):
         return self._replace(rows=rows)
 
 
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """The application's own part of the shared checkpoint folder. Only a local session may leave that unset."""
+    context = spark.sparkContext
+    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    owner = (context.applicationId, shared)
+    if owner not in _application_folders:
+        if not shared and not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        _application_folders[owner] = TemporaryFolder(spark, shared or f"file:{tempfile.gettempdir()}")
+    return _application_folders[owner]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh path that every executor can reach. It lasts until the application or the ``scratch_scope`` ends."""
-    folder = _scoped_folder.get() or _application_folder(spark)
+    folder = _scoped_folder.get() or application_folder(spark)
     return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged within the block at its end, so that a long-lived application does not fill the disk."""
-    folder = TemporaryFolder(spark, _application_folder(spark).path)
+    folder = TemporaryFolder(spark, application_folder(spark).path)
     token = _scoped_folder.set(folder)
     try:
         yield
@@ -66,10 +78,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as Parquet. Readers get a short lineage, column pruning and true size statistics."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove all that it staged on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return write_and_read(build(), path)
+
+
+def write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write ``rows`` to a new Parquet folder and stand for them with its content."""
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def measure(rows: DataFrame, **figures: str) -> Staged:
@@ -107,14 +129,3 @@ def _bytes_sql(column: str, kind: DataType) -> str:
     if isinstance(kind, (StringType, BinaryType)):
         return f"{FIELD_BYTES}L + coalesce(octet_length({column}), 0)"
     return f"{FIELD_BYTES}L"
-
-
-def _application_folder(spark: SparkSession) -> TemporaryFolder:
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    owner = (context.applicationId, shared)
-    if owner not in _application_folders:
-        if not shared and not context.master.startswith("local"):
-            raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        _application_folders[owner] = TemporaryFolder(spark, shared or f"file:{tempfile.gettempdir()}")
-    return _application_folders[owner]

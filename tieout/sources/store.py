@@ -145,7 +145,7 @@ class Store:
         tables = self._committed | self._prepared
         listed = {name: folders._asdict() for name, folders in tables.items() if folders.bulk}
         content = json.dumps({"tables": listed, "notes": self.notes}, indent=1)
-        self._files.publish_text(self._commit_path(self.version + 1), content)
+        self._files.publish(self._commit_path(self.version + 1), content.encode())
         self.version, self._committed, self._prepared = self.version + 1, tables, {}
 
     def compact(self, table: Table) -> None:
