@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegralType, MapType, StringType, StructType
 
 from tieout.filesystem import TemporaryFolder
 
@@ -21,8 +21,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_SETTING = "spark.tieout.broadcastLimitBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# About what a value takes in a Spark row, apart from the content of a text.
+# About what a value takes in a Spark row, apart from the content of a text, and what an integer takes in an array.
 FIELD_BYTES = 16
+PACKED_ITEM_BYTES = 8
 
 _application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
@@ -124,7 +125,11 @@ def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
 def _bytes_sql(column: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(_bytes_sql(f"{column}.`{field.name}`", field.dataType) for field in kind)
-    if isinstance(kind, (ArrayType, MapType)):
+    if isinstance(kind, ArrayType):
+        is_packed = isinstance(kind.elementType, IntegralType)
+        item_bytes = PACKED_ITEM_BYTES if is_packed else _bytes_sql("item", kind.elementType)
+        return f"{FIELD_BYTES}L + coalesce(aggregate({column}, 0L, (bytes, item) -> bytes + {item_bytes}), 0)"
+    if isinstance(kind, MapType):
         return f"{FIELD_BYTES}L * coalesce(octet_length(to_json({column})), 1)"
     if isinstance(kind, (StringType, BinaryType)):
         return f"{FIELD_BYTES}L + coalesce(octet_length({column}), 0)"
