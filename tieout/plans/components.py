@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import Staged, materialize, measure
+from tieout.plans.staging import Staged, materialize_small, measure
 
 
 def with_component(rows: DataFrame, memberships: DataFrame) -> DataFrame:
@@ -21,12 +21,18 @@ def with_component(rows: DataFrame, memberships: DataFrame) -> DataFrame:
     tied to the least among them, not to each other, so a link of n nodes costs n edges.
     """
     hubs = memberships.groupBy("link").agg(F.min("node").alias("b"), F.max("node").alias("last")).filter("b != last")
-    edges = _staged_edges(lookup_join(memberships, hubs.drop("last"), ["link"]).withColumnRenamed("node", "a"))
+    spokes = lookup_join(memberships, hubs.drop("last"), ["link"]).withColumnRenamed("node", "a")
+    return with_component_by_edges(rows, spokes)
+
+
+def with_component_by_edges(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``with_component`` for ``pairs`` of connected nodes, ``a`` and ``b``."""
+    edges = _staged_edges(pairs)
     labelled = rows.withColumn("component", F.col("node"))
     steps = count()
     while edges.row_count:
         # Each merge follows an edge of its own, so the merges are no larger than the edges.
-        merges = edges.narrowed(materialize(_merges(edges.rows, next(steps))))
+        merges = edges.narrowed(materialize_small(_merges(edges.rows, next(steps))))
         labelled = _merged(labelled, "component", merges)
         edges = _staged_edges(_merged(_merged(edges.rows, "a", merges), "b", merges))
     return labelled

@@ -25,6 +25,10 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 FIELD_BYTES = 16
 PACKED_ITEM_BYTES = 8
 
+# A small table is gathered before it is written if it would otherwise take more files than this.
+FILES_PER_CORE = 4
+_MERGING_SETTINGS = ("enabled", "coalescePartitions.enabled")
+
 _application_folders: dict[tuple[str, str | None], TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scratch_folder", default=None)
 
@@ -82,11 +86,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_read(rows, scratch_path(rows.sparkSession, "stage"))
 
 
+def materialize_small(rows: DataFrame) -> DataFrame:
+    """``materialize`` for keys, counts and the like, which are not worth a file for each shuffle partition."""
+    return materialize(_in_few_files(rows))
+
+
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``build`` returns, and remove all that it staged on the way."""
+    """``materialize_small`` what ``build`` returns, and remove all that it staged on the way."""
     path = scratch_path(spark, "result")
     with scratch_scope(spark):
-        return write_and_read(build(), path)
+        return write_and_read(_in_few_files(build()), path)
 
 
 def write_and_read(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
@@ -96,9 +105,13 @@ def write_and_read(rows: DataFrame, path: str, compression: str | None = None) -
 
 
 def measure(rows: DataFrame, **figures: str) -> Staged:
-    """Materialize ``rows``, then count them and their uncompressed bytes and take the SQL aggregates ``figures``."""
-    written = materialize(rows)
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in rows.schema)
+    """Materialize ``rows`` and ``size_up`` the result."""
+    return size_up(materialize_small(rows), **figures)
+
+
+def size_up(written: DataFrame, **figures: str) -> Staged:
+    """Count materialized rows and their uncompressed bytes, and take the SQL aggregates ``figures``."""
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in written.schema)
     # An Observation would save this pass, but it waits for a listener event, which a busy cluster may drop.
     [(row_count, size, *found)] = written.selectExpr("count(*)", f"sum({row_bytes})", *figures.values()).collect()
     return Staged(written, row_count, size or 0, dict(zip(figures, found)))
@@ -122,6 +135,15 @@ def filter_in_place(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_kept", F.explode(F.when(condition, F.expr("array(true)")))).drop("_kept")
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    """Spark merges small partitions by itself, unless the session has turned that off."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    merges = all(spark.conf.get(f"spark.sql.adaptive.{name}") == "true" for name in _MERGING_SETTINGS)
+    is_scattered = not merges and int(spark.conf.get("spark.sql.shuffle.partitions")) > FILES_PER_CORE * cores
+    return rows.repartition(cores) if is_scattered else rows
+
+
 def _bytes_sql(column: str, kind: DataType) -> str:
     if isinstance(kind, StructType):
         return " + ".join(_bytes_sql(f"{column}.`{field.name}`", field.dataType) for field in kind)
