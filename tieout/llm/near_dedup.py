@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from tieout.llm.batches import Columns, map_groups, map_pieces
 from tieout.llm.documents import KEY, id_order, join_documents, repeated, texts
 from tieout.llm.minhash import SimilarityBounds, band_buckets, shingles_of, similarity
-from tieout.plans.components import with_component
+from tieout.plans.components import with_component_by_edges
 from tieout.plans.groups import shuffle_partitions
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import Staged, materialize, materialize_alone, measure
+from tieout.plans.staging import Staged, materialize, materialize_alone, materialize_small, measure, size_up
 
 # A block has about a task's share of the nodes, but within these bounds.
 MIN_BLOCK_NODES = 64
@@ -63,19 +63,16 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 
 def _judged(docs: DataFrame, nearness: Nearness) -> DataFrame:
     def judge() -> DataFrame:
-        schema = "doc_id bigint, variant bigint, size bigint, fingerprint binary, buckets array<bigint>"
-        rows = texts(docs).withColumn("size", F.octet_length("text").cast("long"))
-        sketches = map_pieces(rows, partial(_sketch, nearness), schema)
+        schema = "doc_id bigint, variant bigint, fingerprint binary, buckets array<bigint>"
+        sketches = map_pieces(texts(docs), partial(_sketch, nearness), schema)
         # Once written, these numbers stay the same for every reader.
         sketches = materialize(sketches.withColumn("node", F.monotonically_increasing_id()))
-        copies = sketches.groupBy("fingerprint").agg(
-            F.min("node").alias("node"), F.min(id_order()).alias("keeper"), F.count("*").alias("group_size")
-        )
-        copies = materialize(copies)
-        nodes = sketches.join(copies, "node", "left_semi")
+        first = F.min(F.struct(id_order().alias("keeper"), "node", "buckets"))
+        copies = sketches.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("group_size"))
+        nodes = materialize_small(copies.select("fingerprint", "group_size", "first.*"))
 
-        placed = copies.join(_components(rows, nodes, nearness), "node", "left")
-        placed = materialize(placed.withColumn("component", F.coalesce("component", "node")))
+        placed = lookup_join(nodes, _components(_candidates(docs, nodes), nearness), ["node"], "left")
+        placed = placed.withColumn("component", F.coalesce("component", "node"))
         groups = (
             placed.groupBy("component")
             .agg(F.min("keeper").alias("keeper"), F.sum("group_size").alias("group_size"))
@@ -95,47 +92,58 @@ def _judged(docs: DataFrame, nearness: Nearness) -> DataFrame:
     return materialize_alone(docs.sparkSession, judge)
 
 
-def _components(rows: DataFrame, nodes: DataFrame, nearness: Nearness) -> DataFrame:
-    """The ``component`` of every ``node`` that shares a bucket."""
+def _candidates(docs: DataFrame, nodes: DataFrame) -> Staged:
+    """The nodes with ``shared`` buckets, each with its text, its hub and its ``pull``, the sum of their crowds."""
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("crowd"))
-    shared = materialize(lookup_join(entries, buckets.filter("crowd > 1"), ["bucket"]))
-    placed = shared.groupBy("node").agg(F.min("hub").alias("hub"), F.sum("crowd").alias("pull"))
-    with_text = join_documents(rows, nodes.select(*KEY, "node", "buckets").join(placed, "node"))
-    candidates = measure(with_text.drop(*KEY).dropDuplicates(["node"]))
-    block_nodes = min(max(candidates.row_count // shuffle_partitions(rows), MIN_BLOCK_NODES), MAX_BLOCK_NODES)
-    linker = _Linker(candidates.rows, nearness, block_nodes)
-
-    labels = linker.within_hubs()
-    links = linker.across_blocks(shared.select("bucket", "node").join(labels, "node"))
-    ends = links.rows.selectExpr("stack(2, component, leader) AS node", "leader AS link")
-    joined = with_component(labels.selectExpr("node AS member", "component AS node"), ends)
-    return joined.selectExpr("member AS node", "component")
+    placed = measure(
+        lookup_join(entries, buckets.filter("crowd > 1"), ["bucket"])
+        .groupBy("node")
+        .agg(F.min("hub").alias("hub"), F.sum("crowd").alias("pull"), F.collect_list("bucket").alias("shared"))
+        .withColumn("shared", F.sort_array("shared"))
+        .join(nodes.select("node", "buckets", *(f"keeper.{name}" for name in KEY)), "node")
+    )
+    with_text = join_documents(texts(docs), placed).withColumn("size", F.octet_length("text")).drop(*KEY)
+    staged = size_up(materialize(with_text))
+    has_repeated_rows = staged.row_count > placed.row_count
+    return measure(staged.rows.dropDuplicates(["node"])) if has_repeated_rows else staged
+
+
+def _components(candidates: Staged, nearness: Nearness) -> DataFrame:
+    """The ``component`` of every ``node`` that is not the one that names it."""
+    task_share = candidates.row_count // shuffle_partitions(candidates.rows)
+    linker = _Linker(nearness, min(max(task_share, MIN_BLOCK_NODES), MAX_BLOCK_NODES))
+    labels = materialize(linker.within_hubs(candidates.rows))
+    links = linker.across_blocks(labels, candidates.rows).selectExpr("component AS a", "leader AS b")
+    joined = with_component_by_edges(labels.selectExpr("node AS member", "component AS node"), links)
+    return joined.filter("member != component").selectExpr("member AS node", "component")
 
 
 @dataclass(frozen=True)
 class _Linker:
-    """Finds the links among ``candidates``: nodes with their text, size, buckets, hub and the pull of their buckets."""
+    """Finds the links among candidates, in blocks of about ``block_nodes`` at most."""
 
-    candidates: DataFrame
     nearness: Nearness
     block_nodes: int
 
-    def within_hubs(self) -> DataFrame:
-        """Each node with its ``component`` so far, and the ``home`` block within which no link is missing."""
-        leaders = self._in_blocks(self.candidates.selectExpr("node", "node AS component", "hub", "size"), ["hub"])
-        labels = leaders.rows.selectExpr("node", "component", "hub", "size", "block AS home")
+    def within_hubs(self, candidates: DataFrame) -> DataFrame:
+        """Label each node with its ``component`` so far, and the ``home`` block within which no link is missing."""
+        leaders, divided = self._in_blocks(candidates.withColumn("component", F.col("node")), ["hub"])
+        labels = leaders.selectExpr("node", "component", "block AS home", "hub", "size", "shared")
         while True:
-            merges = self._links(leaders.rows.withColumnRenamed("block", "tile"))
+            merges = measure(self._links(leaders.withColumnRenamed("block", "tile")))
             merged = lookup_join(labels, merges, ["component"], "left")
-            labels = materialize(merged.withColumn("component", F.coalesce("leader", "component")).drop("leader"))
-            remaining = leaders.rows.filter("parts > 1").join(merges.rows, "component", "left_anti")
-            met, leaders = leaders.figures["divided"], self._in_blocks(remaining.drop("block", "parts"), ["hub"])
-            if not 0 < leaders.row_count <= met // 2:
+            labels = merged.withColumn("component", F.coalesce("leader", "component")).drop("leader")
+            if not divided:
                 return labels
-
-    def across_blocks(self, entries: DataFrame) -> Staged:
-        """The links that ``within_hubs`` left open, given its labels with a row for each ``bucket`` of a node."""
+            # Each of these has absorbed another, so their number at least halves from one round to the next.
+            grown = merges.narrowed(merges.rows.selectExpr("leader AS component"))
+            remaining = lookup_join(leaders.filter("parts > 1"), grown, ["component"], "left_semi")
+            leaders, divided = self._in_blocks(remaining.drop("block", "parts"), ["hub"])
+
+    def across_blocks(self, labels: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The links that ``within_hubs`` left open."""
+        entries = labels.withColumn("bucket", F.explode("shared")).drop("shared")
         unsettled = (
             entries.groupBy("bucket", "component")
             .agg(F.count("*").alias("crowd"), F.min("home").alias("first"), F.max("home").alias("last"))
@@ -147,55 +155,63 @@ class _Linker:
             )
         )
         unsettled = measure(unsettled.filter("is_open"), crowd="coalesce(max(crowd), 0)")
+        if not unsettled.row_count:
+            return labels.selectExpr("component", "component AS leader").limit(0)
         waiting = lookup_join(entries, unsettled, ["bucket"])
         if unsettled.figures["crowd"] > MAX_BLOCK_NODES:
-            waiting = self._without_loners(materialize(waiting))
+            waiting = self._without_loners(waiting, candidates.select("node", "text"))
         nodes = waiting.groupBy("node", "component", "hub", "size").agg(
-            F.expr("collect_list(struct(bucket, component != largest AS is_stray)) AS open"),
+            F.expr("sort_array(collect_list(struct(bucket, component != largest AS is_stray))) AS open"),
             F.expr("max_by(component != largest, struct(crowd, bucket)) AS is_mostly_stray"),
         )
-        blocks = self._in_blocks(materialize(nodes), ["hub", "is_mostly_stray"]).rows
+        blocks, _ = self._in_blocks(materialize_small(nodes), ["hub", "is_mostly_stray"])
 
-        cells = blocks.select("block", F.inline("open")).distinct()
-        with_strays = cells.filter("is_stray").selectExpr("bucket", "block AS other")
+        cells = measure(blocks.select("block", F.inline("open")).distinct())
+        with_strays = cells.narrowed(cells.rows.filter("is_stray").selectExpr("bucket", "block AS other"))
         tiles = (
-            lookup_join(cells, with_strays, ["bucket"])
+            lookup_join(cells.rows, with_strays, ["bucket"])
             .groupBy(F.expr("sort_array(array_distinct(array(block, other))) AS tile"))
-            .agg(F.collect_set("bucket").alias("meeting"))
+            .agg(F.sort_array(F.collect_set("bucket")).alias("meeting"))
             .withColumn("block", F.explode("tile"))
         )
-        return self._links(blocks.join(tiles, "block").filter("arrays_overlap(open.bucket, meeting)"))
+        members = lookup_join(blocks, tiles, ["block"]).filter("arrays_overlap(open.bucket, meeting)")
+        return self._links(members.select("tile", "node", "component").join(candidates, "node"))
 
-    def _without_loners(self, waiting: DataFrame) -> DataFrame:
+    def _without_loners(self, waiting: DataFrame, node_texts: DataFrame) -> DataFrame:
         """Take out of very full buckets the nodes that have too much text of their own to be linked there.
 
         A similarity is at most the share of a text's weight that the other also has. This settles in linear time the
         buckets that fill up because many short texts have a common template.
         """
         is_crowded = F.col("crowd") > MAX_BLOCK_NODES
-        crowd = self.candidates.select("node", "text").join(waiting.filter(is_crowded), "node", "left_semi")
+        crowd = lookup_join(node_texts, waiting.filter(is_crowded).select("node").distinct(), ["node"])
         loners = (
             map_pieces(crowd, partial(_shingle_shares, self.nearness), "node bigint, shingle bigint, share double")
             .groupBy("shingle")
             .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("share").alias("share"))
             .filter("holders = 1")
             .groupBy("node")
-            .agg(F.sum("share").alias("own"))
-            .filter(F.col("own") > 1 - self.nearness.threshold + ROUNDING)
+            .agg((F.sum("share") > 1 - self.nearness.threshold + ROUNDING).alias("is_loner"))
+            .filter("is_loner")
         )
-        return waiting.filter(~is_crowded).unionByName(waiting.filter(is_crowded).join(loners, "node", "left_anti"))
+        return lookup_join(waiting, loners, ["node"], "left").filter(~is_crowded | F.isnull("is_loner"))
 
-    def _in_blocks(self, nodes: DataFrame, keys: list[str]) -> Staged:
-        """Deal the nodes of each value of ``keys`` over as many ``parts`` as they need. Each part is a ``block``."""
+    def _in_blocks(self, nodes: DataFrame, keys: list[str]) -> tuple[DataFrame, int]:
+        """Deal the nodes of each value of ``keys`` over as many ``parts`` as they need. Each part is a ``block``.
+
+        Also counts the nodes that need more than one part.
+        """
         parts = F.expr(f"ceil(greatest(count(*) / {self.block_nodes}, sum(size) / {BLOCK_BYTES})) AS parts")
-        divided = lookup_join(nodes, nodes.groupBy(*keys).agg(parts).filter("parts > 1"), keys, "left")
+        divided = nodes.groupBy(*keys).agg(parts, F.count("*").alias("members")).filter("parts > 1")
+        divided = measure(divided, members="coalesce(sum(members), 0)")
+        dealt = lookup_join(nodes, divided, keys, "left").drop("members")
         block = F.xxhash64(*keys, F.expr("pmod(xxhash64(node), parts)"))
-        return measure(divided.withColumn("block", block), divided="count(parts)")
+        return dealt.withColumn("block", block), divided.figures["members"]
 
-    def _links(self, members: DataFrame) -> Staged:
-        """Compare the nodes of each ``tile``, which is one block or two. Gives each ``component`` its ``leader``."""
-        tiles = members.select("tile", "node", "component").join(self.candidates.drop("hub", "size"), "node")
-        return measure(map_groups(tiles, "tile", partial(_link_tile, self.nearness), "component bigint, leader bigint"))
+    def _links(self, members: DataFrame) -> DataFrame:
+        """Compare the nodes of each ``tile``, which is one block or two. Gives a ``component`` its new ``leader``."""
+        tiles = members.select("tile", "node", "component", "pull", "buckets", "text")
+        return map_groups(tiles, "tile", partial(_link_tile, self.nearness), "component bigint, leader bigint")
 
 
 def _sketch(nearness: Nearness, piece: pa.RecordBatch) -> Columns:
