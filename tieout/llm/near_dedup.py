@@ -32,7 +32,7 @@ from tieout.plans.joins import lookup_join
 from tieout.plans.staging import Staged, materialize, materialize_alone, materialize_small, measure, size_up
 
 # A block has about a task's share of the nodes, but within these bounds.
-MIN_BLOCK_NODES = 64
+MIN_BLOCK_NODES = 256
 MAX_BLOCK_NODES = 1024
 BLOCK_BYTES = 2 * 2**20
 
