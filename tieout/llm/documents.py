@@ -40,11 +40,12 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def repeated(docs: DataFrame, wanted: DataFrame, *labels: str) -> DataFrame:
-    """Each document of ``wanted``, ``copies`` times. ``n_rows`` says how many rows of ``docs`` have its ``KEY``."""
-    staged = measure(wanted.select(*KEY, "n_rows", "copies").filter("copies > 0"), most_rows="max(n_rows)")
-    rows = join_documents(_keyed(docs, labels), staged)
+    """Each document ``copies`` times. ``wanted`` gives that for every ``KEY``, with the ``n_rows`` that have it."""
+    exceptions = wanted.filter("copies != 1 OR n_rows != 1").select(*KEY, "n_rows", "copies")
+    staged = measure(exceptions, most_rows="coalesce(max(n_rows), 1)")
+    rows = join_documents(_keyed(docs, labels), staged, "left").fillna(1, ["n_rows", "copies"]).filter("copies > 0")
     single = rows.filter("n_rows = 1").select("copies", "row")
-    if (staged.figures["most_rows"] or 0) > 1:
+    if staged.figures["most_rows"] > 1:
         merged = rows.filter("n_rows > 1").groupBy(*KEY, "copies").agg(F.min_by("row", F.to_json("row")).alias("row"))
         single = single.unionByName(merged.drop(*KEY))
     return single.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*").toDF(*docs.columns)

@@ -16,10 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import KEY, id_order, repeated, texts
+from tieout.llm.documents import KEY, id_order, join_documents, repeated, texts
 from tieout.plans.groups import shuffle_partitions
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import materialize, materialize_alone, measure, scratch_path, write_and_read
+from tieout.plans.staging import materialize_alone, materialize_small, measure, scratch_path, size_up, write_and_read
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 KEY_BITS = 62
@@ -53,7 +53,7 @@ class HashIndex:
     def look_up(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` with the ``keep_id`` and ``group_size`` of its content, which is 0 if that is new."""
         layout = self.directory.first()
-        rows = _in_buckets(_contents(docs, layout.key_bits), self.directory, layout.global_depth)
+        rows = _in_buckets(_contents(docs, layout.key_bits).drop("keeper"), self.directory, layout.global_depth)
         found = lookup_join(rows, self.entries, ["bucket", "key", "content"], "left")
         return found.selectExpr("doc_id", "keeper.id.doc_id AS keep_id", "coalesce(group_size, 0) AS group_size")
 
@@ -84,15 +84,18 @@ def _judged(docs: DataFrame, location: str | None, bucket_bytes: int, key_bits:
 
     def judge() -> DataFrame:
         contents = _contents(docs, key_bits)
-        members = materialize(_counted(contents.select(*KEY, "key", F.octet_length("content").alias("size"))))
+        figures = F.octet_length("content").alias("size"), F.sha2("content", 256).alias("text_sha256")
+        members = contents.select(*KEY, "key", *figures)
+        members = materialize_small(members.groupBy(members.columns).agg(F.count("*").alias("n_rows")))
         index = HashIndex(spark, location or scratch_path(spark, "index"))
         _build(index, contents, members, bucket_bytes, key_bits)
-        return _with_entries(index, contents, members).select(
+        keeper = F.coalesce("group.id", id_order())
+        return _with_groups(index, contents, members).select(
             *KEY,
             "n_rows",
-            F.col("keeper.id.doc_id").alias("keep_id"),
-            "group_size",
-            F.col("keeper.id").eqNullSafe(id_order()).alias("kept"),
+            keeper["doc_id"].alias("keep_id"),
+            F.coalesce("group.group_size", F.lit(1)).alias("group_size"),
+            keeper.eqNullSafe(id_order()).alias("kept"),
             "text_sha256",
         )
 
@@ -133,31 +136,30 @@ def _build(index: HashIndex, contents: DataFrame, members: DataFrame, bucket_byt
 
 
 def _directory(loads: DataFrame, capacity: int, max_depth: int) -> tuple[DataFrame, int]:
-    """Double the directory until no bucket is overfull, and give its depth.
+    """Split buckets until none is overfull, and give the directory with its depth.
 
-    A bucket is numbered by its keys' leading bits behind a 1, so its halves are twice its number and one more.
-    The loads of all buckets that could ever exist come from one aggregation.
+    A bucket is numbered by its keys' leading bits behind a 1, so its halves are twice its number and one more. One
+    aggregation gives the load of every bucket that could ever exist, so all splits are made at once. The directory
+    doubles once for each level of them, and with it the slots of every bucket that was not split at that level.
     """
     sentinel = 1 << KEY_BITS
     could_hold = F.array(*(F.shiftright(F.col("key") + sentinel, KEY_BITS - depth) for depth in range(max_depth)))
-    by_bucket = loads.withColumn("bucket", F.explode(could_hold)).groupBy("bucket").agg(F.sum("load").alias("load"))
-    overfull = measure(by_bucket.filter(F.col("load") > capacity), last="coalesce(max(bucket), 0)")
-    depth = overfull.figures["last"].bit_length()
-
-    directory = loads.sparkSession.sql("SELECT 0L AS slot, 1L AS bucket, 0 AS local_depth")
-    for _ in range(depth):
-        doubled = lookup_join(directory, overfull, ["bucket"], "left").withColumn("bit", F.explode(F.lit([0, 1])))
-        directory = doubled.selectExpr(
-            "2 * slot + bit AS slot",
-            "if(load IS NULL, bucket, 2 * bucket + bit) AS bucket",
-            "if(load IS NULL, local_depth, local_depth + 1) AS local_depth",
-        )
-    return directory.withColumn("global_depth", F.lit(depth)), depth
+    by_bucket = loads.select(F.posexplode(could_hold).alias("local_depth", "bucket"), "load")
+    by_bucket = by_bucket.groupBy("bucket", "local_depth").agg(F.sum("load").alias("load"))
+    split = measure(by_bucket.filter(F.col("load") > capacity), depth="coalesce(max(local_depth) + 1, 0)")
+    depth = split.figures["depth"]
+
+    halves = split.rows.selectExpr("explode(array(2 * bucket, 2 * bucket + 1))", "local_depth + 1")
+    ever_made = loads.sparkSession.sql("SELECT 1L AS bucket, 0 AS local_depth").union(halves)
+    buckets = lookup_join(ever_made, split, ["bucket"], "left_anti")
+    first, after = (f"shiftleft({number}, {depth} - local_depth) - {2**depth}" for number in ("bucket", "bucket + 1"))
+    slots = f"explode(sequence({first}, {after} - 1)) AS slot"
+    return buckets.selectExpr(slots, "bucket", "local_depth", f"{depth} AS global_depth"), depth
 
 
 def _in_buckets(contents: DataFrame, directory: DataFrame, depth: int) -> DataFrame:
     slotted = contents.withColumn("slot", F.shiftright("key", KEY_BITS - depth))
-    return lookup_join(slotted, directory.select("slot", "bucket"), ["slot"], "left")
+    return lookup_join(slotted, size_up(directory.select("slot", "bucket")), ["slot"], "left")
 
 
 def _chained(rows: DataFrame, owner: list[str]) -> DataFrame:
@@ -167,16 +169,16 @@ def _chained(rows: DataFrame, owner: list[str]) -> DataFrame:
         .groupBy(*owner, "key", "content")
         .agg(F.sum("group_size").alias("group_size"), F.min("keeper").alias("keeper"))
         .withColumn("chain_length", F.count("*").over(Window.partitionBy(*owner, "key")))
-        .withColumn("text_sha256", F.sha2("content", 256))
     )
 
 
-def _with_entries(index: HashIndex, contents: DataFrame, members: DataFrame) -> DataFrame:
-    """Find each indexed document's entry. A key whose owner saw one content needs no second look at the text."""
-    outcome = ["keeper", "group_size", "text_sha256"]
-    found = lookup_join(members, index.entries.filter("chain_length = 1").select("key", *outcome), ["key"])
-    chains = measure(index.entries.filter("chain_length > 1").select("key", "content", *outcome))
-    if not chains.row_count:
+def _with_groups(index: HashIndex, contents: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the ``group`` of each document with copies. Only where a key's owner saw several contents is text reread."""
+    groups = index.entries.filter("group_size > 1").withColumn("group", F.struct("keeper.id", "group_size"))
+    by_key = measure(groups.select("key", "group", "chain_length"), longest="coalesce(max(chain_length), 1)")
+    found = lookup_join(members, by_key.narrowed(by_key.rows.filter("chain_length = 1")), ["key"], "left")
+    if by_key.figures["longest"] == 1:
         return found
-    walked = _counted(lookup_join(contents.drop("keeper"), chains, ["key", "content"]).select(*KEY, *outcome))
-    return found.select(walked.columns).unionByName(walked)
+    chains = groups.filter("chain_length > 1").selectExpr("key", "content", "group AS chained")
+    walked = lookup_join(contents, chains, ["key", "content"]).select(*KEY, "chained").distinct()
+    return join_documents(found, walked, "left").withColumn("group", F.coalesce("group", "chained"))
