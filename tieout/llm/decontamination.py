@@ -16,7 +16,7 @@ from tieout.llm.documents import KEY, join_documents, pick, texts, without
 from tieout.llm.intervals import merge_overlaps
 from tieout.plans.groups import join_null_safe
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import materialize, measure
+from tieout.plans.staging import materialize, materialize_small, measure
 
 WINDOW = 10
 SEPARATOR = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -88,7 +88,7 @@ def _each_word(rows: DataFrame, *keys: str) -> DataFrame:
 def _phrases(benchmark: DataFrame, window: int) -> DataFrame:
     starts = _each_word(pick(benchmark, item_id="string", text="string"), "item_id")
     fitting = starts.withColumn("length", F.least(F.size("words"), F.lit(window))).filter(_FITS)
-    return materialize(fitting.withColumns(_phrase_columns()).drop("words", "word", "first_word").distinct())
+    return materialize_small(fitting.withColumns(_phrase_columns()).drop("words", "word", "first_word").distinct())
 
 
 def _hits(docs: DataFrame, phrases: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ without words is never taken, and ties are broken by a seeded hash, so reruns ag
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tieout.llm.documents import KEY, repeated, texts
 from tieout.plans.groups import Groups, count_of, join_null_safe, sum_of, with_preceding_in_table
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import materialize, measure
+from tieout.plans.staging import Staged, materialize_alone, measure
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -70,7 +71,7 @@ def plan_mix(
     sources = weighting(staged.rows.groupBy("source").agg(F.sum("size").alias("source_size")))
     documents = lookup_join(staged.rows, _targets(sources, budget, max_epochs), ["source"])
 
-    schedule = materialize(_schedule(documents, budget, max_epochs, seed))
+    schedule = materialize_alone(docs.sparkSession, partial(_schedule, documents, budget, max_epochs, seed))
     counted = join_null_safe(documents, schedule.groupBy(*KEY).agg(F.count("*").alias("copies")), KEY, "left")
     return Mix(counted.fillna({"copies": 0}).withColumn("taken", F.col("copies") * F.col("size")), schedule)
 
@@ -82,7 +83,7 @@ def mix_sources(
     return repeated(docs, plan_mix(docs, weighting, budget, max_epochs, seed).documents, "source")
 
 
-def _targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
+def _targets(sources: DataFrame, budget: int, max_epochs: int) -> Staged:
     """Each source's words: its weight times a common level, or all that it can give.
 
     Sources run dry in the order of supply over weight. Setting aside one that does raises the level at which the
@@ -98,7 +99,8 @@ def _targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
     )
     levels = F.try_divide(budget - F.col("spent"), F.lit(staged.figures["weight"]) - F.col("weight_spent"))
     level = running.agg(F.max(levels)).first()[0] or 0.0
-    return staged.rows.select("source", "source_size", F.least("supply", F.col("weight") * level).alias("target"))
+    target = F.least("supply", F.col("weight") * level)
+    return staged.narrowed(staged.rows.select("source", "source_size", target.alias("target")))
 
 
 def _schedule(documents: DataFrame, budget: int, max_epochs: int, seed: int) -> DataFrame:

@@ -30,7 +30,7 @@ from tieout.llm.suffixes import Anchors, SuffixArray, minimisers
 from tieout.llm.words import Words
 from tieout.plans.groups import shuffle_partitions
 from tieout.plans.joins import lookup_join
-from tieout.plans.staging import materialize, materialize_alone, measure
+from tieout.plans.staging import materialize, materialize_alone, materialize_small, size_up
 
 MIN_WORDS = 50
 
@@ -56,12 +56,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     def find() -> DataFrame:
         wanted = materialize_alone(spark, partial(_shared_seeds, docs, min_words))
+        wanted = size_up(wanted, suffixes="coalesce(sum(n_suffixes), 0)")
         suffixes = map_pieces(join_documents(texts(docs), wanted), partial(_suffixes, min_words), _SUFFIXES)
-        total = wanted.agg(F.sum("n_suffixes")).first()[0] or 0
-        arrays = max(total // ARRAY_SUFFIXES, ARRAYS_PER_TASK * shuffle_partitions(docs))
+        arrays = max(wanted.figures["suffixes"] // ARRAY_SUFFIXES, ARRAYS_PER_TASK * shuffle_partitions(docs))
         part = F.pmod(F.xxhash64(*KEY, "first_word"), F.col("parts"))
         dealt = suffixes.withColumn("array", F.pmod(F.xxhash64("seed", part), F.lit(arrays)))
-        return _spans(_settled(materialize(map_groups(dealt, "array", partial(_matches, min_words), _MATCHES))))
+        return _spans(_settled(materialize_small(map_groups(dealt, "array", partial(_matches, min_words), _MATCHES))))
 
     return materialize_alone(spark, find)
 
@@ -73,7 +73,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
         rows = zip(piece["text"].to_pylist(), piece["removed"].to_pylist())
         return {"text": [replace_spans(text, ((s["start"], s["end"], "") for s in spans)) for text, spans in rows]}
 
-    marked = join_documents(texts(docs), repeated_passages(docs, min_words), "left").selectExpr(
+    marked = join_documents(texts(docs), size_up(repeated_passages(docs, min_words)), "left").selectExpr(
         "doc_id", "text", "coalesce(repeated, array()) AS repeated", "coalesce(removed, array()) AS removed"
     )
     return map_pieces(marked, cut, ", ".join(map(" ".join, marked.dtypes)))

@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from tieout.llm.batches import Columns, bounds_of, map_pieces
 from tieout.llm.documents import KEY, pick, texts, without
 from tieout.llm.signals import SIGNALS, text_signals
-from tieout.plans.joins import lookup_join
-from tieout.plans.staging import materialize, materialize_alone
+from tieout.plans.staging import materialize, materialize_alone, materialize_small, measure
 
 # The most preference pairs that the weights are fitted on. Everything else covers all rows.
 MAX_PAIRS = 100_000
@@ -78,18 +77,17 @@ def preferences_from(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame
 
 def fit_ranker(signals: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranker:
     """Learn from pairs of ids, ``winner`` and ``loser``. If there are over ``max_pairs``, a hash picks that many."""
-    drawn = preferences.select("winner", "loser").dropna().withColumn("ticket", F.xxhash64("winner", "loser"))
+    drawn = measure(preferences.select("winner", "loser").dropna().withColumn("ticket", F.xxhash64("winner", "loser")))
     # The filter only spares the sort most of a very large table.
-    share = min(2 * max_pairs / max(drawn.count(), 1), 1.0)
-    likely = drawn.filter(F.col("ticket") / 2.0**64 + 0.5 <= share)
-    pairs = materialize(likely.orderBy("ticket").limit(max_pairs))
+    likely = drawn.rows.filter(F.col("ticket") / 2.0**64 + 0.5 <= 2 * max_pairs / max(drawn.row_count, 1))
+    pairs = likely.orderBy("ticket").limit(max_pairs)
 
-    compared = pairs.selectExpr("stack(2, winner, loser) AS doc_id").distinct()
-    known = lookup_join(signals, compared, ["doc_id"]).groupBy("doc_id").agg(F.min_by("signals", "variant"))
+    compared = F.broadcast(pairs.selectExpr("stack(2, winner, loser) AS doc_id"))
+    known = signals.join(compared, "doc_id", "left_semi").groupBy("doc_id").agg(F.min_by("signals", "variant"))
     signals_of = {doc_id: np.array(values) for doc_id, values in known.collect()}
     differences = [
         signals_of[winner] - signals_of[loser]
-        for winner, loser, _ in sorted(pairs.collect())
+        for winner, loser, _ in pairs.collect()
         if winner in signals_of and loser in signals_of
     ]
     return Ranker(tuple(_minimise_loss(np.array(differences)).tolist()) if differences else (0.0,) * len(SIGNALS))
@@ -107,7 +105,7 @@ def classify_quality(
     def classify() -> DataFrame:
         signals = materialize(with_signals(docs))
         marks = pick(labels, doc_id="bigint", quality="int").drop("row").dropna().distinct()
-        labelled = materialize(signals.join(marks, "doc_id"))
+        labelled = materialize_small(signals.join(marks, "doc_id"))
         ranker = fit_ranker(labelled, preferences_from(labelled, max_pairs), max_pairs)
         cut = _quantile(signals, labelled, ranker.strength, reject_share)
         scored = signals.select(*KEY, ranker.strength.alias("strength"))
@@ -144,15 +142,17 @@ def _quantile(signals: DataFrame, labelled: DataFrame, strength: Column, reject_
     if lowest == highest:
         return lowest or 0.0
     width = (highest - lowest) / STRENGTH_STEPS
+    step = F.floor((strength - lowest) / width).alias("step")
+    # Rejecting a good document adds a mistake, and rejecting a bad one takes one away.
+    counted = signals.select(step, F.lit(1).alias("documents"), F.lit(0).alias("mistakes")).union(
+        labelled.select(step, F.lit(0), F.expr("CASE quality WHEN 1 THEN 1 WHEN 0 THEN -1 ELSE 0 END"))
+    )
+    histogram = np.zeros((2, STRENGTH_STEPS + 1), np.int64)
+    for number, *counts in counted.groupBy("step").sum("documents", "mistakes").collect():
+        histogram[:, number] = counts
 
-    def below_each_edge(rows: DataFrame) -> np.ndarray:
-        counts = dict(rows.groupBy(F.floor((strength - lowest) / width)).count().collect())
-        return bounds_of([counts.get(step, 0) for step in range(STRENGTH_STEPS + 1)])
-
-    shares = below_each_edge(signals)
-    shares = shares / shares[-1]
+    shares, mistakes = bounds_of(histogram[0]) / histogram[0].sum(), bounds_of(histogram[1])
     if reject_share is None:
-        mistakes = below_each_edge(labelled.filter("quality = 1")) - below_each_edge(labelled.filter("quality = 0"))
         reject_share = shares[_middle(mistakes == mistakes.min())]
     return lowest + width * _middle(shares == shares[shares <= reject_share].max())
 

@@ -73,7 +73,7 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
         words_in("removed").alias("removed_words"),
         (F.size("repeated") > 0).alias("has_repeats"),
         _joined(F.col("removed"), "start", "end").alias("removed_spans"),
-        F.sha2("text", 256).alias("kept_sha256"),
+        "text",
     )
 
 
