@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from statistics import mean, median
 
 import pytest
@@ -118,6 +119,16 @@ def test_a_schedule_is_recovered_despite_wrong_fees_and_covers_unknown_markets(s
     assert values(predict_fees(frame(spark, later, schemas.LEDGER_COLUMNS), CUTOFF), "expected_fee") == [(None,)] * 3
 
 
+def test_a_large_flat_fee_with_a_small_rate_is_recovered_to_the_cent(spark):
+    def charged(number: int, size: int) -> dict:
+        fee = Decimal("1234.56") + Decimal("0.05") * size
+        return fill("old", number, size, fee=fee, trade_date_aest=date(2024, 1, 2))
+
+    fills = [*(charged(*numbered) for numbered in enumerate([1, 1, 1, *range(2, 100)])), fill("new", 1, 1000)]
+    predictions = predict_fees(frame(spark, fills, schemas.LEDGER_COLUMNS), CUTOFF).filter("NOT is_training")
+    assert values(predictions, "expected_fee") == [(1284.56,)]
+
+
 def test_fills_that_are_odd_only_for_their_own_counterparty_score_highest(spark):
     draw = random.Random(1)
 

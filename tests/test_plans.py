@@ -11,11 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.building import frame
-from tests.comparing import values
+from tests.comparing import assert_same_rows, values
+from tests.sizing import setting
 from tieout.plans.components import with_component
 from tieout.plans.groups import Groups, count_of, greatest_of, least_of, sum_of, with_preceding_in_table
 from tieout.plans.joins import lookup_join, salted_join
-from tieout.plans.staging import CHECKPOINT_SETTING, materialize, measure, scratch_path, scratch_scope, side_by_side
+from tieout.plans.quantiles import quantiles
+from tieout.plans.staging import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_alone,
+    measure,
+    scratch_path,
+    scratch_scope,
+    side_by_side,
+)
 from tieout.queries import alerts, audits, breaks, matching, reports
 
 ROWS = 60_000
@@ -121,3 +131,30 @@ def test_a_summary_reads_no_ids_and_builds_no_lists(spark, mixed_data, capsys):
 @pytest.mark.parametrize("query", [breaks.top_breaks, audits.audit_sample])
 def test_top_rows_are_picked_before_the_shuffle(spark, mixed_data, capsys, query):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, mixed_data), capsys))
+
+
+def test_quantiles_of_sliced_groups_are_exact(spark, as_if_huge):
+    value = "IF(id % 11 = 0, NULL, 1e6 + sqrt(id % 997)) AS value"
+    rows = spark.range(5000).selectExpr("IF(id % 3 = 0, NULL, id % 7) AS key", value, "1 + id % 4 AS times")
+    due = rows.groupBy("key").agg(*(F.percentile("value", share, F.col("times")) for share in (0.16, 0.5)))
+    found = quantiles(rows, ["key"], "value", "times", low=0.16, middle=0.5).drop("total_weight")
+    assert_same_rows(found, due.toDF(*found.columns))
+
+
+def test_a_result_outlives_what_was_staged_for_it_and_takes_few_files(spark, fixed_partitions):
+    on_the_way = []
+
+    def build() -> DataFrame:
+        staged = materialize(spark.range(1000))
+        on_the_way.extend(Path(urlparse(name).path) for name in staged.inputFiles())
+        return staged.distinct()
+
+    with setting(spark, "spark.sql.shuffle.partitions", "50"):
+        result = materialize_alone(spark, build)
+    assert on_the_way and not any(file.exists() for file in on_the_way)
+    assert (result.count(), len(result.inputFiles())) == (1000, spark.sparkContext.defaultParallelism)
+
+
+def test_arrays_are_sized_by_their_items(spark):
+    rows = spark.sql("SELECT sequence(1L, 100) AS numbers, array(struct(repeat('x', 1000), array('y'))) AS nested")
+    assert 1800 < measure(rows).size_bytes < 2000

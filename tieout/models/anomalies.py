@@ -8,10 +8,10 @@ history leans on the profile of the whole ledger.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.statistics import quantile_sql
 from tieout.models.features import with_price_premium
 from tieout.operators.report import bank_entries
 from tieout.plans.joins import lookup_join
+from tieout.plans.quantiles import quantiles
 from tieout.plans.staging import materialize
 
 # The weight of the whole ledger's profile, in fills.
@@ -21,7 +21,7 @@ PRIOR_FILLS = 20
 MIN_SPREADS = {"log_size": 0.25, "premium": 0.005}
 
 # The quantiles at which a normal distribution lies one standard deviation below, at and above its middle.
-QUANTILES = "array(0.16, 0.5, 0.84)"
+QUANTILES = {"low": 0.16, "middle": 0.5, "high": 0.84}
 
 
 def score_fills(ledger: DataFrame) -> DataFrame:
@@ -65,21 +65,25 @@ def score_fills(ledger: DataFrame) -> DataFrame:
 
 def _profiles(fills: DataFrame) -> DataFrame:
     """Each counterparty's ``_middle`` and ``_spread`` of every profiled measure."""
-    sketches = [F.expr(quantile_sql(name, QUANTILES)).alias(name) for name in MIN_SPREADS]
-    own = fills.groupBy("counterparty").agg(*sketches, *(F.count(name).alias(f"{name}_n") for name in MIN_SPREADS))
-
-    def blended(name: str, index: int) -> str:
-        weighted = f"coalesce({name}[{index}], 0) * {name}_n + overall.{name}[{index}] * {PRIOR_FILLS}"
-        return f"({weighted}) / ({name}_n + {PRIOR_FILLS})"
-
-    return own.withColumn("overall", fills.select(F.struct(*sketches)).scalar()).selectExpr(
-        "counterparty",
-        *(f"{blended(name, 1)} AS {name}_middle" for name in MIN_SPREADS),
-        *(
-            f"greatest(({blended(name, 2)} - {blended(name, 0)}) / 2, {least}) AS {name}_spread"
-            for name, least in MIN_SPREADS.items()
-        ),
+    named = ", ".join(f"'{name}', DOUBLE({name})" for name in MIN_SPREADS)
+    measures = fills.selectExpr("counterparty", f"stack({len(MIN_SPREADS)}, {named}) AS (measure, value)")
+    scopes = "stack(2, true, counterparty, false, NULL) AS (is_own, counterparty)"
+    scoped = measures.selectExpr("measure", "value", scopes)
+    found = quantiles(scoped, ["is_own", "counterparty", "measure"], "value", **QUANTILES)
+    figures = F.first(F.struct("total_weight", *QUANTILES), ignorenulls=True)
+    profiles = materialize(found.groupBy("is_own", "counterparty").pivot("measure", list(MIN_SPREADS)).agg(figures))
+    overall = profiles.filter("NOT is_own").select(F.struct(*MIN_SPREADS)).scalar()
+
+    def blended(name: str, quantile: str) -> str:
+        weighted = f"zeroifnull({name}.{quantile} * {name}.total_weight) + overall.{name}.{quantile} * {PRIOR_FILLS}"
+        return f"({weighted}) / (zeroifnull({name}.total_weight) + {PRIOR_FILLS})"
+
+    spreads = (
+        f"greatest(({blended(name, 'high')} - {blended(name, 'low')}) / 2, {least}) AS {name}_spread"
+        for name, least in MIN_SPREADS.items()
     )
+    middles = (f"{blended(name, 'middle')} AS {name}_middle" for name in MIN_SPREADS)
+    return profiles.filter("is_own").withColumn("overall", overall).selectExpr("counterparty", *middles, *spreads)
 
 
 def _product_scores(fills: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.statistics import quantile_sql
 from tieout.plans.joins import lookup_join
+from tieout.plans.quantiles import quantiles
 from tieout.schemas import REPORT_KEY
 
 # A day sets its own price level if it has this many trades. A thinner one goes by the trading days around it.
@@ -21,9 +21,9 @@ def with_price_premium(fills: DataFrame) -> DataFrame:
     key = ("product", "trade_date")
     # Each trade has one vote, so that a mistyped trade of many fills cannot set the day's level.
     trades = fills.groupBy(*key, "source_id").agg(F.expr("DOUBLE(avg(price)) AS price"))
-    days = trades.groupBy(*key).agg(F.expr(quantile_sql("price")).alias("price"), F.count("price").alias("trades"))
+    days = fills.select(*key).distinct().join(quantiles(trades, key, "price", price=0.5), list(key), "left")
     nearby = Window.partitionBy("product").orderBy("trade_date").rowsBetween(-NEARBY_DAYS, NEARBY_DAYS)
-    own_level = F.when(F.col("trades") >= MIN_TRADES_PER_DAY, F.col("price"))
+    own_level = F.when(F.col("total_weight") >= MIN_TRADES_PER_DAY, F.col("price"))
     level = F.round(F.coalesce(own_level, F.percentile("price", 0.5).over(nearby)), 6)
     premium = "IF(price = usual_price, 0, try_divide(price - usual_price, abs(price) + abs(usual_price)))"
     return lookup_join(fills, days.select(*key, level.alias("usual_price")), key).withColumn("premium", F.expr(premium))

@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.statistics import quantile_sql
 from tieout.plans.joins import lookup_join
+from tieout.plans.quantiles import quantiles
 from tieout.plans.staging import materialize, measure
 from tieout.schemas import FILL_KEY
 
@@ -35,18 +35,13 @@ def fit_tariffs(fills: DataFrame) -> DataFrame:
         .groupBy(*_TARIFF)
         .agg(F.expr("max_by(size, struct(fills, size)) AS size"))
     )
-    anchors = (
-        lookup_join(charges, commonest, (*_TARIFF, "size"), "left_semi")
-        .groupBy(*_TARIFF, F.col("size").alias("anchor_size"))
-        .agg(F.expr(quantile_sql("fee", weight="count")).alias("anchor_fee"))
-    )
-    return (
-        lookup_join(charges, anchors, _TARIFF)
-        .withColumn("slope", F.expr("try_divide(fee - anchor_fee, size - anchor_size)"))
-        .groupBy(*_TARIFF, "anchor_size", "anchor_fee")
-        .agg(F.zeroifnull(F.expr(quantile_sql("slope", weight="count"))).alias("unit_fee"))
-        .selectExpr(*_TARIFF, "anchor_fee - unit_fee * anchor_size AS flat_fee", "unit_fee")
-    )
+    of_commonest = lookup_join(charges, commonest, (*_TARIFF, "size"), "left_semi")
+    medians = quantiles(of_commonest, (*_TARIFF, "size"), "fee", "count", anchor_fee=0.5)
+    anchors = measure(medians.selectExpr(*_TARIFF, "size AS anchor_size", "anchor_fee"))
+    slope = "try_divide(fee - anchor_fee, size - anchor_size)"
+    slopes = quantiles(lookup_join(charges, anchors, _TARIFF), _TARIFF, slope, "count", unit_fee=0.5)
+    lines = anchors.rows.join(slopes, list(_TARIFF), "left").fillna(0, ["unit_fee"])
+    return lines.selectExpr(*_TARIFF, "anchor_fee - unit_fee * anchor_size AS flat_fee", "unit_fee")
 
 
 def predict_fees(ledger: DataFrame, cutoff: date) -> DataFrame:
