@@ -72,6 +72,15 @@ def test_each_way_of_splitting_a_trade_is_found_and_the_culprits_remain(spark):
     }
 
 
+def test_two_rows_that_add_up_to_one_are_found_among_strays(spark):
+    fills = [fill(f"T{number}", 1, quantity, 1) for number, quantity in enumerate([100, 3, 7, 200])]
+    transactions = [transaction(f"y{number}", quantity, 2) for number, quantity in enumerate([50, 4, 90, 5])]
+    rows = entries_of(*sides(spark, [*fills, fill("U", 1, 9, 2)], [transaction("x", 10, 1), *transactions]))
+    found = values(balanced_groups(rows).filter("outcome != 'UNBALANCED'"), "outcome", "group_id", "source_id")
+    groups = {"x": ("T1", "T2", "x"), "y1": ("U", "y1", "y3")}
+    assert found == [("TWO TO ONE", group, member) for group, members in groups.items() for member in members]
+
+
 def test_groups_balance_and_every_row_of_every_break_appears_once(spark, mixed_data):
     found = matching.split_fill_matching(spark, mixed_data).toArrow()
     behind_breaks = expected("break_drilldown", mixed_data)

@@ -1,6 +1,6 @@
 """Inside a break: the groups of fills and transactions that balance, and the rows that are left to cause the gap.
 
-Trying every subset is out of reach for any group of size, so four rules look for the ways in which trades are
+Trying every subset is out of reach for any group of size, so five rules look for the ways in which trades are
 split in practice. Each is a sort or an aggregation and treats a break of any size alike.
 """
 
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.trades import is_mismatch
 from tieout.operators.breaks import break_entries
-from tieout.operators.pairing import lay_end_to_end, link_in_passes, links_of_lumps, pair_up
+from tieout.operators.pairing import EXACT_KEY, lay_end_to_end, link_in_passes, links_of_lumps, pair_up
 from tieout.operators.report import BOOKING_ORDER, is_fill
-from tieout.plans.groups import Groups, least_of
+from tieout.plans.groups import Groups, greatest_of, least_of
 from tieout.plans.joins import lookup_join
 from tieout.plans.staging import materialize
 from tieout.rules import DEFAULT_RULES, Rules
@@ -33,6 +33,7 @@ def balanced_groups(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     - ``WHOLE TRADE``: one transaction covers a trade's remaining fills, at their average price.
     - ``RUNNING TOTAL``: at one price, both sides' running quantities meet, in booking order.
     - ``ALL BUT ONE``: at one price, everything left balances once a single row is set aside.
+    - ``TWO TO ONE``: at one price, two neighbours in booking order or in size add up to a row of the other side.
     - ``UNBALANCED``: the row is in no group. The ``gap_quantity`` and ``gap_value`` of these rows add up to the
       break's differences, apart from how the grouped fills' stored values were rounded.
     """
@@ -41,6 +42,7 @@ def balanced_groups(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
         "WHOLE TRADE": partial(_whole_trades, rules=rules),
         "RUNNING TOTAL": _running_totals,
         "ALL BUT ONE": _all_but_one,
+        "TWO TO ONE": _two_to_one,
     }
     rows = materialize(break_entries(entries, rules))
     # A fill without a price, or whose stored value is not its price times its quantity, is itself a cause.
@@ -111,3 +113,38 @@ def _all_but_one(entries: DataFrame) -> DataFrame:
     )
     others = F.when(booking != F.col("odd"), F.col("link"))
     return lookup_join(entries, set_aside, LEVEL_KEY, "left").select(*entries.columns, others.alias("link"))
+
+
+def _two_to_one(entries: DataFrame) -> DataFrame:
+    """Each row is offered alone and with each of its neighbours, so the candidates stay in proportion to the rows.
+
+    A row that several matches claim goes to the first, and a match stands if it gets all three of its rows.
+    """
+    side_key, booking = (*LEVEL_KEY, "side"), F.struct(*BOOKING_ORDER)
+    groups = Groups.of(entries, side_key)
+
+    def neighbours(*order: str) -> DataFrame:
+        previous = greatest_of(F.struct(F.struct(*order).alias("place"), booking.alias("row"), "quantity"))
+        paired = groups.with_preceding(entries, order, previous=previous).filter("previous IS NOT NULL")
+        both = F.sort_array(F.array("previous.row", booking))
+        return paired.select(*side_key, F.expr("quantity + previous.quantity AS quantity"), both.alias("rows"))
+
+    twos = (
+        neighbours(*BOOKING_ORDER)
+        .union(neighbours("quantity", *BOOKING_ORDER))
+        .groupBy(*side_key, "quantity", F.col("rows")[0])
+        .agg(F.min("rows").alias("rows"))
+        .select(*EXACT_KEY, "rows", is_fill().alias("splits_fills"))
+    )
+    ones = entries.select(*EXACT_KEY, F.array(booking), ~is_fill())
+    lumps = twos.union(ones).withColumn("first", F.col("rows")[0]).select("*", "first.*")
+    standing = (
+        pair_up(materialize(lumps), (*EXACT_KEY, "splits_fills"))
+        .filter("link IS NOT NULL")
+        .select(F.inline("rows"), F.struct("link", "quantity").alias("match"))
+        .groupBy(*BOOKING_ORDER)
+        .agg(F.min("match").alias("match"))
+        .withColumn("claimed", F.count("*").over(Window.partitionBy("match")))
+        .filter("claimed = 3")
+    )
+    return lookup_join(entries, standing.select(*BOOKING_ORDER, "match.link"), BOOKING_ORDER, "left")
