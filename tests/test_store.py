@@ -4,6 +4,7 @@ import re
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -29,17 +30,27 @@ def test_a_table_that_was_never_written_is_empty(spark, location):
     assert (table.dtypes, table.count()) == (list(SCORES.schema.items()), 0)
 
 
-def test_upserts_replace_by_key_and_old_versions_stay_readable(spark, location, rows):
+def test_upserts_replace_by_key(spark, location, rows):
     for scores in ({"a": 1, "b": 1, None: 1}, {"b": 2, None: 2, "c": 2}, {"b": None}):
         Store(spark, location).commit(SCORES.upsert(rows(scores)))
     store = Store(spark, location)
     assert values(store.read(SCORES)) == [(None, 2), ("a", 1), ("b", None), ("c", 2)]
     assert values(store.look_up(SCORES, rows({"b": 0, None: 0, "z": 0}))) == [(None, 2, None), ("b", None, None)]
-    assert values(Store(spark, location, version=1).read(SCORES)) == [(None, 1), ("a", 1), ("b", 1)]
+
+
+def test_a_lookup_pushes_the_range_of_its_keys_into_the_scan(spark, location, rows, capsys):
+    store = Store(spark, location)
+    store.commit(SCORES.append(rows(dict.fromkeys("gfedcba", 1)).coalesce(1)))
+    assert [row.name for row in store.read(SCORES).collect()] == list("abcdefg")
+    found = store.look_up(SCORES, rows({"b": 0, "d": 0}))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(name,b), LessThanOrEqual(name,d)" in capsys.readouterr().out
+    assert values(found, "name") == [("b",), ("d",)]
+    assert store.look_up(SCORES, rows({})).isEmpty()
 
 
 def test_small_writes_are_merged_without_rewriting_the_bulk(spark, location, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 1)
+    monkeypatch.setattr(store_module, "MERGED_PARTS", 2)
     store = Store(spark, location)
     for name in "aba":
         written = rows({name: store.version}).withColumn("origin", F.lit("feed"))
@@ -51,6 +62,17 @@ def test_small_writes_are_merged_without_rewriting_the_bulk(spark, location, row
         assert sorted(folder.name[0] for folder in {Path(name).parent for name in table.inputFiles()}) == ["1", "3"]
 
 
+def test_many_commits_rewrite_each_row_only_a_few_times(spark, location, rows, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_PARTS", 3)
+    store = Store(spark, location)
+    for number in range(28):
+        store.commit(NOTES.append(rows({"a": number})))
+        assert len({Path(name).parent for name in store.read(NOTES).inputFiles()}) <= 7
+    assert values(store.read(NOTES), "score") == [(number,) for number in range(28)]
+    written = sum(pq.read_metadata(file).num_rows for file in Path(location).glob("notes/*/*.parquet"))
+    assert written == 28 + 6 * 3 + 2 * 9 + 27
+
+
 def test_a_compacted_bulk_is_never_shuffled_again(spark, location, rows, as_if_huge, capsys):
     table = replace(SCORES, key_has_nulls=False)
     store = Store(spark, location)
@@ -68,7 +90,7 @@ def test_a_compacted_bulk_is_never_shuffled_again(spark, location, rows, as_if_h
     whole, some = store.read(table), store.look_up(table, rows({"a": 0, "b": 0})).drop("origin")
     for result in (whole, some):
         result.explain()
-        join_to_scan = re.search(r"ShuffledHashJoin.*?Bucketed: true", capsys.readouterr().out, re.DOTALL)[0]
+        join_to_scan = re.search(r"Join .*?Bucketed: true", capsys.readouterr().out, re.DOTALL)[0]
         assert "Exchange" not in join_to_scan
     assert values(whole) == [("a", 1), ("b", 2), ("c", 1), ("d", 2)]
     assert values(some) == [("a", 1), ("b", 2)]

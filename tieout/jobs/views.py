@@ -2,12 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+from tieout.filesystem import FileSystem
 from tieout.operators.report import report_sql
 from tieout.rules import DEFAULT_RULES, Rules
-from tieout.sources.store import Store
+from tieout.sources.store import Store, after_each_commit
 from tieout.sources.tables import LEDGER, TRANSACTIONS
 
-REPORT_VIEW = "reconciliation_report"
+REPORT_VIEW = "recon_report"
 
 
 def parquet_table(path: str) -> str:
@@ -34,8 +35,19 @@ def publish_report(
 
 
 def publish_store(spark: SparkSession, location: str, rules: Rules = DEFAULT_RULES) -> None:
-    """Publish both sides of a store, as of its newest commit, under their own names, and the report over them."""
-    store = Store(spark, location)
-    for table in (LEDGER, TRANSACTIONS):
-        store.read(table).createOrReplaceTempView(table.name)
+    """Publish both sides of a store under their own names, and the report over them.
+
+    Whenever a job or stream of this application commits to the store, the sides are published again. To see what
+    another application has loaded, call this once more.
+    """
+    folder = FileSystem(spark, location).absolute(location)
+
+    def publish_sides(committed_to: str) -> None:
+        if committed_to == folder:
+            store = Store(spark, folder)
+            for table in (LEDGER, TRANSACTIONS):
+                store.read(table).createOrReplaceTempView(table.name)
+
+    publish_sides(folder)
+    after_each_commit[spark] = publish_sides
     publish_report(spark, rules=rules)

@@ -10,6 +10,8 @@ from tieout.functions.trades import total
 from tieout.operators.fills import NUMBER_FIELDS, READERS, field_fault_sql
 from tieout.operators.report import exchange_entries
 from tieout.plans.groups import Groups, least_of
+from tieout.plans.joins import absent_from
+from tieout.plans.staging import materialize
 from tieout.rules import BANK, EXCHANGE
 from tieout.schemas import FILL_FIELDS, FILL_KEY
 
@@ -56,7 +58,7 @@ def late_arrivals(ledger: DataFrame, transactions: DataFrame, fills: DataFrame,
 
     def lags(side: str, sent: DataFrame, stored: DataFrame, key: list[str], order: str, day: str) -> DataFrame:
         first = sent.groupBy(*key).agg(F.expr(f"min_by(datediff(DATE(received_at), DATE({day})), {order}) AS lag_days"))
-        return first.join(stored, key, "left_anti").select(F.lit(side).alias("side"), "lag_days")
+        return absent_from(materialize(first), stored, key).select(F.lit(side).alias("side"), "lag_days")
 
     counts = (
         lags(BANK, fills, ledger, list(FILL_KEY), "arrival_no", "trade_date_aest")

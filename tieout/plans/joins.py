@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.groups import Groups, join_null_safe, shuffle_partitions
@@ -24,6 +24,27 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str]
     return salted_join(rows, staged.rows.hint(strategy), Groups.of(rows, keys), how)
 
 
+def within_key_bounds(wanted: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that every key of ``wanted`` meets, and by which a scan can skip what is sorted by key."""
+    # The bounds travel as text, which no time zone can shift.
+    extremes = (f"struct(STRING(min({key})), STRING(max({key})), bool_or({key} IS NULL))" for key in keys)
+    condition = F.lit(True)
+    for key, (low, high, has_null) in zip(keys, wanted.selectExpr(*extremes).first()):
+        between = F.col(key).between(*(F.lit(bound).cast(wanted.schema[key].dataType) for bound in (low, high)))
+        condition &= between | F.isnull(key) if has_null else between
+    return condition
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key is not ``stored``.
+
+    Spark cannot broadcast the left side of an anti join. Narrowing the stored keys first lets few rows pass a large
+    table without shuffling it.
+    """
+    known = stored.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    return rows.join(known, list(keys), "left_anti")
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, groups: Groups, how: str = "inner") -> DataFrame:
     """Spread the rows of each hot group over all partitions, and send its one lookup row to each of them."""
     if not groups.hot:

@@ -24,7 +24,7 @@ MONTH_STARTS = tuple(date(2025, month, 1) for month in range(1, 13))
 
 
 def recon_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the bank and the exchange disagree, and by how much. Also publishes the view ``reconciliation_report``."""
+    """Where the bank and the exchange disagree, and by how much. Also publishes the view ``recon_report``."""
     data = Dataset(spark, data_dir)
     _publish(data)
     return report.build_report(*data.sides)

@@ -23,11 +23,16 @@ from pyspark.sql import functions as F
 
 from tieout.filesystem import FileSystem
 from tieout.plans.groups import join_null_safe, shuffle_partitions
+from tieout.plans.joins import within_key_bounds
 from tieout.plans.staging import side_by_side
 from tieout.schemas import Schema, conform, ddl
 
-# More appends or upserts than this are merged into one. The bulk of a table is rewritten only by ``compact``.
-MAX_PARTS = 16
+# This many small writes are merged into one part, this many of those parts into one, and so on. A row is thus
+# rewritten a logarithmic number of times. The bulk of a table is rewritten only by ``compact``.
+MERGED_PARTS = 8
+
+# For each session that has published views, what it wants called with the location of every commit.
+after_each_commit: dict[SparkSession, Callable[[str], None]] = {}
 
 
 @dataclass(frozen=True)
@@ -69,28 +74,32 @@ class Write(NamedTuple):
 
 
 class _Folders(NamedTuple):
-    """What a commit lists for a table. ``buckets`` is 0 unless the bulk is bucketed by key."""
+    """What a commit lists for a table. ``buckets`` is 0 unless the bulk is bucketed by key.
+
+    The two counts say how many writes the parts after the bulk stand for.
+    """
 
     bulk: str | None = None
     buckets: int = 0
     appends: Sequence[str] = ()
     upserts: Sequence[str] = ()
+    append_count: int = 0
+    upsert_count: int = 0
     written_in: int = 0
 
 
 class Store:
-    """The tables at ``location`` as of one commit: the newest, unless ``version`` names an earlier one.
+    """The tables at ``location`` as of its newest commit.
 
     ``notes`` are small values, such as a stream's position, that must change in step with the tables. Like
     prepared writes, changes to them take effect with the next commit.
     """
 
-    def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
         self._files = FileSystem(spark, location)
-        if version is None:
-            version = _last_number(lambda number: self._files.exists(self._commit_path(number)))
+        version = _last_number(lambda number: self._files.exists(self._commit_path(number)))
         commit = json.loads(self._files.read_text(self._commit_path(version))) if version else {}
         self.version = version
         self.notes: dict[str, Any] = commit.get("notes", {})
@@ -111,10 +120,14 @@ class Store:
         return self._rows(table, self._prepared.get(table.name, self._folders(table))).selectExpr(*table.schema)
 
     def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The committed rows, with their bookkeeping, whose key occurs in ``wanted``."""
+        """The committed rows, with their bookkeeping, whose key occurs in ``wanted``.
+
+        Files are sorted by key, and the scan skips whatever lies outside the range of the wanted keys.
+        """
         folders = self._folders(table)
         # The keys are picked out before versions are compared, so only the wanted rows are aggregated.
         versions = _numbered([self._originals(table, folders), *self._upserts(table, folders)])
+        versions = versions.filter(within_key_bounds(wanted, table.key))
         found = _join_keys(versions, wanted.select(*table.key).distinct(), table, folders, "left_semi")
         return (_latest(found, table.key) if folders.upserts else found).selectExpr(*table.stored_schema)
 
@@ -147,6 +160,9 @@ class Store:
         content = json.dumps({"tables": listed, "notes": self.notes}, indent=1)
         self._files.publish(self._commit_path(self.version + 1), content.encode())
         self.version, self._committed, self._prepared = self.version + 1, tables, {}
+        for session, republish in list(after_each_commit.items()):
+            if session.sparkContext is self.spark.sparkContext:
+                republish(self._files.absolute(self.location))
 
     def compact(self, table: Table) -> None:
         """With the next commit, have a keyed table written whole again, in one bucket per shuffle partition.
@@ -172,22 +188,31 @@ class Store:
         if mode == "replace" or not folders.bulk:
             folders = _Folders(folder)
         elif mode == "append":
-            folders = folders._replace(appends=[*folders.appends, folder])
+            count = folders.append_count + 1
+            parts = self._merged(table, [*folders.appends, folder], count, lambda last: self._scan(table, *last))
+            folders = folders._replace(appends=parts, append_count=count)
         else:
-            folders = folders._replace(upserts=[*folders.upserts, folder])
-
-        if len(folders.appends) > MAX_PARTS:
-            folders = folders._replace(appends=[self._save(table, self._scan(table, *folders.appends))])
-        if len(folders.upserts) > MAX_PARTS:
-            merged = _latest(_numbered(self._upserts(table, folders)), table.key)
-            folders = folders._replace(upserts=[self._save(table, merged)])
+            count = folders.upsert_count + 1
+            parts = self._merged(table, [*folders.upserts, folder], count, partial(self._latest_of, table))
+            folders = folders._replace(upserts=parts, upsert_count=count)
         self._set(table, folders._replace(written_in=self.version + 1))
         return self._scan(table, folder)
 
+    def _merged(self, table: Table, parts: list[str], writes: int, read: Callable[[list[str]], DataFrame]) -> list[str]:
+        """Merge the newest parts as the digits of ``writes`` carry over, so that only parts of like size meet."""
+        due = 1
+        while writes % MERGED_PARTS == 0:
+            due, writes = due + MERGED_PARTS - 1, writes // MERGED_PARTS
+        return parts if due == 1 else [*parts[:-due], self._save(table, read(parts[-due:]))]
+
+    def _latest_of(self, table: Table, parts: list[str]) -> DataFrame:
+        return _latest(_numbered([self._scan(table, part) for part in parts]), table.key)
+
     def _save(self, table: Table, rows: DataFrame) -> str:
         absent = {name: F.lit(None) for name in table.bookkeeping if name not in rows.columns}
         folder = self.new_folder(table.name)
-        conform(rows.withColumns(absent), table.stored_schema).write.parquet(self._path(folder))
+        rows = conform(rows.withColumns(absent), table.stored_schema)
+        (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(self._path(folder))
         return folder
 
     def _set(self, table: Table, folders: _Folders) -> None:
@@ -243,8 +268,8 @@ def _catalog_name(folder: str) -> str:
 
 def _join_keys(rows: DataFrame, keys: DataFrame, table: Table, folders: _Folders, how: str) -> DataFrame:
     if folders.buckets:
-        # Each task holds just its own bucket's share of the keys, and the bulk need not be sorted.
-        keys = keys.repartition(folders.buckets, *table.key).hint("shuffle_hash")
+        # The keys go to their buckets. Spark chooses the join by their size.
+        keys = keys.repartition(folders.buckets, *table.key)
     return join_null_safe(rows, keys, table.key, how) if table.key_has_nulls else rows.join(keys, list(table.key), how)
 
 

@@ -20,7 +20,7 @@ from tieout.sources.store import Store, Table
 
 _FILL = pick(schemas.LEDGER_COLUMNS, FILL_KEY)
 _RECORD = {"file_id": "bigint", "file_path": "string", "record_no": "bigint", "received_at": "timestamp_ntz"}
-_RECORD_KEY = ("file_path", "record_no")
+_RECORD_KEY = ("file_id", "file_path", "record_no")
 _ARRIVALS = {"first_arrival_no": "bigint", "last_arrival_no": "bigint"}
 _LONE_SIDE = {"lone_side": "string"}
 
@@ -39,6 +39,19 @@ INCOMPLETE_RECORDS = Table(
     {**_RECORD, "fill_ref": "string", "missing_price": "boolean", "missing_quantity": "boolean", "warning": "string"},
     _RECORD_KEY,
 )
+WORK_LIST = Table(
+    "work_list",
+    {
+        "side": "string",
+        "row_no": "bigint",
+        "received_at": "timestamp_ntz",
+        "source_id": "string",
+        "fill_sequence": "int",
+        "outcome": "string",
+        "raw_fields": "string",
+        "reasons": "string",
+    },
+)
 
 # What the loads did.
 FILE_RUNS = Table(
@@ -55,7 +68,9 @@ FILE_RUNS = Table(
         "status": "string",
     },
 )
-FILL_RECEIPTS = Table("fill_receipts", {"arrival_no": "bigint", **_FILL, "is_applied": "boolean", "run_no": "int"})
+FILL_RECEIPTS = Table(
+    "fill_receipts", {"arrival_no": "bigint", **_FILL, "is_applied": "boolean", "run_no": "int"}, ("arrival_no",)
+)
 FILL_HISTORY = Table(
     "fill_history",
     {
@@ -74,7 +89,7 @@ REPORT = Table("report", schemas.REPORT_COLUMNS, REPORT_KEY, _LONE_SIDE, key_has
 REPORT_REFS = Table(
     "report_refs", {**MATCH_COLUMNS, "side": "string", "page_no": "bigint", "ref_count": "bigint", "refs": "string"}
 )
-ALERTS = Table("critical_alerts", schemas.ALERT_COLUMNS)
+ALERTS = Table("critical_alerts", {**schemas.ALERT_COLUMNS, "log_text": "string", "risk_text": "string"})
 SUMMARY = Table("summary", schemas.SUMMARY_COLUMNS)
 DIGEST = Table(
     "digest",
@@ -141,7 +156,7 @@ HOURLY_TOTALS = Table(
 )
 
 # What the streams remember between pieces.
-SEEN_IDS = Table("seen_ids", {"unique_id": "string"})
+SEEN_IDS = Table("seen_ids", {"unique_id": "string"}, ("unique_id",))
 WAITING_FILLS = Table("waiting_fills", schemas.FILL_FEED)
 WAITING_MESSAGES = Table("waiting_messages", schemas.MESSAGE_FEED)
 
@@ -165,6 +180,21 @@ MODEL_SCORES = Table(
     ("model",),
 )
 
+# The tables that loads and streams look keys up in, or change a few rows at a time.
+COMPACTED = (
+    LEDGER,
+    TRANSACTIONS,
+    REPORT,
+    LIVE_REPORT,
+    HOURLY_TOTALS,
+    SEEN_IDS,
+    FILL_RECEIPTS,
+    REJECTED_FILLS,
+    REJECTED_MESSAGES,
+    REJECTED_RECORDS,
+    INCOMPLETE_RECORDS,
+)
+
 
 def read_table(spark: SparkSession, location: str, table: Table) -> DataFrame:
     """Read a table from the store at ``location``, or from plain Parquet there. Fails if it is not found."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.operators.feed_monitors import add_to_hours, unpriced_episodes
 from tieout.operators.fills import accepted, check_fills
 from tieout.operators.messages import check_messages, new_transactions
+from tieout.plans.joins import within_key_bounds
 from tieout.plans.staging import materialize
 from tieout.schemas import FILL_FEED, FILL_KEY, MESSAGE_FEED
 from tieout.sources.store import Store
@@ -44,7 +45,8 @@ def start_hourly_totals(
 
     def prepare(store: Store, piece: DataFrame) -> None:
         messages = materialize(accepted(check_messages(piece)).select(*MESSAGE_FEED))
-        unseen = materialize(new_transactions(store.read(SEEN_IDS), messages))
+        seen = store.read(SEEN_IDS).filter(within_key_bounds(messages, SEEN_IDS.key))
+        unseen = materialize(new_transactions(seen, messages))
         store.prepare(SEEN_IDS.append(unseen), HOURLY_TOTALS.upsert(add_to_hours(store.read(HOURLY_TOTALS), unseen)))
 
     return commit_each_piece(stream_feed(spark, path, MESSAGE_FEED, pacing), location, "hourly_totals", prepare, pacing)
