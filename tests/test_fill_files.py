@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.building import BOM, HEADER, csv_line
 from tests.comparing import assert_same_rows, values
@@ -53,6 +54,30 @@ def test_a_line_of_endless_fields_is_just_corrupt(spark, deliver):
     assert values(read_fill_files(spark, inbox).records(), "record_no", "is_corrupt") == [(1, True), (2, False)]
 
 
+def test_a_very_wide_file_loads_and_leaves_other_files_alone(spark, deliver):
+    deliver("wide.csv", "extra;" * 25_000 + HEADER, '"";' * 25_000 + csv_line(counterparty="WIDE"), csv_line())
+    inbox = deliver("plain.csv", HEADER, csv_line(), csv_line(counterparty='"' + ';""' * 25_000 + '"'))
+    found = values(read_fill_files(spark, inbox).records(), "file_id", "record_no", "is_corrupt", "counterparty")
+    assert [row[2:] for row in found] == [(False, "WIDE"), (True, None), (False, "ACME"), (False, ';"' * 25_000)]
+
+
+def test_only_the_first_line_can_be_a_header(spark, deliver):
+    deliver("late.csv", "a note", HEADER, csv_line())
+    inbox = deliver("twice.csv", HEADER, "remark;" + HEADER, csv_line())
+    found = values(read_fill_files(spark, inbox).records(), "file_id", "record_no", "is_corrupt")
+    assert [row[1:] for row in found] == [(1, True), (2, True), (1, True), (2, False)]
+
+
+def test_two_deliveries_under_one_name_keep_both_their_findings(spark, deliver, location):
+    for day, trade in enumerate(("MON", "TUE"), 1):
+        inbox = deliver("today.csv", HEADER, f"broken on {trade}", csv_line(trade_number=trade, price=""))
+        os.utime(f"{inbox}/today.csv", (0, 86_400 * day))
+        ingest_fill_files(spark, inbox, location)
+    store = Store(spark, location)
+    assert values(store.read(REJECTED_RECORDS), "line") == [("broken on MON",), ("broken on TUE",)]
+    assert values(store.read(INCOMPLETE_RECORDS), "fill_ref") == [("MON-1",), ("TUE-1",)]
+
+
 def test_a_file_split_over_many_tasks_keeps_its_numbering(spark, deliver):
     inbox = deliver("large.csv", HEADER, *(csv_line(fill_sequence=str(n)) + "\n" * (n % 2) for n in range(1, 2001)))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "8k"):
@@ -62,8 +87,8 @@ def test_a_file_split_over_many_tasks_keeps_its_numbering(spark, deliver):
 
 def test_one_long_file_is_parsed_by_many_tasks(spark, deliver):
     inbox = deliver("long.csv", HEADER, *(csv_line(fill_sequence=str(n)) for n in range(1, 12_001)))
-    records = read_fill_files(spark, inbox).records()
-    assert records.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    records = read_fill_files(spark, inbox).records(lambda parsed: parsed.withColumn("task", F.spark_partition_id()))
+    assert records.select("task").distinct().count() == spark.sparkContext.defaultParallelism
     assert records.filter("record_no = fill_sequence").count() == 12_000
 
 

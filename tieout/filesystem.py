@@ -2,7 +2,19 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def scanned_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file behind a scan. Unlike any of Spark's sources, this shows empty files too.
+
+    The listing that Spark has already made for the scan is dealt to tasks as it is, without passing through Python.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    dealt = spark._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(names))
+    listed = spark._jsparkSession.createDataset(dealt.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr("regexp_replace(value, '^([^:/]+):///', '$1:/') AS file_path")
 
 
 class FileSystem:
@@ -35,14 +47,18 @@ class FileSystem:
 
     def publish(self, path: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. Raises ``FileExistsError`` if the name is taken."""
-        draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{path}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._path(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists(path) or not self._files.rename(draft, self._path(path)):
-            raise FileExistsError(path)
+        self.rename(draft, path)
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder another name. Raises ``FileExistsError`` if that is taken."""
+        if self.exists(new_path) or not self._files.rename(self._path(path), self._path(new_path)):
+            raise FileExistsError(new_path)
 
 
 class TemporaryFolder(FileSystem):

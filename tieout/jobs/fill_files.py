@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.jobs.checks import LoadCounts, stage_checked
+from tieout.jobs.checks import LoadCounts, count_checked
 from tieout.operators.chunks import CHUNK_SIZE, FAILED, RECORD_ORDER, committed_records, file_outcomes, file_runs
 from tieout.operators.fills import accepted, check_records, incomplete, rejected
 from tieout.operators.ledger import upsert
@@ -23,8 +23,8 @@ def ingest_fill_files(spark: SparkSession, input_path: str, location: str, *, st
     commit. With ``strict``, one invalid record fails the whole load instead. Fails if the input path is missing.
     Loading the same files again changes nothing.
     """
-    records = read_fill_files(spark, input_path).records()
-    checked, counts = stage_checked(check_records(records), "records", strict=strict)
+    checked = read_fill_files(spark, input_path).records(check_records)
+    counts = count_checked(checked, "records", strict=strict)
     store = Store(spark, location)
     store.commit(*record_writes(store, checked, accepted(checked)))
     return counts
@@ -38,7 +38,7 @@ def ingest_in_chunks(spark: SparkSession, input_path: str, location: str, chunk_
     ``file_runs``, one row per file, whose ``status`` tells which runs failed.
     """
     files = read_fill_files(spark, input_path)
-    checked, _ = stage_checked(check_records(files.records()), "records")
+    checked = files.records(check_records)
     outcomes = file_outcomes(checked, chunk_size)
     committed = committed_records(checked, outcomes)
 

@@ -2,14 +2,17 @@
 
 Spark's CSV source binds one schema to all files by position and does not number rows, but here every file has
 its own header and later records correct earlier ones. So the files are scanned as lines, which lets Spark
-split a large file over many tasks, and each line goes through Spark's CSV parser with its own file's layout.
+split a large file over many tasks, and each line is split by itself and bound by its own file's header.
 No type is inferred: the result always has the declared fill fields, as text.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tieout.filesystem import scanned_files
 from tieout.plans.joins import lookup_join
 from tieout.plans.staging import materialize, measure
 from tieout.schemas import FILL_FIELDS
@@ -17,14 +20,8 @@ from tieout.schemas import FILL_FIELDS
 SEPARATOR = ";"
 CSV_DIALECT = {"sep": SEPARATOR, "quote": '"', "escape": '"'}
 
-# No line holds a line feed. Added as one more field, it shows where the line's own fields end.
-END_MARK = "\n"
-
-# The parser takes this character for the end of its input, so it passes through as two line feeds.
-RESERVED, STAND_IN = "\uffff", "\n\n"
-
-# Spark's parser fails the job on a line of over 20,480 fields, so lines that could have as many count as corrupt.
-MAX_FIELDS = 20_000
+# A field in quotes, inner quotes doubled, or else whatever stands before the next separator.
+FIELD = f'("(?:[^"]++|"")*+"|[^{SEPARATOR}]*+){SEPARATOR}'
 
 # The fewest lines that are worth a task of their own.
 MIN_TASK_LINES = 5_000
@@ -41,51 +38,39 @@ class FillFiles:
     """A set of fill files, given by their ``lines`` straight from ``scan_lines``."""
 
     def __init__(self, lines: DataFrame) -> None:
-        self._scan = lines
-        # Line ids hold only within one scan, so the scan is written out before anything refers to them.
-        self._lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
-        self._blocks = measure(
-            _blocks(self._lines),
-            width=f"greatest(max(size(split(header, '{SEPARATOR}'))), {len(FILL_FIELDS)})",
-            all_lines="zeroifnull(sum(line_count))",
-            most_lines="zeroifnull(max(line_count))",
+        # Line ids hold only within one scan, so those of one pass are never compared with those of another.
+        self._lines = lines.withColumn("line_id", F.monotonically_increasing_id())
+        self._layouts = measure(
+            _layouts(_headers(self._lines)),
+            all_lines="zeroifnull(sum(all_lines))",
+            most_lines="zeroifnull(max(most_lines))",
         )
 
-    def records(self) -> DataFrame:
-        """One row per record, with its fields bound by header name.
+    def records(self, check: Callable[[DataFrame], DataFrame] = lambda records: records) -> DataFrame:
+        """One row per record, with its fields bound by header name. The rows are staged once, after ``check``.
 
         The columns are ``file_id``, ``file_path`` and ``record_no`` (together the order of arrival), ``received_at``,
         the ``line`` as written, ``is_corrupt``, and the fill fields. A corrupt record does not fit its header, or
-        its header lacks a fill field; its fields are all null.
+        its header lacks a fill field; its fields are all null. ``check`` must keep every row and its other columns.
         """
-        width = self._blocks.figures["width"]
-        layouts = self._blocks.narrowed(_layouts(self._blocks.rows, width))
-        # Padded to the common width, a record ends in the last column exactly if it has its header's field count.
-        padded = F.expr(f"line || repeat('{SEPARATOR}', {width} - field_count)")
-        return (
-            lookup_join(self._balanced_lines().drop("modified_micros"), layouts, _BLOCK)
-            .withColumn("record_no", F.expr("line_id + id_to_record_no"))
-            .filter("record_no > 0")
-            .withColumn("fields", _fields(padded, width))
-            .withColumn("is_corrupt", ~F.get("fields", width).eqNullSafe(END_MARK))
-            .selectExpr(
-                *("file_id", "file_path", "record_no", "received_at", "line", "is_corrupt"),
-                *(f"IF(is_corrupt, NULL, get(fields, {field}_index)) AS {field}" for field in FILL_FIELDS),
-            )
+        bound = (
+            lookup_join(self._balanced_lines(), self._layouts, ["file_path"])
+            .withColumn("fields", _fields("line"))
+            .withColumn("is_corrupt", F.expr("NOT size(fields) <=> field_count"))
+            .withColumns({field: F.expr(f"IF(is_corrupt, NULL, get(fields, {field}_index))") for field in FILL_FIELDS})
+            .select(*_BLOCK, "line_id", "file_id", "received_at", "line", "is_corrupt", *map(_unquoted, FILL_FIELDS))
         )
+        return _numbered(materialize(check(bound)))
 
     def listing(self) -> DataFrame:
         """One row per file, empty ones too: ``file_id``, ``file_path`` and ``has_header``."""
-        headed = self._blocks.rows.selectExpr("file_path", "file_id", "true AS has_header").distinct()
-        # A file without any line is known only to Spark's own listing.
-        names = "\n".join(name.replace(":///", ":/", 1) for name in self._scan.inputFiles())
-        listed = self._scan.sparkSession.tvf.explode(F.split(F.lit(names), "\n")).toDF("file_path")
-        empty = listed.filter("file_path != ''").join(headed, "file_path", "left_anti")
+        headed = self._layouts.rows.selectExpr("file_path", "file_id", "true AS has_header")
+        empty = scanned_files(self._lines).join(headed, "file_path", "left_anti")
         return headed.union(empty.selectExpr("file_path", _STATED_ID, "false"))
 
     def _balanced_lines(self) -> DataFrame:
         """The lines, spread anew if one block would keep its task parsing long after the others have finished."""
-        sizes, cores = self._blocks.figures, self._lines.sparkSession.sparkContext.defaultParallelism
+        sizes, cores = self._layouts.figures, self._lines.sparkSession.sparkContext.defaultParallelism
         is_lopsided = sizes["most_lines"] > 2 * max(sizes["all_lines"] / cores, MIN_TASK_LINES)
         return self._lines.repartition(cores, "line_id") if is_lopsided else self._lines
 
@@ -114,54 +99,62 @@ def delivery_folder(file_id: Column | str, received_at: Column) -> Column:
     return F.concat(file_id, F.lit("@"), F.translate(received_at.cast("string"), " :", "T_"))
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """One row per stretch of a file that one task scanned. ``header`` is null if it cannot name all fields."""
-    in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
+def _headers(lines: DataFrame) -> DataFrame:
+    """One row per file that has a line. ``header`` is null if its first line cannot name all fields.
+
+    No other line is kept, sorted or shuffled in this pass.
+    """
     modified_at = "TIMESTAMP_NTZ '1970-01-01' + modified_micros * INTERVAL '0.000001' SECOND"
-    names_all_fields = " AND ".join(f"contains(header, '{field}')" for field in FILL_FIELDS)
+    names_all_fields = " AND ".join(f"contains(line, '{field}')" for field in FILL_FIELDS)
     return (
-        lines.groupBy(*_BLOCK, "modified_micros")
+        lines.groupBy(*_BLOCK, "modified_micros", F.expr(f"IF({names_all_fields}, line, NULL) AS header"))
+        .agg(F.expr("count(*) AS line_count"), F.expr("min(line_id) AS first_id"))
+        .groupBy("file_path", "modified_micros")
         .agg(
-            F.expr("count(*) AS line_count"),
-            F.expr("min(line_id) AS first_id"),
-            F.expr("min_by(line, line_id) AS first_line"),
-        )
-        .selectExpr(
-            *_BLOCK,
-            "line_count",
-            f"coalesce({_STATED_ID}, modified_micros) AS file_id",
-            f"coalesce({_STATED_TIME}, {modified_at}) AS received_at",
-            f"sum(line_count) {in_file} - line_count - first_id AS id_to_record_no",
-            f"first(first_line) {in_file} AS header",
+            F.expr("min_by(header, struct(file_block_start, first_id)) AS header"),
+            F.expr("sum(line_count) AS all_lines"),
+            F.expr("max(line_count) AS most_lines"),
         )
-        .withColumn("header", F.expr(f"IF({names_all_fields}, header, NULL)"))
+        .withColumn("file_id", F.expr(f"coalesce({_STATED_ID}, modified_micros)"))
+        .withColumn("received_at", F.expr(f"coalesce({_STATED_TIME}, {modified_at})"))
+        .drop("modified_micros")
     )
 
 
-def _layouts(blocks: DataFrame, width: int) -> DataFrame:
+def _layouts(headers: DataFrame) -> DataFrame:
     """Where each fill field stands. ``field_count`` is null for a header that lacks one of them."""
     indexes = {f"{field}_index": F.expr(f"INT(array_position(names, '{field}')) - 1") for field in FILL_FIELDS}
-    field_count = F.array_position("names", END_MARK).cast("int") - 1
     return (
-        blocks.withColumn("names", _fields(F.col("header"), width))
+        headers.withColumn("names", F.transform(_fields("header"), _without_quotes))
         .withColumns(indexes)
-        .withColumn("field_count", F.when(F.least(field_count, *indexes) >= 0, field_count))
+        .withColumn("field_count", F.when(F.least(*indexes) >= 0, F.size("names")))
         .drop("header", "names")
     )
 
 
-def _fields(line: Column, width: int) -> Column:
-    """The line's fields followed by the end mark, as an array of ``width`` + 1 texts."""
-    columns = [f"c{index}" for index in range(width + 1)]
-    reserved, stand_in = F.lit(RESERVED), F.lit(STAND_IN)
-    # An empty first field keeps the parser from dropping a byte order mark that is part of the line.
-    framed = F.concat(F.lit(SEPARATOR), F.replace(line, reserved, stand_in), F.lit(SEPARATOR + END_MARK))
-    schema = ", ".join(f"{column} string" for column in ("start", *columns))
-    is_parsable = (F.octet_length(line) < MAX_FIELDS) | (F.size(F.split(line, SEPARATOR)) < MAX_FIELDS)
-    parsed = F.from_csv(F.when(is_parsable, framed), schema, CSV_DIALECT)
+def _fields(line: str) -> Column:
+    """The fields of a line, however many, still in their quotes."""
+    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(SEPARATOR)), F.lit(FIELD))
+    return F.when(F.col(line).contains('"'), quote_aware).otherwise(F.split(line, SEPARATOR))
 
-    def texts(row: Column) -> Column:
-        return F.array(*(F.replace(row[column], stand_in, reserved) for column in columns))
 
-    # The function binds the parsed row once; taking each column from it directly would parse the line again.
-    return F.flatten(F.transform(F.array(parsed), texts))
+def _without_quotes(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def _unquoted(name: str) -> Column:
+    return _without_quotes(F.col(name)).alias(name)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Number staged lines within their files, by counting those of each block, and leave out the headers."""
+    in_file = "OVER (PARTITION BY file_path ORDER BY file_block_start)"
+    offsets = (
+        lines.groupBy(*_BLOCK)
+        .agg(F.expr("count(*) AS line_count"), F.expr("min(line_id) AS first_id"))
+        .selectExpr(*_BLOCK, f"sum(line_count) {in_file} - line_count - first_id AS id_to_record_no")
+    )
+    numbered = lookup_join(lines, offsets, _BLOCK).withColumn("record_no", F.expr("line_id + id_to_record_no"))
+    return numbered.filter("record_no > 0").drop("file_block_start", "line_id", "id_to_record_no")

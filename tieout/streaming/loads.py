@@ -36,7 +36,7 @@ def start_file_ingest(spark: SparkSession, path: str, location: str, pacing: Pac
     """Load each CSV file that arrives below ``path`` once, as ``ingest_fill_files`` would."""
 
     def prepare(store: Store, lines: DataFrame) -> None:
-        checked = materialize(check_records(FillFiles(lines).records()))
+        checked = FillFiles(lines).records(check_records)
         store.prepare(*record_writes(store, checked, accepted(checked)))
 
     return commit_each_piece(scan_lines(pacing.reader(spark), path), location, "files", prepare, pacing)
