@@ -1,25 +1,41 @@
 """What the matching jobs store, and how they fail."""
 
+import json
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.building import fill, sides, transaction, write_dataset
-from tests.comparing import assert_same_rows, expected, values
-from tieout.jobs.export import current_export, export_breaks
-from tieout.jobs.feeds import load_fills
+from tests.building import HEADER, csv_line, fill, frame, message, sent_fill, sides, transaction, write_dataset
+from tests.comparing import assert_same_rows, expected, records, values
+from tieout.jobs.database import load_into_database
+from tieout.jobs.export import export_breaks
+from tieout.jobs.feeds import follow_up_quarantine, load_fills, load_messages
 from tieout.jobs.reconcile import load_and_reconcile, reconcile, reconcile_database
 from tieout.jobs.refresh import refresh_report
-from tieout.jobs.views import publish_store
+from tieout.jobs.views import REPORT_VIEW, publish_store
 from tieout.operators.report import build_report, compare
+from tieout.queries.alerts import critical_alerts
+from tieout.schemas import FILL_FEED, MESSAGE_FEED
 from tieout.sources.database import DatabaseTable, session_database
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store
-from tieout.sources.tables import ALERTS, DIGEST, LEDGER, REPORT, REPORT_REFS, SUMMARY, TRANSACTIONS
-
+from tieout.sources.tables import (
+    ALERTS,
+    DIGEST,
+    LEDGER,
+    REJECTED_RECORDS,
+    REPORT,
+    REPORT_REFS,
+    SUMMARY,
+    TRANSACTIONS,
+    WORK_LIST,
+)
+
+RESULTS = {"recon_report": REPORT, "database_alert_job": ALERTS, "reconcile_job": SUMMARY, "alert_digest_job": DIGEST}
 RUN_TIME = datetime(2025, 12, 1, 8)
 
 
@@ -27,20 +43,43 @@ def locations_of_sides(folder: str) -> tuple[str, str]:
     return f"{folder}/clearing_trades.parquet", f"{folder}/exchange_trades.parquet"
 
 
+def assert_results_stored(spark, location: str, folder: str) -> None:
+    for name, table in RESULTS.items():
+        assert_same_rows(Store(spark, location).read(table), expected(name, folder))
+
+
 def test_a_run_stores_all_its_results_and_a_clean_run_withdraws_the_digest(spark, mixed_data, location, tmp_path):
     reconcile(spark, *locations_of_sides(mixed_data), location, run_time=RUN_TIME)
-    results = {"recon_report": REPORT, "critical_alerts": ALERTS, "reconcile_job": SUMMARY, "alert_digest_job": DIGEST}
-    for name, table in results.items():
-        assert_same_rows(Store(spark, location).read(table), expected(name, mixed_data))
+    assert_results_stored(spark, location, mixed_data)
 
     clean = write_dataset(tmp_path / "clean", clearing_trades=[fill()], exchange_trades=[transaction()])
     assert values(reconcile(spark, *locations_of_sides(clean), location)) == [(1, 1, 0, 0, 0, 0, 0)]
     assert not Store(spark, location).written_in(DIGEST)
 
 
-def test_source_rows_go_into_pages_when_a_list_would_grow_too_long(spark, mixed_data, location, monkeypatch):
-    monkeypatch.setattr("tieout.operators.report.MAX_LISTED_ROWS", 100)
-    summary = reconcile(spark, *locations_of_sides(mixed_data), location)
+def test_a_run_from_a_database_stores_the_same_results_with_whole_lists_for_hot_keys(
+    spark, mixed_data, location, as_if_huge
+):
+    data, database = Dataset(spark, mixed_data), session_database(spark)
+    with (
+        database.temporary_copy(data.ledger, LEDGER) as ledger,
+        database.temporary_copy(data.transactions, TRANSACTIONS) as exchange,
+    ):
+        reconcile(spark, ledger, exchange, location, database=database, run_time=RUN_TIME)
+    assert_results_stored(spark, location, mixed_data)
+
+
+def test_a_list_that_cannot_fit_fails_a_run_but_not_the_alerts_of_other_keys(spark, tmp_path, as_if_huge, monkeypatch):
+    monkeypatch.setattr("tieout.operators.report.LIST_BYTES", 1000)
+    fills = [fill("OTHER", product="OIL"), *(fill("T1", number) for number in range(500))]
+    folder = write_dataset(tmp_path, clearing_trades=fills, exchange_trades=[transaction(quantity=2500)])
+    with pytest.raises(Exception, match="paged_refs"):
+        reconcile(spark, *locations_of_sides(folder), f"{folder}/store")
+    assert values(critical_alerts(spark, folder), "bank_refs") == [("OTHER-1",)]
+
+
+def test_source_rows_go_into_pages_on_request(spark, mixed_data, location):
+    summary = reconcile(spark, *locations_of_sides(mixed_data), location, paged_refs=True)
     assert_same_rows(summary, expected("reconcile_job", mixed_data))
     assert_same_rows(Store(spark, location).read(REPORT_REFS), expected("source_refs", mixed_data))
 
@@ -65,13 +104,50 @@ def test_a_refreshed_report_equals_a_rebuilt_one_even_after_another_job_has_load
     rebuilt = build_report(store.read(LEDGER), store.read(TRANSACTIONS)).toArrow()
     assert_same_rows(store.read(REPORT), rebuilt)
     publish_store(spark, location)
-    assert_same_rows(spark.table("reconciliation_report"), rebuilt)
+    assert_same_rows(spark.table(REPORT_VIEW), rebuilt)
+
+
+def test_the_view_over_a_store_shows_every_later_load(spark, location, tmp_path):
+    publish_store(spark, location)
+    assert spark.table(REPORT_VIEW).isEmpty()
+    load_fills(frame(spark, [sent_fill()], FILL_FEED), f"file:{location}/")
+    assert values(spark.table(REPORT_VIEW), "recon_status") == [("MISSING IN EXCHANGE",)]
+    load_messages(frame(spark, [message()], MESSAGE_FEED), location)
+    load_messages(frame(spark, [message(unique_id="elsewhere")], MESSAGE_FEED), str(tmp_path / "other"))
+    assert values(spark.sql("SELECT exch_refs, recon_status FROM recon_report")) == [("x1", "MATCHED")]
+
+
+def test_refused_rows_stay_on_the_work_list_until_they_are_resent(spark, tmp_path):
+    location = Dataset(spark, write_dataset(tmp_path, clearing_trades=[fill()])).new_store(LEDGER, TRANSACTIONS)
+    fills = [
+        sent_fill(1, fill_sequence="one"),
+        sent_fill(2, fill_sequence="01", price="1.5"),
+        sent_fill(3, trade_number="T2", quantity=""),
+    ]
+    messages = frame(spark, [message(1), *[message(2, quantity=None)] * 2], MESSAGE_FEED)
+    outcomes = follow_up_quarantine(frame(spark, fills, FILL_FEED), messages, location)
+    found = values(outcomes, "side", "row_no", "outcome")
+    assert [outcome for *_, outcome in found] == ["UNIDENTIFIED", "KNOWN", "OUTSTANDING", "KNOWN"]
+
+    fills += [sent_fill(9, trade_number="T2"), sent_fill(7, trade_number="T2")]
+    outcomes = follow_up_quarantine(frame(spark, fills, FILL_FEED), messages, location)
+    assert values(outcomes.filter("row_no = 3"), "outcome", "resent_no") == [("RESENT", 7)]
+    listed = values(Store(spark, location).read(WORK_LIST), "side", "row_no", "reasons", "raw_fields")
+    assert [row[2] for row in listed] == ["fill_sequence:malformed", "price:malformed", "quantity:missing"]
+    assert json.loads(listed[1][3])["price"] == "1.5"
+
+
+def test_an_export_never_takes_the_place_of_other_files(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        export_breaks(compare(*sides(spark, [fill()], [])), str(tmp_path))
 
 
 def test_a_new_export_replaces_the_earlier_one_as_a_whole(spark, location):
     export_breaks(compare(*sides(spark, [fill(trade_date_aest=date(2024, 12, 31))], [])), location)
     export_breaks(compare(*sides(spark, [fill(quantity="-0.5", counterparty=' É;"x" ')], [])), location)
-    [file] = Path(current_export(spark, location)).glob("*/*.csv")
+    assert spark.read.csv(location, sep=";", header=True).count() == 1
+    [file] = Path(location).rglob("*.csv")
     assert file.parent.name == "trade_month=2025-01"
     assert file.read_text(encoding="utf-8").splitlines() == [
         "trade_date;product;counterparty;direction;recon_status;"
@@ -89,6 +165,36 @@ def test_the_passage_through_a_database_changes_nothing(spark, mixed_data):
         assert_same_rows(read_back, rows)
 
 
+def test_one_trade_on_one_day_is_read_over_all_connections(spark):
+    ledger, _ = sides(spark, [*(fill("O'Hot", number) for number in range(70)), *map(fill, "ABCDEVWXYZ")], [])
+    database = session_database(spark)
+    with database.temporary_copy(ledger, LEDGER) as copy:
+        by_task = database.read(spark, LEDGER, copy).groupBy(F.spark_partition_id()).count()
+        assert values(by_task, "count") == [(10,)] * database.connections
+
+
+def test_a_load_into_a_database_is_exact_in_its_keys_all_or_nothing_and_repeatable(spark, tmp_path, location):
+    database, delivery = session_database(spark), tmp_path / "fills.csv"
+
+    def load(*lines: str) -> None:
+        delivery.write_text("\n".join([HEADER, *lines]))
+        load_into_database(spark, database, location, files_path=str(delivery), ledger_table=ledger)
+
+    def stored() -> list[tuple]:
+        return values(database.read(spark, LEDGER, ledger), "trade_number", "price", "counterparty")
+
+    with database.keyed_copy(sides(spark, [fill()], [])[0], LEDGER) as ledger:
+        for _ in range(2):
+            load(csv_line(price="", counterparty="OTHER"), csv_line(trade_number="T1 "), "short;line")
+            assert stored() == [("T1", None, "ACME"), ("T1 ", 2, "ACME")]
+        assert records(Store(spark, location).read(REJECTED_RECORDS))[0]["line"] == "short;line"
+
+        database._execute(spark, f'ALTER TABLE {ledger.name} ADD CHECK ("price" < 100)')
+        with pytest.raises(Exception, match="check constraint"):
+            load(csv_line(price="3"), csv_line(trade_number="T2"), csv_line(trade_number="T3", price="100"))
+        assert stored() == [("T1", None, "ACME"), ("T1 ", 2, "ACME")]
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 

@@ -15,6 +15,10 @@ from tieout.queries.expected import stated_queries
 # The queries that take another path once groups are hot or lookups too large to broadcast.
 SIZE_AWARE = [
     "recon_report",
+    "report_view",
+    "critical_alerts",
+    "load_and_reconcile_job",
+    "quarantine_followup_job",
     "source_refs",
     "strict_chunk_ingest_job",
     "batch_load_stats",
@@ -42,6 +46,7 @@ TRIED_ON_NOTHING = [
     "alert_digest_job",
     "strict_chunk_ingest_job",
     "database_reconcile_job",
+    "database_load_job",
     "break_file_export",
     "break_cases",
     "stream_alert_changes",

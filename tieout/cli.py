@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.jobs.checks import InvalidInputError
+from tieout.jobs.database import load_into_database
 from tieout.jobs.export import export_breaks
-from tieout.jobs.feeds import load_fills, load_messages, resume_fill_load
+from tieout.jobs.feeds import follow_up_quarantine, load_fills, load_messages, resume_fill_load
 from tieout.jobs.fill_files import ingest_fill_files, ingest_in_chunks
 from tieout.jobs.reconcile import load_and_reconcile, reconcile, reconcile_database
 from tieout.jobs.refresh import refresh_report
@@ -20,10 +21,10 @@ from tieout.operators.alerts import summary_rows
 from tieout.operators.chunks import CHUNK_SIZE, FAILED
 from tieout.rules import Rules
 from tieout.session import local_session
-from tieout.sources.database import Database, DatabaseTable
+from tieout.sources.database import DEFAULT_CONNECTIONS, Database, DatabaseTable
 from tieout.sources.feeds import read_fill_feed, read_message_feed
 from tieout.sources.store import Store
-from tieout.sources.tables import LEDGER, REPORT, TRANSACTIONS, read_table
+from tieout.sources.tables import COMPACTED, LEDGER, REPORT, TRANSACTIONS, read_table
 from tieout.streaming.alert_changes import close_days, start_alert_changes
 from tieout.streaming.live_report import start_live_report
 from tieout.streaming.loads import start_exchange_load, start_file_ingest, start_fill_ingest
@@ -117,20 +118,37 @@ def _refresh(spark: SparkSession, given: Arguments) -> None:
 
 
 def _export(spark: SparkSession, given: Arguments) -> None:
-    """Write the stored report's breaks as CSV files for the bank, and print their folder."""
-    print(export_breaks(read_table(spark, given.store, REPORT), given.store))
+    """Replace the content of a folder with the stored report's breaks, as CSV files for the bank."""
+    export_breaks(read_table(spark, given.store, REPORT), given.output)
+
+
+def _follow_up(spark: SparkSession, given: Arguments) -> None:
+    """Store as a work list the refused rows of both feeds that no valid resend has replaced."""
+    follow_up_quarantine(read_fill_feed(spark, given.fills), read_message_feed(spark, given.messages), given.store)
 
 
 def _reconcile_database(spark: SparkSession, given: Arguments) -> None:
-    """Match two sides that live in a relational database, and print the totals by status."""
+    """Match two sides that live in a database. With a store, do the whole run; else print the totals by status."""
+    database, ledger, exchange = _database(given), given.ledger_table, given.exchange_table
+    if given.store:
+        options = {"database": database, "run_time": given.run_time, "paged_refs": given.paged_refs}
+        _print(reconcile(spark, ledger, exchange, given.store, _rules(given), **options))
+    else:
+        totals = reconcile_database(spark, database, _rules(given), ledger_table=ledger, exchange_table=exchange)
+        totals.show(truncate=False)
+
+
+def _load_database(spark: SparkSession, given: Arguments) -> None:
+    """Load messages and CSV files into the existing tables of a database. The store takes the invalid rows."""
+    inputs = {"messages_path": given.messages, "files_path": given.files}
     tables = {"ledger_table": given.ledger_table, "exchange_table": given.exchange_table}
-    reconcile_database(spark, Database(given.url), _rules(given), **tables).show(truncate=False)
+    load_into_database(spark, _database(given), given.store, **inputs, **tables)
 
 
 def _compact(spark: SparkSession, given: Arguments) -> None:
-    """Write both sides whole again, bucketed by key, so that loads and readers no longer shuffle them."""
+    """Write the keyed tables whole again, bucketed and sorted by key, so that loads no longer shuffle them."""
     store = Store(spark, given.store)
-    for table in (LEDGER, TRANSACTIONS):
+    for table in COMPACTED:
         store.compact(table)
     store.commit()
 
@@ -155,6 +173,10 @@ def _rules(given: Arguments) -> Rules:
     return Rules(**{rule.name: getattr(given, rule.name) for rule in fields(Rules)})
 
 
+def _database(given: Arguments) -> Database:
+    return Database(given.url, connections=given.connections)
+
+
 def _print(summary: DataFrame) -> None:
     for row in sorted(summary_rows(summary).collect()):
         print(row.summary_line)
@@ -186,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     }
     database = {
         "--url": {"required": True, "help": "a JDBC address"},
+        "--connections": {"default": DEFAULT_CONNECTIONS, "type": int, "help": "how many tasks share one table"},
         "--ledger-table": {"default": LEDGER.name, "type": DatabaseTable},
         "--exchange-table": {"default": TRANSACTIONS.name, "type": DatabaseTable},
     }
@@ -198,10 +221,12 @@ def _parser() -> argparse.ArgumentParser:
     add("resume-fills", _resume_fills, one_input)
     add("load-messages", _load_messages, one_input | strict)
     add("reconcile", _reconcile, paths("store") | paths("ledger", "exchange", required=False) | matching)
-    add("reconcile-database", _reconcile_database, database | rules)
+    add("reconcile-database", _reconcile_database, database | paths("store", required=False) | matching)
+    add("load-database", _load_database, database | paths("store") | paths("messages", "files", required=False))
     add("daily", _daily, paths("store") | paths("messages", "files", "fills", required=False) | matching)
     add("refresh", _refresh, both_feeds | rules)
-    add("export", _export, paths("store"))
+    add("follow-up", _follow_up, both_feeds)
+    add("export", _export, paths("store", "output"))
     add("compact", _compact, paths("store"))
     add("stream", _stream, {"kind": {"choices": ONE_FEED_STREAMS}} | one_input | interval)
     add("stream-both", _stream_both, {"kind": {"choices": TWO_FEED_STREAMS}} | both_feeds | interval | rules)

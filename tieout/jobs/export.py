@@ -1,30 +1,31 @@
 """The export of all breaks, for the bank to investigate."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
 
+from pyspark.sql import DataFrame
+
+from tieout.filesystem import FileSystem
 from tieout.functions.trades import is_break
 from tieout.sources.break_files import write_break_files
-from tieout.sources.store import Store
 
-EXPORT_NOTE = "break_files"
+# An empty file by which a later run knows that a folder is an export.
+EXPORT_MARK = "_BREAK_EXPORT"
 
 
-def export_breaks(report: DataFrame, location: str) -> str:
-    """Write the breaks of a report or comparison as the store's export, and return its folder.
+def export_breaks(report: DataFrame, folder: str) -> None:
+    """Make the breaks of a report or comparison the whole content of ``folder``.
 
-    The new export replaces the earlier one as a whole, and only once it is complete: a month that no longer has
-    breaks disappears, and a failed run leaves the earlier export in force.
+    The new export is written beside the folder and takes its place only once it is complete, so a month that no
+    longer has breaks disappears and a failed write changes nothing. The earlier export is kept as
+    ``<folder>.before-<run>``. Raises ``FileExistsError`` if the folder holds anything but an export.
     """
-    store = Store(report.sparkSession, location)
-    folder = store.new_folder(EXPORT_NOTE)
-    write_break_files(report.filter(is_break()), f"{store.location}/{folder}")
-    store.commit(notes={EXPORT_NOTE: folder})
-    return f"{store.location}/{folder}"
-
-
-def current_export(spark: SparkSession, location: str) -> str:
-    """The folder of the export that is in force."""
-    store = Store(spark, location)
-    if EXPORT_NOTE not in store.notes:
-        raise FileNotFoundError(f"The store at {location} holds no export")
-    return f"{store.location}/{store.notes[EXPORT_NOTE]}"
+    files, run = FileSystem(report.sparkSession, folder), uuid.uuid4().hex[:12]
+    folder = files.absolute(folder)
+    if files.exists(folder) and not files.exists(f"{folder}/{EXPORT_MARK}") and files.size(folder):
+        raise FileExistsError(f"{folder} holds something other than an export")
+    draft = f"{folder}.draft-{run}"
+    write_break_files(report.filter(is_break()), draft)
+    files.publish(f"{draft}/{EXPORT_MARK}", b"")
+    if files.exists(folder):
+        files.rename(folder, f"{folder}.before-{run}")
+    files.rename(draft, folder)

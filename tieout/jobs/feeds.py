@@ -7,11 +7,21 @@ from tieout.jobs.checks import LoadCounts, stage_checked
 from tieout.operators.fills import accepted, check_fills, rejected
 from tieout.operators.ledger import upsert
 from tieout.operators.messages import check_messages, new_transactions, rejected_messages
+from tieout.operators.quarantine import RESENT, follow_up
 from tieout.operators.resends import version_history
+from tieout.plans.joins import absent_from, lookup_join, within_key_bounds
 from tieout.plans.staging import materialize
 from tieout.schemas import FILL_KEY
 from tieout.sources.store import Store
-from tieout.sources.tables import FILL_HISTORY, FILL_RECEIPTS, LEDGER, REJECTED_FILLS, REJECTED_MESSAGES, TRANSACTIONS
+from tieout.sources.tables import (
+    FILL_HISTORY,
+    FILL_RECEIPTS,
+    LEDGER,
+    REJECTED_FILLS,
+    REJECTED_MESSAGES,
+    TRANSACTIONS,
+    WORK_LIST,
+)
 
 RUNS_NOTE = "fill_load_runs"
 
@@ -48,7 +58,10 @@ def resume_fill_load(feed: DataFrame, location: str, *, run_no: int | None = Non
     carry ``run_no``, by default one more than that of the last run to store anything.
     """
     store = Store(feed.sparkSession, location)
-    unseen = feed.join(store.read(FILL_RECEIPTS), "arrival_no", "left_anti")
+    receipts = store.read(FILL_RECEIPTS).filter(within_key_bounds(feed, FILL_RECEIPTS.key))
+    # Only numbers meet the receipts. The feed's other columns are shuffled only if very many rows are new.
+    new_numbers = absent_from(feed.select(*FILL_RECEIPTS.key), receipts, FILL_RECEIPTS.key)
+    unseen = lookup_join(feed, new_numbers, FILL_RECEIPTS.key, "left_semi")
     checked, counts = stage_checked(check_fills(unseen), "new fills")
     if counts.read:
         run_no = run_no or store.notes.get(RUNS_NOTE, 0) + 1
@@ -79,6 +92,15 @@ def screen_messages(feed: DataFrame, location: str) -> None:
     Store(feed.sparkSession, location).commit(REJECTED_MESSAGES.upsert(rejected_messages(check_messages(feed))))
 
 
+def follow_up_quarantine(fills: DataFrame, messages: DataFrame, location: str) -> DataFrame:
+    """Return what became of every row that the feeds' loads refuse, and store those still open as ``work_list``."""
+    store = Store(fills.sparkSession, location)
+    checked = check_fills(fills), check_messages(messages)
+    outcomes = materialize(follow_up(store.read(LEDGER), store.read(TRANSACTIONS), *checked))
+    store.commit(WORK_LIST.replace(outcomes.filter(F.col("outcome") != RESENT)))
+    return outcomes
+
+
 def record_fill_history(feed: DataFrame, location: str) -> None:
     """Store as ``fill_history`` every version that the store's fills go through when ``feed`` is loaded next."""
     fills = materialize(accepted(check_fills(feed)))
@@ -95,5 +117,6 @@ def prepare_fills(store: Store, checked: DataFrame) -> DataFrame:
 
 def prepare_messages(store: Store, checked: DataFrame, order: tuple[str, ...] = ("message_no",)) -> DataFrame:
     """Prepare the load of checked messages for the store's next commit, and return the transactions it adds."""
-    added = new_transactions(store.read(TRANSACTIONS), accepted(checked), order)
+    stored = store.read(TRANSACTIONS).filter(within_key_bounds(checked, TRANSACTIONS.key))
+    added = new_transactions(stored, accepted(checked), order)
     return store.prepare(TRANSACTIONS.append(added), REJECTED_MESSAGES.upsert(rejected_messages(checked)))[0]

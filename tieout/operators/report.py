@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import day_in_zone_sql
+from tieout.functions.trades import is_critical
 from tieout.plans.groups import SLICE, Groups, count_of
+from tieout.plans.joins import lookup_join
 from tieout.rules import (
     BANK,
     DEFAULT_RULES,
@@ -32,9 +34,9 @@ REF_ORDER = ("source_id", "fill_sequence")
 # Fills have no time, so this lines them up by trade and sequence, and transactions by time and id.
 BOOKING_ORDER = ("side", "traded_at", *REF_ORDER)
 
-# About a tenth of the source rows that one text can list, and how many of so large a group a sample should catch.
-MAX_LISTED_ROWS = 10_000_000
-SAMPLED_AT_LIMIT = 100
+# Both lists of a report row must fit into one Spark row, which holds just under 2 GB.
+LIST_BYTES = 2**31 - 2**20
+LIST_TOO_LONG = "A match key has more source rows than one report row can list; reconcile with paged_refs instead"
 
 _BANK_ENTRY = {
     "side": f"'{BANK}'",
@@ -144,7 +146,7 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
     """The totals per report key, with ``bank_refs`` and ``exch_refs`` listing every source row in order.
 
     A hot group is sorted and joined into text slice by slice, so only the finished stretches of its list meet in
-    one task. The list is still a single value of at most 2 GB; see ``lists_fit`` and ``ref_pages``.
+    one task. Every list is complete: one that cannot fit a row fails the job. ``ref_pages`` has no such limit.
     """
     lists = [F.expr(sql) for sql in _named(_ref_lists())]
     groups = Groups.of(entries, REPORT_KEY)
@@ -154,18 +156,13 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
         return ordinary
 
     stretches = add_up(as_totals(groups.slices(entries, REF_ORDER)), (*REPORT_KEY, SLICE), *lists)
-    joined = {
-        name: _joined_where(f"{name} IS NOT NULL", f"sort_array(collect_list(struct({SLICE}, {name}))).{name}")
-        for name in _ref_lists()
-    }
-    return ordinary.union(add_up(stretches, REPORT_KEY, *map(F.expr, _named(joined))))
+    return ordinary.union(add_up(stretches, REPORT_KEY, *map(F.expr, _named(_joined_stretches()))))
 
 
-def lists_fit(entries: DataFrame) -> bool:
-    """Whether no group seems to have more than ``MAX_LISTED_ROWS``, judging by a thin sample of the keys."""
-    rate = min(1.0, SAMPLED_AT_LIMIT / MAX_LISTED_ROWS)
-    sizes = entries.select(*REPORT_KEY).sample(rate, seed=1).groupBy(*REPORT_KEY).count()
-    return sizes.filter(F.col("count") > MAX_LISTED_ROWS * rate).isEmpty()
+def report_on_alerts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Only the report rows that raise an alert. The source rows of other keys are neither shuffled nor listed."""
+    critical = compare_entries(entries, rules).filter(is_critical(rules.alert_threshold)).select(*REPORT_KEY)
+    return report_on_entries(lookup_join(entries, critical, REPORT_KEY, "left_semi"), rules)
 
 
 def ref_pages(entries: DataFrame, page_size: int = 1000) -> DataFrame:
@@ -199,7 +196,11 @@ def exchange_totals(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 
 
 def report_sql(ledger: str, transactions: str, rules: Rules = DEFAULT_RULES) -> str:
-    """The report as one Spark SQL query over two table names."""
+    """The report as one Spark SQL query over two table names.
+
+    A view cannot probe for hot groups, so all rows are range-partitioned. A group that spans several ranges is sorted
+    and listed in stretches, and only those meet in one task.
+    """
 
     def listed(*parts: Mapping[str, str]) -> str:
         return ", ".join(column for part in parts for column in _named(part))
@@ -210,8 +211,10 @@ def report_sql(ledger: str, transactions: str, rules: Rules = DEFAULT_RULES) ->
             SELECT {listed(_BANK_ENTRY)} FROM {ledger}
             UNION ALL
             SELECT {listed(_exchange_entry(rules))} FROM {transactions}),
-        shares AS (SELECT *, {listed(_ENTRY_TOTALS)} FROM entries),
-        totals AS (SELECT {key}, {listed(_SUMS, _ref_lists())} FROM shares GROUP BY {key}),
+        ranged AS (SELECT /*+ REPARTITION_BY_RANGE({key}, {", ".join(REF_ORDER)}) */ * FROM entries),
+        shares AS (SELECT *, spark_partition_id() AS {SLICE}, {listed(_ENTRY_TOTALS)} FROM ranged),
+        stretches AS (SELECT {key}, {SLICE}, {listed(_SUMS, _ref_lists())} FROM shares GROUP BY {key}, {SLICE}),
+        totals AS (SELECT {key}, {listed(_SUMS, _joined_stretches())} FROM stretches GROUP BY {key}),
         figures AS (SELECT {key}, {listed(_FIGURES)}, bank_records, exchange_records, bank_refs, exch_refs FROM totals)
         SELECT {", ".join(REPORT_COLUMNS)} FROM (SELECT *, {_status_under(rules)} AS recon_status FROM figures)"""
 
@@ -243,6 +246,17 @@ def _joined_where(condition: str, texts: str) -> str:
     return f"IF(bool_or({condition}), array_join({texts}, '{REF_SEPARATOR}'), NULL)"
 
 
+def _joined_stretches() -> Mapping[str, str]:
+    """SQL aggregates that join each side's lists of consecutive slices."""
+    size = " + ".join(f"zeroifnull(sum(octet_length({name})))" for name in _ref_lists())
+
+    def joined(name: str) -> str:
+        whole = _joined_where(f"{name} IS NOT NULL", f"sort_array(collect_list(struct({SLICE}, {name}))).{name}")
+        return f"IF({size} > {LIST_BYTES}, raise_error('{LIST_TOO_LONG}'), {whole})"
+
+    return {name: joined(name) for name in _ref_lists()}
+
+
 def _ref_lists() -> Mapping[str, str]:
     """SQL aggregates for each side's source rows, in order."""
     is_bank, is_exchange = f"side = '{BANK}'", f"side = '{EXCHANGE}'"

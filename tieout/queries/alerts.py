@@ -9,10 +9,12 @@ from tieout.functions import text
 from tieout.functions.trades import is_break
 from tieout.jobs.reconcile import reconcile, store_digest
 from tieout.operators import alerts, digest, variants
-from tieout.operators.report import build_report, compare
+from tieout.operators.report import build_report, compare, entries_of, report_on_alerts
 from tieout.schemas import MATCH_KEY
+from tieout.sources.database import session_database
 from tieout.sources.dataset import Dataset
-from tieout.sources.tables import LEDGER, TRANSACTIONS
+from tieout.sources.store import Store
+from tieout.sources.tables import ALERTS, LEDGER, TRANSACTIONS
 
 # The time that digests show. It is fixed so that a query gives the same result on every run.
 RUN_TIME = datetime(2025, 12, 1, 8, 0)
@@ -24,6 +26,18 @@ def reconcile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(spark, data.path(LEDGER.name), data.path(TRANSACTIONS.name), data.new_store(), run_time=RUN_TIME)
 
 
+def database_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored alerts, with their texts, of a whole run on both sides as copied into the session's database."""
+    data, database = Dataset(spark, data_dir), session_database(spark)
+    location = data.new_store()
+    with (
+        database.temporary_copy(data.ledger, LEDGER) as ledger,
+        database.temporary_copy(data.transactions, TRANSACTIONS) as exchange,
+    ):
+        reconcile(spark, ledger, exchange, location, database=database, run_time=RUN_TIME)
+    return Store(spark, location).read(ALERTS)
+
+
 def alert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole report under the column names that alerts use."""
     return alerts.with_alert_names(build_report(*Dataset(spark, data_dir).sides))
@@ -31,7 +45,7 @@ def alert_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def critical_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows that need attention, each with its business risk."""
-    return alerts.critical_alerts(build_report(*Dataset(spark, data_dir).sides))
+    return alerts.critical_alerts(report_on_alerts(entries_of(*Dataset(spark, data_dir).sides)))
 
 
 def risk_label(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tieout.jobs.export import export_breaks
 from tieout.operators import breaks, cases, estimates, trends
 from tieout.operators.report import compare, compare_entries, entries_of
+from tieout.plans.staging import scratch_path
 from tieout.sources.break_files import read_break_files
 from tieout.sources.dataset import Dataset
 
@@ -70,5 +71,6 @@ def approx_distinct_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def break_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All breaks as written for the bank in its own CSV dialect, read back record by record."""
-    data = Dataset(spark, data_dir)
-    return read_break_files(spark, export_breaks(compare(*data.sides), data.new_store()))
+    folder = scratch_path(spark, "export")
+    export_breaks(compare(*Dataset(spark, data_dir).sides), folder)
+    return read_break_files(spark, folder)

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from tieout import schemas
 from tieout.jobs import feeds
+from tieout.jobs.database import load_into_database
 from tieout.jobs.fill_files import ingest_fill_files, ingest_in_chunks
 from tieout.operators.feed_monitors import fault_counts
 from tieout.operators.fills import accepted, check_fills, incomplete, type_fills
 from tieout.operators.ledger import stamped, upsert
 from tieout.operators.messages import check_messages, insert_if_absent
-from tieout.plans.staging import scratch_path
+from tieout.plans.staging import materialize, scratch_path
+from tieout.rules import BANK, EXCHANGE
 from tieout.sources.archive import restore_fill_files
+from tieout.sources.database import session_database
 from tieout.sources.dataset import Dataset
 from tieout.sources.fill_files import read_fill_files
 from tieout.sources.store import Store
@@ -66,17 +69,18 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger's size and value as of the commits before and after a load, both read back from the store."""
+    """The ledger's size and value as a reader finds them once a load has written all its rows, and once it commits."""
     data = Dataset(spark, data_dir)
-    location = data.new_store(LEDGER)
-    feeds.load_fills(data.fill_feed, location)
-    before, after = (
-        Store(spark, location, version)
-        .read(LEDGER)
-        .selectExpr(f"{version} AS commit_no", "count(*) AS ledger_rows", "sum(total_value) AS total_value")
-        for version in (1, 2)
-    )
-    return before.union(after)
+    writer = Store(spark, data.new_store(LEDGER))
+
+    def seen_by_reader(moment: str) -> DataFrame:
+        ledger = Store(spark, writer.location).read(LEDGER)
+        return ledger.selectExpr(f"'{moment}' AS moment", "count(*) AS ledger_rows", "sum(total_value) AS total_value")
+
+    feeds.prepare_fills(writer, materialize(check_fills(data.fill_feed)))
+    written = seen_by_reader("written")
+    writer.commit()
+    return written.union(seen_by_reader("committed"))
 
 
 def audit_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +141,30 @@ def rejected_exchange_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return Store(spark, location).read(REJECTED_MESSAGES).select("message_no", "unique_id", "deliveries", "reasons")
 
 
+def quarantine_followup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every refused row of both feeds. Those that no valid resend replaced are stored as a work list."""
+    data = Dataset(spark, data_dir)
+    outcomes = feeds.follow_up_quarantine(data.fill_feed, data.message_feed, data.new_store(LEDGER, TRANSACTIONS))
+    return outcomes.drop("raw_fields", "reasons")
+
+
+def database_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides, copied into keyed tables of the session's database and read back after files and messages."""
+    data, database = Dataset(spark, data_dir), session_database(spark)
+    with (
+        database.keyed_copy(data.ledger, LEDGER) as ledger,
+        database.keyed_copy(data.transactions, TRANSACTIONS) as exchange,
+    ):
+        inputs = {"files_path": restored_files(data), "messages_path": data.path("exchange_feed")}
+        load_into_database(spark, database, data.new_store(), **inputs, ledger_table=ledger, exchange_table=exchange)
+        fills = database.read(spark, LEDGER, ledger).withColumnRenamed("trade_number", "source_id")
+        common_names = {"unique_id": "source_id", "trade_price": "price"}
+        transactions = database.read(spark, TRANSACTIONS, exchange).withColumnsRenamed(common_names)
+        both = fills.withColumn("side", F.lit(BANK)).unionByName(transactions.withColumn("side", F.lit(EXCHANGE)), True)
+        leading = ["side", "source_id", "fill_sequence", "product", "market", "trade_type"]
+        return materialize(both.select(*leading, *both.drop(*leading).columns))
+
+
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each feed break which rule in which field."""
     data = Dataset(spark, data_dir)

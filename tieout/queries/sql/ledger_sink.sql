@@ -1,3 +1,3 @@
-SELECT 1 AS commit_no, count(*) AS ledger_rows, sum(total_value)::DECIMAL(25,4) AS total_value FROM clearing_trades
+SELECT 'written' AS moment, count(*) AS ledger_rows, sum(total_value)::DECIMAL(25,4) AS total_value FROM clearing_trades
 UNION ALL
-SELECT 2, count(*), sum(total_value)::DECIMAL(25,4) FROM {{ledger_upsert}}
+SELECT 'committed', count(*), sum(total_value)::DECIMAL(25,4) FROM {{ledger_upsert}}

@@ -87,6 +87,12 @@ TRANSACTION_COLUMNS: Schema = {
     "updated_at": "timestamp_ntz",
 }
 
+# The columns that each side requires, as far as it has them.
+NEVER_NULL = (
+    *FILL_KEY,
+    *("unique_id", "product", "direction", "quantity", "trade_price", "trade_date_aest", "trade_date_utc"),
+)
+
 MATCH_COLUMNS: Schema = {"product": "string", "counterparty": "string", "trade_date": "date", "direction": "string"}
 
 REVIEWS: Schema = {"review_id": "bigint", **MATCH_COLUMNS, "cause": "string", "reviewed_at": "timestamp_ntz"}

@@ -5,27 +5,38 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tieout.schemas import conform
+from tieout.plans.staging import side_by_side
+from tieout.schemas import NEVER_NULL, conform
 from tieout.sources.store import Table
 
 URL_SETTING = "spark.tieout.jdbc.url"
+CONNECTIONS_SETTING = "spark.tieout.jdbc.connections"
+DEFAULT_CONNECTIONS = 8
 EMBEDDED_URL = "jdbc:derby:memory:tieout;create=true"
 
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
+# Spark would store any text as a large object, which a database can neither sort nor index.
+KEY_TEXT = "VARCHAR(32672)"
+COPY_ATTEMPTS = 3
+
+# Derby takes texts that differ only in trailing spaces for equal, so there a primary key needs this column too.
+KEY_LENGTH = "key_length"
+
 
 class DatabaseTable(NamedTuple):
     """Where a side lies in a database.
 
     Attributes:
-        predicates: SQL conditions that together cover every row once, such as ranges of an indexed key; each is
-            read by one task. By default the tasks take ranges of trade days that hold about as many rows each.
+        predicates: SQL conditions that together cover every row once, such as the table's partitions; each is
+            read by one task. By default the tasks take ranges of the table's key that hold as many rows each.
         has_repeats: Whether the table lacks a primary key and may hold copies of a row.
     """
 
@@ -43,11 +54,11 @@ class Database:
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
 
     def read(self, spark: SparkSession, table: Table, source: DatabaseTable) -> DataFrame:
         """All rows of a side, each once. Fails if the table cannot be read."""
-        ranges = list(source.predicates) or self._day_ranges(spark, source.name)
+        ranges = list(source.predicates) or self._key_ranges(spark, table, source.name)
         fetched = spark.read.jdbc(self.url, source.name, predicates=ranges, properties=self._properties)
         rows = conform(fetched, table.schema)
         return rows.distinct() if source.has_repeats else rows
@@ -55,58 +66,121 @@ class Database:
     def create(self, rows: DataFrame, table: Table, name: str) -> DatabaseTable:
         """Copy a side into a new database table. Fails if the table exists."""
         spread = conform(rows, table.schema).repartition(self.connections, *table.key)
-        spread.write.jdbc(self.url, name, properties=self._properties)
+        key_types = ", ".join(f"{column} {KEY_TEXT}" for column in table.key if table.schema[column] == "string")
+        spread.write.option("createTableColumnTypes", key_types).jdbc(self.url, name, properties=self._properties)
         # A task that is lost just after its commit is run again, and so writes its rows twice.
-        counted = f"(SELECT COUNT(*) AS row_count FROM {name}) counted"
-        written = rows.sparkSession.read.jdbc(self.url, counted, properties=self._properties).first()[0]
-        return DatabaseTable(name, has_repeats=written > rows.count())
+        return DatabaseTable(name, has_repeats=self._count(rows.sparkSession, name) > rows.count())
 
     @contextmanager
     def temporary_copy(self, rows: DataFrame, table: Table) -> Iterator[DatabaseTable]:
         """Copy a side into a new table of a random name, which is dropped again at the end of the block."""
-        name = f"{table.name}_{uuid.uuid4().hex[:12]}"
-        copy = self.create(rows, table, name)
+        copy = self.create(rows, table, f"{table.name}_{uuid.uuid4().hex[:12]}")
         try:
             yield copy
         finally:
-            java = rows.sparkSession._jvm.java
-            properties = java.util.Properties()
-            properties.update(self.options)
-            with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-                connection.createStatement().executeUpdate(f"DROP TABLE {name}")
+            self._execute(rows.sparkSession, f"DROP TABLE {copy.name}")
+
+    @contextmanager
+    def keyed_copy(self, rows: DataFrame, table: Table) -> Iterator[DatabaseTable]:
+        """A ``temporary_copy`` with the side's primary key and required columns, to rehearse a load on."""
+        with self._exact_copy(rows, table) as copy:
+            names = self._column_names(rows.sparkSession, copy.name)
+            key = [names[column] for column in table.key]
+            alter = f"ALTER TABLE {copy.name}"
+            changes = [f"{alter} ALTER COLUMN {names[column]} SET NOT NULL" for column in names if column in NEVER_NULL]
+            if self.url.startswith("jdbc:derby:"):
+                changes.append(f"{alter} ADD COLUMN {KEY_LENGTH} INT NOT NULL DEFAULT 0")
+                changes.append(f"UPDATE {copy.name} SET {KEY_LENGTH} = LENGTH({key[0]})")
+                key.append(KEY_LENGTH)
+            self._execute(rows.sparkSession, *changes, f"{alter} ADD PRIMARY KEY ({', '.join(key)})")
+            yield copy
+
+    def merge(self, rows: DataFrame, table: Table, target: DatabaseTable, overwritten: Sequence[str] = ()) -> None:
+        """Add ``rows``, one per key, to an existing table. Of a known key only the columns ``overwritten`` change.
+
+        The executors fill a temporary table side by side, and one statement applies it, all or nothing.
+        """
+        spark = rows.sparkSession
+        old = self._column_names(spark, target.name)
+        with self._exact_copy(rows, table) as staged:
+            new = {name: f"s.{spelt}" for name, spelt in self._column_names(spark, staged.name).items()}
+            same_key = " AND ".join(f"t.{old[name]} = {new[name]}" for name in table.key)
+            old_length, new_length = f"LENGTH(t.{old[table.key[0]]})", f"LENGTH({new[table.key[0]]})"
+            if KEY_LENGTH in old:
+                new[KEY_LENGTH] = new_length
+            updates = ", ".join(f"{old[name]} = {new[name]}" for name in overwritten)
+            self._execute(
+                spark,
+                f"""MERGE INTO {target.name} t USING {staged.name} s ON {same_key} AND {old_length} = {new_length}
+                {f"WHEN MATCHED THEN UPDATE SET {updates}" if updates else ""}
+                WHEN NOT MATCHED THEN INSERT ({", ".join(map(old.get, new))}) VALUES ({", ".join(new.values())})""",
+            )
 
     @property
     def _properties(self) -> dict[str, str]:
         return DEFAULT_OPTIONS | dict(self.options)
 
-    def _day_ranges(self, spark: SparkSession, name: str) -> list[str]:
-        # A database may fold the case of names, so it is asked how it spells the column.
+    @contextmanager
+    def _exact_copy(self, rows: DataFrame, table: Table) -> Iterator[DatabaseTable]:
+        """A ``temporary_copy`` that is made anew if a retried task has doubled rows in it."""
+        for _ in range(COPY_ATTEMPTS):
+            with self.temporary_copy(rows, table) as copy:
+                if not copy.has_repeats:
+                    yield copy
+                    return
+        raise RuntimeError(f"Retried tasks doubled rows in {COPY_ATTEMPTS} copies of {table.name} in a row")
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.update(self.options)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def _ask(self, spark: SparkSession, query: str) -> DataFrame:
+        return spark.read.jdbc(self.url, f"({query}) asked", properties=self._properties)
+
+    def _count(self, spark: SparkSession, name: str) -> int:
+        return self._ask(spark, f"SELECT COUNT(*) AS row_count FROM {name}").first()[0]
+
+    def _column_names(self, spark: SparkSession, name: str) -> dict[str, str]:
+        """A table's columns as the database's SQL spells them, since it may have folded their case."""
         spellings = spark.read.jdbc(self.url, name, properties=self._properties).columns
-        time = '"{}"'.format({spelling.lower(): spelling for spelling in spellings}["trade_date_utc"])
-        day = f"CAST({time} AS DATE)"
-        per_day = f"(SELECT {day} AS trade_day, COUNT(*) AS row_count FROM {name} GROUP BY {day}) per_day"
-        shares = [part / self.connections for part in range(1, self.connections + 1)]
-        day_numbers = F.percentile(F.unix_date("trade_day"), shares, F.col("row_count").cast("bigint"))
-        first_days = F.transform(day_numbers, lambda number: F.date_from_unix_date(F.floor(number).cast("int") + 1))
-        found = spark.read.jdbc(self.url, per_day, properties=self._properties).select(first_days).first()[0] or []
+        return {spelling.lower(): self._dialect(spark).quoteIdentifier(spelling) for spelling in spellings}
+
+    def _dialect(self, spark: SparkSession) -> JavaObject:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _key_ranges(self, spark: SparkSession, table: Table, name: str) -> list[str]:
+        """Conditions that cut a table evenly in the database's own order of its key, whatever else is skewed."""
+        count, names, dialect = self._count(spark, name), self._column_names(spark, name), self._dialect(spark)
+        key = [names[column] for column in table.key]
+        in_order = f"SELECT {', '.join(key)} FROM {name} ORDER BY {', '.join(key)}"
+
+        def from_row(offset: int) -> str:
+            cut = self._ask(spark, f"{in_order} OFFSET {offset} ROWS FETCH NEXT 1 ROWS ONLY").first()
+            *leading, (column, value) = zip(key, map(dialect.compileValue, cut))
+            condition = f"{column} >= {value}"
+            for column, value in reversed(leading):
+                condition = f"{column} >= {value} AND ({column} > {value} OR {condition})"
+            return condition
 
-        cuts = [f"{{ts '{cut} 00:00:00'}}" for cut in sorted(set(found))[:-1]]
-        if not cuts:
-            return ["1 = 1"]
-        between = [f"{time} >= {low} AND {time} < {high}" for low, high in pairwise(cuts)]
-        return [f"{time} < {cuts[0]} OR {time} IS NULL", *between, f"{time} >= {cuts[-1]}"]
+        offsets = sorted({count * part // self.connections for part in range(self.connections)} - {0})
+        cuts = side_by_side(spark, *(partial(from_row, offset) for offset in offsets))
+        return [f"{low} AND NOT ({high})" for low, high in pairwise(["1 = 1", *cuts, "1 = 0"])]
 
 
 def session_database(spark: SparkSession) -> Database:
-    """The database named by the session setting ``spark.tieout.jdbc.url``.
+    """The database named by the session settings ``spark.tieout.jdbc.url`` and ``spark.tieout.jdbc.connections``.
 
     Without the setting, a local session gets the Derby that ships with Spark, embedded in its own memory. No other
     process can see that one, so on a cluster the setting is required.
     """
+    connections = int(spark.conf.get(CONNECTIONS_SETTING, str(DEFAULT_CONNECTIONS)))
     if url := spark.conf.get(URL_SETTING, None):
-        return Database(url)
+        return Database(url, connections=connections)
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise ValueError(f"Set {URL_SETTING} to a database that all executors can reach")
     # Derby would otherwise leave its log in the working folder.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database(EMBEDDED_URL)
+    return Database(EMBEDDED_URL, connections=connections)
