@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ def local_session(cores: int | str = "*", overrides: Mapping[str, object] | None
         "spark.driver.memory": "8g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": 8,
-        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="tieout-warehouse-"),
+        "spark.sql.warehouse.dir": _warehouse().name,
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         # Recording the Python call site of every column expression costs more than building it.
@@ -24,3 +25,9 @@ def local_session(cores: int | str = "*", overrides: Mapping[str, object] | None
         **(overrides or {}),
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("tieout").config(map=settings).getOrCreate()
+
+
+@cache
+def _warehouse() -> tempfile.TemporaryDirectory:
+    """A new folder, which is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="tieout-warehouse-")
