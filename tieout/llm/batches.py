@@ -21,6 +21,10 @@ from tieout.plans.staging import application_folder
 PIECE_BYTES = 2 * 2**20
 ROW_BYTES = 1024
 
+# By default Spark sends up to 64 MB at once, and holds several buffers of that size outside the heap for each task.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 Columns = Mapping[str, Any]
 
 _supplied_applications: set[str] = set()
@@ -30,7 +34,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Run ``function`` over the batches of each partition. It yields the columns of ``schema`` by name."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +67,7 @@ def map_pieces(
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run ``function`` over all rows of each ``key`` at once. The caller must have bounded the size of the groups."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = arrow_schema(schema)
 
     def run(group: pa.Table) -> pa.Table:
@@ -103,7 +107,14 @@ def pack(content: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Supply Python workers with this library, and with small batches unless the session has chosen a size."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let the executors import this library even if only the submitting machine has it."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import Columns, arrow_schema, map_partitions, ship_library
+from tieout.llm.batches import Columns, arrow_schema, map_partitions, prepare_workers
 from tieout.llm.documents import pick
 from tieout.plans.groups import Groups, sum_of
 
@@ -146,7 +146,7 @@ def format_conversations(
     have only segment 0. A conversation's segments, joined in order, are its whole text. The spans count code points
     within their segment.
     """
-    ship_library(turns.sparkSession)
+    prepare_workers(turns.sparkSession)
     rendered_type = arrow_schema(f"rendered {_RENDERED}").field(0).type
 
     @F.arrow_udf(_RENDERED)
