@@ -80,7 +80,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
 
 
 def _shared_seeds(docs: DataFrame, min_words: int) -> DataFrame:
-    """Per document, its sorted ``seeds`` that others have too, with the number of ``parts`` that each is dealt into."""
+    """Per document, its ``seeds`` that others have too. The first few are dealt into ``parts``, the rest are not."""
     counted = map_pieces(texts(docs), partial(_seeds, min_words), f"{_KEY}, seeds array<bigint>, counts array<bigint>")
     seeds = materialize(counted).selectExpr(*KEY, "inline(arrays_zip(seeds, counts)) AS (seed, count)")
     totals = seeds.groupBy("seed").agg(F.count("*").alias("holders"), F.sum("count").alias("total"))
@@ -88,8 +88,8 @@ def _shared_seeds(docs: DataFrame, min_words: int) -> DataFrame:
     return (
         lookup_join(seeds, shared, ["seed"])
         .groupBy(*KEY)
-        .agg(F.expr("sort_array(collect_set(struct(seed, parts))) AS own"), F.sum("count").alias("n_suffixes"))
-        .selectExpr(*KEY, "own.seed AS seeds", "own.parts AS parts", "n_suffixes")
+        .agg(F.expr("sort_array(collect_set(struct(parts, seed)), false) AS own"), F.sum("count").alias("n_suffixes"))
+        .selectExpr(*KEY, "own.seed AS seeds", "array_remove(own.parts, 1L) AS parts", "n_suffixes")
     )
 
 
@@ -123,14 +123,15 @@ def _seeds(min_words: int, piece: pa.RecordBatch) -> Columns:
     return {"seeds": seeds, "counts": counts}
 
 
+def _parts_of(seeds: np.ndarray, shared: pa.ListScalar, parts: pa.ListScalar) -> np.ndarray:
+    """Into how many parts each of a document's seeds is dealt; 0 for one that no other document has."""
+    places = pc.index_in(seeds, shared.values).fill_null(len(shared)).to_numpy()
+    return np.concatenate([parts.values, np.ones(len(shared) - len(parts), np.int64), [0]])[places]
+
+
 def _suffixes(min_words: int, piece: pa.RecordBatch) -> Columns:
     words, anchors, seeds = _anchors(piece, min_words)
-    parts = np.concatenate(
-        [
-            counts.values.take(pc.index_in(own, shared.values)).fill_null(0)
-            for own, shared, counts in zip(seeds, piece["seeds"], piece["parts"])
-        ]
-    )
+    parts = np.concatenate(list(map(_parts_of, seeds, piece["seeds"], piece["parts"])))
     word, seed, first, end = (column[parts > 0] for column in anchors)
     content = words.content.tobytes()
     return {
