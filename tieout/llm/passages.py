@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import Columns, bounds_of, map_groups, map_pieces
@@ -95,11 +95,11 @@ def _shared_seeds(docs: DataFrame, min_words: int) -> DataFrame:
 
 def _settled(matches: DataFrame) -> DataFrame:
     """Replace the windows that tasks reported by their ``digest`` with the matches among them."""
-    # A window is reported by one document of each part at most.
-    same_window = Window.partitionBy("digest")
-    first, last = F.min(id_order()).over(same_window), F.max(id_order()).over(same_window)
-    compared = matches.filter("digest IS NOT NULL").withColumns({"is_later": id_order() > first, "met": last > first})
-    return matches.filter("digest IS NULL").unionByName(compared.filter("met").drop("met"))
+    reported = matches.filter("digest IS NOT NULL")
+    holders = reported.groupBy("digest").agg(F.min(id_order()).alias("first"), F.max(id_order()).alias("last"))
+    met = lookup_join(reported, holders.filter("first < last").drop("last"), ["digest"])
+    judged = met.withColumn("is_later", id_order() > F.col("first")).drop("first")
+    return matches.filter("digest IS NULL").unionByName(judged)
 
 
 def _spans(matches: DataFrame) -> DataFrame:
