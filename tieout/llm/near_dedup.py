@@ -136,7 +136,7 @@ class _Linker:
             labels = merged.withColumn("component", F.coalesce("leader", "component")).drop("leader")
             if not divided:
                 return labels
-            # Each of these has absorbed another, so their number at least halves from one round to the next.
+            # Each of these has absorbed another, so their number at least halves from one pass to the next.
             grown = merges.narrowed(merges.rows.selectExpr("leader AS component"))
             remaining = lookup_join(leaders.filter("parts > 1"), grown, ["component"], "left_semi")
             leaders, divided = self._in_blocks(remaining.drop("block", "parts"), ["hub"])
