@@ -28,6 +28,9 @@ KEY_BITS = 62
 BUCKET_BYTES = 64 * 2**20
 BUCKETS_PER_TASK = 4
 
+# What a row weighs beside its content, so that a mass of empty texts is spread as well.
+ENTRY_BYTES = 64
+
 # Buckets are no longer split once they go by this many bits, which at the default size is a petabyte of text.
 MAX_DEPTH = 24
 
@@ -110,14 +113,9 @@ def _contents(docs: DataFrame, key_bits: int) -> DataFrame:
     return texts(docs).select(*KEY, claim.alias("keeper"), content.alias("content")).withColumn("key", key)
 
 
-def _counted(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("n_rows"))
-
-
 def _build(index: HashIndex, contents: DataFrame, members: DataFrame, bucket_bytes: int, key_bits: int) -> None:
-    # Every row also weighs what its other columns take, so that a mass of empty texts is spread as well.
-    weighed = members.groupBy("key").agg(F.expr("sum(n_rows * (size + 64)) AS load"), F.expr("sum(n_rows) AS n_rows"))
-    loads = measure(weighed, total="coalesce(sum(load), 0)")
+    load = F.expr(f"sum(n_rows * (size + {ENTRY_BYTES})) AS load")
+    loads = measure(members.groupBy("key").agg(load, F.sum("n_rows").alias("n_rows")), total="coalesce(sum(load), 0)")
     capacity = min(bucket_bytes, loads.figures["total"] // (BUCKETS_PER_TASK * shuffle_partitions(members)) + 1)
     overflowing = loads.rows.filter(f"load > {capacity} AND n_rows > 1")
 
