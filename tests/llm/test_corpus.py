@@ -75,7 +75,10 @@ def test_findings_are_counted_listed_and_digested(spark, tmp_path):
         (1, 1, 1, 0, 0, digest(personal), f"{personal},ssn:16:27"),
         (2, 0, 0, 0, 0, digest(""), ""),
     ]
-    assert values(queries.secrets(spark, folder)) == [(1, 1, 1, 1, digest(secret), secret), (2, 0, 0, 0, digest(""), "")]
+    assert values(queries.secrets(spark, folder)) == [
+        (1, 1, 1, 1, digest(secret), secret),
+        (2, 0, 0, 0, digest(""), ""),
+    ]
 
 
 def test_each_stage_takes_out_what_it_should_and_nothing_else(spark, tmp_path):

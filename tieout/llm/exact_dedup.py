@@ -13,7 +13,7 @@ with owners of their own, and only each page's outcome is merged.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tieout.llm.documents import KEY, id_order, join_documents, repeated, texts
@@ -72,20 +72,21 @@ def exact_duplicates(
     The index is left for ``HashIndex`` at ``location``, a new folder, if one is given. ``bucket_bytes`` and
     ``key_bits`` change its shape and never the result.
     """
-    judged = _judged(docs, location, bucket_bytes, key_bits)
-    each_row = judged.withColumn("repeat", F.explode(F.expr("sequence(1, n_rows)")))
+    decided = _decided(docs, location, bucket_bytes, key_bits)
+    each_row = decided.withColumn("repeat", F.explode(F.expr("sequence(1, n_rows)")))
     return each_row.selectExpr("doc_id", "keep_id", "group_size", "kept AND repeat = 1 AS kept", "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps."""
-    return repeated(docs, _judged(docs, None, BUCKET_BYTES, KEY_BITS).withColumn("copies", F.col("kept").cast("int")))
+    decided = _decided(docs, None, BUCKET_BYTES, KEY_BITS)
+    return repeated(docs, decided.withColumn("copies", F.col("kept").cast("int")))
 
 
-def _judged(docs: DataFrame, location: str | None, bucket_bytes: int, key_bits: int) -> DataFrame:
+def _decided(docs: DataFrame, location: str | None, bucket_bytes: int, key_bits: int) -> DataFrame:
     spark = docs.sparkSession
 
-    def judge() -> DataFrame:
+    def decide() -> DataFrame:
         contents = _contents(docs, key_bits)
         figures = F.octet_length("content").alias("size"), F.sha2("content", 256).alias("text_sha256")
         members = contents.select(*KEY, "key", *figures)
@@ -102,7 +103,7 @@ def _judged(docs: DataFrame, location: str | None, bucket_bytes: int, key_bits:
             "text_sha256",
         )
 
-    return materialize_alone(spark, judge)
+    return materialize_alone(spark, decide)
 
 
 def _contents(docs: DataFrame, key_bits: int) -> DataFrame:

@@ -52,17 +52,17 @@ class Nearness:
 
 def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """Each row's ``doc_id``, the ``keep_id`` that names its group, the ``group_size``, and whether it is ``kept``."""
-    each_row = _judged(docs, nearness).withColumn("repeat", F.explode(F.expr("sequence(1, n_rows)")))
+    each_row = _decided(docs, nearness).withColumn("repeat", F.explode(F.expr("sequence(1, n_rows)")))
     return each_row.selectExpr("doc_id", "keep_id", "group_size", "kept AND repeat = 1 AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """One row of ``docs`` for each group."""
-    return repeated(docs, _judged(docs, nearness).withColumn("copies", F.col("kept").cast("int")))
+    return repeated(docs, _decided(docs, nearness).withColumn("copies", F.col("kept").cast("int")))
 
 
-def _judged(docs: DataFrame, nearness: Nearness) -> DataFrame:
-    def judge() -> DataFrame:
+def _decided(docs: DataFrame, nearness: Nearness) -> DataFrame:
+    def decide() -> DataFrame:
         schema = "doc_id bigint, variant bigint, fingerprint binary, buckets array<bigint>"
         sketches = map_pieces(texts(docs), partial(_sketch, nearness), schema)
         # Once written, these numbers stay the same for every reader.
@@ -89,7 +89,7 @@ def _judged(docs: DataFrame, nearness: Nearness) -> DataFrame:
             keeper.eqNullSafe(id_order()).alias("kept"),
         )
 
-    return materialize_alone(docs.sparkSession, judge)
+    return materialize_alone(docs.sparkSession, decide)
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame) -> Staged:

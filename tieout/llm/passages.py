@@ -98,8 +98,8 @@ def _settled(matches: DataFrame) -> DataFrame:
     reported = matches.filter("digest IS NOT NULL")
     holders = reported.groupBy("digest").agg(F.min(id_order()).alias("first"), F.max(id_order()).alias("last"))
     met = lookup_join(reported, holders.filter("first < last").drop("last"), ["digest"])
-    judged = met.withColumn("is_later", id_order() > F.col("first")).drop("first")
-    return matches.filter("digest IS NULL").unionByName(judged)
+    decided = met.withColumn("is_later", id_order() > F.col("first")).drop("first")
+    return matches.filter("digest IS NULL").unionByName(decided)
 
 
 def _spans(matches: DataFrame) -> DataFrame:

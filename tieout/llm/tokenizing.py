@@ -19,6 +19,7 @@ from tieout.llm.words import WHITE_SPACE, Words
 # What one worker process remembers of the words it has encoded.
 MEMO_BYTES = 64 * 2**20
 
+# The memo is searched once per piece, so pieces are large. The library's results are bulky, so its batches are small.
 PIECE_BYTES = 6 * 2**20
 LIBRARY_BATCH_BYTES = 2**16
 
