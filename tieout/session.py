@@ -22,6 +22,13 @@ def local_session(cores: int | str = "*", overrides: Mapping[str, object] | None
         "spark.sql.codegen.cache.maxEntries": 2000,
         # With one user there is nothing to isolate, and streams can reuse the code generated for earlier ones.
         "spark.sql.artifact.isolation.enabled": False,
+        # Without its native library Hadoop starts a process for every file and folder that it makes or renames. These
+        # settings leave out checksum and marker files, and rename a stream's checkpoints directly.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         **(overrides or {}),
     }
     return SparkSession.builder.master(f"local[{cores}]").appName("tieout").config(map=settings).getOrCreate()
