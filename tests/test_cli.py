@@ -11,7 +11,7 @@ from tieout.cli import main
 from tieout.schemas import MESSAGE_FEED
 from tieout.sources.database import Database
 from tieout.sources.store import Store
-from tieout.sources.tables import LEDGER, TRANSACTIONS
+from tieout.sources.tables import HOURLY_TOTALS, LEDGER, SEEN_IDS, TRANSACTIONS
 
 
 def test_the_command_line_runs_a_day_from_nothing(spark, tmp_path, location, capsys):
@@ -22,6 +22,10 @@ def test_the_command_line_runs_a_day_from_nothing(spark, tmp_path, location, cap
     assert main(["daily", "--store", location, *inputs, "--alert-threshold", "5"]) == 0
     assert "Critical Alerts          : 1" in capsys.readouterr().out
 
+    assert main(["compact", "--store", location]) == 0
+    assert main(["export", "--store", location, "--output", f"{tmp_path}/breaks"]) == 0
+    assert "VALUE MISMATCH" in next(tmp_path.glob("breaks/*/*.csv")).read_text()
+
     files.write_text(f"{HEADER}\n{csv_line(quantity='')}\n")
     assert main(["ingest-files", "--store", location, "--input", str(files), "--strict"]) == 1
 
@@ -30,11 +34,13 @@ def test_a_store_is_adopted_compacted_and_streamed_into(spark, mixed_data, tmp_p
     ledger, exchange = f"{mixed_data}/clearing_trades.parquet", f"{mixed_data}/exchange_trades.parquet"
     write_parquet(tmp_path / "inbox" / "1.parquet", [message(1), message(2, unique_id="w1")], MESSAGE_FEED)
     assert main(["adopt", "--store", location, "--ledger", ledger, "--exchange", exchange]) == 0
+    assert main(["stream", "hourly", "--store", location, "--input", f"{tmp_path}/inbox"]) == 0
     assert main(["compact", "--store", location]) == 0
     assert main(["stream", "messages", "--store", location, "--input", f"{tmp_path}/inbox"]) == 0
     store = Store(spark, location)
     assert store.read(LEDGER).count() == spark.read.parquet(ledger).count()
     assert store.read(TRANSACTIONS).count() == spark.read.parquet(exchange).count() + 1
+    assert (store.read(SEEN_IDS).count(), store.read(HOURLY_TOTALS).count()) == (2, 1)
 
 
 @pytest.mark.parametrize(
@@ -45,6 +51,8 @@ def test_a_store_is_adopted_compacted_and_streamed_into(spark, mixed_data, tmp_p
         ("load-messages --store s --input {messages}", "load_messages", False),
         ("refresh --store s --fills {fills} --messages {messages}", "refresh_report", Rules(alert_threshold=7)),
         ("reconcile-database --url jdbc:somewhere", "reconcile_database", Database("jdbc:somewhere")),
+        ("load-database --url jdbc:x --store s --connections 3", "load_into_database", Database("jdbc:x", {}, 3)),
+        ("follow-up --store s --fills {fills} --messages {messages}", "follow_up_quarantine", "s"),
         ("close-days --store s --through 2025-02-01", "close_days", date(2025, 2, 1)),
     ],
 )

@@ -9,6 +9,7 @@ from tieout.functions.faults import fault_sql, reasons
 from tieout.functions.parsing import DOT_NUMBER, dot_decimal, zoneless_time
 from tieout.operators.fills import rejected
 from tieout.operators.ledger import stamped
+from tieout.plans.joins import absent_from
 from tieout.schemas import MESSAGE_FEED, MESSAGE_FIELDS, TRANSACTION_COLUMNS
 
 REQUIRED_FIELDS = ("unique_id", "product", "direction", "quantity", "trade_price", "trade_date_utc")
@@ -47,10 +48,7 @@ def first_messages(messages: DataFrame, order: Sequence[str] = ("message_no",))
 
 def new_transactions(stored: DataFrame, messages: DataFrame, order: Sequence[str] = ("message_no",)) -> DataFrame:
     """The rows that the valid ``messages`` add to the ``stored`` ids, each with the ``message_no`` that supplied it."""
-    # Spark cannot broadcast the left side of an anti join. Narrowing the stored ids first lets a small load pass
-    # a large table without shuffling it.
-    known = stored.select("unique_id").join(messages.select("unique_id").distinct(), "unique_id", "left_semi")
-    absent = first_messages(messages, order).join(known, "unique_id", "left_anti")
+    absent = absent_from(first_messages(messages, order), stored, ["unique_id"])
     return stamped(absent).select(*TRANSACTION_COLUMNS, "message_no")
 
 

@@ -170,6 +170,8 @@ class Store:
         From then on loads and readers shuffle only their changes to meet the bulk, never the bulk itself, however
         many the changes are. Spark keeps bucketing in its catalog, so an external table is registered there.
         """
+        if not table.key:
+            raise ValueError(f"{table.name} has no key to bucket by")
         if not self.written_in(table):
             return
         folder, rows = self.new_folder(table.name), self.read(table, bookkeeping=True)
