@@ -21,7 +21,7 @@ from tieout.plans.groups import Groups, count_of, join_null_safe, sum_of, with_p
 from tieout.plans.joins import lookup_join
 from tieout.plans.staging import Staged, materialize_alone, measure
 
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = r"[^ \t\n\x0B\f\r]+"
 
 # Adds a ``weight`` to a table of ``source`` and ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
