@@ -14,7 +14,7 @@ from tieout.operators.alerts import critical_alerts, summarize, summary_rows
 from tieout.operators.breaks import value_gap_attribution
 from tieout.operators.controls import control_totals
 from tieout.operators.digest import alert_lines, digest
-from tieout.operators.report import build_report, compare, compare_entries, entries_of, ref_pages
+from tieout.operators.report import build_report, compare, compare_entries, entries_of, ref_pages, report_sql
 
 RUN_TIME = datetime(2025, 12, 1, 8)
 
@@ -145,3 +145,17 @@ def test_control_totals_fail_on_a_damaged_report(trading_day, damage):
     entries = entries_of(*trading_day)
     with pytest.raises(Exception, match="does not tie out"):
         control_totals(entries, damage(compare_entries(entries))).count()
+
+
+def test_the_view_lists_a_hot_key_in_stretches_and_pushes_filters_to_the_scans(spark, tmp_path, capsys):
+    fills = [fill(f"T{number % 3}", number) for number in range(9000)]
+    ledger = parquet_table(write_parquet(tmp_path / "ledger.parquet", fills, schemas.LEDGER_COLUMNS))
+    exchange = parquet_table(write_parquet(tmp_path / "exchange.parquet", [transaction()], schemas.TRANSACTION_COLUMNS))
+    statement = report_sql(ledger, exchange)
+    in_order = sorted((row["trade_number"], row["fill_sequence"]) for row in fills)
+    assert values(spark.sql(statement), "bank_refs") == [(", ".join(f"{trade}-{place}" for trade, place in in_order),)]
+
+    steps = statement[: statement.rindex("SELECT product, ")]
+    assert spark.sql(f"{steps} SELECT max(bank_records) FROM stretches").first()[0] < len(fills) / 5
+    spark.sql(statement).filter("product = 'OIL'").explain("formatted")
+    assert capsys.readouterr().out.count("EqualTo(product,OIL)") == 2

@@ -38,6 +38,9 @@ BOOKING_ORDER = ("side", "traded_at", *REF_ORDER)
 LIST_BYTES = 2**31 - 2**20
 LIST_TOO_LONG = "A match key has more source rows than one report row can list; reconcile with paged_refs instead"
 
+# The view cuts all source rows into at most two to the power of this many slices.
+VIEW_SLICE_BITS = 8
+
 _BANK_ENTRY = {
     "side": f"'{BANK}'",
     "source_id": "trade_number",
@@ -160,7 +163,7 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
 
 
 def report_on_alerts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Only the report rows that raise an alert. The source rows of other keys are neither shuffled nor listed."""
+    """Only the report rows that raise an alert. No list is built for any other key."""
     critical = compare_entries(entries, rules).filter(is_critical(rules.alert_threshold)).select(*REPORT_KEY)
     return report_on_entries(lookup_join(entries, critical, REPORT_KEY, "left_semi"), rules)
 
@@ -198,27 +201,42 @@ def exchange_totals(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 def report_sql(ledger: str, transactions: str, rules: Rules = DEFAULT_RULES) -> str:
     """The report as one Spark SQL query over two table names.
 
-    A view cannot probe for hot groups, so all rows are range-partitioned. A group that spans several ranges is sorted
-    and listed in stretches, and only those meet in one task.
+    A view cannot probe for hot groups, so every group is cut at the same few ids, which a hash draws from all rows.
+    A large group is thus sorted and listed in many stretches, and only those meet in one task. Nothing here is random,
+    so a filter on the view still reaches the scans.
     """
 
     def listed(*parts: Mapping[str, str]) -> str:
         return ", ".join(column for part in parts for column in _named(part))
 
-    key = ", ".join(REPORT_KEY)
+    key, ref = ", ".join(REPORT_KEY), f"struct({', '.join(REF_ORDER)})"
     return f"""
         WITH entries AS (
             SELECT {listed(_BANK_ENTRY)} FROM {ledger}
             UNION ALL
             SELECT {listed(_exchange_entry(rules))} FROM {transactions}),
-        ranged AS (SELECT /*+ REPARTITION_BY_RANGE({key}, {", ".join(REF_ORDER)}) */ * FROM entries),
-        shares AS (SELECT *, spark_partition_id() AS {SLICE}, {listed(_ENTRY_TOTALS)} FROM ranged),
+        refs AS (SELECT {ref} AS ref, xxhash64({ref}) AS ticket FROM entries),
+        drawn AS (
+            SELECT min_by(ref, ticket) AS ref FROM refs WHERE ticket % {2**VIEW_SLICE_BITS} = 0
+            GROUP BY pmod(ticket, {2**VIEW_SLICE_BITS - 1})),
+        cuts AS (SELECT sort_array(collect_list(ref)) FROM drawn),
+        shares AS (SELECT *, {listed(_ENTRY_TOTALS, _slice_steps(ref, "(SELECT * FROM cuts)"))} FROM entries),
         stretches AS (SELECT {key}, {SLICE}, {listed(_SUMS, _ref_lists())} FROM shares GROUP BY {key}, {SLICE}),
         totals AS (SELECT {key}, {listed(_SUMS, _joined_stretches())} FROM stretches GROUP BY {key}),
         figures AS (SELECT {key}, {listed(_FIGURES)}, bank_records, exchange_records, bank_refs, exch_refs FROM totals)
         SELECT {", ".join(REPORT_COLUMNS)} FROM (SELECT *, {_status_under(rules)} AS recon_status FROM figures)"""
 
 
+def _slice_steps(value: str, cuts: str) -> Mapping[str, str]:
+    """SQL columns, each built on the one before, that bisect the sorted array ``cuts``. The last is the ``SLICE``."""
+    steps, passed = {}, "0"
+    for bit in reversed(range(VIEW_SLICE_BITS)):
+        name = f"{SLICE}{bit or ''}"
+        steps[name] = f"{passed} + IF(get({cuts}, {passed} + {2**bit - 1}) <= {value}, {2**bit}, 0)"
+        passed = name
+    return steps
+
+
 def _exchange_entry(rules: Rules) -> Mapping[str, str]:
     return _BANK_ENTRY | {
         "side": f"'{EXCHANGE}'",
