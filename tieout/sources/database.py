@@ -167,7 +167,9 @@ class Database:
 
         offsets = sorted({count * part // self.connections for part in range(self.connections)} - {0})
         cuts = side_by_side(spark, *(partial(from_row, offset) for offset in offsets))
-        return [f"{low} AND NOT ({high})" for low, high in pairwise(["1 = 1", *cuts, "1 = 0"])]
+        is_whole = " AND ".join(f"{column} IS NOT NULL" for column in key)
+        first, *rest = (f"{is_whole} AND {low} AND NOT ({high})" for low, high in pairwise(["1 = 1", *cuts, "1 = 0"]))
+        return [f"{first} OR NOT ({is_whole})", *rest]
 
 
 def session_database(spark: SparkSession) -> Database:
