@@ -71,7 +71,7 @@ def due_audits() -> dict:
 def test_odd_conversations_are_read_back_as_they_were(spark):
     turns = table(spark, ROWS, TURNS).withColumns(dict.fromkeys(("segment", "offset", "turns", "row"), F.lit("extra")))
     formatted = format_conversations(turns)
-    assert values(formatted, "conv_id", "segment") == [(None, 0), (1, 0), (2, 0), (3, 0)]
+    assert values(formatted, "conv_id", "segment", "is_whole") == [(conv_id, 0, True) for conv_id in (None, 1, 2, 3)]
     assert {row[0]: row[1:] for row in values(audit_conversations(formatted))} == due_audits()
 
 

@@ -143,8 +143,8 @@ def format_conversations(
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``segment``, ``text`` and ``loss_spans``.
 
     A segment holds the turns that start within one stretch of ``segment_chars`` characters, so most conversations
-    have only segment 0. A conversation's segments, joined in order, are its whole text. The spans count code points
-    within their segment.
+    have only segment 0, which is marked ``is_whole`` if it has room left. A conversation's segments, joined in order,
+    are its whole text. The spans count code points within their segment.
     """
     prepare_workers(turns.sparkSession)
     rendered_type = arrow_schema(f"rendered {_RENDERED}").field(0).type
@@ -162,9 +162,9 @@ def format_conversations(
         Groups.of(rows, ["conv_id"])
         .with_preceding(rows, order, offset=sum_of(size))
         .groupBy("conv_id", F.expr(f"offset DIV {segment_chars} AS segment"))
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
-        .withColumn("rendered", render("turns"))
-        .select("conv_id", "segment", "rendered.*")
+        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"), F.max(F.col("offset") + size).alias("end"))
+        .withColumns({"rendered": render("turns"), "is_whole": F.col("end") < segment_chars})
+        .select("conv_id", "segment", "is_whole", "rendered.*")
     )
 
 
@@ -173,7 +173,7 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
 
     Gives per ``conv_id``: ``n_turns``; ``turns_sha256``, over each role and text with a line end after both;
     ``loss_chars`` and ``loss_sha256``, over the unescaped text under the loss mask; and ``formatted_chars``. A digest
-    cannot be taken in parts, so a conversation's segments stream through one task, which holds one batch at a time.
+    cannot be taken in parts, so a long conversation's segments stream through one task, a batch at a time.
     """
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -182,7 +182,8 @@ def audit_conversations(formatted: DataFrame, template: Template = Template()) -
         while rows := list(islice(audits, AUDIT_BATCH_ROWS)):
             yield {name: [row[name] for row in rows] for name in rows[0]}
 
-    return map_partitions(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "segment"), audit, _AUDIT)
+    gathered = formatted.filter("NOT is_whole").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+    return map_partitions(formatted.filter("is_whole").union(gathered), audit, _AUDIT)
 
 
 def _audited(template: Template, conv_id: int | None, segments: Iterable[dict]) -> dict:
