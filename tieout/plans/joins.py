@@ -6,19 +6,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.groups import Groups, join_null_safe, shuffle_partitions
+from tieout.plans.sieve import Sieve
 from tieout.plans.staging import Staged, measure
 
+# The joins that return nothing for a row without a match.
+MATCHING_JOINS = ("inner", "left_semi")
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has one row per key, with null equal to null.
 
     The lookup is written and measured first. Within the session's broadcast limit it is broadcast, and
-    ``rows`` are not shuffled at all. Beyond it both are shuffled, with the hot keys of ``rows`` salted.
+    ``rows`` are not shuffled at all. Beyond it both are shuffled, with the hot keys of ``rows`` salted,
+    and a ``Sieve`` first takes out most rows that the join would drop.
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     staged = lookup if isinstance(lookup, Staged) else measure(lookup)
     if staged.fits_in(1):
         return join_null_safe(rows, F.broadcast(staged.rows), keys, how)
+    if how in MATCHING_JOINS and (sieve := Sieve.of(staged, rows, keys)):
+        rows = sieve.possible(rows)
     # Without a hint Spark would go by the size of the files, which compression can shrink a hundredfold.
     strategy = "shuffle_hash" if staged.fits_in(shuffle_partitions(rows)) else "merge"
     return salted_join(rows, staged.rows.hint(strategy), Groups.of(rows, keys), how)

@@ -43,14 +43,18 @@ class Staged(NamedTuple):
 
     def fits_in(self, tasks: int) -> bool:
         """Whether each of this many tasks may hold its share of the rows in memory."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size_bytes <= tasks * int(limit)
+        return self.size_bytes <= tasks * broadcast_limit(self.rows.sparkSession)
 
     def narrowed(self, rows: DataFrame) -> "Staged":
         """Stand for ``rows``, which are no larger than the staged ones, with the measured size as a bound."""
         return self._replace(rows=rows)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most uncompressed bytes that this session broadcasts."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def application_folder(spark: SparkSession) -> TemporaryFolder:
     """The application's own part of the shared checkpoint folder. Only a local session may leave that unset."""
     context = spark.sparkContext
