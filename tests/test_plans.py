@@ -53,6 +53,12 @@ def test_only_the_heavy_group_is_hot(skewed):
     assert Groups.of(skewed, ["id"]).hot is None
 
 
+def test_known_sizes_show_the_same_hot_group_as_a_probe(skewed):
+    sizes = skewed.groupBy("key").agg(F.count("*").alias("n_rows"))
+    assert Groups.counted(sizes, ["key"])[0] == Groups(("key",), Groups.of(skewed, ["key"]).hot, ROWS // 3)
+    assert Groups.counted(sizes.dropna(), ["key"])[0].hot is None
+
+
 def test_folds_over_a_sliced_group_equal_a_plain_loop(skewed, fixed_partitions):
     folded = Groups.of(skewed, ["key"]).with_preceding(
         skewed, [F.desc("id")], rows=count_of(), total=sum_of("n"), low=least_of("id"), high=greatest_of("n")

@@ -135,9 +135,9 @@ def compare(ledger: DataFrame, transactions: DataFrame, rules: Rules = DEFAULT_R
     return compare_entries(entries_of(ledger, transactions, rules), rules)
 
 
-def report_on_entries(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def report_on_entries(entries: DataFrame, rules: Rules = DEFAULT_RULES, groups: Groups | None = None) -> DataFrame:
     """The report on some entries, with ``lone_side`` to complete its key."""
-    return classify(totals_with_refs(entries), rules).select(*REPORT_COLUMNS, "lone_side")
+    return classify(totals_with_refs(entries, groups), rules).select(*REPORT_COLUMNS, "lone_side")
 
 
 def build_report(ledger: DataFrame, transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -145,14 +145,15 @@ def build_report(ledger: DataFrame, transactions: DataFrame, rules: Rules = DEFA
     return report_on_entries(entries_of(ledger, transactions, rules), rules).drop("lone_side")
 
 
-def totals_with_refs(entries: DataFrame) -> DataFrame:
+def totals_with_refs(entries: DataFrame, groups: Groups | None = None) -> DataFrame:
     """The totals per report key, with ``bank_refs`` and ``exch_refs`` listing every source row in order.
 
     A hot group is sorted and joined into text slice by slice, so only the finished stretches of its list meet in
     one task. Every list is complete: one that cannot fit a row fails the job. ``ref_pages`` has no such limit.
+    The hot ``groups`` are found by a probe unless they are given.
     """
     lists = [F.expr(sql) for sql in _named(_ref_lists())]
-    groups = Groups.of(entries, REPORT_KEY)
+    groups = groups or Groups.of(entries, REPORT_KEY)
     # Lists do not shrink by being built in parts, so the rows of ordinary groups go straight to their group's task.
     ordinary = add_up(as_totals(entries.filter(~groups.is_hot).repartition(*REPORT_KEY)), REPORT_KEY, *lists)
     if not groups.hot:
@@ -164,8 +165,10 @@ def totals_with_refs(entries: DataFrame) -> DataFrame:
 
 def report_on_alerts(entries: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Only the report rows that raise an alert. No list is built for any other key."""
-    critical = compare_entries(entries, rules).filter(is_critical(rules.alert_threshold)).select(*REPORT_KEY)
-    return report_on_entries(lookup_join(entries, critical, REPORT_KEY, "left_semi"), rules)
+    critical = compare_entries(entries, rules).filter(is_critical(rules.alert_threshold))
+    sizes = critical.selectExpr(*REPORT_KEY, "bank_records + exchange_records AS n_rows")
+    groups, wanted = Groups.counted(sizes, REPORT_KEY)
+    return report_on_entries(lookup_join(entries, wanted, REPORT_KEY, "left_semi"), rules, groups)
 
 
 def ref_pages(entries: DataFrame, page_size: int = 1000) -> DataFrame:

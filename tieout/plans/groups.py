@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.plans.staging import materialize, measure
+from tieout.plans.staging import Staged, materialize, measure
 
 SLICE = "_slice"
 
@@ -93,8 +93,7 @@ class Groups:
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
         """Probe ``rows`` for hot groups. It reads only the keys and collects at most MAX_PROBE_ROWS rows."""
-        slots = min(max(HOT_HITS * shuffle_partitions(rows), MIN_PROBE_ROWS), MAX_PROBE_ROWS)
-        key_hash = f"xxhash64({', '.join(keys)})"
+        slots, key_hash = _probe_slots(rows), _hash_sql(keys)
         probe = (
             rows.select(*keys)
             .sample(PROBE_RATE, seed=1)
@@ -104,12 +103,26 @@ class Groups:
             .collect()
         )
         hits = Counter(slot.key_hash for slot in probe)
-        hot = {found: count for found, count in sorted(hits.items()) if count >= HOT_HITS}
-        if not hot:
+        rows_per_hit = sum(slot.sampled for slot in probe) / PROBE_RATE / max(len(probe), 1)
+        return cls._with_hot(keys, {found: count * rows_per_hit for found, count in hits.items() if count >= HOT_HITS})
+
+    @classmethod
+    def counted(cls, sizes: DataFrame, keys: Sequence[str]) -> "tuple[Groups, Staged]":
+        """Stage a table of each group's ``n_rows`` and read the hot groups off it, which spares the rows a probe."""
+        staged = measure(sizes, total="zeroifnull(sum(n_rows))", largest="zeroifnull(max(n_rows))")
+        least = HOT_HITS * max(staged.figures["total"] / _probe_slots(sizes), 1 / PROBE_RATE)
+        if staged.figures["largest"] < least:
+            return cls(tuple(keys)), staged
+        # At most MAX_PROBE_ROWS / HOT_HITS groups can have this share of the total.
+        hot = staged.rows.filter(F.col("n_rows") >= least).selectExpr(_hash_sql(keys), "n_rows")
+        return cls._with_hot(keys, dict(hot.collect())), staged
+
+    @classmethod
+    def _with_hot(cls, keys: Sequence[str], rows_by_hash: dict[int, float]) -> "Groups":
+        if not rows_by_hash:
             return cls(tuple(keys))
-        all_rows = sum(slot.sampled for slot in probe) / PROBE_RATE
-        hashes = ", ".join(f"{found}L" for found in hot)
-        return cls(tuple(keys), f"{key_hash} IN ({hashes})", int(all_rows * sum(hot.values()) / len(probe)))
+        hashes = ", ".join(f"{found}L" for found in sorted(rows_by_hash))
+        return cls(tuple(keys), f"{_hash_sql(keys)} IN ({hashes})", int(sum(rows_by_hash.values())))
 
     @property
     def is_hot(self) -> Column:
@@ -153,6 +166,14 @@ def with_preceding_in_table(rows: DataFrame, order: Order, /, **folds: Fold) ->
     return groups.with_preceding(staged.rows, order, **folds).drop("_table")
 
 
+def _probe_slots(rows: DataFrame) -> int:
+    return min(max(HOT_HITS * shuffle_partitions(rows), MIN_PROBE_ROWS), MAX_PROBE_ROWS)
+
+
+def _hash_sql(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
 def _over_preceding(folds: dict[str, Fold], keys: Sequence[str], order: Order) -> dict[str, Column]:
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return {name: fold.finish(fold.aggregate(fold.value).over(before)) for name, fold in folds.items()}
