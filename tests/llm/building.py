@@ -80,13 +80,18 @@ def id_rank(doc_id: int | None) -> tuple[bool, int]:
     return doc_id is None, doc_id or 0
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def recorded_plans() -> Iterator[list[str]]:
     """Collect the physical plan of everything that is written as Parquet within the block."""
     plans, write = [], DataFrameWriter.parquet
 
     def record(writer: DataFrameWriter, *target, **options) -> None:
-        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        plans.append(plan_of(writer._df))
         write(writer, *target, **options)
 
     with patch.object(DataFrameWriter, "parquet", record):

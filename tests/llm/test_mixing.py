@@ -6,7 +6,7 @@ import pytest
 
 from tests import sizing
 from tests.comparing import assert_same_rows, records
-from tests.llm.building import Doc, docs_of, documents, odd_documents, prose
+from tests.llm.building import Doc, docs_of, documents, odd_documents, plan_of, prose
 from tieout.llm.mixing import mix_sources, named_weights, plan_mix, rotating_weights
 from tieout.plans import groups
 
@@ -57,6 +57,18 @@ def test_slicing_hot_sources_and_the_order_of_rows_change_nothing(spark, mix, mo
         assert_same_rows(plan_mix(documents(spark, DOCS[::-1]), rotating_weights([1, 2, 3])).documents, mix[0])
 
 
+def test_rows_come_as_often_as_planned_without_being_shuffled(spark):
+    docs = [*DOCS, *(Doc(None, prose(("unnamed", number), 8), "B") for number in range(20))]
+    recipe = documents(spark, docs), rotating_weights([1, 2, 3]), 2500
+    planned = Counter()
+    for row in records(plan_mix(*recipe).documents):
+        planned[row["doc_id"], row["source"]] += row["copies"]
+    assert set(planned.values()) >= {0, 1, 2, 3}
+    mixed = mix_sources(*recipe)
+    assert "partitioning" not in plan_of(mixed)
+    assert Counter((doc.doc_id, doc.source) for doc in docs_of(mixed)) == planned
+
+
 def test_odd_rows_with_a_budget_beyond_all_supply(spark):
     docs = [*odd_documents(), Doc(1, "not asked for", "other")]
     mixed = mix_sources(documents(spark, docs), named_weights({"web": 1, None: 5}), budget=10**9, max_epochs=2)

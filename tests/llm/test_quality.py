@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.comparing import records, values
-from tests.llm.building import Doc, docs_of, documents, odd_documents, prose, table
+from tests.llm.building import Doc, docs_of, documents, odd_documents, plan_of, prose, table
 from tieout.llm import queries
 from tieout.llm.quality import classify_quality, drop_low_quality, fit_ranker, preferences_from, with_signals
 
@@ -35,6 +35,13 @@ def test_unlabelled_junk_goes_and_odd_rows_do_no_harm(spark):
     assert all(kept[doc] == count for doc, count in Counter(odd_documents()[-7:]).items())
 
 
+def test_the_filter_agrees_with_the_scores_and_moves_no_text(spark):
+    recipe = documents(spark, [*DOCS, *odd_documents()]), table(spark, KNOWN, LABELS), 0.5
+    kept = drop_low_quality(*recipe)
+    assert "Exchange" not in plan_of(kept) and plan_of(kept).count("mapped(") == 1
+    assert values(kept.select("doc_id")) == values(classify_quality(*recipe).filter("kept"), "doc_id")
+
+
 def test_a_given_share_of_the_whole_corpus_is_rejected(spark):
     docs = documents(spark, [*DOCS, *odd_documents()])
     rows = records(classify_quality(docs, table(spark, KNOWN, LABELS), reject_share=0.5))

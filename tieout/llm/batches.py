@@ -3,7 +3,7 @@
 import io
 import uuid
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from importlib.resources import files
 from itertools import pairwise
 from typing import Any
@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -65,6 +66,21 @@ def map_pieces(
     return map_partitions(rows, run, schema)
 
 
+def with_mapped(
+    rows: DataFrame, name: str, function: Callable[[pa.Array], Iterable[Any]], kind: str, source: str = "text"
+) -> DataFrame:
+    """Add a column of the SQL type ``kind``, computed from pieces of ``source``. No other column enters Python."""
+    prepare_workers(rows.sparkSession)
+    arrow_type = arrow_schema(f"{name} {kind}").field(0).type
+
+    @F.arrow_udf(kind)
+    def mapped(batch: pa.Array) -> pa.Array:
+        pieces = stretches(pc.binary_length(batch).to_numpy() + ROW_BYTES, PIECE_BYTES)
+        return pa.array([value for start, stop in pieces for value in function(batch[start:stop])], arrow_type)
+
+    return rows.withColumn(name, mapped(source))
+
+
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Run ``function`` over all rows of each ``key`` at once. The caller must have bounded the size of the groups."""
     prepare_workers(rows.sparkSession)

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.plans.groups import join_null_safe
-from tieout.plans.staging import Staged, measure
+from tieout.plans.joins import MATCHING_JOINS
+from tieout.plans.sieve import Sieve
+from tieout.plans.staging import Staged, measure, size_up
 
 # What names a document inside an operator. The variant, a hash of the content, tells apart rows that share an id.
 KEY = ("doc_id", "variant")
@@ -19,7 +21,18 @@ def pick(rows: DataFrame, **types: str) -> DataFrame:
 
 def texts(docs: DataFrame, *labels: str) -> DataFrame:
     """Each row's ``KEY``, its ``text``, which is never null, and the string columns ``labels``."""
-    return _keyed(docs, labels).drop("row")
+    return keyed(docs, *labels).drop("row")
+
+
+def keyed(docs: DataFrame, *labels: str) -> DataFrame:
+    """``texts``, each with its whole original ``row``."""
+    rows = pick(docs, doc_id="bigint", text="string", **dict.fromkeys(labels, "string"))
+    return rows.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("variant", F.xxhash64("text", *labels))
+
+
+def originals(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that some of its ``keyed`` rows stand for."""
+    return rows.select("row.*").toDF(*docs.columns)
 
 
 def id_order() -> Column:
@@ -28,29 +41,31 @@ def id_order() -> Column:
 
 
 def join_documents(rows: DataFrame, facts: DataFrame | Staged, how: str = "inner") -> DataFrame:
-    """Join ``rows`` to at most one row of ``facts`` per ``KEY``. Facts that measure small spare the texts a shuffle."""
+    """Join ``rows`` to at most one row of ``facts`` per ``KEY``, shuffling as few texts as the facts' size allows.
+
+    Facts that measure small are broadcast. Beyond that a ``Sieve`` keeps the rows without facts out of the shuffle.
+    """
     staged = facts if isinstance(facts, Staged) else measure(facts)
-    return join_null_safe(rows, staged.rows.hint("broadcast" if staged.fits_in(1) else "merge"), KEY, how)
+    if staged.fits_in(1):
+        return join_null_safe(rows, F.broadcast(staged.rows), KEY, how)
+    sieve = Sieve.of(staged, rows, KEY)
+    joined = join_null_safe(sieve.possible(rows) if sieve else rows, staged.rows.hint("merge"), KEY, how)
+    if not sieve or how in MATCHING_JOINS:
+        return joined
+    return joined.unionByName(sieve.impossible(rows), allowMissingColumns=True)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``KEY`` is not among ``unwanted``."""
-    kept = join_documents(_keyed(docs, ()), unwanted.select(*KEY).distinct(), "left_anti")
-    return kept.select("row.*").toDF(*docs.columns)
-
-
-def repeated(docs: DataFrame, wanted: DataFrame, *labels: str) -> DataFrame:
-    """Each document ``copies`` times. ``wanted`` gives that for every ``KEY``, with the ``n_rows`` that have it."""
-    exceptions = wanted.filter("copies != 1 OR n_rows != 1").select(*KEY, "n_rows", "copies")
-    staged = measure(exceptions, most_rows="coalesce(max(n_rows), 1)")
-    rows = join_documents(_keyed(docs, labels), staged, "left").fillna(1, ["n_rows", "copies"]).filter("copies > 0")
-    single = rows.filter("n_rows = 1").select("copies", "row")
-    if staged.figures["most_rows"] > 1:
-        merged = rows.filter("n_rows > 1").groupBy(*KEY, "copies").agg(F.min_by("row", F.to_json("row")).alias("row"))
-        single = single.unionByName(merged.drop(*KEY))
-    return single.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*").toDF(*docs.columns)
-
-
-def _keyed(docs: DataFrame, labels: tuple[str, ...]) -> DataFrame:
-    rows = pick(docs, doc_id="bigint", text="string", **dict.fromkeys(labels, "string"))
-    return rows.withColumn("text", F.coalesce("text", F.lit(""))).withColumn("variant", F.xxhash64("text", *labels))
+    return originals(join_documents(keyed(docs), unwanted.select(*KEY).distinct(), "left_anti"), docs)
+
+
+def kept_once(docs: DataFrame, decided: DataFrame, *labels: str) -> DataFrame:
+    """One row of each document that is ``kept``. ``decided`` says that of every ``KEY``, which ``n_rows`` rows have."""
+    exceptions = measure(decided.filter("NOT kept OR n_rows > 1").select(*KEY, "kept"), repeated="count_if(kept)")
+    rows = keyed(docs, *labels)
+    single = join_documents(rows, exceptions, "left_anti").select("row")
+    if exceptions.figures["repeated"]:
+        repeated = join_documents(rows, size_up(exceptions.rows.filter("kept")), "left_semi")
+        single = single.union(repeated.groupBy(*KEY).agg(F.min_by("row", F.to_json("row"))).drop(*KEY))
+    return originals(single, docs)

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import KEY, id_order, join_documents, repeated, texts
+from tieout.llm.documents import KEY, id_order, join_documents, kept_once, texts
 from tieout.plans.groups import shuffle_partitions
 from tieout.plans.joins import lookup_join
 from tieout.plans.staging import materialize_alone, materialize_small, measure, scratch_path, size_up, write_and_read
@@ -79,8 +79,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps."""
-    decided = _decided(docs, None, BUCKET_BYTES, KEY_BITS)
-    return repeated(docs, decided.withColumn("copies", F.col("kept").cast("int")))
+    return kept_once(docs, _decided(docs, None, BUCKET_BYTES, KEY_BITS))
 
 
 def _decided(docs: DataFrame, location: str | None, bucket_bytes: int, key_bits: int) -> DataFrame:

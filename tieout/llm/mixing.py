@@ -13,15 +13,16 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.documents import KEY, repeated, texts
+from tieout.llm.documents import KEY, kept_once, keyed, originals, texts
 from tieout.plans.groups import Groups, count_of, join_null_safe, sum_of, with_preceding_in_table
 from tieout.plans.joins import lookup_join
 from tieout.plans.staging import Staged, materialize_alone, measure
 
 WORD = r"[^ \t\n\x0B\f\r]+"
+QUEUE_ORDER = ("epoch", "draw", *KEY)
 
 # Adds a ``weight`` to a table of ``source`` and ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -79,8 +80,24 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weighting: Weighting, budget: int | None = None, max_epochs: int = 3, seed: int = 0
 ) -> DataFrame:
-    """The rows of ``docs``, each as often as ``plan_mix`` takes it."""
-    return repeated(docs, plan_mix(docs, weighting, budget, max_epochs, seed).documents, "source")
+    """The rows of ``docs``, each as often as ``plan_mix`` takes it.
+
+    The mix takes a prefix of every queue, so a row can tell its copies from the last place that its source reached.
+    The texts meet only that one row per source, and are not shuffled however many they are.
+    """
+    mix = plan_mix(docs, weighting, budget, max_epochs, seed)
+    places = mix.schedule.withColumn("draw", _draw(seed))
+    reached = places.groupBy("source").agg(F.max(F.struct(*QUEUE_ORDER)).alias("last"))
+    distinct = kept_once(docs, mix.documents.withColumn("kept", F.lit(True)), "source")
+    rows = lookup_join(keyed(distinct, "source").filter(F.col("text").rlike(WORD)), reached, ["source"])
+    rows = rows.withColumn("epoch", F.col("last.epoch")).withColumn("draw", _draw(seed))
+    copies = F.col("epoch") + (F.struct(*QUEUE_ORDER) <= F.col("last")).cast("int")
+    return originals(rows.select("row", F.explode(F.array_repeat(F.lit(True), copies.cast("int")))), docs)
+
+
+def _draw(seed: int) -> Column:
+    """What shuffles a source's documents within an ``epoch``."""
+    return F.xxhash64(F.lit(seed), "epoch", *KEY)
 
 
 def _targets(sources: DataFrame, budget: int, max_epochs: int) -> Staged:
@@ -108,9 +125,9 @@ def _schedule(documents: DataFrame, budget: int, max_epochs: int, seed: int) ->
     queued = (
         documents.filter("size > 0 AND target > 0")
         .select(*KEY, "source", "size", "target", F.explode(F.sequence(F.lit(0), last_epoch)).alias("epoch"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", *KEY))
+        .withColumn("draw", _draw(seed))
     )
-    sent = Groups.of(queued, ["source"]).with_preceding(queued, ["epoch", "draw", *KEY], sent=sum_of("size"))
+    sent = Groups.of(queued, ["source"]).with_preceding(queued, QUEUE_ORDER, sent=sum_of("size"))
     timed = sent.withColumn("finish", (F.col("sent") + F.col("size")) / F.col("target")).drop("sent", "target")
     merged = with_preceding_in_table(timed, ["finish", "draw", *KEY], position=count_of(), spent=sum_of("size"))
     return merged.filter(F.col("spent") + F.col("size") <= budget).drop("draw", "spent")

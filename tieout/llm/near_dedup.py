@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import Columns, map_groups, map_pieces
-from tieout.llm.documents import KEY, id_order, join_documents, repeated, texts
+from tieout.llm.documents import KEY, id_order, join_documents, kept_once, texts
 from tieout.llm.minhash import SimilarityBounds, band_buckets, shingles_of, similarity
 from tieout.plans.components import with_component_by_edges
 from tieout.plans.groups import shuffle_partitions
@@ -58,7 +58,7 @@ def near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFra
 
 def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
     """One row of ``docs`` for each group."""
-    return repeated(docs, _decided(docs, nearness).withColumn("copies", F.col("kept").cast("int")))
+    return kept_once(docs, _decided(docs, nearness))
 
 
 def _decided(docs: DataFrame, nearness: Nearness) -> DataFrame:

@@ -12,14 +12,20 @@ nothing is rejected. Documents of equal strength are always kept or rejected tog
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import Columns, bounds_of, map_pieces
-from tieout.llm.documents import KEY, pick, texts, without
+from tieout.llm.batches import bounds_of, with_mapped
+from tieout.llm.documents import keyed, originals, pick, texts
 from tieout.llm.signals import SIGNALS, text_signals
-from tieout.plans.staging import materialize, materialize_alone, materialize_small, measure
+from tieout.plans.staging import (
+    filter_in_place,
+    materialize,
+    materialize_alone,
+    materialize_small,
+    measure,
+    scratch_scope,
+)
 
 # The most preference pairs that the weights are fitted on. Everything else covers all rows.
 MAX_PAIRS = 100_000
@@ -45,13 +51,26 @@ class Ranker(NamedTuple):
         return sum(F.col("signals")[place] * weight for place, weight in enumerate(self.weights))
 
 
-def with_signals(docs: DataFrame) -> DataFrame:
-    """Each row's key and the ``signals`` of its text."""
+class Classifier(NamedTuple):
+    """A ranker, and the strength below which it rejects."""
+
+    ranker: Ranker
+    cut: float
 
-    def signals(piece: pa.RecordBatch) -> Columns:
-        return {"signals": list(text_signals(piece["text"]))}
+    def judge(self, signals: DataFrame) -> DataFrame:
+        """Add to rows with ``signals`` their ``strength``, their ``score`` and whether they are ``kept``."""
+        rows = signals.withColumn("strength", self.ranker.strength)
+        rows = rows.withColumn("score", 1 / (1 + F.exp(self.cut - F.col("strength"))))
+        return rows.withColumn("kept", F.col("score") >= 0.5)
 
-    return map_pieces(texts(docs), signals, "doc_id bigint, variant bigint, signals array<float>")
+    def filter(self, docs: DataFrame) -> DataFrame:
+        """The rows of ``docs`` that are kept. Each is scored where it lies, without a join or a shuffle."""
+        return originals(filter_in_place(self.judge(_signalled(keyed(docs))), F.col("kept")), docs)
+
+
+def with_signals(docs: DataFrame) -> DataFrame:
+    """Each row's key and the ``signals`` of its text."""
+    return _signalled(texts(docs)).drop("text")
 
 
 def preferences_from(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
@@ -93,6 +112,16 @@ def fit_ranker(signals: DataFrame, preferences: DataFrame, max_pairs: int = MAX_
     return Ranker(tuple(_minimise_loss(np.array(differences)).tolist()) if differences else (0.0,) * len(SIGNALS))
 
 
+def fit_classifier(
+    signals: DataFrame, labels: DataFrame, reject_share: float | None = None, max_pairs: int = MAX_PAIRS
+) -> Classifier:
+    """Learn from the ``doc_id`` and ``quality`` of ``labels``, and cut at a quantile of all ``signals``."""
+    marks = pick(labels, doc_id="bigint", quality="int").drop("row").dropna().distinct()
+    labelled = materialize_small(signals.join(marks, "doc_id"))
+    ranker = fit_ranker(labelled, preferences_from(labelled, max_pairs), max_pairs)
+    return Classifier(ranker, _quantile(signals, labelled, ranker.strength, reject_share))
+
+
 def classify_quality(
     docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_pairs: int = MAX_PAIRS
 ) -> DataFrame:
@@ -104,13 +133,7 @@ def classify_quality(
 
     def classify() -> DataFrame:
         signals = materialize(with_signals(docs))
-        marks = pick(labels, doc_id="bigint", quality="int").drop("row").dropna().distinct()
-        labelled = materialize_small(signals.join(marks, "doc_id"))
-        ranker = fit_ranker(labelled, preferences_from(labelled, max_pairs), max_pairs)
-        cut = _quantile(signals, labelled, ranker.strength, reject_share)
-        scored = signals.select(*KEY, ranker.strength.alias("strength"))
-        scored = scored.withColumn("score", 1 / (1 + F.exp(cut - F.col("strength"))))
-        return scored.withColumn("kept", F.col("score") >= 0.5)
+        return fit_classifier(signals, labels, reject_share, max_pairs).judge(signals).drop("signals")
 
     return materialize_alone(docs.sparkSession, classify)
 
@@ -118,8 +141,14 @@ def classify_quality(
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, reject_share: float | None = None, max_pairs: int = MAX_PAIRS
 ) -> DataFrame:
-    """The rows of ``docs`` that ``classify_quality`` keeps."""
-    return without(docs, classify_quality(docs, labels, reject_share, max_pairs).filter("NOT kept"))
+    """The rows of ``docs`` that ``classify_quality`` keeps. Scoring them a second time spares the texts a shuffle."""
+    with scratch_scope(docs.sparkSession):
+        classifier = fit_classifier(materialize(with_signals(docs)), labels, reject_share, max_pairs)
+    return classifier.filter(docs)
+
+
+def _signalled(rows: DataFrame) -> DataFrame:
+    return with_mapped(rows, "signals", text_signals, "array<float>")
 
 
 def _minimise_loss(differences: np.ndarray) -> np.ndarray:
