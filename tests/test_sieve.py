@@ -15,7 +15,8 @@ LIMIT = 100 * BLOCK_BYTES
 
 @pytest.fixture(scope="module")
 def rows(spark):
-    return spark.range(40_000).selectExpr("id", "nullif(id, 0) AS key", "nullif(STRING(id % 3), '0') AS name")
+    keys = "nullif(id, 0) AS key", "nullif(STRING(id % 3), '0') AS name"
+    return spark.range(40_000).selectExpr("id", *keys, "1 AS `odd.name`")
 
 
 @pytest.fixture(scope="module")

@@ -50,8 +50,8 @@ class Sieve:
         return self._where(rows, ~_has_all_bits())
 
     def _where(self, rows: DataFrame, condition: Column) -> DataFrame:
-        placed = _placed(rows, self.keys, self.block_count)
-        return placed.join(F.broadcast(self.blocks), "_block", "left").filter(condition).select(*rows.columns)
+        met = _placed(rows, self.keys, self.block_count).join(F.broadcast(self.blocks), "_block", "left")
+        return met.filter(condition).drop("_hash", *self.blocks.columns)
 
 
 def _placed(rows: DataFrame, keys: Sequence[str], block_count: int) -> DataFrame:
