@@ -13,12 +13,13 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.comparing import assert_same_rows, records, values
-from tests.llm.building import Doc, docs_of, documents, edited, odd_documents, prose, table
+from tests.llm.building import Doc, docs_of, documents, edited, odd_documents, prose, recorded_plans, table
 from tests.llm.test_quality import DOCS, KNOWN, LABELS, is_good
 from tests.sizing import setting
 from tieout.llm import queries
 from tieout.llm.corpus import tokenizer_file
 from tieout.llm.token_files import read_token_files
+from tieout.plans.staging import BROADCAST_SETTING
 
 QUERIES = [
     queries.source_mix,
@@ -63,6 +64,20 @@ def test_every_query_and_the_pipeline_on_empty_tables(spark, tmp_path):
         assert list(pool.map(lambda query: query(spark, folder).collect(), QUERIES)) == [[]] * len(QUERIES)
 
 
+def test_lookups_too_large_to_broadcast_are_sifted_to_the_same_result(spark, data_root):
+    sifting = [queries.shared_passages, queries.near_duplicate_groups, queries.benchmark_overlap]
+
+    def results() -> list:
+        with ThreadPoolExecutor(len(sifting)) as pool:
+            return list(pool.map(lambda query: query(spark, str(data_root / "sf0.01")).toArrow(), sifting))
+
+    with setting(spark, BROADCAST_SETTING, "4096"), recorded_plans() as plans:
+        sifted = results()
+    assert any("_lane" in plan for plan in plans)
+    for got, due in zip(sifted, results()):
+        assert_same_rows(got, due)
+
+
 def test_findings_are_counted_listed_and_digested(spark, tmp_path):
     text = f"é a@1.2.3.4 SSN 123-45-6789 secret: {'0f' * 16} AKIA{'Z' * 12}"
     folder = write_corpus(spark, tmp_path, [Doc(1, text), Doc(2, None)])
