@@ -9,7 +9,7 @@ from tieout.operators.ledger import upsert
 from tieout.operators.messages import check_messages, new_transactions, rejected_messages
 from tieout.operators.quarantine import RESENT, follow_up
 from tieout.operators.resends import version_history
-from tieout.plans.joins import absent_from, lookup_join, within_key_bounds
+from tieout.plans.joins import absent_from, lookup_join, sifted_join, within_key_bounds
 from tieout.plans.staging import materialize
 from tieout.schemas import FILL_KEY
 from tieout.sources.store import Store
@@ -58,11 +58,7 @@ def resume_fill_load(feed: DataFrame, location: str, *, run_no: int | None = Non
     carry ``run_no``, by default one more than that of the last run to store anything.
     """
     store = Store(feed.sparkSession, location)
-    receipts = store.read(FILL_RECEIPTS).filter(within_key_bounds(feed, FILL_RECEIPTS.key))
-    # Only numbers meet the receipts. The feed's other columns are shuffled only if very many rows are new.
-    new_numbers = absent_from(feed.select(*FILL_RECEIPTS.key), receipts, FILL_RECEIPTS.key)
-    unseen = lookup_join(feed, new_numbers, FILL_RECEIPTS.key, "left_semi")
-    checked, counts = stage_checked(check_fills(unseen), "new fills")
+    checked, counts = stage_checked(check_fills(unseen_fills(store, feed)), "new fills")
     if counts.read:
         run_no = run_no or store.notes.get(RUNS_NOTE, 0) + 1
         receipts = checked.withColumns({"is_applied": F.isnull("reasons"), "run_no": F.lit(run_no)})
@@ -71,15 +67,24 @@ def resume_fill_load(feed: DataFrame, location: str, *, run_no: int | None = Non
     return counts
 
 
+def unseen_fills(store: Store, feed: DataFrame) -> DataFrame:
+    """The rows of the feed that have no receipt. Those numbered outside the range of the receipts need no join."""
+    if not store.written_in(FILL_RECEIPTS):
+        return feed
+    key = FILL_RECEIPTS.key
+    receipts = store.read(FILL_RECEIPTS).filter(within_key_bounds(feed, key))
+    in_range = within_key_bounds(receipts, key).eqNullSafe(True)
+    doubtful = feed.filter(in_range)
+    # Only numbers meet the receipts. The feed's other columns are shuffled only if very many rows came late.
+    late_numbers = absent_from(doubtful.select(*key), receipts, key)
+    return feed.filter(~in_range).unionByName(lookup_join(doubtful, late_numbers, key, "left_semi"))
+
+
 def ledger_with_receipts(store: Store) -> DataFrame:
     """The ledger with the number of feed rows that resumable loads applied to each fill, and the last such run."""
-    applied = (
-        store.read(FILL_RECEIPTS)
-        .filter("is_applied")
-        .groupBy(*FILL_KEY)
-        .agg(F.count("*").alias("rows_applied"), F.max("run_no").alias("last_run"))
-    )
-    return store.read(LEDGER).join(applied, list(FILL_KEY), "left").fillna(0, ["rows_applied"])
+    applied = store.read(FILL_RECEIPTS).filter("is_applied")
+    figures = F.count("*").alias("rows_applied"), F.max("run_no").alias("last_run")
+    return sifted_join(store.read(LEDGER), applied, FILL_KEY, "left", *figures).fillna(0, ["rows_applied"])
 
 
 def screen_fills(feed: DataFrame, location: str) -> None:

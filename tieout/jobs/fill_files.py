@@ -9,6 +9,7 @@ from tieout.jobs.checks import LoadCounts, count_checked
 from tieout.operators.chunks import CHUNK_SIZE, FAILED, RECORD_ORDER, committed_records, file_outcomes, file_runs
 from tieout.operators.fills import accepted, check_records, incomplete, rejected
 from tieout.operators.ledger import upsert
+from tieout.plans.staging import materialize, materialize_small
 from tieout.sources.fill_files import read_fill_files
 from tieout.sources.store import Store, Write
 from tieout.sources.tables import FILE_RUNS, INCOMPLETE_RECORDS, LEDGER, REJECTED_RECORDS
@@ -39,8 +40,8 @@ def ingest_in_chunks(spark: SparkSession, input_path: str, location: str, chunk_
     """
     files = read_fill_files(spark, input_path)
     checked = files.records(check_records)
-    outcomes = file_outcomes(checked, chunk_size)
-    committed = committed_records(checked, outcomes)
+    outcomes = materialize_small(file_outcomes(checked, chunk_size))
+    committed = materialize(committed_records(checked, outcomes))
 
     store = Store(spark, location)
     runs = file_runs(files.listing(), outcomes, committed, store.read(LEDGER))

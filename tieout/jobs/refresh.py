@@ -8,7 +8,8 @@ from tieout.operators.fills import check_fills
 from tieout.operators.messages import check_messages
 from tieout.operators.report import entries_of, report_on_entries
 from tieout.operators.timeline import report_changes
-from tieout.plans.joins import lookup_join
+from tieout.plans.groups import Groups
+from tieout.plans.joins import covering_groups
 from tieout.plans.staging import side_by_side
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.schemas import REPORT_KEY
@@ -35,9 +36,13 @@ def refresh_report(fills: DataFrame, messages: DataFrame, location: str, rules:
         lambda: prepare_messages(store, stage_checked(check_messages(messages), "messages")[0]),
     )
     # A load never moves a fill to another match key, so the rows it wrote name every key it affected.
-    affected = entries_of(written_fills, added_transactions, rules).select(*REPORT_KEY).distinct()
+    written = entries_of(written_fills, added_transactions, rules)
+    affected = written.select(*REPORT_KEY).distinct()
     entries = entries_of(store.read_prepared(LEDGER), store.read_prepared(TRANSACTIONS), rules)
-    recomputed = report_on_entries(lookup_join(entries, affected, REPORT_KEY, "left_semi"), rules)
+    # To find the hot groups, old and new rows need not be merged first.
+    groups = Groups.of(entries_of(store.read(LEDGER), store.read(TRANSACTIONS), rules).union(written), REPORT_KEY)
+    # The stored report is current, so an unaffected key that is recomputed too comes out as it was.
+    recomputed = report_on_entries(covering_groups(entries, affected, REPORT_KEY), rules, groups)
 
     [new_rows] = store.prepare(REPORT.upsert(recomputed))
     store.commit(REPORT_CHANGES.replace(report_changes(store.look_up(REPORT, new_rows), new_rows, rules)))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tieout.operators.report import compare
+from tieout.operators.report import add_up, compare
 from tieout.operators.timeline import load_movements, moved_rows
-from tieout.plans.staging import side_by_side
+from tieout.plans.staging import materialize, side_by_side
 from tieout.rules import DEFAULT_RULES, Rules
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, LIVE_REPORT, TRANSACTIONS, built_under, is_current
@@ -37,7 +37,8 @@ def start_live_report(
             lambda: prepare_arrivals(store, fills, stage_replaced=True),
             lambda: prepare_raw_messages(store, messages),
         )
-        movements = load_movements(old_fills, new_fills, transactions, rules)
+        # Reduced to one row per key once, since looking the keys up takes several passes.
+        movements = materialize(add_up(load_movements(old_fills, new_fills, transactions, rules)))
         store.prepare(LIVE_REPORT.upsert(moved_rows(store.look_up(LIVE_REPORT, movements), movements, rules)))
 
     feeds = stream_both_feeds(spark, fills_path, messages_path, pacing)

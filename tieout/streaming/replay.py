@@ -13,10 +13,13 @@ from tieout.plans.staging import scratch_path, side_by_side
 
 PIECES = 3
 
+# A piece comes from only a few of the feed's files. Short row groups let all cores share those.
+ROW_GROUP_ROWS = 50_000
+
 
 def append_parquet(rows: DataFrame, folder: str) -> None:
     """Deliver feed rows as Parquet files."""
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").option("parquet.block.row.count.limit", ROW_GROUP_ROWS).parquet(folder)
 
 
 class Recording(NamedTuple):
