@@ -116,12 +116,13 @@ def record_fill_history(feed: DataFrame, location: str) -> None:
 def prepare_fills(store: Store, checked: DataFrame) -> DataFrame:
     """Prepare the load of checked fills for the store's next commit, and return the ledger rows it writes."""
     fills = accepted(checked)
-    changed = upsert(store.look_up(LEDGER, fills), fills)
+    stored = materialize(store.look_up(LEDGER, fills, exact=False))
+    changed = upsert(stored, fills, only_touched=True, staged=True)
     return store.prepare(LEDGER.upsert(changed), REJECTED_FILLS.upsert(rejected(checked)))[0]
 
 
 def prepare_messages(store: Store, checked: DataFrame, order: tuple[str, ...] = ("message_no",)) -> DataFrame:
     """Prepare the load of checked messages for the store's next commit, and return the transactions it adds."""
     stored = store.read(TRANSACTIONS).filter(within_key_bounds(checked, TRANSACTIONS.key))
-    added = new_transactions(stored, accepted(checked), order)
+    added = new_transactions(stored, accepted(checked), order, staged=True)
     return store.prepare(TRANSACTIONS.append(added), REJECTED_MESSAGES.upsert(rejected_messages(checked)))[0]

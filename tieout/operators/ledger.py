@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.plans.joins import stacked
+from tieout.plans.repeats import reduce_repeats
 from tieout.schemas import FILL_KEY, LEDGER_COLUMNS
 
 CORRECTABLE = ("quantity", "price", "total_value", "is_complete", "updated_at")
@@ -26,13 +28,28 @@ def stored_versions(ledger: DataFrame, fills: DataFrame) -> DataFrame:
     return ledger.join(fills.select(*FILL_KEY).distinct(), list(FILL_KEY), "left_semi")
 
 
-def upsert(ledger: DataFrame, fills: DataFrame, order: Sequence[str] = ("arrival_no",)) -> DataFrame:
-    """The ledger, or just its rows that ``fills`` touch, after those valid fills are applied in ``order``."""
-    sent = stamped(fills).select(*LEDGER_COLUMNS, *order)
+def upsert(
+    ledger: DataFrame,
+    fills: DataFrame,
+    order: Sequence[str] = ("arrival_no",),
+    *,
+    only_touched: bool = False,
+    staged: bool = False,
+) -> DataFrame:
+    """The ledger, or with ``only_touched`` its rows that ``fills`` touch, after those valid fills apply in ``order``.
+
+    If both inputs are ``staged``, and so cheap to read again, a key with a single version is not shuffled.
+    """
+    sent = stamped(fills).select(*LEDGER_COLUMNS, *order, F.lit(True).alias("_is_sent"))
     # Stored rows have no order columns, and a struct of nulls sorts before every fill.
     position = F.struct(*order)
-    versions = ledger.select(*LEDGER_COLUMNS).unionByName(sent, allowMissingColumns=True)
-    return merge_versions(versions, FILL_KEY, position, position).select(*LEDGER_COLUMNS)
+    versions = [ledger.select(*LEDGER_COLUMNS), sent]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return merge_versions(rows, FILL_KEY, position, position, also_last=("_is_sent",))
+
+    merged = reduce_repeats(versions, FILL_KEY, merge) if staged else merge(stacked(versions))
+    return (merged.filter("_is_sent") if only_touched else merged).select(*LEDGER_COLUMNS)
 
 
 def merge_arrivals(stored: DataFrame, fills: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from tieout.functions.faults import fault_sql, reasons
 from tieout.functions.parsing import DOT_NUMBER, dot_decimal, zoneless_time
 from tieout.operators.fills import rejected
 from tieout.operators.ledger import stamped
-from tieout.plans.joins import absent_from
+from tieout.plans.joins import absent_from, lookup_join, sifted_join
+from tieout.plans.repeats import reduce_repeats
 from tieout.schemas import MESSAGE_FEED, MESSAGE_FIELDS, TRANSACTION_COLUMNS
 
 REQUIRED_FIELDS = ("unique_id", "product", "direction", "quantity", "trade_price", "trade_date_utc")
@@ -46,9 +47,20 @@ def first_messages(messages: DataFrame, order: Sequence[str] = ("message_no",))
     return first.select("unique_id", "first.*")
 
 
-def new_transactions(stored: DataFrame, messages: DataFrame, order: Sequence[str] = ("message_no",)) -> DataFrame:
-    """The rows that the valid ``messages`` add to the ``stored`` ids, each with the ``message_no`` that supplied it."""
-    absent = absent_from(first_messages(messages, order), stored, ["unique_id"])
+def new_transactions(
+    stored: DataFrame, messages: DataFrame, order: Sequence[str] = ("message_no",), *, staged: bool = False
+) -> DataFrame:
+    """The rows that the valid ``messages`` add to the ``stored`` ids, each with the ``message_no`` that supplied it.
+
+    If the messages are ``staged``, and so cheap to read again, only their ids are shuffled, as long as few are known.
+    """
+    key = ["unique_id"]
+    if staged:
+        known = sifted_join(stored.select(*key), messages, key, "left_semi").distinct()
+        first = reduce_repeats([messages], key, lambda repeated: first_messages(repeated, order))
+        absent = lookup_join(first, known, key, "left_anti")
+    else:
+        absent = absent_from(first_messages(messages, order), stored, key)
     return stamped(absent).select(*TRANSACTION_COLUMNS, "message_no")
 
 

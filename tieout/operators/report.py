@@ -155,7 +155,7 @@ def totals_with_refs(entries: DataFrame, groups: Groups | None = None) -> DataFr
     lists = [F.expr(sql) for sql in _named(_ref_lists())]
     groups = groups or Groups.of(entries, REPORT_KEY)
     # Lists do not shrink by being built in parts, so the rows of ordinary groups go straight to their group's task.
-    gathered = as_totals(entries.filter(~groups.is_hot).repartition(*REPORT_KEY))
+    gathered = as_totals(groups.gathered(entries))
     # Spark sorts rows to collect them, which is fast only if the first key tells groups apart. The product does not.
     hashed = gathered.withColumn("_key_hash", F.xxhash64(*REPORT_KEY))
     ordinary = add_up(hashed, ("_key_hash", *REPORT_KEY), *lists).drop("_key_hash")

@@ -9,7 +9,7 @@ groups count as hot affects only speed: the result is the same either way.
 import operator
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +30,9 @@ MAX_PROBE_ROWS = 65_536
 SLICE_ROWS = 100_000
 MIN_SLICES = 16
 
+# A task sorts this many rows in a few hundred megabytes. Spark sizes tasks by compressed bytes, and would spill.
+SORTED_TASK_ROWS = 400_000
+
 # A whole table of at most this many rows is ordered by one task.
 SMALL_TABLE_ROWS = 20_000
 
@@ -84,11 +87,13 @@ class Groups:
     Attributes:
         hot: A SQL condition on the keys that picks the hot groups, if there are any.
         hot_rows: About how many rows those hold.
+        all_rows: About how many rows all groups hold; 0 if that is not known.
     """
 
     keys: tuple[str, ...]
     hot: str | None = None
     hot_rows: int = 0
+    all_rows: int = field(default=0, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
@@ -103,8 +108,9 @@ class Groups:
             .collect()
         )
         hits = Counter(slot.key_hash for slot in probe)
-        rows_per_hit = sum(slot.sampled for slot in probe) / PROBE_RATE / max(len(probe), 1)
-        return cls._with_hot(keys, {found: count * rows_per_hit for found, count in hits.items() if count >= HOT_HITS})
+        all_rows = sum(slot.sampled for slot in probe) / PROBE_RATE
+        hot = {found: count * all_rows / len(probe) for found, count in hits.items() if count >= HOT_HITS}
+        return replace(cls._with_hot(keys, hot), all_rows=int(all_rows))
 
     @classmethod
     def counted(cls, sizes: DataFrame, keys: Sequence[str]) -> "tuple[Groups, Staged]":
@@ -129,6 +135,12 @@ class Groups:
         """Whether a row belongs to a hot group."""
         return F.expr(self.hot or "false")
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that are not hot, each group in one task, over enough tasks to sort them in memory."""
+        ordinary, tasks = rows.filter(~self.is_hot), (self.all_rows - self.hot_rows) // SORTED_TASK_ROWS
+        is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+        return ordinary.repartition(tasks, *self.keys) if is_large else ordinary.repartition(*self.keys)
+
     def slices(self, rows: DataFrame, order: Order) -> DataFrame:
         """The hot groups' rows, with a ``SLICE`` number that cuts them into consecutive stretches of ``order``."""
         count = min(MIN_SLICES + self.hot_rows // SLICE_ROWS, shuffle_partitions(rows))

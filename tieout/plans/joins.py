@@ -1,6 +1,7 @@
 """Joins from many rows to one, where a single key may hold a large share of the many."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -59,6 +60,24 @@ def sifted_join(
     return met if how in MATCHING_JOINS else met.unionByName(sieve.impossible(rows), allowMissingColumns=True)
 
 
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, with null in the columns that a part lacks."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def covering_keys(parts: Sequence[DataFrame], wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of ``parts`` whose key occurs in ``wanted``, and perhaps others, unshuffled. No key comes in part.
+
+    Unlike ``covering_groups`` this stages nothing, and ``wanted`` may repeat a key. The parts share one schema.
+    """
+    sized = size_up(wanted.select(*keys))
+    if sized.row_count <= FEW_KEYS and sized.fits_in(1):
+        return join_null_safe(stacked(parts), F.broadcast(sized.rows.distinct()), keys, "left_semi")
+    sieve = Sieve.unstaged(sized, parts[0], keys)
+    # A union copies every row that passes it, so each part is sifted first.
+    return stacked(map(sieve.possible, parts) if sieve else parts)
+
+
 def covering_groups(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All ``rows`` of the groups that ``wanted`` lists once each, and perhaps of a few others. No group comes in part.
 

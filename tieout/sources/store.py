@@ -15,7 +15,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tieout.filesystem import FileSystem
 from tieout.plans.groups import join_null_safe, shuffle_partitions
-from tieout.plans.joins import sifted_join, within_key_bounds
+from tieout.plans.joins import covering_keys, sifted_join, stacked, within_key_bounds
 from tieout.plans.staging import side_by_side
 from tieout.schemas import Schema, conform, ddl
 
@@ -119,16 +119,20 @@ class Store:
         """The table as it will stand after the next commit."""
         return self._rows(table, self._prepared.get(table.name, self._folders(table))).selectExpr(*table.schema)
 
-    def look_up(self, table: Table, wanted: DataFrame) -> DataFrame:
+    def look_up(self, table: Table, wanted: DataFrame, *, exact: bool = True) -> DataFrame:
         """The committed rows, with their bookkeeping, whose key occurs in ``wanted``.
 
-        Files are sorted by key, and the scan skips whatever lies outside the range of the wanted keys.
+        Files are sorted by key, and the scan skips whatever lies outside the range of the wanted keys. A caller that
+        has no need of an ``exact`` choice gets the rows of some other keys too, which saves a join.
         """
         folders = self._folders(table)
         # The keys are picked out before versions are compared, so only the wanted rows are aggregated.
-        versions = _numbered([self._originals(table, folders), *self._upserts(table, folders)])
-        versions = versions.filter(within_key_bounds(wanted, table.key))
-        found = _join_keys(versions, wanted.select(*table.key), table, folders, "left_semi")
+        in_bounds = within_key_bounds(wanted, table.key)
+        parts = _numbered([part.filter(in_bounds) for part in self._parts(table, folders)])
+        if exact or folders.buckets:
+            found = _join_keys(stacked(parts), wanted.select(*table.key), table, folders, "left_semi")
+        else:
+            found = covering_keys(parts, wanted, table.key)
         return (_latest(found, table.key) if folders.upserts else found).selectExpr(*table.stored_schema)
 
     def adopt(self, table: Table, path: str) -> None:
@@ -208,7 +212,7 @@ class Store:
         return parts if due == 1 else [*parts[:-due], self._save(table, read(parts[-due:]))]
 
     def _latest_of(self, table: Table, parts: list[str]) -> DataFrame:
-        return _latest(_numbered([self._scan(table, part) for part in parts]), table.key)
+        return _latest(stacked(_numbered([self._scan(table, part) for part in parts])), table.key)
 
     def _save(self, table: Table, rows: DataFrame) -> str:
         absent = {name: F.lit(None) for name in table.bookkeeping if name not in rows.columns}
@@ -226,8 +230,11 @@ class Store:
         if not upserts:
             return rows
         versions = _numbered(upserts)
-        untouched = _join_keys(rows, versions.select(*table.key), table, folders, "left_anti")
-        return untouched.unionByName(_latest(versions, table.key) if len(upserts) > 1 else upserts[0])
+        untouched = _join_keys(rows, stacked(upserts).select(*table.key), table, folders, "left_anti")
+        return untouched.unionByName(_latest(stacked(versions), table.key) if len(upserts) > 1 else upserts[0])
+
+    def _parts(self, table: Table, folders: _Folders) -> list[DataFrame]:
+        return [self._originals(table, folders), *self._upserts(table, folders)]
 
     def _originals(self, table: Table, folders: _Folders) -> DataFrame:
         """The bulk and the appended rows."""
@@ -276,9 +283,8 @@ def _join_keys(rows: DataFrame, keys: DataFrame, table: Table, folders: _Folders
     return join_null_safe(rows, keys, table.key, how) if table.key_has_nulls else rows.join(keys, list(table.key), how)
 
 
-def _numbered(parts: list[DataFrame]) -> DataFrame:
-    numbered = (part.selectExpr("*", f"{number} AS _part_no") for number, part in enumerate(parts))
-    return reduce(DataFrame.unionByName, numbered)
+def _numbered(parts: list[DataFrame]) -> list[DataFrame]:
+    return [part.selectExpr("*", f"{number} AS _part_no") for number, part in enumerate(parts)]
 
 
 def _latest(versions: DataFrame, key: tuple[str, ...]) -> DataFrame:
