@@ -8,8 +8,9 @@ from tieout.jobs.feeds import load_fills, load_messages
 from tieout.operators import ledger, messages
 from tieout.operators.report import build_report
 from tieout.plans import groups, joins, repeats
-from tieout.queries import reports
+from tieout.queries import loads, reports
 from tieout.schemas import FILL_FEED, MESSAGE_FEED
+from tieout.sources import store
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, TRANSACTIONS
@@ -86,3 +87,15 @@ def test_the_tasks_that_sort_a_report_grow_in_number_not_in_size(spark, monkeypa
     monkeypatch.setattr(groups, "SORTED_TASK_ROWS", 10)
     report = build_report(*sides(spark, [fill(sequence=n, product=str(n)) for n in range(ROWS)], []))
     assert (report.rdd.getNumPartitions(), report.count()) == (ROWS // 10, ROWS)
+
+
+def test_a_reader_compares_only_the_rows_that_several_loads_wrote(spark, book, rows_given_to):
+    load_fills(frame(spark, new_fills("A"), FILL_FEED), book)
+    load_fills(frame(spark, [*new_fills("B"), correction("A")], FILL_FEED), book)
+    compared = rows_given_to(store, "_latest")
+    assert corrected(spark, book) == [("A", "ACME")]
+    assert compared == [2]
+
+
+def test_a_large_resumed_load_applies_each_fill_once(spark, mixed_data):
+    assert_same_rows(loads.ingest_restart_job(spark, mixed_data), expected("ingest_restart_job", mixed_data))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tieout.filesystem import FileSystem
 from tieout.plans.groups import join_null_safe, shuffle_partitions
 from tieout.plans.joins import covering_keys, sifted_join, stacked, within_key_bounds
+from tieout.plans.repeats import reduce_repeats
 from tieout.plans.staging import side_by_side
 from tieout.schemas import Schema, conform, ddl
 
@@ -231,7 +232,9 @@ class Store:
             return rows
         versions = _numbered(upserts)
         untouched = _join_keys(rows, stacked(upserts).select(*table.key), table, folders, "left_anti")
-        return untouched.unionByName(_latest(stacked(versions), table.key) if len(upserts) > 1 else upserts[0])
+        if len(upserts) == 1:
+            return untouched.unionByName(upserts[0])
+        return untouched.unionByName(reduce_repeats(versions, table.key, partial(_latest, key=table.key)))
 
     def _parts(self, table: Table, folders: _Folders) -> list[DataFrame]:
         return [self._originals(table, folders), *self._upserts(table, folders)]
