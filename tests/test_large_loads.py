@@ -5,15 +5,17 @@ import pytest
 from tests.building import fill, frame, message, sent_fill, sides, transaction, write_dataset
 from tests.comparing import assert_same_rows, expected, values
 from tieout.jobs.feeds import load_fills, load_messages
+from tieout.jobs.reconcile import reconcile
 from tieout.operators import ledger, messages
 from tieout.operators.report import build_report
 from tieout.plans import groups, joins, repeats
+from tieout.plans.groups import Groups
 from tieout.queries import loads, reports
 from tieout.schemas import FILL_FEED, MESSAGE_FEED
 from tieout.sources import store
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store
-from tieout.sources.tables import LEDGER, TRANSACTIONS
+from tieout.sources.tables import LEDGER, REPORT, TRANSACTIONS
 
 ROWS = 200
 
@@ -99,3 +101,11 @@ def test_a_reader_compares_only_the_rows_that_several_loads_wrote(spark, book, r
 
 def test_a_large_resumed_load_applies_each_fill_once(spark, mixed_data):
     assert_same_rows(loads.ingest_restart_job(spark, mixed_data), expected("ingest_restart_job", mixed_data))
+
+
+def test_hot_groups_are_found_without_merging_the_ledger(spark, book, rows_given_to):
+    load_fills(frame(spark, [correction("OLD")], FILL_FEED), book)
+    probed = rows_given_to(Groups, "of")
+    reconcile(spark, book, book, book)
+    assert probed == [ROWS + 2]
+    assert values(Store(spark, book).read(REPORT), "bank_quantity", "bank_value") == [(5 * ROWS, 10 * ROWS + 5)]
