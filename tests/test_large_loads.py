@@ -1,12 +1,14 @@
 """Large loads give the same tables as small ones, and move only what they must. All rows are made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import fill, frame, message, sent_fill, sides, transaction, write_dataset
+from tests.building import HEADER, csv_line, fill, frame, message, sent_fill, sides, transaction, write_dataset
 from tests.comparing import assert_same_rows, expected, values
 from tieout.jobs.feeds import load_fills, load_messages
+from tieout.jobs.fill_files import ingest_in_chunks
 from tieout.jobs.reconcile import reconcile
-from tieout.operators import ledger, messages
+from tieout.operators import chunks, ledger, messages
 from tieout.operators.report import build_report
 from tieout.plans import groups, joins, repeats
 from tieout.plans.groups import Groups
@@ -14,6 +16,7 @@ from tieout.queries import loads, reports
 from tieout.schemas import FILL_FEED, MESSAGE_FEED
 from tieout.sources import store
 from tieout.sources.dataset import Dataset
+from tieout.sources.fill_files import FillFiles, scan_lines
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, REPORT, TRANSACTIONS
 
@@ -109,3 +112,20 @@ def test_hot_groups_are_found_without_merging_the_ledger(spark, book, rows_given
     reconcile(spark, book, book, book)
     assert probed == [ROWS + 2]
     assert values(Store(spark, book).read(REPORT), "bank_quantity", "bank_value") == [(5 * ROWS, 10 * ROWS + 5)]
+
+
+def test_files_are_scanned_only_once(spark, tmp_path):
+    scanned = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda line: scanned.add(1) or line).asNondeterministic()
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, csv_line(), csv_line(trade_number="T2")]))
+    files = FillFiles(scan_lines(spark.read, str(tmp_path)).withColumn("line", counted("line")))
+    assert values(files.records(), "record_no", "trade_number") == [(1, "T1"), (2, "T2")]
+    assert scanned.value == 3
+
+
+def test_a_load_in_chunks_counts_its_inserts_without_joining_the_whole_ledger(spark, book, tmp_path, rows_given_to):
+    joined = rows_given_to(chunks, "stored_versions")
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, csv_line(), csv_line(trade_number="OLD")]))
+    runs = ingest_in_chunks(spark, str(tmp_path / "a.csv"), book)
+    assert values(runs, "rows_committed", "rows_inserted", "ledger_rows") == [(2, 1, ROWS + 1)]
+    assert joined == [1]

@@ -9,7 +9,7 @@ from tieout.jobs.checks import LoadCounts, count_checked
 from tieout.operators.chunks import CHUNK_SIZE, FAILED, RECORD_ORDER, committed_records, file_outcomes, file_runs
 from tieout.operators.fills import accepted, check_records, incomplete, rejected
 from tieout.operators.ledger import upsert
-from tieout.plans.staging import materialize, materialize_small
+from tieout.plans.staging import materialize, measure
 from tieout.sources.fill_files import read_fill_files
 from tieout.sources.store import Store, Write
 from tieout.sources.tables import FILE_RUNS, INCOMPLETE_RECORDS, LEDGER, REJECTED_RECORDS
@@ -40,11 +40,14 @@ def ingest_in_chunks(spark: SparkSession, input_path: str, location: str, chunk_
     """
     files = read_fill_files(spark, input_path)
     checked = files.records(check_records)
-    outcomes = materialize_small(file_outcomes(checked, chunk_size))
-    committed = materialize(committed_records(checked, outcomes))
+    outcomes = measure(file_outcomes(checked, chunk_size))
+    committed = committed_records(checked, outcomes.rows)
+    # With more files than a broadcast can list, every reader would shuffle the records again to pick these.
+    if not outcomes.fits_in(1):
+        committed = materialize(committed)
 
     store = Store(spark, location)
-    runs = file_runs(files.listing(), outcomes, committed, store.read(LEDGER))
+    runs = file_runs(files.listing(), outcomes.rows, committed, store.read(LEDGER))
     store.commit(*record_writes(store, checked, committed), FILE_RUNS.replace(runs))
     stored_runs = store.read(FILE_RUNS)
     if failed := stored_runs.filter(F.col("status") == FAILED).count():
