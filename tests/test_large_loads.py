@@ -19,6 +19,7 @@ from tieout.sources.dataset import Dataset
 from tieout.sources.fill_files import FillFiles, scan_lines
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, REPORT, TRANSACTIONS
+from tieout.streaming.loads import prepare_arrivals
 
 ROWS = 200
 
@@ -129,3 +130,12 @@ def test_a_load_in_chunks_counts_its_inserts_without_joining_the_whole_ledger(sp
     runs = ingest_in_chunks(spark, str(tmp_path / "a.csv"), book)
     assert values(runs, "rows_committed", "rows_inserted", "ledger_rows") == [(2, 1, ROWS + 1)]
     assert joined == [1]
+
+
+def test_a_piece_of_a_stream_merges_only_fills_with_several_versions(spark, book, rows_given_to):
+    merged = rows_given_to(ledger, "merge_versions")
+    piece = frame(spark, [*new_fills("NEW"), correction("OLD")], FILL_FEED)
+    replaced, written = prepare_arrivals(Store(spark, book), piece)
+    assert merged == [2]
+    assert values(replaced, "trade_number", "price") == [("OLD", 2)]
+    assert values(written, "first_arrival_no", "last_arrival_no") == [(None, ROWS), *((n, n) for n in range(ROWS))]

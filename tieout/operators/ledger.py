@@ -52,7 +52,7 @@ def upsert(
     return (merged.filter("_is_sent") if only_touched else merged).select(*LEDGER_COLUMNS)
 
 
-def merge_arrivals(stored: DataFrame, fills: DataFrame) -> DataFrame:
+def merge_arrivals(stored: DataFrame, fills: DataFrame, *, staged: bool = False) -> DataFrame:
     """Like ``upsert``, for fills that may come twice or out of order.
 
     Each row remembers its ``first_arrival_no`` and ``last_arrival_no``, null for what was stored before any of
@@ -61,7 +61,12 @@ def merge_arrivals(stored: DataFrame, fills: DataFrame) -> DataFrame:
     marks = ("first_arrival_no", "last_arrival_no")
     sent = stamped(fills).withColumns(dict.fromkeys(marks, F.col("arrival_no"))).select(*LEDGER_COLUMNS, *marks)
     first, last = marks
-    return merge_versions(stored.unionByName(sent), FILL_KEY, F.struct(first), F.struct(last), (first,), (last,))
+    versions = [stored, sent]
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return merge_versions(rows, FILL_KEY, F.struct(first), F.struct(last), (first,), (last,))
+
+    return reduce_repeats(versions, FILL_KEY, merge) if staged else merge(stacked(versions))
 
 
 def merge_versions(

@@ -34,7 +34,7 @@ def start_live_report(
         fills, messages = split_feeds(piece)
         (old_fills, new_fills), transactions = side_by_side(
             spark,
-            lambda: prepare_arrivals(store, fills, stage_replaced=True),
+            lambda: prepare_arrivals(store, fills),
             lambda: prepare_raw_messages(store, messages),
         )
         # Reduced to one row per key once, since looking the keys up takes several passes.

@@ -53,17 +53,13 @@ def start_file_ingest(spark: SparkSession, path: str, location: str, pacing: Pac
     return commit_each_piece(scan_lines(pacing.reader(spark), path), location, "files", prepare, pacing)
 
 
-def prepare_arrivals(store: Store, feed: DataFrame, *, stage_replaced: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Prepare the merge of a piece of the fill feed, and return the ledger rows that it replaces and that it writes.
-
-    A caller that reads the replaced rows asks to ``stage_replaced``, which saves a second pass over the ledger.
-    """
+def prepare_arrivals(store: Store, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prepare the merge of a piece of the fill feed, and return the ledger rows that it replaces and that it writes."""
     checked = materialize(check_fills(feed))
     fills = accepted(checked)
-    replaced = store.look_up(LEDGER, fills)
-    if stage_replaced:
-        replaced = materialize(replaced)
-    written, _ = store.prepare(LEDGER.upsert(merge_arrivals(replaced, fills)), REJECTED_FILLS.upsert(rejected(checked)))
+    replaced = materialize(store.look_up(LEDGER, fills))
+    merged = merge_arrivals(replaced, fills, staged=True)
+    written, _ = store.prepare(LEDGER.upsert(merged), REJECTED_FILLS.upsert(rejected(checked)))
     return replaced, written
 
 
