@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tests.building import HEADER, csv_line, fill, frame, message, sent_fill, sides, transaction, write_dataset
 from tests.comparing import assert_same_rows, expected, values
 from tieout.jobs.feeds import load_fills, load_messages
-from tieout.jobs.fill_files import ingest_in_chunks
+from tieout.jobs.fill_files import ingest_in_chunks, record_writes
 from tieout.jobs.reconcile import reconcile
 from tieout.operators import chunks, ledger, messages
+from tieout.operators.fills import check_records
 from tieout.operators.report import build_report
 from tieout.plans import groups, joins, repeats
 from tieout.plans.groups import Groups
@@ -16,7 +17,7 @@ from tieout.queries import loads, reports
 from tieout.schemas import FILL_FEED, MESSAGE_FEED
 from tieout.sources import store
 from tieout.sources.dataset import Dataset
-from tieout.sources.fill_files import FillFiles, scan_lines
+from tieout.sources.fill_files import FillFiles, read_fill_files, scan_lines
 from tieout.sources.store import Store
 from tieout.sources.tables import LEDGER, REPORT, TRANSACTIONS
 from tieout.streaming.loads import prepare_arrivals
@@ -139,3 +140,13 @@ def test_a_piece_of_a_stream_merges_only_fills_with_several_versions(spark, book
     assert merged == [2]
     assert values(replaced, "trade_number", "price") == [("OLD", 2)]
     assert values(written, "first_arrival_no", "last_arrival_no") == [(None, ROWS), *((n, n) for n in range(ROWS))]
+
+
+def test_a_file_load_takes_no_join_and_writes_only_the_fills_it_names(spark, book, tmp_path, rows_given_to, as_if_huge):
+    joined = rows_given_to(store, "sifted_join")
+    lines = (csv_line(trade_number="OLD", fill_sequence=number, price="3", counterparty="OTHER") for number in "19")
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines]))
+    checked = read_fill_files(spark, str(tmp_path / "a.csv")).records(check_records)
+    to_ledger, *_ = record_writes(Store(spark, book), checked, checked)
+    assert values(to_ledger.rows, "fill_sequence", "price", "counterparty") == [(1, 3, "ACME"), (9, 3, "ACME")]
+    assert not joined

@@ -57,8 +57,9 @@ def ingest_in_chunks(spark: SparkSession, input_path: str, location: str, chunk_
 
 def record_writes(store: Store, checked: DataFrame, applied: DataFrame) -> list[Write]:
     """The writes of a file load that read the ``checked`` records and applies some of them."""
+    stored = store.look_up(LEDGER, applied, exact=False)
     return [
-        LEDGER.upsert(upsert(store.look_up(LEDGER, applied), applied, RECORD_ORDER)),
+        LEDGER.upsert(upsert(stored, applied, RECORD_ORDER, only_touched=True)),
         REJECTED_RECORDS.upsert(rejected(checked)),
         INCOMPLETE_RECORDS.upsert(incomplete(checked)),
     ]
