@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import HEADER, csv_line, fill, frame, message, sent_fill, sides, transaction, write_dataset
+from tests.building import HEADER, LOADED_AT, csv_line, fill, frame, message, sent_fill, sides, transaction, write_dataset
 from tests.comparing import assert_same_rows, expected, values
 from tieout.jobs.feeds import load_fills, load_messages
 from tieout.jobs.fill_files import ingest_in_chunks, record_writes
@@ -14,8 +14,9 @@ from tieout.operators.report import build_report
 from tieout.plans import groups, joins, repeats
 from tieout.plans.groups import Groups
 from tieout.queries import loads, reports
-from tieout.schemas import FILL_FEED, MESSAGE_FEED
+from tieout.schemas import FILE_ARCHIVE, FILL_FEED, MESSAGE_FEED
 from tieout.sources import store
+from tieout.sources.archive import MIN_SHARDS, restore_fill_files
 from tieout.sources.dataset import Dataset
 from tieout.sources.fill_files import FillFiles, read_fill_files, scan_lines
 from tieout.sources.store import Store
@@ -150,3 +151,11 @@ def test_a_file_load_takes_no_join_and_writes_only_the_fills_it_names(spark, boo
     to_ledger, *_ = record_writes(Store(spark, book), checked, checked)
     assert values(to_ledger.rows, "fill_sequence", "price", "counterparty") == [(1, 3, "ACME"), (9, 3, "ACME")]
     assert not joined
+
+
+def test_restored_deliveries_share_a_few_folders_and_keep_their_receipts(spark, tmp_path):
+    files = [{"file_id": n, "received_at": LOADED_AT, "file_text": f"{HEADER}\n{csv_line()}"} for n in range(ROWS)]
+    restore_fill_files(frame(spark, files, FILE_ARCHIVE), str(tmp_path))
+    assert sum(path.is_dir() for path in tmp_path.rglob("*")) <= MIN_SHARDS
+    records = read_fill_files(spark, str(tmp_path)).records()
+    assert values(records, "file_id", "received_at") == [(number, LOADED_AT) for number in range(ROWS)]
