@@ -1,12 +1,14 @@
 """Large loads give the same tables as small ones, and move only what they must. All rows are made up."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import HEADER, LOADED_AT, csv_line, fill, frame, message, sent_fill, sides, transaction, write_dataset
 from tests.comparing import assert_same_rows, expected, values
 from tieout.jobs.feeds import load_fills, load_messages
-from tieout.jobs.fill_files import ingest_in_chunks, record_writes
+from tieout.jobs.fill_files import ingest_fill_files, ingest_in_chunks, record_writes
 from tieout.jobs.reconcile import reconcile
 from tieout.operators import chunks, ledger, messages
 from tieout.operators.fills import check_records
@@ -159,3 +161,13 @@ def test_restored_deliveries_share_a_few_folders_and_keep_their_receipts(spark,
     assert sum(path.is_dir() for path in tmp_path.rglob("*")) <= MIN_SHARDS
     records = read_fill_files(spark, str(tmp_path)).records()
     assert values(records, "file_id", "received_at") == [(number, LOADED_AT) for number in range(ROWS)]
+
+
+def test_a_first_load_looks_nothing_up_and_takes_files_of_one_age_by_name(spark, tmp_path, location, rows_given_to):
+    looked_up = rows_given_to(store, "within_key_bounds")
+    for name, price in (("b", "2"), ("c", "3"), ("a", "1")):
+        (tmp_path / name).write_text(f"{HEADER}\n{csv_line(price=price, counterparty=name)}")
+        os.utime(tmp_path / name, (0, 60))
+    ingest_fill_files(spark, str(tmp_path), location)
+    assert corrected(spark, location) == [("T1", "a")]
+    assert not looked_up
