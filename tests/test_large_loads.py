@@ -5,7 +5,18 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import HEADER, LOADED_AT, csv_line, fill, frame, message, sent_fill, sides, transaction, write_dataset
+from tests.building import (
+    HEADER,
+    LOADED_AT,
+    csv_line,
+    fill,
+    frame,
+    message,
+    sent_fill,
+    sides,
+    transaction,
+    write_dataset,
+)
 from tests.comparing import assert_same_rows, expected, values
 from tieout.jobs.feeds import load_fills, load_messages
 from tieout.jobs.fill_files import ingest_fill_files, ingest_in_chunks, record_writes
