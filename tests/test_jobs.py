@@ -1,6 +1,7 @@
 """What the matching jobs store, and how they fail."""
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -195,6 +196,19 @@ def test_a_load_into_a_database_is_exact_in_its_keys_all_or_nothing_and_repeatab
         assert stored() == [("T1", None, "ACME"), ("T1 ", 2, "ACME")]
 
 
+@pytest.mark.parametrize("refused", ["T2", "T3", "T4"])
+def test_a_new_row_that_the_database_refuses_undoes_the_merge_wherever_it_stands(spark, refused):
+    # Over one connection the rows reach the database in the same order every time.
+    database = replace(session_database(spark), connections=1)
+    before, _ = sides(spark, [fill()], [])
+    batch, _ = sides(spark, [fill(name, price=100 if name == refused else 3) for name in ("T1", "T2", "T3", "T4")], [])
+    with database.keyed_copy(before, LEDGER) as ledger:
+        database._execute(spark, f'ALTER TABLE {ledger.name} ADD CHECK ("price" < 100)')
+        with pytest.raises(Exception, match="check constraint"):
+            database.merge(batch, LEDGER, ledger, ["price"])
+        assert_same_rows(database.read(spark, LEDGER, ledger), before)
+
+
 def test_rows_that_a_retried_task_wrote_twice_are_read_once(spark, monkeypatch):
     write = DataFrameWriter.jdbc
 
