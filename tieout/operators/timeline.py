Add up each piece's movements once in stream_alert_changes

Symptom: stream_alert_changes went over each piece's fills and new transactions five times to update the report.
Evidence: The movements were never stored, so key range, size, sieve, key join and timeline each rebuilt them; on 0.08 GB the run read 60,676,678 rows in 202 scans and 217 stages and shuffled 493 MB.
Fix: Reduce the movements to one row per key and day, stage them, and feed lookup and timeline from that, without a second aggregation or the exact key joins that the windows after them make needless.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2755 -> 3147 s, shuffle 4.80 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 8.10 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 337 -> 268 MB; at 6 GB of input CPU 15833 -> 9089 s, shuffle 28.81 -> 24.97 GB, spill 0.00 -> 0.00 GB, read 56.03 -> 51.05 GB, longest task 76 -> 35 s, peak JVM execution memory of a task 573 -> 503 MB; with hot keys, at 1 GB of input CPU 3174 -> 2591 s, shuffle 4.79 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 8.79 -> 8.25 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 337 -> 268 MB.

@@ -30,8 +30,8 @@ MESSAGE_RECEIPT_ORDER = ("received_at", "message_no")
 def ledger_by_period(stored: DataFrame, fills: DataFrame) -> DataFrame:
     """Each fill's ledger row at the end of every ``period`` in which it was sent, applied in order of receipt.
 
-    ``stored`` are the ledger's rows for these fills. ``was`` holds a fill's quantity and value before the period,
-    null if it was new, and ``is_latest`` marks its last row.
+    ``stored`` are the ledger's rows for these fills; any others are ignored. ``was`` holds a fill's quantity and value
+    before the period, null if it was new, and ``is_latest`` marks its last row.
     """
     receipt = F.struct("received_at", "arrival_no")
     sent = merge_versions(stamped(fills), (*FILL_KEY, "period"), receipt, receipt)
@@ -77,11 +77,17 @@ def moved_rows(comparison: DataFrame, movements: DataFrame, rules: Rules = DEFAU
     return classify(add_up(_stack(comparison, movements)), rules)
 
 
-def report_timeline(opening: DataFrame, movements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every state of every report row. It holds from its ``period``, null at first, until ``next_period``."""
+def report_timeline(
+    opening: DataFrame, movements: DataFrame, rules: Rules = DEFAULT_RULES, *, reduced: bool = False
+) -> DataFrame:
+    """Every state of every report row. It holds from its ``period``, null at first, until ``next_period``.
+
+    Inputs that are already ``reduced`` to one row per key and period are not added up again.
+    """
     over_time = Window.partitionBy(*REPORT_KEY).orderBy("period")
     running = {name: F.sum(name).over(over_time).cast(COMPARISON[name]) for name in TOTALS}
-    steps = add_up(_stack(opening, movements), (*REPORT_KEY, "period"))
+    totals = _stack(opening, movements)
+    steps = totals if reduced else add_up(totals, (*REPORT_KEY, "period"))
     return classify(steps.withColumns(running | {"next_period": F.lead("period").over(over_time)}), rules)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tieout.jobs.feeds import prepare_messages
 from tieout.operators.fills import accepted, check_fills, rejected
 from tieout.operators.messages import check_messages
+from tieout.operators.report import add_up
 from tieout.operators.timeline import (
     MESSAGE_RECEIPT_ORDER,
     alert_changes,
@@ -22,6 +23,7 @@ from tieout.operators.timeline import (
 )
 from tieout.plans.staging import materialize, side_by_side
 from tieout.rules import BANK, DEFAULT_RULES, EXCHANGE, Rules
+from tieout.schemas import REPORT_KEY
 from tieout.sources.store import Store
 from tieout.sources.tables import ALERT_CHANGES, LEDGER, LIVE_REPORT, REJECTED_FILLS, WAITING_FILLS, WAITING_MESSAGES
 from tieout.streaming.live_report import HAS_ROWS, catch_up
@@ -91,16 +93,19 @@ def _prepare_days_before(open_day: int, store: Store, fills: DataFrame, messages
     def stage_fills() -> tuple[DataFrame, DataFrame]:
         checked = materialize(check_fills(fills.filter(is_due)))
         dated = accepted(checked).withColumn("period", day_counted("received_at"))
-        return checked, materialize(ledger_by_period(store.look_up(LEDGER, dated), dated))
+        return checked, materialize(ledger_by_period(store.look_up(LEDGER, dated, exact=False), dated))
 
     def prepare_transactions() -> DataFrame:
         checked = materialize(check_messages(messages.filter(is_due)))
         return prepare_messages(store, checked, MESSAGE_RECEIPT_ORDER).withColumn("period", day_counted("created_at"))
 
     (checked_fills, fills_by_day), transactions = side_by_side(store.spark, stage_fills, prepare_transactions)
-    movements = period_movements(fills_by_day, transactions, rules)
-    opening = store.look_up(LIVE_REPORT, movements).filter(HAS_ROWS)
-    timeline = materialize(report_timeline(opening, movements, rules))
+    # Reduced to one row per key and day once, since looking the keys up takes several passes.
+    movements = materialize(add_up(period_movements(fills_by_day, transactions, rules), (*REPORT_KEY, "period")))
+    opening = store.look_up(LIVE_REPORT, movements, exact=False).filter(HAS_ROWS)
+    # A key that only came along with the lookup has its opening state and no other.
+    has_moved = "period IS NOT NULL OR next_period IS NOT NULL"
+    timeline = materialize(report_timeline(opening, movements, rules, reduced=True).filter(has_moved))
     store.prepare(
         LEDGER.upsert(fills_by_day.filter("is_latest")),
         REJECTED_FILLS.upsert(rejected(checked_fills)),
