@@ -1,19 +1,25 @@
 """Loads and streams go over their rows no more often than they must. All rows are made up."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.building import fill, message, sent_fill, transaction, write_dataset, write_parquet
+from tests.building import HEADER, csv_line, fill, frame, message, sent_fill, transaction, write_dataset, write_parquet
 from tests.comparing import values
+from tieout.jobs.feeds import load_fills
+from tieout.jobs.fill_files import ingest_fill_files
+from tieout.plans import joins
 from tieout.schemas import FILL_FEED, MESSAGE_FEED
+from tieout.sources import store as store_module
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store, Table
 from tieout.sources.tables import ALERT_CHANGES, LEDGER, LIVE_REPORT, TRANSACTIONS
 from tieout.streaming import alert_changes
+from tieout.streaming.loads import prepare_arrivals
 
 NEXT_DAY = {"received_at": datetime(2025, 2, 2, 9)}
 
@@ -92,3 +98,35 @@ def test_the_alert_stream_takes_odd_rows_and_leaves_other_keys_alone(spark, book
     ]
     assert products_last_written(store, LEDGER) == ["GAS", "OIL"]
     assert products_last_written(store, LIVE_REPORT) == ["GAS", "HAY", "OIL"]
+
+
+def test_a_reader_looks_for_older_versions_of_corrected_fills_only(spark, book, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *(csv_line(trade_number=name) for name in ("T1", "A", "B"))]))
+    ingest_fill_files(spark, str(tmp_path / "a.csv"), book)
+    load_fills(frame(spark, [sent_fill(1, trade_number="A"), sent_fill(2, trade_number="C")], FILL_FEED), book)
+    joined = Mock(wraps=store_module.sifted_join)
+    monkeypatch.setattr(store_module, "sifted_join", joined)
+    assert Store(spark, book).read(LEDGER).count() == 8
+    assert values(joined.call_args.args[1], "trade_number") == [("A",), ("T1",)]
+
+
+def test_loads_of_every_kind_and_odd_rows_read_back_as_one_ledger(spark, book, monkeypatch):
+    def feed(*rows: dict) -> DataFrame:
+        return frame(spark, rows, FILL_FEED)
+
+    def prices() -> list[tuple]:
+        return values(Store(spark, book).read(LEDGER), "trade_number", "price")
+
+    monkeypatch.setattr(joins, "FEW_KEYS", 0)
+    monkeypatch.setattr(store_module, "MERGED_PARTS", 3)
+    untouched = [("T2", 2), ("T2", 2), ("T21", 2), ("T3", 2)]
+    load_fills(feed(sent_fill(None), sent_fill(1, trade_number="A"), sent_fill(2, trade_number=None)), book)
+    load_fills(feed(), book)
+    assert prices() == [("A", 2), ("T1", 2), *untouched]
+
+    store = Store(spark, book)
+    prepare_arrivals(store, feed(sent_fill(3, trade_number="A", price="3"), sent_fill(4, trade_number="B")))
+    store.commit()
+    twice = sent_fill(5, trade_number="C")
+    load_fills(feed(twice, twice, sent_fill(6, trade_number="B", price=None), sent_fill(7, trade_number="T2")), book)
+    assert prices() == [("A", 3), ("B", None), ("C", 2), ("T1", 2), *untouched[1:]]

@@ -117,7 +117,7 @@ def prepare_fills(store: Store, checked: DataFrame) -> DataFrame:
     """Prepare the load of checked fills for the store's next commit, and return the ledger rows it writes."""
     fills = accepted(checked)
     stored = materialize(store.look_up(LEDGER, fills, exact=False))
-    changed = upsert(stored, fills, only_touched=True, staged=True)
+    changed = upsert(stored, fills, only_touched=True, staged=True, mark_new=True)
     return store.prepare(LEDGER.upsert(changed), REJECTED_FILLS.upsert(rejected(checked)))[0]
 
 

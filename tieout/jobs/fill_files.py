@@ -59,7 +59,7 @@ def record_writes(store: Store, checked: DataFrame, applied: DataFrame) -> list[
     """The writes of a file load that read the ``checked`` records and applies some of them."""
     stored = store.look_up(LEDGER, applied, exact=False)
     return [
-        LEDGER.upsert(upsert(stored, applied, RECORD_ORDER, only_touched=True)),
+        LEDGER.upsert(upsert(stored, applied, RECORD_ORDER, only_touched=True, mark_new=True)),
         REJECTED_RECORDS.upsert(rejected(checked)),
         INCOMPLETE_RECORDS.upsert(incomplete(checked)),
     ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tieout.plans.joins import stacked
 from tieout.plans.repeats import reduce_repeats
-from tieout.schemas import FILL_KEY, LEDGER_COLUMNS
+from tieout.schemas import FILL_KEY, IS_NEW, LEDGER_COLUMNS
 
 CORRECTABLE = ("quantity", "price", "total_value", "is_complete", "updated_at")
 FIXED = tuple(name for name in LEDGER_COLUMNS if name not in FILL_KEY + CORRECTABLE)
@@ -35,21 +35,24 @@ def upsert(
     *,
     only_touched: bool = False,
     staged: bool = False,
+    mark_new: bool = False,
 ) -> DataFrame:
     """The ledger, or with ``only_touched`` its rows that ``fills`` touch, after those valid fills apply in ``order``.
 
     If both inputs are ``staged``, and so cheap to read again, a key with a single version is not shuffled.
+    ``mark_new`` adds ``IS_NEW``, which is true only for keys that ``ledger`` lacks.
     """
     sent = stamped(fills).select(*LEDGER_COLUMNS, *order, F.lit(True).alias("_is_sent"))
     # Stored rows have no order columns, and a struct of nulls sorts before every fill.
     position = F.struct(*order)
-    versions = [ledger.select(*LEDGER_COLUMNS), sent]
+    marks = {IS_NEW: F.isnotnull(order[0])} if mark_new else {}
+    versions = [ledger.select(*LEDGER_COLUMNS), sent.withColumns(marks)]
 
     def merge(rows: DataFrame) -> DataFrame:
-        return merge_versions(rows, FILL_KEY, position, position, also_last=("_is_sent",))
+        return merge_versions(rows, FILL_KEY, position, position, also_first=tuple(marks), also_last=("_is_sent",))
 
     merged = reduce_repeats(versions, FILL_KEY, merge) if staged else merge(stacked(versions))
-    return (merged.filter("_is_sent") if only_touched else merged).select(*LEDGER_COLUMNS)
+    return (merged.filter("_is_sent") if only_touched else merged).select(*LEDGER_COLUMNS, *marks)
 
 
 def merge_arrivals(stored: DataFrame, fills: DataFrame, *, staged: bool = False) -> DataFrame:

@@ -7,27 +7,36 @@ from pyspark.sql import functions as F
 
 from tieout.plans.joins import stacked
 from tieout.plans.sieve import Sieve
-from tieout.plans.staging import Staged
+from tieout.plans.staging import Staged, size_up
 
 # Up to this many rows are cheaper to shuffle than to search for repeats.
 FEW_ROWS = 500_000
 
 
 def reduce_repeats(
-    parts: Sequence[DataFrame], keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+    parts: Sequence[DataFrame],
+    keys: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    *,
+    suspects: DataFrame | None = None,
 ) -> DataFrame:
     """``merge`` the rows of all ``parts``, where that is a reduction per key which leaves a key's only row as it is.
 
     Of such a row only the hash of its key is shuffled. Keys that share a hash count as repeated, and ``merge`` tells
-    them apart. Nothing is staged, and the parts are read several times.
+    them apart. Nothing is staged, and the parts are read several times. A caller that knows ``suspects``, among which
+    is every key that repeats, spares them the search.
     """
     rows = stacked(parts)
-    row_count = rows.count()
-    if row_count <= FEW_ROWS:
-        return merge(rows)
-    hashed = [part.withColumn("_key_hash", F.xxhash64(*_typed_as(rows, keys))) for part in parts]
-    repeated = stacked(hashed).groupBy("_key_hash").count().filter("count > 1")
-    at_most = Staged(repeated, row_count // 2, size_bytes=0, figures={})
+    key_hash = F.xxhash64(*_typed_as(rows, keys))
+    hashed = [part.withColumn("_key_hash", key_hash) for part in parts]
+    if suspects is None:
+        row_count = rows.count()
+        if row_count <= FEW_ROWS:
+            return merge(rows)
+        repeated = stacked(hashed).groupBy("_key_hash").count().filter("count > 1")
+        at_most = Staged(repeated, row_count // 2, size_bytes=0, figures={})
+    else:
+        at_most = size_up(suspects.select(key_hash.alias("_key_hash")))
     sieve = Sieve.unstaged(at_most, hashed[0], ["_key_hash"])
     if not sieve:
         return merge(rows)

@@ -20,6 +20,9 @@ MATCH_KEY = ("product", "counterparty", "trade_date", "direction")
 # Rows without a counterparty never match across sides. They carry their side in lone_side, which is otherwise null.
 REPORT_KEY = (*MATCH_KEY, "lone_side")
 
+# The column in which an upserted row may state that its key is not stored yet, so that it replaces nothing.
+IS_NEW = "is_new_key"
+
 # The fields of a fill and of an exchange message, as their senders name them.
 FILL_FIELDS = (
     "trade_date_aest",

@@ -4,8 +4,9 @@ Plain Parquet has neither transactions nor ``MERGE``. So every write goes to a n
 publishing one small *commit* file that lists the folders of each table::
 
     <location>/commits/3.json
-    <location>/clearing_trades/1_5f0c2a9e/      the bulk of the table
-    <location>/clearing_trades/3_b41d77e0/      the rows that commit 3 changed
+    <location>/clearing_trades/1_5f0c2a9e/            the bulk of the table
+    <location>/clearing_trades/3_b41d77e0/            the rows that commit 3 changed
+    <location>/clearing_trades/3_b41d77e0_replaced/   the keys of those among them that were not new
 
 Readers follow the newest commit, so a job that dies half-way leaves no visible trace, and a load writes only
 the rows it touched. Nothing is overwritten or deleted. One job writes to a location at a time.
@@ -26,7 +27,7 @@ from tieout.plans.groups import join_null_safe, shuffle_partitions
 from tieout.plans.joins import covering_keys, sifted_join, stacked, within_key_bounds
 from tieout.plans.repeats import reduce_repeats
 from tieout.plans.staging import side_by_side
-from tieout.schemas import Schema, conform, ddl
+from tieout.schemas import IS_NEW, Schema, conform, ddl, pick
 
 # This many small writes are merged into one part, this many of those parts into one, and so on. A row is thus
 # rewritten a logarithmic number of times. The bulk of a table is rewritten only by ``compact``.
@@ -60,7 +61,10 @@ class Table:
         return Write(self, rows, "append")
 
     def upsert(self, rows: DataFrame) -> "Write":
-        """Add ``rows``, one per key, in place of any stored rows with the same key."""
+        """Add ``rows``, one per key, in place of any stored rows with the same key.
+
+        If the rows have the column ``IS_NEW``, readers look for no older versions of those where it is true.
+        """
         if not self.key:
             raise ValueError(f"{self.name} has no key to upsert by")
         return Write(self, rows, "upsert")
@@ -205,6 +209,8 @@ class Store:
             parts = self._merged(table, [*folders.appends, folder], count, lambda last: self._scan(table, *last))
             folders = folders._replace(appends=parts, append_count=count)
         else:
+            if IS_NEW in rows.columns:
+                self._save_replaced_keys(table, folder)
             count = folders.upsert_count + 1
             parts = self._merged(table, [*folders.upserts, folder], count, partial(self._latest_of, table))
             folders = folders._replace(upserts=parts, upsert_count=count)
@@ -224,10 +230,20 @@ class Store:
     def _save(self, table: Table, rows: DataFrame) -> str:
         absent = {name: F.lit(None) for name in table.bookkeeping if name not in rows.columns}
         folder = self.new_folder(table.name)
-        rows = conform(rows.withColumns(absent), table.stored_schema)
+        mark = {IS_NEW: "boolean"} if IS_NEW in rows.columns else {}
+        rows = conform(rows.withColumns(absent), {**table.stored_schema, **mark})
         (rows.sortWithinPartitions(*table.key) if table.key else rows).write.parquet(self._path(folder))
         return folder
 
+    def _save_replaced_keys(self, table: Table, upsert: str) -> None:
+        marked = self.spark.read.schema(ddl({**table.stored_schema, IS_NEW: "boolean"})).parquet(self._path(upsert))
+        marked.filter(f"{IS_NEW} IS NOT TRUE").select(*table.key).write.parquet(self._replaced_path(upsert))
+
+    def _replaced_keys(self, table: Table, upsert: str) -> DataFrame | None:
+        """The keys under which an upsert may have replaced a row; None if it did not tell them from new ones."""
+        path, schema = self._replaced_path(upsert), pick(table.stored_schema, table.key)
+        return self.spark.read.schema(ddl(schema)).parquet(path) if self._files.exists(path) else None
+
     def _set(self, table: Table, folders: _Folders) -> None:
         if self._prepared.setdefault(table.name, folders) is not folders:
             raise ValueError(f"A commit can write {table.name} only once")
@@ -237,10 +253,15 @@ class Store:
         if not upserts:
             return rows
         versions = _numbered(upserts)
-        untouched = _join_keys(rows, stacked(upserts).select(*table.key), table, folders, "left_anti")
+        listed = [self._replaced_keys(table, upsert) for upsert in folders.upserts]
+        replaced = [upsert.select(*table.key) if keys is None else keys for upsert, keys in zip(upserts, listed)]
+        untouched = _join_keys(rows, stacked(replaced), table, folders, "left_anti")
         if len(upserts) == 1:
             return untouched.unionByName(upserts[0])
-        return untouched.unionByName(reduce_repeats(versions, table.key, partial(_latest, key=table.key)))
+        # An upsert without a list would make suspects of all its keys, and then a search finds fewer.
+        suspects = None if any(keys is None for keys in listed[1:]) else stacked(replaced[1:])
+        latest = reduce_repeats(versions, table.key, partial(_latest, key=table.key), suspects=suspects)
+        return untouched.unionByName(latest)
 
     def _parts(self, table: Table, folders: _Folders) -> list[DataFrame]:
         return [self._originals(table, folders), *self._upserts(table, folders)]
@@ -276,6 +297,9 @@ class Store:
         """Adopted data is listed by its absolute path, all else relative to the location."""
         return folder if ":/" in folder else f"{self.location}/{folder}"
 
+    def _replaced_path(self, upsert: str) -> str:
+        return self._path(f"{upsert}_replaced")
+
     def _commit_path(self, number: int) -> str:
         return self._path(f"commits/{number}.json")
 
