@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import HEADER, csv_line, fill, frame, message, sent_fill, transaction, write_dataset, write_parquet
 from tests.comparing import values
+from tieout.jobs import feeds as feed_jobs
 from tieout.jobs.feeds import load_fills
 from tieout.jobs.fill_files import ingest_fill_files
 from tieout.plans import joins
@@ -18,7 +19,8 @@ from tieout.sources import store as store_module
 from tieout.sources.dataset import Dataset
 from tieout.sources.store import Store, Table
 from tieout.sources.tables import ALERT_CHANGES, LEDGER, LIVE_REPORT, TRANSACTIONS
-from tieout.streaming import alert_changes
+from tieout.streaming import alert_changes, loads
+from tieout.streaming.live_report import read_live_report, start_live_report
 from tieout.streaming.loads import prepare_arrivals
 
 NEXT_DAY = {"received_at": datetime(2025, 2, 2, 9)}
@@ -130,3 +132,22 @@ def test_loads_of_every_kind_and_odd_rows_read_back_as_one_ledger(spark, book, m
     twice = sent_fill(5, trade_number="C")
     load_fills(feed(twice, twice, sent_fill(6, trade_number="B", price=None), sent_fill(7, trade_number="T2")), book)
     assert prices() == [("A", 3), ("B", None), ("C", 2), ("T1", 2), *untouched[1:]]
+
+
+def test_the_live_report_reads_valid_rows_to_measure_look_up_and_merge_them(spark, book, inboxes, computed_of):
+    fills, messages = computed_of(loads, "accepted"), computed_of(feed_jobs, "accepted")
+    start_live_report(spark, *inboxes([sent_fill(price="3")], [message()]), book).awaitTermination()
+    assert values(read_live_report(Store(spark, book)).filter("product = 'GAS'"), "value_diff") == [(5,)]
+    assert (fills.rows, messages.rows) == (3, 3)
+
+
+@pytest.mark.parametrize("has_valid_rows", [False, True])
+def test_the_live_report_takes_null_keys_and_repeated_ids(spark, book, inboxes, has_valid_rows):
+    fills, messages = [sent_fill(1, trade_number=None)], [message(1, unique_id=None), message(2, quantity="")]
+    if has_valid_rows:
+        fills += 2 * [sent_fill(2, trade_number="T4", product="HAY", counterparty=None, price=None)]
+        messages += 2 * [message(3, unique_id="", product="HAY", counterparty=None), message(4, quantity="9")]
+    start_live_report(spark, *inboxes(fills, messages), book).awaitTermination()
+    lone = [("HAY", 0, 1), ("HAY", 3, 0)] if has_valid_rows else [("HAY", 2, 0)]
+    counts = values(read_live_report(Store(spark, book)), "product", "bank_records", "exchange_records")
+    assert counts == [("GAS", 1, 1), *lone, ("ICE", 1, 0), ("OIL", 1, 1)]

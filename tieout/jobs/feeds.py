@@ -9,7 +9,7 @@ from tieout.operators.ledger import upsert
 from tieout.operators.messages import check_messages, new_transactions, rejected_messages
 from tieout.operators.quarantine import RESENT, follow_up
 from tieout.operators.resends import version_history
-from tieout.plans.joins import absent_from, lookup_join, sifted_join, within_key_bounds
+from tieout.plans.joins import absent_from, lookup_join, sifted_join, size_up_keys, within_key_bounds
 from tieout.plans.staging import materialize
 from tieout.schemas import FILL_KEY
 from tieout.sources.store import Store
@@ -116,13 +116,16 @@ def record_fill_history(feed: DataFrame, location: str) -> None:
 def prepare_fills(store: Store, checked: DataFrame) -> DataFrame:
     """Prepare the load of checked fills for the store's next commit, and return the ledger rows it writes."""
     fills = accepted(checked)
-    stored = materialize(store.look_up(LEDGER, fills, exact=False))
-    changed = upsert(stored, fills, only_touched=True, staged=True, mark_new=True)
+    keys = size_up_keys(fills, LEDGER.key)
+    stored = materialize(store.look_up(LEDGER, keys, exact=False))
+    changed = upsert(stored, fills, only_touched=True, staged=True, fill_count=keys.row_count, mark_new=True)
     return store.prepare(LEDGER.upsert(changed), REJECTED_FILLS.upsert(rejected(checked)))[0]
 
 
 def prepare_messages(store: Store, checked: DataFrame, order: tuple[str, ...] = ("message_no",)) -> DataFrame:
     """Prepare the load of checked messages for the store's next commit, and return the transactions it adds."""
-    stored = store.read(TRANSACTIONS).filter(within_key_bounds(checked, TRANSACTIONS.key))
-    added = new_transactions(stored, accepted(checked), order, staged=True)
+    messages = accepted(checked)
+    ids = size_up_keys(messages, TRANSACTIONS.key)
+    stored = store.read(TRANSACTIONS).filter(within_key_bounds(ids, TRANSACTIONS.key))
+    added = new_transactions(stored, messages, order, staged=True, ids=ids)
     return store.prepare(TRANSACTIONS.append(added), REJECTED_MESSAGES.upsert(rejected_messages(checked)))[0]

@@ -35,12 +35,13 @@ def upsert(
     *,
     only_touched: bool = False,
     staged: bool = False,
+    fill_count: int | None = None,
     mark_new: bool = False,
 ) -> DataFrame:
     """The ledger, or with ``only_touched`` its rows that ``fills`` touch, after those valid fills apply in ``order``.
 
     If both inputs are ``staged``, and so cheap to read again, a key with a single version is not shuffled.
-    ``mark_new`` adds ``IS_NEW``, which is true only for keys that ``ledger`` lacks.
+    A known ``fill_count`` then saves a pass. ``mark_new`` adds ``IS_NEW``, true only for keys that ``ledger`` lacks.
     """
     sent = stamped(fills).select(*LEDGER_COLUMNS, *order, F.lit(True).alias("_is_sent"))
     # Stored rows have no order columns, and a struct of nulls sorts before every fill.
@@ -51,11 +52,13 @@ def upsert(
     def merge(rows: DataFrame) -> DataFrame:
         return merge_versions(rows, FILL_KEY, position, position, also_first=tuple(marks), also_last=("_is_sent",))
 
-    merged = reduce_repeats(versions, FILL_KEY, merge) if staged else merge(stacked(versions))
+    merged = reduce_repeats(versions, FILL_KEY, merge, last_count=fill_count) if staged else merge(stacked(versions))
     return (merged.filter("_is_sent") if only_touched else merged).select(*LEDGER_COLUMNS, *marks)
 
 
-def merge_arrivals(stored: DataFrame, fills: DataFrame, *, staged: bool = False) -> DataFrame:
+def merge_arrivals(
+    stored: DataFrame, fills: DataFrame, *, staged: bool = False, fill_count: int | None = None
+) -> DataFrame:
     """Like ``upsert``, for fills that may come twice or out of order.
 
     Each row remembers its ``first_arrival_no`` and ``last_arrival_no``, null for what was stored before any of
@@ -69,7 +72,7 @@ def merge_arrivals(stored: DataFrame, fills: DataFrame, *, staged: bool = False)
     def merge(rows: DataFrame) -> DataFrame:
         return merge_versions(rows, FILL_KEY, F.struct(first), F.struct(last), (first,), (last,))
 
-    return reduce_repeats(versions, FILL_KEY, merge) if staged else merge(stacked(versions))
+    return reduce_repeats(versions, FILL_KEY, merge, last_count=fill_count) if staged else merge(stacked(versions))
 
 
 def merge_versions(

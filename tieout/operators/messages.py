@@ -9,8 +9,9 @@ from tieout.functions.faults import fault_sql, reasons
 from tieout.functions.parsing import DOT_NUMBER, dot_decimal, zoneless_time
 from tieout.operators.fills import rejected
 from tieout.operators.ledger import stamped
-from tieout.plans.joins import absent_from, lookup_join, sifted_join
+from tieout.plans.joins import absent_from, lookup_join, sifted_join, size_up_keys
 from tieout.plans.repeats import reduce_repeats
+from tieout.plans.staging import Staged
 from tieout.schemas import MESSAGE_FEED, MESSAGE_FIELDS, TRANSACTION_COLUMNS
 
 REQUIRED_FIELDS = ("unique_id", "product", "direction", "quantity", "trade_price", "trade_date_utc")
@@ -48,16 +49,23 @@ def first_messages(messages: DataFrame, order: Sequence[str] = ("message_no",))
 
 
 def new_transactions(
-    stored: DataFrame, messages: DataFrame, order: Sequence[str] = ("message_no",), *, staged: bool = False
+    stored: DataFrame,
+    messages: DataFrame,
+    order: Sequence[str] = ("message_no",),
+    *,
+    staged: bool = False,
+    ids: Staged | None = None,
 ) -> DataFrame:
     """The rows that the valid ``messages`` add to the ``stored`` ids, each with the ``message_no`` that supplied it.
 
     If the messages are ``staged``, and so cheap to read again, only their ids are shuffled, as long as few are known.
+    A caller that has those ``ids`` from ``size_up_keys`` saves a pass by handing them on.
     """
     key = ["unique_id"]
     if staged:
-        known = sifted_join(stored.select(*key), messages, key, "left_semi").distinct()
-        first = reduce_repeats([messages], key, lambda repeated: first_messages(repeated, order))
+        ids = ids or size_up_keys(messages, key)
+        known = sifted_join(stored.select(*key), ids, key, "left_semi").distinct()
+        first = reduce_repeats([messages], key, lambda rows: first_messages(rows, order), last_count=ids.row_count)
         absent = lookup_join(first, known, key, "left_anti")
     else:
         absent = absent_from(first_messages(messages, order), stored, key)

@@ -36,14 +36,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame | Staged, keys: Sequence[str]
 
 
 def sifted_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, *figures: Column, null_safe: bool = False
+    rows: DataFrame, other: DataFrame | Staged, keys: Sequence[str], how: str, *figures: Column, null_safe: bool = False
 ) -> DataFrame:
     """Join a large keyed table to the keys of ``other``, shuffling little more than its ``rows`` that match.
 
     ``how`` is ``left_semi``, ``left_anti``, or ``left``, which adds the aggregates ``figures`` of each key in
-    ``other``. Nothing is staged, and both inputs are read more than once.
+    ``other``. Nothing is staged, and both inputs are read more than once. Without ``figures``, ``other`` may come from
+    ``size_up_keys``, which saves a pass.
     """
-    sized = size_up(other.select(*keys))
+    sized = other if isinstance(other, Staged) else size_up(other.select(*keys))
     lookup = other.groupBy(*keys).agg(*figures) if figures else sized.rows.distinct()
 
     def joined(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -65,12 +66,12 @@ def stacked(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
 
-def covering_keys(parts: Sequence[DataFrame], wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+def covering_keys(parts: Sequence[DataFrame], wanted: DataFrame | Staged, keys: Sequence[str]) -> DataFrame:
     """All rows of ``parts`` whose key occurs in ``wanted``, and perhaps others, unshuffled. No key comes in part.
 
     Unlike ``covering_groups`` this stages nothing, and ``wanted`` may repeat a key. The parts share one schema.
     """
-    sized = size_up(wanted.select(*keys))
+    sized = wanted if isinstance(wanted, Staged) else size_up(wanted.select(*keys))
     if sized.row_count <= FEW_KEYS and sized.fits_in(1):
         return join_null_safe(stacked(parts), F.broadcast(sized.rows.distinct()), keys, "left_semi")
     sieve = Sieve.unstaged(sized, parts[0], keys)
@@ -89,13 +90,21 @@ def covering_groups(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     return lookup_join(rows, staged, keys, "left_semi")
 
 
-def within_key_bounds(wanted: DataFrame, keys: Sequence[str]) -> Column:
-    """A condition that every key of ``wanted`` meets, and by which a scan can skip what is sorted by key."""
+def size_up_keys(wanted: DataFrame | Staged, keys: Sequence[str]) -> Staged:
+    """The keys of ``wanted`` with their count, size and bounds, all from one pass. Its own result is returned as is."""
+    if isinstance(wanted, Staged):
+        return wanted
     # The bounds travel as text, which no time zone can shift.
-    extremes = (f"struct(STRING(min({key})), STRING(max({key})), bool_or({key} IS NULL))" for key in keys)
-    condition = F.lit(True)
-    for key, (low, high, has_null) in zip(keys, wanted.selectExpr(*extremes).first()):
-        between = F.col(key).between(*(F.lit(bound).cast(wanted.schema[key].dataType) for bound in (low, high)))
+    extremes = {key: f"struct(STRING(min({key})), STRING(max({key})), bool_or({key} IS NULL))" for key in keys}
+    return size_up(wanted.select(*keys), **extremes)
+
+
+def within_key_bounds(wanted: DataFrame | Staged, keys: Sequence[str]) -> Column:
+    """A condition that every key of ``wanted`` meets, and by which a scan can skip what is sorted by key."""
+    sized, condition = size_up_keys(wanted, keys), F.lit(True)
+    for key in keys:
+        low, high, has_null = sized.figures[key]
+        between = F.col(key).between(*(F.lit(bound).cast(sized.rows.schema[key].dataType) for bound in (low, high)))
         condition &= between | F.isnull(key) if has_null else between
     return condition
 

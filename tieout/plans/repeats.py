@@ -19,18 +19,20 @@ def reduce_repeats(
     merge: Callable[[DataFrame], DataFrame],
     *,
     suspects: DataFrame | None = None,
+    last_count: int | None = None,
 ) -> DataFrame:
     """``merge`` the rows of all ``parts``, where that is a reduction per key which leaves a key's only row as it is.
 
     Of such a row only the hash of its key is shuffled. Keys that share a hash count as repeated, and ``merge`` tells
     them apart. Nothing is staged, and the parts are read several times. A caller that knows ``suspects``, among which
-    is every key that repeats, spares them the search.
+    is every key that repeats, spares them the search, and one that knows the rows in the last part, ``last_count``,
+    spares it a pass.
     """
     rows = stacked(parts)
     key_hash = F.xxhash64(*_typed_as(rows, keys))
     hashed = [part.withColumn("_key_hash", key_hash) for part in parts]
     if suspects is None:
-        row_count = rows.count()
+        row_count = rows.count() if last_count is None else last_count + sum(part.count() for part in parts[:-1])
         if row_count <= FEW_ROWS:
             return merge(rows)
         repeated = stacked(hashed).groupBy("_key_hash").count().filter("count > 1")

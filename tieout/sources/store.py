@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from tieout.filesystem import FileSystem
 from tieout.plans.groups import join_null_safe, shuffle_partitions
-from tieout.plans.joins import covering_keys, sifted_join, stacked, within_key_bounds
+from tieout.plans.joins import covering_keys, sifted_join, size_up_keys, stacked, within_key_bounds
 from tieout.plans.repeats import reduce_repeats
-from tieout.plans.staging import side_by_side
+from tieout.plans.staging import Staged, side_by_side
 from tieout.schemas import IS_NEW, Schema, conform, ddl, pick
 
 # This many small writes are merged into one part, this many of those parts into one, and so on. A row is thus
@@ -128,22 +128,24 @@ class Store:
         """The table as it will stand after the next commit."""
         return self._rows(table, self._prepared.get(table.name, self._folders(table))).selectExpr(*table.schema)
 
-    def look_up(self, table: Table, wanted: DataFrame, *, exact: bool = True) -> DataFrame:
+    def look_up(self, table: Table, wanted: DataFrame | Staged, *, exact: bool = True) -> DataFrame:
         """The committed rows, with their bookkeeping, whose key occurs in ``wanted``.
 
         Files are sorted by key, and the scan skips whatever lies outside the range of the wanted keys. A caller that
         has no need of an ``exact`` choice gets the rows of some other keys too, which saves a join.
+        ``wanted`` may come from ``size_up_keys``, if the caller needs those figures as well.
         """
         folders = self._folders(table)
         if not folders.bulk:
             return self._originals(table, folders)
         # The keys are picked out before versions are compared, so only the wanted rows are aggregated.
-        in_bounds = within_key_bounds(wanted, table.key)
+        keys = size_up_keys(wanted, table.key)
+        in_bounds = within_key_bounds(keys, table.key)
         parts = _numbered([part.filter(in_bounds) for part in self._parts(table, folders)])
         if exact or folders.buckets:
-            found = _join_keys(stacked(parts), wanted.select(*table.key), table, folders, "left_semi")
+            found = _join_keys(stacked(parts), keys, table, folders, "left_semi")
         else:
-            found = covering_keys(parts, wanted, table.key)
+            found = covering_keys(parts, keys, table.key)
         return (_latest(found, table.key) if folders.upserts else found).selectExpr(*table.stored_schema)
 
     def adopt(self, table: Table, path: str) -> None:
@@ -308,9 +310,10 @@ def _catalog_name(folder: str) -> str:
     return "tieout_" + folder.replace("/", "_")
 
 
-def _join_keys(rows: DataFrame, keys: DataFrame, table: Table, folders: _Folders, how: str) -> DataFrame:
+def _join_keys(rows: DataFrame, keys: DataFrame | Staged, table: Table, folders: _Folders, how: str) -> DataFrame:
     if not folders.buckets:
         return sifted_join(rows, keys, table.key, how, null_safe=table.key_has_nulls)
+    keys = keys.rows if isinstance(keys, Staged) else keys
     # The keys go to their buckets. Spark chooses the join by their size. Only wanted keys can repeat without bound.
     keys = (keys.distinct() if how == "left_semi" else keys).repartition(folders.buckets, *table.key)
     return join_null_safe(rows, keys, table.key, how) if table.key_has_nulls else rows.join(keys, list(table.key), how)

@@ -8,6 +8,7 @@ from tieout.jobs.fill_files import record_writes
 from tieout.operators.fills import accepted, check_fills, check_records, rejected
 from tieout.operators.ledger import merge_arrivals
 from tieout.operators.messages import check_messages
+from tieout.plans.joins import size_up_keys
 from tieout.plans.staging import materialize
 from tieout.schemas import FILL_FEED, MESSAGE_FEED
 from tieout.sources.fill_files import FillFiles, parsing_settings, scan_lines
@@ -57,8 +58,9 @@ def prepare_arrivals(store: Store, feed: DataFrame) -> tuple[DataFrame, DataFram
     """Prepare the merge of a piece of the fill feed, and return the ledger rows that it replaces and that it writes."""
     checked = materialize(check_fills(feed))
     fills = accepted(checked)
-    replaced = materialize(store.look_up(LEDGER, fills))
-    merged = merge_arrivals(replaced, fills, staged=True)
+    keys = size_up_keys(fills, LEDGER.key)
+    replaced = materialize(store.look_up(LEDGER, keys))
+    merged = merge_arrivals(replaced, fills, staged=True, fill_count=keys.row_count)
     written, _ = store.prepare(LEDGER.upsert(merged), REJECTED_FILLS.upsert(rejected(checked)))
     return replaced, written
 
